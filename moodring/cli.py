@@ -1,0 +1,72 @@
+"""The command line. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from moodring.catalog import named_queries
+from moodring.commands import COMMANDS, LIVE_JOBS
+from moodring.session import build_session
+from moodring.sources.feed import FEED_FORMATS
+
+POSITIONALS = {
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the queries that 'list' shows"},
+    "job": {"choices": LIVE_JOBS},
+}
+
+OPTIONS = {
+    "tables": {"help": "folder that holds <table>.parquet"},
+    "output": {"help": "folder for the results"},
+    "source": {"help": "folder in which the feed's files arrive"},
+    "source_format": {"choices": FEED_FORMATS},
+    "word_lists": {"help": "folder of <kind>-words-<lang>.dat files, or a table named *.parquet"},
+    "terms": {"nargs": "+", "help": "terms to track (default: %(default)s)"},
+    "window_minutes": {"type": int, "help": "length of the sliding window (default: %(default)s)"},
+    "batch_seconds": {"type": int, "help": "time between batches and between windows (default: %(default)s)"},
+    "disorder_seconds": {"type": int, "help": "how far the feed may be out of order (default: %(default)s)"},
+    "max_files_per_batch": {"type": int, "help": "limits a batch while a backlog is worked off"},
+    "once": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "at": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset (default: now)"},
+    "edits": {"help": "Parquet table of word-list edits"},
+    "model": {"help": "folder that 'train' has written"},
+    "dump": {"help": "the folder 'dump' in the output of the job batch-dump"},
+    "archive": {"help": "folder of JSON line files, or a table of lines named *.parquet"},
+    "days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "help": "days to replace"},
+    "console_lines": {"help": "Parquet table of captured lines"},
+    "capture_runs": {"help": "Parquet table of captured runs"},
+    "posts": {"help": "Parquet table of posts"},
+    "notices": {"help": "Parquet table of deletion notices"},
+    "labels": {"help": "Parquet table of human labels"},
+}
+
+
+def _add_command(subparsers, command: Callable[..., None]) -> None:
+    summary = inspect.getdoc(command)
+    parser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+    parser.set_defaults(command=command)
+    for name, parameter in inspect.signature(command).parameters.items():
+        if name in POSITIONALS:
+            parser.add_argument(name, **POSITIONALS[name])
+        elif name != "spark":
+            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            parser.add_argument(f"--{name.replace('_', '-')}", **presence, **OPTIONS[name])
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="moodring", description="Sentiment analytics for short social posts.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    for command in COMMANDS:
+        _add_command(subparsers, command)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = vars(build_parser().parse_args(argv))
+    command = arguments.pop("command")
+    if command is None:
+        for name, query in named_queries().items():
+            print(f"{name:32}{inspect.getdoc(query)}")
+    else:
+        command(build_session(), **arguments)

@@ -5,6 +5,8 @@ such values through the session's zone, which shifts them when daylight saving c
 expressions count from the epoch instead.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def time_literal(time: datetime) -> Column:
+    """Turn a Python time, taken as UTC unless it has a zone, into a stored time."""
+    in_utc = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Divide whole numbers exactly, toward negative infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -41,6 +41,12 @@ def lenient_words(text: Column | str) -> Column:
     return F.regexp_extract_all(_lowered(text), F.lit(r"[\p{L}\p{M}'-]+"), 0)
 
 
+def sentences(text: Column | str) -> Column:
+    """Split at closing punctuation and line breaks; return the lenient words of each non-empty part."""
+    parts = F.split(F.coalesce(text, F.lit("")), r"[.!?;\u2026](?!\S)|\n")
+    return F.filter(F.transform(parts, lambda part: lenient_words(part)), lambda words: F.size(words) > 0)
+
+
 def mentions_any(text: Column | str, terms: Sequence[str]) -> Column:
     """Test whether the text contains one of a few literal terms in any case. Never null."""
     alternatives = "|".join(re.escape(term.lower()) for term in terms if term)

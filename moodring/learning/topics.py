@@ -1,77 +1,94 @@
-"""Discovering the subjects that people discuss, with or without hashtags."""
+"""Discovering the subjects that people discuss, with or without hashtags.
+
+A post is too short for a mixture model such as LDA, whose topics all end up led by the same common
+words. Subjects are instead the communities in a network of words that keep turning up close to each
+other. That needs neither a number of topics nor a limit on the vocabulary.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodring.functions.hashtags import has_hashtag
-from moodring.learning.per_language import fit_per_language
+from moodring.operators.graphs import propagate_labels
+from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
-from moodring.operators.rows import computed_once
-from moodring.operators.scoring import scored_posts, sign_counts, with_unlisted_words
-from moodring.sinks.versions import read_paths
-from moodring.workspace import snapshot
-
-TOPICS = (
-    "lang STRING, topic INT, leading_words ARRAY<STRING>, n_posts BIGINT, n_untagged BIGINT, "
-    "n_positive BIGINT, n_negative BIGINT, mean_score DOUBLE"
-)
+from moodring.operators.ordering import top_rows
+from moodring.operators.posts import first_deliveries
+from moodring.operators.scoring import sign_counts, with_score_or_null, with_unlisted_words
+from moodring.workspace import Snapshot, materialize, snapshot
 
-# The model is a matrix of topics by words, which this bounds whatever the number of posts.
-MAX_VOCABULARY = 20_000
-MIN_POSTS_PER_WORD = 5
+# Two words meet if at most this many unlisted words apart.
+MEETING_DISTANCE = 4
 
-# A word in more than this share of the posts, like the tracked term, tells no subjects apart.
-MAX_SHARE_PER_WORD = 0.3
+# Words are linked if they meet this often, this many times as often as by chance, and with this
+# log-likelihood ratio (a p-value of about 0.0005).
+MIN_MEETINGS = 3
+MIN_LIFT = 4
+MIN_EVIDENCE = 6
 
 
-def describe_topics(
-    posts: DataFrame, lexicon: Lexicon, n_topics: int = 8, n_leading_words: int = 10, iterations: int = 20
-) -> DataFrame:
-    """Fit latent Dirichlet allocation per language; report each topic's words and its posts' sentiment.
+def describe_topics(posts: DataFrame, lexicon: Lexicon, min_words: int = 3, n_leading_words: int = 10) -> DataFrame:
+    """Report each language's subjects with their leading words and the sentiment of their posts.
 
-    Listed words are left out of the model, so that topics follow subjects and not moods. Training is
-    online and draws as many posts in all as there are. Every post then counts for its most probable
-    topic; those without any word of the model form the row with a null ``topic``.
+    Listed words are left out, so that subjects follow content and not mood. A ``topic`` is named by
+    its strongest word. Every post counts for the subject that its words support most; the posts
+    without any subject word form the row with a null ``topic``.
     """
-    spark = posts.sparkSession
-    worded = with_unlisted_words(scored_posts(posts, lexicon), lexicon)
-    is_untagged = ~has_hashtag("text").eqNullSafe(True)
-    documents = snapshot(
-        worded.select("lang", "words", "score", is_untagged.alias("is_untagged")), languages=F.collect_set("lang")
+    worded = with_unlisted_words(with_score_or_null(posts, lexicon), lexicon).withColumns(
+        {"words": F.array_distinct("words"), "is_untagged": ~has_hashtag("text").eqNullSafe(True)}
     )
+    firsts = first_deliveries(worded).where(F.col("score").isNotNull())
+    columns = ["post_id", "repost_of_id", "lang", "words", "score", "is_untagged"]
+    documents = materialize(firsts.select(*columns), columnar=True)
+    # A text that is copied many times would otherwise link its words all by itself.
+    texts = documents.where(F.col("repost_of_id").isNull()).select("lang", "words").distinct()
+    subject_words = _subject_words(word_links(texts), min_words)
+
+    ranked = top_rows(subject_words.rows, ["subject"], [F.desc("strength"), "word"], n_leading_words)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word"))).word
+    leading = ranked.groupBy("subject").agg(in_order.alias("leading_words"))
+    figures = _sentiment_by_subject(documents, subject_words)
+    return figures.join(leading, "subject", "left").select(
+        "lang", F.get("leading_words", 0).alias("topic"), "leading_words", *figures.columns[2:]
+    )
+
+
+def word_links(texts: DataFrame) -> DataFrame:
+    """Link the words that meet far more often than by chance: ``(lang, a, b, weight)``."""
+    position = F.col("position")
+    uses = texts.select("lang", "words", F.posexplode("words").alias("position", "word"))
+    met = uses.withColumn("other", F.explode(F.slice("words", position + 2, MEETING_DISTANCE)))
+    by_pair = met.groupBy("lang", F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
+    pairs = materialize(by_pair.agg(F.count("*").alias("n")), columnar=True)
+
+    ends = pairs.select("lang", F.explode(F.array("a", "b")).alias("word"), "n")
+    by_word = snapshot(ends.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    by_language = snapshot(by_word.rows.groupBy("lang").agg(F.sum("n").alias("n_all")))
+    n = F.col("n")
+    tested = lookup_join(pairs.where(n >= MIN_MEETINGS), by_language, ["lang"])
+    for end in "ab":
+        tested = lookup_join(tested, by_word.renamed("lang", end, f"n_{end}"), ["lang", end])
+    expected = F.col("n_a") / F.col("n_all") * F.col("n_b")
+    weighed = tested.where(n >= MIN_LIFT * expected).withColumn("weight", n * F.log(n / expected) - n + expected)
+    return weighed.where(F.col("weight") >= MIN_EVIDENCE).select("lang", "a", "b", "weight")
+
+
+def _subject_words(links: DataFrame, min_words: int) -> Snapshot:
+    """Return ``(lang, word, subject, strength)`` for the communities of at least ``min_words`` words."""
+    ends = [F.concat_ws(" ", "lang", end).alias(end) for end in "ab"]
+    communities = propagate_labels(links.select(*ends, F.ceil("weight").alias("weight")))
+    large = snapshot(communities.groupBy("community").count().where(F.col("count") >= min_words))
+    kept = lookup_join(communities, large, ["community"], "left_semi")
+    lang, word = F.substring_index("node", " ", 1), F.substring_index("node", " ", -1)
+    return snapshot(kept.select(lang, word, "community", "support").toDF("lang", "word", "subject", "strength"))
+
 
-    def fit(lang: str) -> DataFrame:
-        texts = documents.rows.where(F.col("lang") == lang)
-        vectorizer = CountVectorizer(
-            inputCol="words",
-            outputCol="features",
-            vocabSize=MAX_VOCABULARY,
-            minDF=MIN_POSTS_PER_WORD,
-            maxDF=max(MIN_POSTS_PER_WORD, texts.count() * MAX_SHARE_PER_WORD),
-        ).fit(texts)
-        vocabulary = vectorizer.vocabulary
-        if not vocabulary:
-            return read_paths(spark, TOPICS, [])
-        vectors = vectorizer.transform(texts)
-        model = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1 / iterations, learningOffset=1.0, seed=0).fit(vectors)
-        leading = [
-            (topic.topic, [vocabulary[index] for index in topic.termIndices])
-            for topic in model.describeTopics(n_leading_words).collect()
-        ]
-        words = spark.createDataFrame(leading, "topic INT, leading_words ARRAY<STRING>")
-        return _sentiment_by_topic(model.transform(vectors)).join(words, "topic", "left")
-
-    return fit_per_language(spark, documents.totals["languages"], fit, TOPICS)
-
-
-def _sentiment_by_topic(documents: DataFrame) -> DataFrame:
-    weighed = computed_once(documents, shares=vector_to_array("topicDistribution"))
-    top_share = F.array_max("shares")
-    topic = F.when(top_share > 0, F.array_position("shares", top_share) - 1).cast("int")
-    return weighed.groupBy("lang", topic.alias("topic")).agg(
+def _sentiment_by_subject(documents: DataFrame, subject_words: Snapshot) -> DataFrame:
+    uses = documents.select("post_id", "lang", F.explode("words").alias("word"))
+    by_subject = lookup_join(uses, subject_words, ["lang", "word"], "inner").groupBy("post_id", "subject")
+    votes = by_subject.agg(F.count("*").alias("n_words"), F.sum("strength").alias("strength"))
+    chosen = votes.groupBy("post_id").agg(F.max(F.struct("n_words", "strength", "subject")).subject.alias("subject"))
+    return documents.join(chosen, "post_id", "left").groupBy("lang", "subject").agg(
         F.count("*").alias("n_posts"),
         F.count_if("is_untagged").alias("n_untagged"),
         *sign_counts(),

@@ -28,10 +28,14 @@ MAX_VOCABULARY = 1_000_000
 # Word2Vec averages what its partitions learn, which works only if each has enough text.
 WORDS_PER_PARTITION = 250_000
 
+# A small corpus is read several times, until about this many words have been seen.
+WORDS_TO_READ = 2_000_000
+MAX_EPOCHS = 3
+
 _SIMILARITIES_PER_BLOCK = 4_000_000
 
 
-def suggest_neighbours(posts: DataFrame, lexicon: Lexicon, per_entry: int = 5, epochs: int = 1) -> DataFrame:
+def suggest_neighbours(posts: DataFrame, lexicon: Lexicon, per_entry: int = 5) -> DataFrame:
     """List the unlisted words whose vectors are closest to each positive or negative entry.
 
     Skip-gram vectors are learned per language from the meaningful words of all posts. Words too
@@ -44,7 +48,7 @@ def suggest_neighbours(posts: DataFrame, lexicon: Lexicon, per_entry: int = 5, e
     n_uses = {row.lang: row.n_uses for row in by_language.collect() if row.top_uses >= _min_uses(row.n_uses)}
 
     def fit(lang: str) -> DataFrame:
-        vectors = _learn_vectors(sentences.where(F.col("lang") == lang), n_uses[lang], epochs)
+        vectors = _learn_vectors(sentences.where(F.col("lang") == lang), n_uses[lang])
         weights = lexicon.weights().where(F.col("lang") == lang).drop("lang")
         marked = materialize(vectors.join(weights, "word", "left"))
         kind = F.when(F.col("weight") > 0, "pos").otherwise("neg").alias("kind")
@@ -59,7 +63,7 @@ def _min_uses(n_uses: int) -> int:
     return max(MIN_USES, math.ceil(n_uses / MAX_VOCABULARY))
 
 
-def _learn_vectors(sentences: DataFrame, n_uses: int, epochs: int) -> DataFrame:
+def _learn_vectors(sentences: DataFrame, n_uses: int) -> DataFrame:
     """Return ``(word, vector)``, centred so that the direction that all words share does not count."""
     cores = sentences.sparkSession.sparkContext.defaultParallelism
     learner = Word2Vec(
@@ -67,7 +71,7 @@ def _learn_vectors(sentences: DataFrame, n_uses: int, epochs: int) -> DataFrame:
         vectorSize=VECTOR_SIZE,
         minCount=_min_uses(n_uses),
         numPartitions=min(cores, math.ceil(n_uses / WORDS_PER_PARTITION)),
-        maxIter=epochs,
+        maxIter=min(MAX_EPOCHS, math.ceil(WORDS_TO_READ / n_uses)),
         seed=0,
     )
     raw = learner.fit(sentences).getVectors().select("word", vector_to_array("vector").alias("vector"))

@@ -87,14 +87,7 @@ def _with_rare_words(examples: DataFrame, common: DataFrame, stiffness: float) -
     )
 
 
-def publish_word_weights(posts: DataFrame, lexicon: Lexicon, post_labels: DataFrame, output: str) -> DataFrame:
-    """Replace the table of learned weights in ``output`` and return it."""
-    spark = posts.sparkSession
-    path = Versions(spark, output).publish(fit_word_weights(posts, lexicon, post_labels).write.parquet)
-    return spark.read.schema(WEIGHTS).parquet(path)
-
-
 def learn_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Graded word weights learned from the human labels."""
-    labels = read_table(spark, data_dir, "post_labels")
-    return publish_word_weights(*read_posts_and_lexicon(spark, data_dir), labels, new_folder(spark, "word-weights"))
+    """Graded word weights learned from the human labels and stored as a lexicon table."""
+    weights = fit_word_weights(*read_posts_and_lexicon(spark, data_dir), read_table(spark, data_dir, "post_labels"))
+    return Versions(spark, new_folder(spark, "word-weights")).publish_table(weights)

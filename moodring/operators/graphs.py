@@ -4,14 +4,13 @@ Every iteration is materialized in the shared folder, so plans stay short and a
 at most one iteration. Joins go through ``Lookup``, because one node may hold a third of the edges.
 """
 
-from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodring.operators.joins import Lookup, lookup_join
-from moodring.workspace import materialize, snapshot
+from moodring.workspace import Snapshot, materialize, snapshot
 
 
 def _resets_estimates(iteration: int) -> bool:
@@ -88,6 +87,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def propagate_labels(edges: DataFrame, iterations: int = 3) -> DataFrame:
+    """Find communities in undirected ``(a, b, weight)`` edges, as ``(node, community, support)``.
+
+    A node starts in the community of its best-connected neighbour, then repeatedly joins the one
+    that its edges support most. It also votes for its own, with the weight of its strongest edge,
+    which keeps two nodes from swapping forever. Whole-number weights make the result repeatable.
+    """
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "voter")
+    links = materialize(edges.select(both_ways, "weight"))
+    nodes = snapshot(links.groupBy("node").agg(F.sum("weight").alias("total"), F.max("weight").alias("strongest")))
+    own_votes = nodes.rows.select("node", F.col("node").alias("voter"), F.col("strongest").alias("weight"))
+    votes = Lookup(links.unionByName(own_votes), ["voter"])
+
+    def winners(candidates: DataFrame) -> Snapshot:
+        best = candidates.groupBy("node").agg(F.max(F.struct("support", "community")).alias("best"))
+        return snapshot(best.select("node", "best.community", "best.support"))
+
+    state = winners(votes.join(nodes.renamed("voter", "support", "strongest")).withColumnRenamed("voter", "community"))
+    for _ in range(iterations):
+        cast = votes.join(state.renamed("voter", "community", "voter_support"))
+        state = winners(cast.groupBy("node", "community").agg(F.sum("weight").alias("support")))
+    return state.rows
+
+
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow the ``(node, parent)`` links of a forest to the top, giving ``(node, root, depth)``.
 
@@ -96,7 +119,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     start = links.select("node", "parent", F.lit(1), F.lit(True))
     state = snapshot(start.toDF("node", "root", "depth", "climbing"))
     for iteration in count():
-        ancestors = replace(state, rows=state.rows.toDF("root", "higher", "distance", "still_climbing"))
+        ancestors = state.renamed("root", "higher", "distance", "still_climbing")
         jumped = lookup_join(state.rows, ancestors, ["root"]).select(
             "node",
             F.coalesce("higher", "root").alias("root"),

@@ -6,19 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodring.limits import BROADCAST_BYTES
 from moodring.workspace import Snapshot, materialize
 
-BROADCAST_SETTING = "spark.moodring.broadcastBytes"
-BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 50_000
 SAMPLE_SHARE = 0.01
 
 
-def fits_broadcast(table: Snapshot) -> bool:
-    """Compare a table's measured size with the session's ``spark.moodring.broadcastBytes``."""
-    return table.n_bytes <= int(table.rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
 class Lookup:
     """Joins ``rows`` to tables that have at most one row for each value of ``keys``.
 
@@ -35,7 +29,7 @@ class Lookup:
     def join(self, table: Snapshot, how: str = "left") -> DataFrame:
         """Join as 'left', 'inner', 'left_semi' or 'left_anti'."""
         rows, keys = self._rows, self._keys
-        if fits_broadcast(table):
+        if table.n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(table.rows), keys, how)
         hot_keys = F.broadcast(self._hot_keys)
         hot_table = table.rows.join(hot_keys, keys, "left_semi")

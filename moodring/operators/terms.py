@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from moodring.limits import INLINE_ROWS
 from moodring.operators.joins import lookup_join
-from moodring.operators.words import INLINE_SETTING, INLINE_WORDS
 from moodring.workspace import snapshot
 
 _MATCHES = "array<struct<topic: string, term_id: bigint>>"
@@ -19,12 +19,12 @@ def with_term_matches(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
     Terms are literal and may match inside a word. A term that a topic lists several times appears
     once, with its lowest id. Null and empty terms match nothing.
 
-    Up to ``spark.moodring.inlineWords`` terms are sought in one pass over each text, without a
+    Up to ``INLINE_ROWS`` terms are sought in one pass over each text, without a
     shuffle. More are found by a join.
     """
     usable = track_terms.where(F.col("term") != "")
     terms = usable.groupBy(F.lower("term").alias("term"), "topic").agg(F.min("term_id").alias("term_id"))
-    limit = int(posts.sparkSession.conf.get(INLINE_SETTING, str(INLINE_WORDS)))
+    limit = INLINE_ROWS.of(posts.sparkSession)
     listed = terms.limit(limit + 1).collect()
     if len(listed) > limit:
         return _join_terms(posts, terms)

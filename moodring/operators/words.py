@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from moodring.limits import INLINE_ROWS
 from moodring.operators.joins import lookup_join
 from moodring.workspace import Snapshot, snapshot
 
-INLINE_SETTING = "spark.moodring.inlineWords"
-INLINE_WORDS = 100_000
-
 _BUCKETS = 1024
 
 ValueOf = Callable[[Column], Column]
@@ -22,13 +20,13 @@ ValueOf = Callable[[Column], Column]
 class WordTable:
     """A ``(lang, word, value)`` table for use inside array expressions.
 
-    Up to ``spark.moodring.inlineWords`` rows, the table becomes one constant in the plan. A lookup
+    Up to ``INLINE_ROWS`` rows, the table becomes one constant in the plan. A lookup
     is then a plain expression: no shuffle, and no state on a stream. A larger table is joined
     instead, which works on batches only.
     """
 
     def __init__(self, table: DataFrame):
-        self._limit = int(table.sparkSession.conf.get(INLINE_SETTING, str(INLINE_WORDS)))
+        self._limit = INLINE_ROWS.of(table.sparkSession)
         self._constant = _as_constant(table, self._limit)
         self._stored = snapshot(table) if self._constant is None else None
 
@@ -41,7 +39,7 @@ class WordTable:
             buckets = self._constant[F.col("lang")]
             return rows, lambda word: buckets[_bucket(word)][word]
         if rows.isStreaming:
-            raise ValueError(f"a stream takes word tables of up to {self._limit} rows; raise {INLINE_SETTING}")
+            raise ValueError(f"a stream takes word tables of up to {self._limit} rows; raise {INLINE_ROWS.key}")
         return self._with_own_values(rows, words), lambda word: F.col("_values")[word]
 
     def _with_own_values(self, rows: DataFrame, words: Column) -> DataFrame:

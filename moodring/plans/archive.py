@@ -92,8 +92,8 @@ def backfill_report(
         first, last = days
         own_days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
         report = report.where(F.col("day").between(first, last))
-    writer = report.repartition("day", "lang").write.partitionBy("day", "lang")
-    stored_report(lines.sparkSession, output).replace_days(writer.parquet, own_days)
+    # One file per day and language; it has a row per tick at most.
+    stored_report(lines.sparkSession, output).replace_days(report.repartition("day", "lang"), own_days, ["lang"])
     log.info("skipped %d invalid lines of %d", parsed.totals["n_skipped"], parsed.n_rows)
     return parsed.totals["n_skipped"]
 

@@ -122,7 +122,7 @@ class PostStore:
 
     def _replace(self, posts: DataFrame, days: list) -> None:
         if days:
-            self._posts.replace_days(posts.write.partitionBy("day").parquet, days)
+            self._posts.replace_days(posts, days)
 
 
 def _days_of(rows: DataFrame) -> list:

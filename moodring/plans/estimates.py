@@ -49,7 +49,7 @@ class AuthorSketches:
         hashtag = F.explode(distinct_hashtags("text")).alias("hashtag")
         by_day = posts.select(hashtag, F.to_date("created_at").alias("day"), "user_id").groupBy("hashtag", "day")
         daily = by_day.agg(F.count("*").alias("n_rows"), distinct_sketch("user_id").alias("authors"))
-        self._days.replace_days(daily.write.partitionBy("day").parquet)
+        self._days.replace_days(daily)
 
     def estimates(self) -> DataFrame:
         """Estimate each hashtag's authors per stored day and, as period 'all', over all of them."""

@@ -47,7 +47,7 @@ class KeyedTable:
 
         A stream passes its batch id as ``commit``, so that a replayed batch changes nothing.
         """
-        parts = self._live_parts()
+        parts = _live(_all_parts(self._folder))
         latest = parts[-1].last if parts else -1
         commit = latest + 1 if commit is None else commit
         if commit <= latest:
@@ -58,13 +58,9 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table. A stream passes its batch id as ``before`` to see earlier batches only."""
-        parts = [part for part in self._live_parts() if before is None or part.last < before]
+        parts = [part for part in _live(_all_parts(self._folder)) if before is None or part.last < before]
         return self._combine(self._rows(parts))
 
-    def superseded(self) -> list[str]:
-        """List the compacted commits, which no reader needs any more."""
-        return [self._path(part) for part in sorted(set(self._all_parts()) - set(self._live_parts()))]
-
     def _compact(self, parts: list[_Part]) -> None:
         """Fold the newer half of the parts, and older ones while they are no larger than the fold."""
         sizes = [(self._folder / part.name).size() for part in parts]
@@ -77,18 +73,24 @@ class KeyedTable:
         write_once(self._folder, part.name, self._combine(rows).write.parquet)
 
     def _rows(self, parts: list[_Part]) -> DataFrame:
-        return read_paths(self._folder.spark, self._schema, [self._path(part) for part in parts])
+        paths = [f"{self._folder.path}/{part.name}" for part in parts]
+        return read_paths(self._folder.spark, self._schema, paths)
+
+
+def _all_parts(folder: Folder) -> list[_Part]:
+    return [_Part(*map(int, span.split("-"))) for span in folder.names("commits-")]
+
 
-    def _path(self, part: _Part) -> str:
-        return f"{self._folder.path}/{part.name}"
+def _live(parts: list[_Part]) -> list[_Part]:
+    """Keep the parts that no wider part covers, oldest first."""
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not live or part.first > live[-1].last:
+            live.append(part)
+    return live
 
-    def _all_parts(self) -> list[_Part]:
-        return [_Part(*map(int, span.split("-"))) for span in self._folder.names("commits-")]
 
-    def _live_parts(self) -> list[_Part]:
-        """List the parts that no wider part covers, oldest first."""
-        live: list[_Part] = []
-        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
+def compacted_commits(folder: Folder) -> list[str]:
+    """List the commits of the ``KeyedTable`` in ``folder`` that a compaction has replaced."""
+    parts = _all_parts(folder)
+    return [f"{folder.path}/{part.name}" for part in sorted(set(parts) - set(_live(parts)))]

@@ -6,7 +6,7 @@ operator's retention job removes them.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +26,11 @@ def write_once(parent: Folder, name: str, write: Write) -> str:
     return target.path
 
 
-def read_paths(spark: SparkSession, schema: str, paths: list[str], file_format: str = "parquet") -> DataFrame:
+def read_paths(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
     """Read the columns of ``schema`` from ``paths``; no paths give no rows."""
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).format(file_format).load(paths)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 class Versions:
@@ -44,6 +44,10 @@ class Versions:
         """Write the next version with ``write(path)`` and return its path."""
         return write_once(self._folder, f"{self._prefix}{max(self._numbers(), default=0) + 1}", write)
 
+    def publish_table(self, rows: DataFrame) -> DataFrame:
+        """Write the next version as Parquet and return it as stored."""
+        return self._folder.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet))
+
     def folders(self) -> list[Folder]:
         """List the versions, oldest first."""
         return [self._folder / f"{self._prefix}{number}" for number in self._numbers()]
@@ -55,51 +59,49 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published in {self._folder.path}")
         return folders[-1].path
 
-    def superseded(self) -> list[str]:
-        """List the paths that no reader needs any more."""
-        return [folder.path for folder in self.folders()[:-1]]
-
     def _numbers(self) -> list[int]:
         return sorted(int(number) for number in self._folder.names(self._prefix))
 
 
 class DayTable:
-    """A table partitioned by ``day`` in which a run replaces its own days and keeps the others."""
+    """A Parquet table partitioned by ``day`` in which a run replaces its own days and keeps the others."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._format = file_format
         self._versions = Versions(spark, path)
 
-    def replace_days(self, write: Write, days: Iterable[date] = ()) -> None:
-        """Publish the ``day=`` partitions that ``write(path)`` makes.
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = (), within_day: Sequence[str] = ()) -> None:
+        """Replace the days that occur in ``rows``, and empty those of ``days`` that do not.
 
-        Any of ``days`` for which it writes nothing is replaced by an empty day.
+        ``within_day`` names further partition columns.
         """
 
-        def write_days(path: str) -> None:
-            write(path)
+        def write(path: str) -> None:
+            rows.write.partitionBy("day", *within_day).parquet(path)
             for day in days:
                 Folder(self._spark, f"{path}/day={day}").create()
 
-        self._versions.publish(write_days)
+        self._versions.publish(write)
 
     def read(self) -> DataFrame:
         """Read each day from the newest version that has it."""
-        paths = list(dict(self._day_paths()).values())
+        paths = list(dict(_day_paths(self._versions.folders())).values())
         if not paths:
             return read_paths(self._spark, self._schema, [])
-        reader = self._spark.read.schema(self._schema).format(self._format).option("basePath", self._path)
-        return reader.load(paths).drop("version")
-
-    def superseded(self) -> list[str]:
-        """List the paths that no reader needs any more."""
-        day_paths = self._day_paths()
-        current = dict(day_paths)
-        return [path for day, path in day_paths if path != current[day]]
-
-    def _day_paths(self) -> list[tuple[str, str]]:
-        versions = self._versions.folders()
-        return [(day, f"{version.path}/day={day}") for version in versions for day in version.names("day=")]
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths).drop("version")
+
+
+def _day_paths(versions: list[Folder]) -> list[tuple[str, str]]:
+    return [(day, f"{version.path}/day={day}") for version in versions for day in version.names("day=")]
+
+
+def replaced_versions(folder: Folder) -> list[str]:
+    """List the versions in ``folder``, or the days of a ``DayTable``, that newer ones have replaced."""
+    versions = Versions(folder.spark, folder.path).folders()
+    day_paths = _day_paths(versions)
+    if not day_paths:
+        return [version.path for version in versions[:-1]]
+    current = dict(day_paths)
+    return [path for day, path in day_paths if path != current[day]]

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodring.functions.clock import time_literal
 from moodring.sources.tables import POSTS
 
 FEED_FORMATS = ("parquet", "json")
@@ -37,6 +38,5 @@ def deliveries(feed: DataFrame) -> DataFrame:
 
 def send_keep_alive(spark: SparkSession, source: str, time: datetime, file_format: str = "parquet") -> None:
     """Add a keep-alive for the UTC ``time`` to the feed in ``source``."""
-    received_at = F.lit(time.isoformat()).cast("timestamp_ntz").alias("received_at")
-    row = spark.range(1, numPartitions=1).select(received_at)
+    row = spark.range(1, numPartitions=1).select(time_literal(time).alias("received_at"))
     row.write.format(file_format).options(**JSON_OPTIONS).mode("append").save(source)

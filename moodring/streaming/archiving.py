@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.clock import epoch_micros, tick_of, tick_start
+from moodring.functions.clock import epoch_micros, tick_of, tick_start, time_literal
 from moodring.functions.formats import BATCH_NAME
 from moodring.operators.posts import TRACKED_TERMS, tracked
 from moodring.sinks.versions import Versions
@@ -60,7 +60,7 @@ def read_dump(spark: SparkSession, path: str, stretch: tuple[datetime, datetime]
     name, post = (F.split("value", "\t", 2)[index] for index in (0, 1))
     parsed = lines.withColumns({"batch_name": name, "post": F.from_json(post, POSTS, JSON_OPTIONS)})
     if stretch is not None and "hour" in lines.columns:
-        start, end = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in stretch)
+        start, end = map(time_literal, stretch)
         in_folders = F.col("hour").between(_hour_folder(start), _hour_folder(end))
         parsed = parsed.where(in_folders & (F.col("post.received_at") >= start) & (F.col("post.received_at") < end))
     return parsed.select("batch_name", "post.*")
@@ -75,7 +75,7 @@ def publish_manifest(spark: SparkSession, dump: str, output: str) -> DataFrame:
         F.min("post_id").alias("min_post_id"),
         F.max("post_id").alias("max_post_id"),
     )
-    return spark.read.schema(manifest.schema).parquet(Versions(spark, output).publish(manifest.write.parquet))
+    return Versions(spark, output).publish_table(manifest)
 
 
 def dump_post_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodring.folders import Folder
 from moodring.functions.clock import epoch_micros
+from moodring.limits import REPLAY_ROWS_PER_CORE
 from moodring.session import session_settings
 from moodring.sources.feed import END_OF_FEED, read_feed, send_keep_alive
 from moodring.sources.tables import read_table, table_path
 from moodring.streaming.run import LiveRun
 from moodring.workspace import new_folder
 
-ROWS_PER_CORE = 500_000
 
-
-def replay(
-    spark: SparkSession, data_dir: str, job: Callable[..., None], *arguments, rows_per_batch: int | None = None
-) -> LiveRun:
+def replay(spark: SparkSession, data_dir: str, job: Callable[..., None], *arguments) -> LiveRun:
     """Run ``job(feed, run, *arguments)`` over a folder's posts in order of arrival; return the run.
 
     Batches are sized to the cluster, which bounds the job's state however large the table is. The
@@ -29,7 +26,7 @@ def replay(
     cores = spark.sparkContext.defaultParallelism
     folder = Folder(spark, new_folder(spark, "replay"))
     run = LiveRun(spark, f"{folder.path}/output", batch_seconds=None)
-    for feed in _growing_feed(data_dir, folder, rows_per_batch or cores * ROWS_PER_CORE):
+    for feed in _growing_feed(data_dir, folder, cores * REPLAY_ROWS_PER_CORE.of(spark)):
         # State is not coalesced at run time, and every state partition writes files in every batch.
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
             job(feed, run, *arguments)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,6 +57,10 @@ class Snapshot:
     n_bytes: int
     totals: dict[str, Any]
 
+    def renamed(self, *names: str) -> "Snapshot":
+        """Return the same rows under other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
 
 def snapshot(rows: DataFrame, columnar: bool = False, **totals: Column) -> Snapshot:
     """Materialize ``rows``; measure them and compute the aggregates ``totals`` in the same pass."""
