@@ -32,27 +32,27 @@ NEGATION_EVIDENCE = 2.0
 
 
 def pretrain(posts: DataFrame, lexicon: Lexicon, post_labels: DataFrame) -> DataFrame:
-    """Learn each word's valence, the mean label of its uses, and whether it negates the next word."""
+    """Learn which words negate the next one, then each word's valence: the mean label of its uses."""
     label = F.when(F.col("gold") == "positive", 1).when(F.col("gold") == "negative", -1).otherwise(0)
     labelled = labelled_posts(posts, post_labels, lexicon.languages)
-    split = labelled.select("lang", label.alias("label"), F.explode(sentences("text")).alias("words"))
-    uses = split.select("*", F.posexplode("words").alias("position", "word"))
+    split = materialize(labelled.select("lang", label.alias("label"), F.explode(sentences("text")).alias("words")))
+    placed = split.select("*", F.posexplode("words").alias("position", "word"))
+    uses = placed.select("lang", "label", "word", F.get("words", F.col("position") - 1).alias("previous"))
+
     weights = snapshot(lexicon.weights(plain_only=False))
-    followed = lookup_join(
-        uses.select("lang", "label", "word", F.get("words", F.col("position") + 1).alias("next")),
-        weights.renamed("lang", "next", "next_weight"),
-        ["lang", "next"],
-    )
-    agreement = F.col("label") * F.zeroifnull("next_weight")
-    seen = followed.groupBy("lang", "word").agg(
-        F.count("*").alias("n_uses"),
-        F.sum("label").alias("label_sum"),
-        (F.sum(agreement) < -NEGATION_EVIDENCE * F.sqrt(F.sum(F.abs(agreement)))).alias("negates"),
-    )
-    known = seen.join(weights.rows, ["lang", "word"], "full").fillna(0).fillna(False)
+    agreement = F.col("label") * F.col("weight")
+    opposes = F.sum(agreement) < -NEGATION_EVIDENCE * F.sqrt(F.sum(F.abs(agreement)))
+    before_listed = lookup_join(uses.dropna(), weights, ["lang", "word"], "inner").groupBy("lang", "previous")
+    negators = snapshot(before_listed.agg(opposes.alias("negates")).where("negates"))
+
+    plain_label = F.when(F.col("negates"), -F.col("label")).otherwise(F.col("label"))
+    by_word = lookup_join(uses, negators, ["lang", "previous"]).groupBy("lang", "word")
+    seen = by_word.agg(F.count("*").alias("n_uses"), F.sum(plain_label).alias("label_sum"))
+    known = seen.join(weights.rows, ["lang", "word"], "full").fillna(0)
+    marked = lookup_join(known, negators.renamed("lang", "word", "negates"), ["lang", "word"]).fillna(False)
     valence = (F.col("label_sum") + F.col("weight") * LISTED_VALENCE * PRIOR_USES) / (F.col("n_uses") + PRIOR_USES)
     clear_valence = F.when(F.abs(valence) >= MIN_VALENCE, valence).otherwise(0.0).alias("valence")
-    return known.select("lang", "word", clear_valence, "negates").where(F.col("negates") | (F.col("valence") != 0))
+    return marked.select("lang", "word", clear_valence, "negates").where(F.col("negates") | (F.col("valence") != 0))
 
 
 def _read_sentence(words: Column, entry_of: ValueOf) -> Column:

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring.learning.per_language import fit_per_language
+from moodring.operators.joins import Lookup
 from moodring.operators.labels import labelled_posts
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.scoring import with_meaningful_words
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table
-from moodring.workspace import materialize, new_folder
+from moodring.workspace import materialize, new_folder, snapshot
 
 WEIGHTS = "lang STRING, word STRING, n_posts BIGINT, weight DOUBLE"
 BIAS = "<bias>"
+TOLERANCE = 0.005
 
 
 def fit_word_weights(
@@ -33,9 +35,8 @@ def fit_word_weights(
     '<bias>' holds the intercept. A language that lacks either class is skipped.
 
     MLlib keeps its coefficients in one vector, so it gets only the words in ``common_share`` of the
-    posts: at most the mean words per post divided by that share, however many posts there are. For a
-    rarer word the penalty far outweighs the curvature of the loss, and one distributed Newton step
-    from the fitted model's residuals brings it to its optimum.
+    posts: at most the mean words per post divided by that share, however many posts there are. The
+    rarer words start at 0 and join in for a few descent steps made of joins and sums.
     """
     polar = labelled_posts(posts, post_labels, lexicon.languages).where(F.col("gold") != "neutral")
     label = (F.col("gold") == "positive").cast("double").alias("label")
@@ -44,10 +45,13 @@ def fit_word_weights(
     sizes = {row.lang: row.n for row in by_language.collect() if 0 < row.positive_share < 1}
 
     def fit(lang: str) -> DataFrame:
-        own, n_posts = examples.where(F.col("lang") == lang), sizes[lang]
-        common = _fit_common_words(own, max(min_posts, math.ceil(n_posts * common_share)), penalty)
-        weights = _with_rare_words(own, common, 2 * penalty * n_posts)
-        return weights.where((F.col("n_posts") >= min_posts) | (F.col("word") == BIAS))
+        own, n_examples = examples.where(F.col("lang") == lang), sizes[lang]
+        common = _fit_common_words(own, max(min_posts, math.ceil(n_examples * common_share)), penalty)
+        uses = own.select("post_id", "label", F.explode(F.array_append("words", BIAS)).alias("word"))
+        counts = uses.groupBy("word").agg(F.count_distinct("post_id").alias("n_posts"))
+        features = counts.where((F.col("n_posts") >= min_posts) | (F.col("word") == BIAS))
+        start = features.join(common, "word", "left").fillna({"weight": 0.0})
+        return _descend(uses, start, n_examples, penalty).withColumn("lang", F.lit(lang))
 
     return fit_per_language(posts.sparkSession, sizes, fit, WEIGHTS)
 
@@ -57,7 +61,7 @@ def _fit_common_words(examples: DataFrame, min_posts: int, penalty: float) -> Da
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=float(min_posts)).fit(examples)
     vocabulary = vectorizer.vocabulary
     if vocabulary:
-        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-5)
+        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-4)
         model = learner.fit(vectorizer.transform(examples))
         weights = [*zip(vocabulary, model.coefficients.toArray().tolist()), (BIAS, model.intercept)]
     else:
@@ -66,25 +70,35 @@ def _fit_common_words(examples: DataFrame, min_posts: int, penalty: float) -> Da
     return examples.sparkSession.createDataFrame(weights, "word STRING, weight DOUBLE")
 
 
-def _with_rare_words(examples: DataFrame, common: DataFrame, stiffness: float) -> DataFrame:
-    """Count every word's posts, and give the words outside ``common`` one Newton step from weight 0.
+def _descend(uses: DataFrame, start: DataFrame, n_examples: int, penalty: float) -> DataFrame:
+    """Improve ``(word, n_posts, weight)`` until the objective is within ``TOLERANCE`` of its minimum.
 
-    ``stiffness`` is the curvature of the penalty on the summed loss. The loss itself curves by at
-    most a quarter per use and per rare word of the same post. With that bound, all rare words can
-    step at once without overshooting, even those that always occur together.
+    The loss curves by at most a quarter per use and per word of the same post. With that bound all
+    words can step at once and never overshoot. For a rare word the penalty dominates the curvature,
+    so one step almost reaches its optimum. The penalty also bounds what is left to gain: the squared
+    gradient over four times the penalty.
     """
-    words = examples.select("lang", "post_id", "label", F.explode(F.array_append("words", BIAS)).alias("word"))
     post = Window.partitionBy("post_id")
-    uses = words.join(F.broadcast(common), "word", "left").withColumns(
-        {
-            "residual": F.col("label") - 1 / (1 + F.exp(-F.sum("weight").over(post))),
-            "n_rare": F.count_if(F.col("weight").isNull()).over(post),
-        }
-    )
-    step = F.sum("residual") / (F.sum("n_rare") / 4 + stiffness)
-    return uses.groupBy("lang", "word").agg(
-        F.count_distinct("post_id").alias("n_posts"), F.coalesce(F.max("weight"), step).alias("weight")
-    )
+    is_bias, label, margin, weight = F.col("word") == BIAS, F.col("label"), F.col("margin"), F.col("weight")
+    own_penalty = F.when(is_bias, 0.0).otherwise(penalty)
+    loss = F.greatest(margin, F.lit(0.0)) - margin * label + F.log1p(F.exp(-F.abs(margin)))
+    lookup, weights = Lookup(uses, ["word"]), snapshot(start)
+    while True:
+        scored = lookup.join(weights, "inner").withColumns(
+            {"margin": F.sum(weight).over(post), "n_words": F.count("*").over(post)}
+        )
+        slopes = scored.groupBy("word", "n_posts", "weight").agg(
+            (F.sum(1 / (1 + F.exp(-margin)) - label) / n_examples + 2 * own_penalty * weight).alias("gradient"),
+            (F.sum("n_words") / 4 / n_examples + 2 * own_penalty).alias("curvature"),
+            F.when(is_bias, F.avg(loss)).otherwise(penalty * weight * weight).alias("cost"),
+        )
+        weights = snapshot(
+            slopes.withColumn("weight", weight - F.col("gradient") / F.col("curvature")),
+            objective=F.sum("cost"),
+            left_to_gain=F.sum(F.col("gradient") ** 2) / (4 * penalty),
+        )
+        if weights.totals["left_to_gain"] <= TOLERANCE * weights.totals["objective"]:
+            return weights.rows.select(*start.columns)
 
 
 def learn_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def read_word_lists(spark: SparkSession, folder: str, line_separator: str | None
         F.regexp_extract(path, _LIST_PATH, 1).alias("kind"),
         F.col("value").alias("word"),
     )
-    return entries.where(F.col("kind").isin(*KINDS))
+    return entries.where(F.col("kind") != "")
 
 
 def write_word_lists(entries: DataFrame, folder: str) -> None:
