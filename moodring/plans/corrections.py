@@ -113,10 +113,6 @@ class PostStore:
         flagged = lookup_join(self._posts.read(), snapshot(originals), ["repost_of_id"])
         return flagged.fillna({"original_deleted": False})
 
-    def superseded(self) -> list[str]:
-        """List the replaced days. Erasure is complete once these paths have been removed."""
-        return self._posts.superseded()
-
     def _deleted_ids(self) -> Snapshot:
         return snapshot(self._notices.read())
 
