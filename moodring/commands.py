@@ -23,7 +23,7 @@ from moodring.sources.archive import read_archive_files
 from moodring.sources.feed import read_feed, send_keep_alive
 from moodring.sources.tables import SCHEMAS
 from moodring.sources.word_lists import read_word_lists
-from moodring.streaming import archiving, classification, feeds, monitors, replies, reports, upserts
+from moodring.streaming import archiving, classification, feeds, monitors, redeliveries, replies, reports, upserts
 from moodring.streaming.run import BATCH_SECONDS, DISORDER_SECONDS, LiveRun
 
 LIVE_JOBS = {
@@ -33,7 +33,7 @@ LIVE_JOBS = {
     "event-time-report": reports.start_event_time_report,
     "volume": reports.start_volume,
     "scored-feed": feeds.start_scored_feed,
-    "drop-redeliveries": feeds.start_redelivery_filter,
+    "drop-redeliveries": redeliveries.start_redelivery_filter,
     "scores-with-edits": feeds.start_scores_with_edits,
     "json-archive": archiving.start_json_archive,
     "batch-dump": archiving.start_batch_dump,

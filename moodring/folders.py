@@ -1,4 +1,7 @@
-"""Folder listings and renames on whichever file system Spark is configured for."""
+"""Folder listings and renames on whichever file system Spark is configured for.
+
+PySpark has no API for these, so this module, and no other, calls Hadoop's through the JVM gateway.
+"""
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +39,7 @@ class Folder:
         """Give the folder a name that is still free."""
         if target.exists() or not self._store.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Remove the folder with its content. Only for scratch folders that this run has made."""
+        self._store.delete(self._location, True)

@@ -14,7 +14,7 @@ from moodring.operators.labels import labelled_posts
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.posts import first_deliveries
 from moodring.operators.rows import computed_once
-from moodring.operators.scoring import with_score_or_null
+from moodring.operators.scoring import scored_or_null
 from moodring.operators.words import ValueOf, WordTable
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table
@@ -80,7 +80,7 @@ def compare_with_word_lists(posts: DataFrame, lexicon: Lexicon, model: DataFrame
     The model's score adds those of the post's sentences; no negation reaches across a sentence's end.
     """
     entries = WordTable(model.select("lang", "word", F.struct("valence", "negates").alias("value")))
-    scored, entry_of = entries.bind(with_score_or_null(posts, lexicon), lenient_words("text"))
+    scored, entry_of = entries.bind(scored_or_null(posts, lexicon), lenient_words("text"))
     read = computed_once(scored, readings=F.transform(sentences("text"), lambda words: _read_sentence(words, entry_of)))
     summed = read.withColumns(
         {

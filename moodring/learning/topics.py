@@ -13,8 +13,8 @@ from moodring.operators.graphs import propagate_labels
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.ordering import top_rows
-from moodring.operators.posts import first_deliveries
-from moodring.operators.scoring import sign_counts, with_score_or_null, with_unlisted_words
+from moodring.operators.posts import first_deliveries, is_original, list_language
+from moodring.operators.scoring import sign_counts, with_score_and_unlisted_words
 from moodring.workspace import Snapshot, materialize, snapshot
 
 # Two words meet if at most this many unlisted words apart.
@@ -34,14 +34,15 @@ def describe_topics(posts: DataFrame, lexicon: Lexicon, min_words: int = 3, n_le
     its strongest word. Every post counts for the subject that its words support most; the posts
     without any subject word form the row with a null ``topic``.
     """
-    worded = with_unlisted_words(with_score_or_null(posts, lexicon), lexicon).withColumns(
+    translated = posts.withColumn("lang", list_language(lexicon.languages))
+    worded = with_score_and_unlisted_words(translated, lexicon).withColumns(
         {"words": F.array_distinct("words"), "is_untagged": ~has_hashtag("text").eqNullSafe(True)}
     )
     firsts = first_deliveries(worded).where(F.col("score").isNotNull())
     columns = ["post_id", "repost_of_id", "lang", "words", "score", "is_untagged"]
     documents = materialize(firsts.select(*columns), columnar=True)
     # A text that is copied many times would otherwise link its words all by itself.
-    texts = documents.where(F.col("repost_of_id").isNull()).select("lang", "words").distinct()
+    texts = documents.where(is_original()).select("lang", "words").distinct()
     subject_words = _subject_words(word_links(texts), min_words)
 
     ranked = top_rows(subject_words.rows, ["subject"], [F.desc("strength"), "word"], n_leading_words)

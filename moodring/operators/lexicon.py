@@ -44,10 +44,11 @@ class Lexicon:
     def __init__(self, entries: DataFrame, languages: Mapping[str, str] = SCORED_LANGUAGES):
         self.entries = entries
         self.languages = dict(languages)
+        self.list_languages = sorted(set(languages.values()))
 
     def weights(self, plain_only: bool = True) -> DataFrame:
         """Return ``(lang, word, weight)`` for the listed words. Exactly the stop words weigh 0."""
-        served = self.entries.where(F.col("lang").isin(*self.languages.values()))
+        served = self.entries.where(F.col("lang").isin(self.list_languages))
         if plain_only:
             served = served.where(is_plain_word(F.col("word")))
         return memberships(served).select("lang", "word", word_weight().alias("weight"))
@@ -59,6 +60,7 @@ class Lexicon:
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """Read the word lists from a folder of tables."""
     return Lexicon(read_table(spark, data_dir, "word_lists"))
 
 

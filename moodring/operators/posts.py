@@ -28,10 +28,10 @@ def tracked(posts: DataFrame, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame
     return posts.where(mentions_any("text", terms))
 
 
-def list_language(languages: Mapping[str, str] = SCORED_LANGUAGES) -> Column:
-    """Translate the feed's ``lang`` to the code of its word lists; null if it is not scored."""
-    codes = F.create_map(*(F.lit(code) for entry in languages.items() for code in entry))
-    return codes[F.col("lang")]
+def list_language(languages: Mapping[str, str] = SCORED_LANGUAGES, where: Column | None = None) -> Column:
+    """Translate the feed's ``lang`` to the code of its word lists; null if it is not scored or fails ``where``."""
+    code = F.create_map(*(F.lit(code) for entry in languages.items() for code in entry))[F.col("lang")]
+    return code if where is None else F.when(where, code)
 
 
 def in_scored_languages(posts: DataFrame, languages: Mapping[str, str] = SCORED_LANGUAGES) -> DataFrame:
@@ -53,10 +53,16 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     return earliest_rows(posts, "post_id", "received_at")
 
 
+def is_original() -> Column:
+    """Test that a post is no repost."""
+    return F.col("repost_of_id").isNull()
+
+
 def delivery_lag() -> Column:
     """Return the microseconds from writing to arrival; negative where the clocks disagree."""
     return micros_between("created_at", "received_at")
 
 
 def is_late(after_seconds: int = LATE_AFTER_SECONDS) -> Column:
+    """Test whether a delivery arrived more than ``after_seconds`` after it was written."""
     return delivery_lag() > after_seconds * MICROS_PER_SECOND

@@ -1,7 +1,7 @@
 """Scoring posts. A score adds the weight of every use of a listed word; null text scores 0.
 
-The ``with_`` functions take rows whose ``lang`` is already the code of the word lists. The others
-take posts as the feed delivers them.
+The ``with_`` functions add columns to rows whose ``lang`` is already the code of the word lists.
+The ``scored_`` functions take posts as the feed delivers them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +16,16 @@ from moodring.operators.words import ValueOf
 
 
 def total_weight(words: Column, weight_of: ValueOf) -> Column:
+    """Add up the weights of ``words``; a word without a weight adds nothing."""
     return F.aggregate(words, F.lit(0), lambda total, word: total + F.coalesce(weight_of(word), F.lit(0)))
 
 
-def with_score(rows: DataFrame, lexicon: Lexicon, name: str = "score") -> DataFrame:
-    """Add the score of ``text``."""
+def with_score(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the ``score`` of ``text``. Where ``lang`` is null, so is the score, and the text is not read."""
     words = lowered_tokens("text")
     bound, weight_of = lexicon.table.bind(rows, words)
-    return computed_once(bound, **{name: total_weight(words, weight_of)}).select(*rows.columns, name)
+    score = F.when(F.col("lang").isNotNull(), total_weight(words, weight_of))
+    return computed_once(bound, score=score).select(*rows.columns, "score")
 
 
 def with_tally(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -45,43 +47,61 @@ def with_tally(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def with_meaningful_words(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``words``: the plain words that are not stop words, in text order."""
-    words = plain_words("text")
+def with_meaningful_words(rows: DataFrame, lexicon: Lexicon, words: Column | None = None) -> DataFrame:
+    """Add ``words``: the plain words that are not stop words, in text order.
+
+    Pass ``words`` if the rows already hold the plain words of their text.
+    """
+    words = plain_words("text") if words is None else words
     bound, weight_of = lexicon.table.bind(rows, words)
     meaningful = F.filter(words, lambda word: ~weight_of(word).eqNullSafe(0))
     return computed_once(bound, words=meaningful).select(*rows.columns, "words")
 
 
-def with_unlisted_words(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``words``: the plain words that are on none of the language's lists, in text order."""
-    words = plain_words("text")
-    bound, weight_of = lexicon.table.bind(rows, words)
-    unlisted = F.filter(words, lambda word: weight_of(word).isNull())
-    return computed_once(bound, words=unlisted).select(*rows.columns, "words")
+def with_score_and_unlisted_words(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``score`` and ``words``: the plain words on none of the language's lists, in text order.
+
+    Both are null where ``lang`` is.
+    """
+    split = computed_once(rows, _plain=F.when(F.col("lang").isNotNull(), plain_words("text")))
+    bound, weight_of = lexicon.table.bind(split, F.col("_plain"))
+    unlisted = F.filter("_plain", lambda word: weight_of(word).isNull())
+    worded = computed_once(bound, score=total_weight(F.col("_plain"), weight_of), words=unlisted)
+    return worded.select(*rows.columns, "score", "words")
+
+
+def with_main_hashtag(rows: DataFrame) -> DataFrame:
+    """Add ``hashtag``: the text's most frequent one, ties to the earliest; null if it has none."""
+    tagged = computed_once(rows, _tags=hashtags("text"))
+    return computed_once(tagged, hashtag=most_used(F.col("_tags"))).drop("_tags")
+
+
+def tagged_opinions(scored: DataFrame) -> DataFrame:
+    """Keep the scored rows that count in the report, the non-neutral ones with a hashtag, and add ``hashtag``."""
+    return with_main_hashtag(scored.where(has_hashtag("text") & (F.col("score") != 0)))
 
 
 def scored_deliveries(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Score every delivery in a scored language."""
+    """Score every delivery in a scored language, and drop the others."""
     return with_score(in_scored_languages(posts, lexicon.languages), lexicon)
 
 
-def with_score_or_null(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Score every delivery; ``lang`` and ``score`` are null where the language is not scored."""
-    scored = with_score(posts.withColumn("lang", list_language(lexicon.languages)), lexicon)
-    return scored.withColumn("score", F.when(F.col("lang").isNotNull(), F.col("score")))
+def scored_or_null(posts: DataFrame, lexicon: Lexicon, where: Column | None = None) -> DataFrame:
+    """Keep all deliveries; ``lang`` and ``score`` are null unless it is in a scored language and meets ``where``."""
+    return with_score(posts.withColumn("lang", list_language(lexicon.languages, where)), lexicon)
+
 
+def scored_posts(posts: DataFrame, lexicon: Lexicon, where: Column | None = None) -> DataFrame:
+    """Score each post once, as first delivered, if that was in a scored language and meets ``where``.
 
-def scored_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Score each post once, as first delivered, and keep those in a scored language."""
-    return first_deliveries(with_score_or_null(posts, lexicon)).where(F.col("score").isNotNull())
+    Unlike a filter afterwards, ``where`` spares the scoring of the other deliveries.
+    """
+    return first_deliveries(scored_or_null(posts, lexicon, where)).where(F.col("score").isNotNull())
 
 
 def scored_tags(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Keep the non-neutral deliveries that have a hashtag, with ``score`` and the main ``hashtag``."""
-    opinions = scored_deliveries(posts.where(has_hashtag("text")), lexicon).where(F.col("score") != 0)
-    tagged = computed_once(opinions, _tags=hashtags("text"))
-    return computed_once(tagged, hashtag=most_used(F.col("_tags"))).drop("_tags")
+    """Reduce deliveries to those that count in the report, with ``score`` and the main ``hashtag``."""
+    return tagged_opinions(scored_deliveries(posts.where(has_hashtag("text")), lexicon))
 
 
 def sign_counts() -> list[Column]:

@@ -9,26 +9,43 @@ from moodring.limits import INLINE_ROWS
 from moodring.operators.joins import lookup_join
 from moodring.workspace import snapshot
 
-_MATCHES = "array<struct<topic: string, term_id: bigint>>"
+MATCHES = "ARRAY<STRUCT<topic: STRING, term_id: BIGINT>>"
+
+# A joined term is first found by this many of its characters, and then tested as a whole.
 _ANCHOR_LENGTH = 8
 
 
-def with_term_matches(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
-    """Add ``matches``: a ``(topic, term_id)`` for each term that ``text`` contains, ignoring case.
+class TermTable:
+    """Tracked ``(term_id, topic, term)`` rows, ready to be sought in texts.
 
-    Terms are literal and may match inside a word. A term that a topic lists several times appears
-    once, with its lowest id. Null and empty terms match nothing.
+    Terms are literal, ignore case and may match inside a word. A term that a topic lists several
+    times counts once, with its lowest id. Null and empty terms match nothing.
 
-    Up to ``INLINE_ROWS`` terms are sought in one pass over each text, without a
-    shuffle. More are found by a join.
+    Up to ``INLINE_ROWS`` terms are sought in one pass over each text, without a shuffle. More stay
+    distributed and are joined, which takes a batch.
     """
-    usable = track_terms.where(F.col("term") != "")
-    terms = usable.groupBy(F.lower("term").alias("term"), "topic").agg(F.min("term_id").alias("term_id"))
-    limit = INLINE_ROWS.of(posts.sparkSession)
-    listed = terms.limit(limit + 1).collect()
-    if len(listed) > limit:
-        return _join_terms(posts, terms)
-    return posts.withColumn("matches", _search(listed) if listed else F.array().cast(_MATCHES))
+
+    def __init__(self, track_terms: DataFrame):
+        by_term = track_terms.where(F.col("term") != "").groupBy(F.lower("term").alias("term"), "topic")
+        self._terms = by_term.agg(F.min("term_id").alias("term_id"))
+        limit = INLINE_ROWS.of(track_terms.sparkSession)
+        self._listed = self._terms.limit(limit + 1).collect()
+        self.is_inline = len(self._listed) <= limit
+
+    def with_matches(self, posts: DataFrame) -> DataFrame:
+        """Add ``matches``: a ``(topic, term_id)`` for each term that ``text`` contains."""
+        if not self.is_inline:
+            return _join_terms(posts, self._terms)
+        return posts.withColumn("matches", _search(self._listed) if self._listed else _no_matches())
+
+
+def by_topic(matched: DataFrame) -> DataFrame:
+    """Give each row with ``matches`` one copy per ``topic`` that it mentions."""
+    return matched.withColumn("topic", F.explode(F.array_distinct("matches.topic")))
+
+
+def _no_matches() -> Column:
+    return F.array().cast(MATCHES)
 
 
 def _search(terms: list[Row]) -> Column:
@@ -39,7 +56,7 @@ def _search(terms: list[Row]) -> Column:
     automaton.make_automaton()
     matches = pa.array([{"topic": row.topic, "term_id": row.term_id} for row in terms])
 
-    @F.arrow_udf(_MATCHES)
+    @F.arrow_udf(MATCHES)
     def search(texts: pa.Array) -> pa.Array:
         found = [{i for _, hits in automaton.iter(text or "") for i in hits} for text in texts.to_pylist()]
         indices = pa.array(found, pa.list_(pa.int32()))
@@ -66,4 +83,4 @@ def _join_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     matches = F.transform(contained, lambda entry: entry.dropFields("term")).alias("matches")
     matched = snapshot(by_text.join(texts, "_text").select("_text", matches), columnar=True)
     joined = lookup_join(keyed, matched, ["_text"])
-    return joined.select(*posts.columns, F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"))
+    return joined.select(*posts.columns, F.coalesce("matches", _no_matches()).alias("matches"))

@@ -26,9 +26,11 @@ class SlidingWindow:
 
     @property
     def n_ticks(self) -> int:
+        """The ticks in one window, which is also the number of windows that hold a row."""
         return self.length_seconds // self.slide_seconds
 
     def tick(self, time: Column | str) -> Column:
+        """Return the number of the tick that holds ``time``."""
         return tick_of(time, self.slide_seconds)
 
     def covering(self, tick: Column) -> Column:
@@ -36,6 +38,7 @@ class SlidingWindow:
         return F.sequence(tick, tick + (self.n_ticks - 1))
 
     def end(self, number: Column) -> Column:
+        """Return the time at which a numbered window ends, as ``window_end``."""
         return tick_start(number + 1, self.slide_seconds).alias("window_end")
 
 
@@ -50,11 +53,6 @@ def pair_figures() -> list[Column]:
     return [F.count("*").alias("n_pairs"), F.sum("score").alias("score_sum")]
 
 
-def pair_order() -> list[Column]:
-    """Order the pairs of a window: most frequent first, then by hashtag and score."""
-    return [F.desc("n_posts"), F.asc("hashtag"), F.asc("score")]
-
-
 def pair_counts(tagged: DataFrame, time: str, window: SlidingWindow = SLIDING_MINUTE) -> DataFrame:
     """Count rows per ``(lang, window_end, score, hashtag)``, per tick first and then per window."""
     pair = ["score", "hashtag"]

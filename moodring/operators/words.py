@@ -1,78 +1,70 @@
 """Looking up the words of each post in a table keyed by language and word."""
 
 import json
-from collections import defaultdict
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from moodring.limits import INLINE_ROWS
 from moodring.operators.joins import lookup_join
 from moodring.workspace import Snapshot, snapshot
 
-_BUCKETS = 1024
-
 ValueOf = Callable[[Column], Column]
 
 
 class WordTable:
     """A ``(lang, word, value)`` table for use inside array expressions.
 
-    Up to ``INLINE_ROWS`` rows, the table becomes one constant in the plan. A lookup
-    is then a plain expression: no shuffle, and no state on a stream. A larger table is joined
-    instead, which works on batches only.
+    A table of up to ``INLINE_ROWS`` rows becomes one constant in the plan. A lookup is then a plain
+    expression: it needs no shuffle, and no state on a stream. A larger table stays distributed and
+    is joined, which takes a batch; live jobs do that inside each micro-batch.
     """
 
     def __init__(self, table: DataFrame):
-        self._limit = INLINE_ROWS.of(table.sparkSession)
-        self._constant = _as_constant(table, self._limit)
-        self._stored = snapshot(table) if self._constant is None else None
+        limit = INLINE_ROWS.of(table.sparkSession)
+        entries = table.select("lang", "word", "value", F.hash("word").alias("hash")).limit(limit + 1).toArrow()
+        self.is_inline = entries.num_rows <= limit
+        if self.is_inline:
+            self._value_of = _constant_lookup(entries.to_pylist(), table.schema["value"].dataType)
+        else:
+            self._stored = snapshot(table)
 
     def bind(self, rows: DataFrame, words: Column) -> tuple[DataFrame, ValueOf]:
         """Prepare ``rows``, which have ``lang``, for lookups of the elements of ``words``.
 
         Returns the rows to select from, and a function from a word to its value or null.
         """
-        if self._stored is None:
-            buckets = self._constant[F.col("lang")]
-            return rows, lambda word: buckets[_bucket(word)][word]
-        if rows.isStreaming:
-            raise ValueError(f"a stream takes word tables of up to {self._limit} rows; raise {INLINE_ROWS.key}")
-        return self._with_own_values(rows, words), lambda word: F.col("_values")[word]
-
-    def _with_own_values(self, rows: DataFrame, words: Column) -> DataFrame:
-        """Give each row the map ``_values`` of those of its words that the table holds."""
-        keyed = rows.drop("_values").withColumn("_text", F.sha2(F.concat_ws(" ", "lang", words), 256))
+        if self.is_inline:
+            return rows, self._value_of
+        own_values = f"_values_{uuid.uuid4().hex}"
+        return self._with_own_values(rows, words, own_values), lambda word: F.col(own_values)[word]
+
+    def _with_own_values(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+        """Give each row a map of those of its words that the table holds. Equal texts share the work."""
+        keyed = rows.withColumn("_text", F.sha2(F.concat_ws(" ", "lang", words), 256))
         uses = keyed.select("_text", "lang", F.explode(F.array_distinct(words)).alias("word"))
         found = lookup_join(uses, self._stored, ["lang", "word"], "inner")
-        values = F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias("_values")
+        values = F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias(name)
         by_text = snapshot(found.groupBy("_text").agg(values), columnar=True)
         return lookup_join(keyed, by_text, ["_text"]).drop("_text")
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(_BUCKETS))
-
-
-def _as_constant(table: DataFrame, limit: int) -> Column | None:
-    """Turn a table of at most ``limit`` rows into ``language -> bucket -> word -> value``.
+def _constant_lookup(entries: list[dict], value_type: DataType) -> ValueOf:
+    """Look words up in the constant ``bucket -> word -> language -> value``.
 
-    Spark searches a map from end to end, hence many small maps. One JSON string that Catalyst folds
-    to a constant is planned far faster than thousands of literals.
+    Spark searches a map from end to end, so the words are dealt by their hash into many small maps.
+    One JSON string that Catalyst folds to a constant is planned far faster than thousands of literals.
     """
-    entry = F.to_json(F.struct("lang", _bucket(F.col("word")).alias("bucket"), "word", "value"))
-    packed = table.select(entry.alias("entry")).limit(limit + 1).agg(F.collect_list("entry"))
-    entries = json.loads(f"[{','.join(packed.first()[0])}]")
-    if len(entries) > limit:
-        return None
-    languages = defaultdict(lambda: [{} for _ in range(_BUCKETS)])
+    mask = 2 ** (len(entries) // 4).bit_length() - 1
+    buckets = [{} for _ in range(mask + 1)]
     for entry in entries:
-        languages[entry["lang"]][entry["bucket"]][entry["word"]] = entry["value"]
-    bucket_type = MapType(StringType(), table.schema["value"].dataType)
-    as_json = F.lit(json.dumps(languages, separators=(",", ":")))
-    return F.from_json(as_json, MapType(StringType(), ArrayType(bucket_type)))
+        buckets[entry["hash"] & mask].setdefault(entry["word"], {})[entry["lang"]] = entry["value"]
+    schema = ArrayType(MapType(StringType(), MapType(StringType(), value_type)))
+    constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), schema)
+    return lambda word: constant[F.hash(word).bitwiseAND(mask)][word][F.col("lang")]
 
 
 def sum_word_values(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodring.functions.hashtags import distinct_hashtags
+from moodring.functions.hashtags import distinct_hashtags, has_hashtag
 from moodring.operators.baskets import frequent_sets, members, neighbour_counts, repeated_pairs, to_baskets
 from moodring.operators.graphs import connected_components
 from moodring.operators.joins import Lookup, lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
-from moodring.operators.posts import first_deliveries
+from moodring.operators.posts import first_deliveries, is_original
 from moodring.operators.scoring import scored_posts, sign_counts
 from moodring.sources.tables import read_table
 from moodring.workspace import materialize, snapshot
@@ -33,7 +33,7 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_hashtag_sets(posts: DataFrame, min_posts: int = 3, one_in: int = 2000, max_size: int = 4) -> DataFrame:
     """Find the sets carried by ``min_posts`` original posts and by one in ``one_in`` of the tagged ones."""
-    baskets = to_baskets(first_deliveries(_with_tags(posts)).where(F.col("repost_of_id").isNull()))
+    baskets = to_baskets(first_deliveries(_with_tags(posts)).where(is_original()))
     n_tagged = baskets.totals["n_posts"] or 0
     sets = frequent_sets(baskets.rows, max(min_posts, -(-n_tagged // one_in)), max_size)
     return sets.select(
@@ -80,7 +80,7 @@ def spread_polarity(posts: DataFrame, lexicon: Lexicon, iterations: int = 10) ->
     Within a basket, the neighbours' values add up to the basket's total less the hashtag's own. The
     iterations are therefore linear in the baskets' sizes and never form pairs.
     """
-    baskets = to_baskets(scored_posts(_with_tags(posts), lexicon), *sign_counts()).rows
+    baskets = to_baskets(scored_posts(_with_tags(posts), lexicon, where=has_hashtag("text")), *sign_counts()).rows
     own_share = (F.sum("n_positive") + 1) / (F.sum("n_positive") + F.sum("n_negative") + 2)
     own = snapshot(members(baskets).groupBy("hashtag").agg(own_share.alias("own_share")))
     in_company = members(baskets).where(F.col("size") > 1).select("hashtag", "basket", "size", "n_posts")

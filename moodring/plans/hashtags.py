@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring.functions.clock import HOUR, tick_of, tick_start
-from moodring.functions.hashtags import distinct_hashtags, hashtags
+from moodring.functions.hashtags import distinct_hashtags, has_hashtag, hashtags
 from moodring.functions.text import lowered_tokens
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.ordering import top_rows
-from moodring.operators.posts import language_or_unknown
-from moodring.operators.scoring import scored_posts, scored_tags
+from moodring.operators.posts import in_scored_languages, language_or_unknown
+from moodring.operators.rows import computed_once
+from moodring.operators.scoring import scored_posts, total_weight, with_main_hashtag
 from moodring.sources.tables import read_table
 
 
@@ -34,7 +35,7 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_uses(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Give each scored post a row for every different ``hashtag`` it has."""
-    tagged = scored_posts(posts.withColumn("tags", distinct_hashtags("text")), lexicon)
+    tagged = scored_posts(posts.withColumn("tags", distinct_hashtags("text")), lexicon, where=has_hashtag("text"))
     return tagged.withColumn("hashtag", F.explode("tags"))
 
 
@@ -44,7 +45,7 @@ def compare_languages(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     ``controversy`` runs from 0, where all non-neutral posts agree in sign, to 1 for an even split.
     """
     score = F.col("score")
-    scores_in = {lang: F.when(F.col("lang") == lang, score) for lang in lexicon.languages.values()}
+    scores_in = {lang: F.when(F.col("lang") == lang, score) for lang in lexicon.list_languages}
     smaller_side = F.least(F.count_if(score > 0), F.count_if(score < 0))
     by_hashtag = _scored_uses(posts, lexicon).groupBy("hashtag")
     return by_hashtag.agg(
@@ -62,10 +63,12 @@ def hashtag_sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFra
 def explain_hashtag_scores(posts: DataFrame, lexicon: Lexicon, n_words: int = 5) -> DataFrame:
     """List the most used positive and negative words in the deliveries of each main hashtag."""
     words = lowered_tokens("text")
-    tagged, weight_of = lexicon.table.bind(scored_tags(posts, lexicon), words)
-    uses = tagged.withColumn("word", F.explode(words)).withColumn("weight", weight_of(F.col("word")))
-    by_word = uses.where(F.col("weight") != 0).groupBy("lang", "hashtag", "word")
-    counts = by_word.agg(F.count("*").alias("n_uses"), F.sum("weight").alias("contribution"))
+    tagged = in_scored_languages(posts.where(has_hashtag("text")), lexicon.languages)
+    bound, weight_of = lexicon.table.bind(tagged, words)
+    polar = computed_once(bound, words=F.filter(words, lambda word: weight_of(word) != 0))
+    opinions = with_main_hashtag(polar.where(total_weight(F.col("words"), weight_of) != 0))
+    by_word = opinions.withColumn("word", F.explode("words")).groupBy("lang", "hashtag", "word")
+    counts = by_word.agg(F.count("*").alias("n_uses"), F.sum(weight_of(F.col("word"))).alias("contribution"))
     # By now even the hottest hashtag has no more rows than the word lists have entries.
     totals = counts.withColumn("score_total", F.sum("contribution").over(Window.partitionBy("lang", "hashtag")))
     leading = top_rows(totals, ["lang", "hashtag"], [F.desc("n_uses"), "word"], n_words)

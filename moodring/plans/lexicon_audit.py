@@ -8,15 +8,20 @@ from moodring.functions.text import is_plain_word, lenient_words, plain_words
 from moodring.operators.joins import lookup_join
 from moodring.operators.labels import with_gold
 from moodring.operators.lexicon import Lexicon, memberships, read_posts_and_lexicon, word_weight
-from moodring.operators.posts import first_deliveries, in_scored_languages, language_or_unknown
+from moodring.operators.posts import (
+    first_deliveries,
+    in_scored_languages,
+    is_original,
+    language_or_unknown,
+    list_language,
+)
 from moodring.operators.rows import computed_once
 from moodring.operators.scoring import (
     scored_deliveries,
     scored_posts,
     sign_counts,
     total_weight,
-    with_score_or_null,
-    with_unlisted_words,
+    with_score_and_unlisted_words,
 )
 from moodring.operators.words import WordTable
 from moodring.sources.tables import read_table
@@ -121,10 +126,11 @@ def propose_words(posts: DataFrame, lexicon: Lexicon, min_posts: int = 10, min_r
 
     The sides are the original posts that score above and below 0; shares are smoothed by one post.
     """
-    is_opinion = F.col("repost_of_id").isNull() & (F.col("score") != 0)
+    originals = posts.withColumn("lang", list_language(lexicon.languages, where=is_original()))
+    is_opinion = F.col("score") != 0
     # The other deliveries still decide which one is first, but their words need not be shuffled.
-    scored = with_score_or_null(posts, lexicon).withColumn("text", F.when(is_opinion, F.col("text")))
-    opinions = first_deliveries(with_unlisted_words(scored, lexicon)).where(is_opinion)
+    worded = with_score_and_unlisted_words(originals, lexicon).withColumn("words", F.when(is_opinion, F.col("words")))
+    opinions = first_deliveries(worded).where(is_opinion)
     # Every post also counts for the empty word, which so gives the sizes of the two sides.
     uses = opinions.withColumn("word", F.explode(F.array_union("words", F.array(F.lit("")))))
     counts = materialize(uses.groupBy("lang", "word").agg(*sign_counts()))
@@ -135,7 +141,8 @@ def propose_words(posts: DataFrame, lexicon: Lexicon, min_posts: int = 10, min_r
     negative = (F.col("n_negative") + 1.0) * (F.col("all_positive") + 2)
     kind = F.when(positive >= negative * min_ratio, "pos").when(negative >= positive * min_ratio, "neg")
     rated = lookup_join(candidates, snapshot(sides), ["lang"]).where(kind.isNotNull())
-    return rated.select("lang", "word", kind.alias("kind"), "n_positive", "n_negative", (positive / negative).alias("ratio"))
+    ratio = (positive / negative).alias("ratio")
+    return rated.select("lang", "word", kind.alias("kind"), "n_positive", "n_negative", ratio)
 
 
 def expand_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:

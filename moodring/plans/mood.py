@@ -11,6 +11,7 @@ from moodring.functions.text import preview
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.ordering import top_rows
+from moodring.operators.posts import is_original
 from moodring.operators.scoring import scored_posts, sign_counts
 from moodring.workspace import materialize, snapshot
 
@@ -49,7 +50,7 @@ def find_extremes(posts: DataFrame, lexicon: Lexicon, per_side: int = 5) -> Data
 
     The ranking runs on scores alone; a second scan fetches the texts of the few winners.
     """
-    originals = scored_posts(posts, lexicon).where(F.col("repost_of_id").isNull() & (F.col("score") != 0))
+    originals = scored_posts(posts, lexicon, where=is_original()).where(F.col("score") != 0)
     sided = originals.select(
         "lang",
         hour_start("created_at").alias("hour_start"),
@@ -83,7 +84,7 @@ def correlate_moods(
     moods = materialize(by_interval.agg(F.avg("score").alias("mood")))
 
     lags = range(-max_lag_minutes, max_lag_minutes + 1, interval_minutes)
-    pairs = combinations(sorted(set(lexicon.languages.values())), 2)
+    pairs = combinations(lexicon.list_languages, 2)
     comparisons = posts.sparkSession.createDataFrame(
         [(a, b, lag) for a, b in pairs for lag in lags], "lang_a STRING, lang_b STRING, lag_minutes INT"
     )
@@ -132,7 +133,7 @@ def reach_weighted_mood(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_places(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Set each town's sentiment beside its country's; posts without a town form one row per country."""
     placed = posts.withColumns({name: F.col("place")[name] for name in ("country_code", "town")})
-    located = scored_posts(placed, lexicon).where(F.col("country_code").isNotNull())
+    located = scored_posts(placed, lexicon, where=F.col("country_code").isNotNull())
     towns = materialize(
         located.groupBy("country_code", "town").agg(
             F.count("*").alias("n_posts"), *sign_counts(), F.sum("score").alias("score")

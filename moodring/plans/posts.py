@@ -10,7 +10,7 @@ from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.posts import first_deliveries, in_scored_languages
 from moodring.operators.rows import computed_once, repeat_rows
 from moodring.operators.scoring import with_meaningful_words, with_tally
-from moodring.operators.terms import with_term_matches
+from moodring.operators.terms import TermTable
 from moodring.operators.words import sum_word_values
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table, read_tables
@@ -19,14 +19,10 @@ from moodring.workspace import new_folder, snapshot
 
 def reduce_to_words(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """List each delivery's meaningful words, and drop the deliveries that have none."""
-    reduced = with_meaningful_words(in_scored_languages(posts, lexicon.languages), lexicon)
-    return reduced.where(F.size("words") > 0).select(
-        "post_id",
-        "lang",
-        F.size(tokens("text")).alias("n_tokens"),
-        F.size(plain_words("text")).alias("n_words"),
-        "words",
-    )
+    scored = in_scored_languages(posts, lexicon.languages)
+    split = computed_once(scored, n_tokens=F.size(tokens("text")), plain=plain_words("text"))
+    reduced = with_meaningful_words(split, lexicon, F.col("plain")).where(F.size("words") > 0)
+    return reduced.select("post_id", "lang", "n_tokens", F.size("plain").alias("n_words"), "words")
 
 
 def meaningful_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +84,7 @@ def main_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_topics(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
     """Give each post a row per topic that it mentions, with the number of the topic's terms found."""
-    matched = first_deliveries(with_term_matches(posts, track_terms)).select("post_id", F.inline("matches"))
+    matched = first_deliveries(TermTable(track_terms).with_matches(posts)).select("post_id", F.inline("matches"))
     return matched.groupBy("post_id", "topic").agg(
         F.count("*").cast("int").alias("n_terms"), F.min("term_id").alias("first_term_id")
     )

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodring.functions.clock import HOUR
+from moodring.functions.formats import report_line
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.ordering import number_rows
 from moodring.operators.posts import TRACKED_TERMS, tracked
+from moodring.operators.rankings import RANKING, pair_order, rank_leading_pairs
 from moodring.operators.scoring import scored_tags
-from moodring.operators.terms import with_term_matches
-from moodring.operators.windows import SLIDING_MINUTE, SlidingWindow, pair_counts, pair_order, window_report
+from moodring.operators.terms import TermTable, by_topic
+from moodring.operators.windows import SLIDING_MINUTE, SlidingWindow, pair_counts, window_report
+from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table
+from moodring.workspace import materialize, new_folder
 
 
 def report_tracked(
@@ -32,6 +36,19 @@ def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_tracked(*read_posts_and_lexicon(spark, data_dir))
 
 
+def print_report(report: DataFrame, output: str) -> DataFrame:
+    """Publish a report in the live job's line format, by language and in time order; return the lines."""
+    lines = materialize(report.select("lang", "window_end", report_line().alias("line")))
+    in_order = lines.orderBy("lang", "window_end").select("lang", "line")
+    Versions(report.sparkSession, output).publish(in_order.write.partitionBy("lang").text)
+    return lines
+
+
+def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report as the text lines that the live job would have printed."""
+    return print_report(sentiment_report(spark, data_dir), new_folder(spark, "report-lines"))
+
+
 def report_with_posts(posts: DataFrame, lexicon: Lexicon, window: SlidingWindow = SLIDING_MINUTE) -> DataFrame:
     """Report on all posts, with figures that count every delivery beside those that count pairs."""
     report = window_report(scored_tags(posts, lexicon), "received_at", window, count_posts=True)
@@ -53,8 +70,7 @@ def report_by_topic(
     posts: DataFrame, lexicon: Lexicon, track_terms: DataFrame, window: SlidingWindow = SLIDING_MINUTE
 ) -> DataFrame:
     """Report on all tracked topics in one pass; a delivery counts once for each topic it mentions."""
-    matched = with_term_matches(scored_tags(posts, lexicon), track_terms)
-    topical = matched.withColumn("topic", F.explode(F.array_distinct("matches.topic")))
+    topical = by_topic(TermTable(track_terms).with_matches(scored_tags(posts, lexicon)))
     report = window_report(topical, "received_at", window, keys=["topic", "lang"], count_posts=True)
     return report.select("topic", "lang", "window_end", "n_posts", "n_pairs", "score_sum")
 
@@ -67,10 +83,23 @@ def topic_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_window_pairs(posts: DataFrame, lexicon: Lexicon, window: SlidingWindow = SLIDING_MINUTE) -> DataFrame:
     """Rank all pairs of each language and window, without a cut-off."""
     counts = pair_counts(scored_tags(posts, lexicon), "received_at", window)
-    ranked = number_rows(counts, ["lang", "window_end"], pair_order(), "rank")
+    ranked = number_rows(counts, RANKING, pair_order(), "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def rank_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score-hashtag pair's count and rank in each sliding minute."""
     return rank_window_pairs(*read_posts_and_lexicon(spark, data_dir))
+
+
+def rank_tracked(
+    posts: DataFrame, lexicon: Lexicon, terms: Sequence[str] = TRACKED_TERMS, window: SlidingWindow = SLIDING_MINUTE
+) -> DataFrame:
+    """Compute the rankings that the live job would have shown for the posts that mention ``terms``."""
+    counts = pair_counts(scored_tags(tracked(posts, terms), lexicon), "received_at", window)
+    return rank_leading_pairs(materialize(counts, columnar=True))
+
+
+def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading score-hashtag pairs of each language and sliding minute, over stored posts."""
+    return rank_tracked(*read_posts_and_lexicon(spark, data_dir))

@@ -36,7 +36,7 @@ def missing_lists(lexicon: DataFrame, languages: list[str]) -> list[tuple[str, s
 def publish_lexicon(lexicon: Lexicon, output: str) -> DataFrame:
     """Replace the lexicon table in ``output`` and return it. Missing lists are logged as warnings."""
     stored = Versions(lexicon.entries.sparkSession, output).publish_table(lexicon_table(lexicon.entries))
-    for lang, kind in missing_lists(stored, list(lexicon.languages.values())):
+    for lang, kind in missing_lists(stored, lexicon.list_languages):
         log.warning("language %r has no %s list; it counts as empty", lang, kind)
     return stored
 

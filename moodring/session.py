@@ -10,10 +10,20 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark drop the checkpoints that iterations and micro-batches no longer refer to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A live job's state grows with the feed's rate, so it belongs on the executors' disks, not their heaps.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on any of them."""
@@ -21,6 +31,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Leave out the settings for which the cluster or ``spark-submit`` names a value."""
+    configured = spark.sparkContext.getConf()
+    return {key: value for key, value in settings.items() if not configured.contains(key)}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the previous ones back afterwards."""

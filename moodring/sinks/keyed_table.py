@@ -12,6 +12,8 @@ MAX_PARTS = 16
 
 
 class _Part(NamedTuple):
+    """A folder that holds the commits ``first`` to ``last``."""
+
     first: int
     last: int
 
@@ -41,36 +43,42 @@ class KeyedTable:
         self._schema = schema
         self._combine = combine
         self._max_parts = max_parts
+        # A stream remembers its parts, since the folder also holds all that compaction has replaced.
+        self._stream_parts: list[_Part] | None = None
 
     def upsert(self, changes: DataFrame, commit: int | None = None) -> None:
         """Merge ``changes`` into the table.
 
         A stream passes its batch id as ``commit``, so that a replayed batch changes nothing.
         """
-        parts = _live(_all_parts(self._folder))
+        parts = self._live_parts(in_stream=commit is not None)
         latest = parts[-1].last if parts else -1
-        commit = latest + 1 if commit is None else commit
-        if commit <= latest:
+        number = latest + 1 if commit is None else commit
+        if number <= latest:
             return
         if len(parts) >= self._max_parts:
-            self._compact(parts)
-        self._write(changes, _Part(commit, commit))
+            parts = self._compact(parts)
+        self._stream_parts = [*parts, self._write(changes, _Part(number, number))]
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table. A stream passes its batch id as ``before`` to see earlier batches only."""
-        parts = [part for part in _live(_all_parts(self._folder)) if before is None or part.last < before]
-        return self._combine(self._rows(parts))
+        parts = self._live_parts(in_stream=before is not None)
+        return self._combine(self._rows([part for part in parts if before is None or part.last < before]))
+
+    def _live_parts(self, in_stream: bool) -> list[_Part]:
+        return self._stream_parts if in_stream and self._stream_parts else _live(_all_parts(self._folder))
 
-    def _compact(self, parts: list[_Part]) -> None:
+    def _compact(self, parts: list[_Part]) -> list[_Part]:
         """Fold the newer half of the parts, and older ones while they are no larger than the fold."""
         sizes = [(self._folder / part.name).size() for part in parts]
         start = (len(parts) - 1) // 2
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        self._write(self._rows(parts[start:]), _Part(parts[start].first, parts[-1].last))
+        return [*parts[:start], self._write(self._rows(parts[start:]), _Part(parts[start].first, parts[-1].last))]
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
+    def _write(self, rows: DataFrame, part: _Part) -> _Part:
         write_once(self._folder, part.name, self._combine(rows).write.parquet)
+        return part
 
     def _rows(self, parts: list[_Part]) -> DataFrame:
         paths = [f"{self._folder.path}/{part.name}" for part in parts]

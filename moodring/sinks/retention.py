@@ -1,4 +1,4 @@
-"""Finding the files that a retention job may remove. The library itself removes nothing."""
+"""Finding the files that a retention job may remove. The library itself removes no output."""
 
 from pyspark.sql import SparkSession
 

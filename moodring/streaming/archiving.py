@@ -50,7 +50,8 @@ def start_batch_dump(feed: DataFrame, run: LiveRun, terms: Sequence[str] = TRACK
     """
     name = F.format_string(BATCH_NAME, (epoch_micros(_batch_end()) / 1000).cast("long"))
     line = F.concat_ws("\t", name, F.to_json(F.struct(*feed.columns), JSON_OPTIONS))
-    lines = tracked(deliveries(feed), terms).select(line.alias("value"), _hour_folder(F.col("received_at")).alias("hour"))
+    hour = _hour_folder(F.col("received_at"))
+    lines = tracked(deliveries(feed), terms).select(line.alias("value"), hour.alias("hour"))
     run.start(lines.writeStream.format("text").partitionBy("hour").option("path", run.path("dump")), "dump")
 
 

@@ -1,6 +1,6 @@
 """Applying a saved classifier to the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodring.folders import Folder
@@ -22,12 +22,17 @@ from moodring.workspace import new_folder, snapshot
 CLASS_COUNTS = "lang STRING, minute_start TIMESTAMP_NTZ, n_positive BIGINT, n_neutral BIGINT, n_negative BIGINT"
 
 
+def _copies_predicted_as(name: str) -> Column:
+    return F.when(F.col("predicted") == name, F.col("n_copies")).otherwise(0).alias(f"n_{name}")
+
+
 def _add_counts(counts: DataFrame) -> DataFrame:
     sums = [F.sum(f"n_{name}").alias(f"n_{name}") for name in reversed(CLASSES)]
     return counts.groupBy("lang", "minute_start").agg(*sums)
 
 
 def class_count_table(run: LiveRun) -> KeyedTable:
+    """Open the table that ``start_classification`` keeps."""
     return KeyedTable(run.spark, run.path("class_counts"), CLASS_COUNTS, _add_counts)
 
 
@@ -38,15 +43,17 @@ def start_classification(feed: DataFrame, run: LiveRun, model_path: str) -> None
     newer model has been saved in the meantime.
     """
     spark = run.spark
-    pinned = write_once(Folder(spark, run.path("model")), "in_use", lambda path: load_model(spark, model_path).write.parquet(path))
-    model = snapshot(spark.read.parquet(pinned))
+
+    def copy_model(path: str) -> None:
+        load_model(spark, model_path).write.parquet(path)
+
+    model = snapshot(spark.read.parquet(write_once(Folder(spark, run.path("model")), "in_use", copy_model)))
     table = class_count_table(run)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch, lowered_tokens("text"), model, ids=["post_id", "received_at"])
         minute = tick_start(tick_of("received_at", MINUTE), MINUTE).alias("minute_start")
-        counts = [F.when(F.col("predicted") == name, F.col("n_copies")).otherwise(0).alias(f"n_{name}") for name in CLASSES]
-        table.upsert(classified.select("lang", minute, *counts), batch_id)
+        table.upsert(classified.select("lang", minute, *map(_copies_predicted_as, CLASSES)), batch_id)
 
     rows = in_scored_languages(deliveries(feed)).select("post_id", "received_at", "lang", "text")
     run.each_batch(rows, "class_counts", publish)

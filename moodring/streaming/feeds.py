@@ -1,18 +1,18 @@
-"""Live jobs that pass single deliveries on: scored, cleaned of repeats, or under changing word lists."""
+"""Live jobs that pass single deliveries on with their score."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodring.functions.clock import HOUR, MICROS_PER_SECOND, epoch_micros, micros_between, tick_of
+from moodring.functions.clock import HOUR, epoch_micros, tick_of
 from moodring.functions.formats import feed_line, sentiment_label
 from moodring.functions.text import lowered_tokens, preview
 from moodring.operators.edits import effective_edits, weight_changes
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_lexicon
 from moodring.operators.posts import TRACKED_TERMS, in_scored_languages, tracked
-from moodring.operators.scoring import total_weight, with_score, with_tally
+from moodring.operators.scoring import total_weight, with_tally
 from moodring.operators.words import WordTable
 from moodring.sources.feed import deliveries
 from moodring.sources.tables import read_table
@@ -20,10 +20,13 @@ from moodring.streaming.replay import replay
 from moodring.streaming.run import LiveRun
 from moodring.workspace import snapshot
 
-_DELIVERY = "post_id BIGINT, received_at TIMESTAMP_NTZ"
-SCORED_FEED = f"{_DELIVERY}, lang STRING, score INT, label STRING, preview STRING, line STRING"
-PASSED = f"{_DELIVERY}, created_at TIMESTAMP_NTZ, user_id BIGINT, lang STRING, text STRING"
-VERSIONED_SCORES = f"{_DELIVERY}, lang STRING, score INT, list_version BIGINT"
+_SCORED = "post_id BIGINT, received_at TIMESTAMP_NTZ, lang STRING, score INT"
+SCORED_FEED = f"{_SCORED}, label STRING, preview STRING, line STRING"
+VERSIONED_SCORES = f"{_SCORED}, list_version BIGINT"
+
+
+def _scorable(feed: DataFrame, lexicon: Lexicon) -> DataFrame:
+    return in_scored_languages(deliveries(feed), lexicon.languages).select("post_id", "received_at", "lang", "text")
 
 
 def start_scored_feed(feed: DataFrame, run: LiveRun, lexicon: Lexicon, terms: Sequence[str] = TRACKED_TERMS) -> None:
@@ -31,21 +34,20 @@ def start_scored_feed(feed: DataFrame, run: LiveRun, lexicon: Lexicon, terms: Se
 
     Writes the table ``scored`` and the same rows as text in ``lines``.
     """
-    tallied = with_tally(in_scored_languages(tracked(deliveries(feed), terms), lexicon.languages), lexicon)
-    shown = tallied.where(F.col("n_words") > 0).select(
-        "post_id",
-        "received_at",
-        "lang",
-        "score",
-        sentiment_label(F.col("score")).alias("label"),
-        preview("text").alias("preview"),
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        run.write_batch("scored", batch_id, batch.withColumn("line", feed_line()).write.parquet)
-        run.write_batch("lines", batch_id, batch.select(feed_line()).write.text)
+        shown = with_tally(batch, lexicon).where(F.col("n_words") > 0).select(
+            "post_id",
+            "received_at",
+            "lang",
+            "score",
+            sentiment_label(F.col("score")).alias("label"),
+            preview("text").alias("preview"),
+        )
+        stored = run.store_batch("scored", batch_id, shown.withColumn("line", feed_line()))
+        run.write_batch("lines", batch_id, stored.select("line").write.text)
 
-    run.each_batch(shown, "scored", publish)
+    run.each_batch(tracked(_scorable(feed, lexicon), terms), "scored", publish)
 
 
 def live_scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,57 +55,24 @@ def live_scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_scored_feed, read_lexicon(spark, data_dir)).read("scored", SCORED_FEED)
 
 
-def start_redelivery_filter(feed: DataFrame, run: LiveRun, memory_seconds: int = HOUR) -> None:
-    """Append to ``passed`` each delivery whose post was not delivered in the ``memory_seconds`` before.
-
-    ``dropDuplicatesWithinWatermark`` keeps an arbitrary row of a batch and does not renew its memory
-    when a repeat comes. Instead, time is cut into periods of ``memory_seconds``. Only a post's first
-    delivery in a period can pass, and whether it does depends on its last one in the period before.
-    That is an aggregate over windows of two periods, and its row is passed on in the batch that
-    brought the first delivery.
-    """
-    memory_us = memory_seconds * MICROS_PER_SECOND
-    two_periods = F.window("event_time", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds")
-    delivery = F.struct("received_at", "created_at", "user_id", "lang", "text").alias("delivery")
-    # In a stream this is the batch's logged time, which stays the same when a batch is run again.
-    this_batch = F.current_timestamp()
-    windowed = run.on_clock(feed).select(two_periods, "post_id", "received_at", delivery, this_batch.alias("batch"))
-    is_current = epoch_micros("received_at") >= F.unix_micros("window.end") - memory_us
-    periods = windowed.groupBy("window", "post_id").agg(
-        F.min_by(F.when(is_current, F.col("delivery")), F.when(is_current, F.col("received_at"))).alias("first"),
-        F.min(F.when(is_current, F.col("batch"))).alias("first_batch"),
-        F.max(F.when(~is_current, F.col("received_at"))).alias("last_before"),
-    )
-    is_forgotten = F.col("last_before").isNull() | (micros_between("last_before", "first.received_at") > memory_us)
-    passed = periods.where((F.col("first_batch") == this_batch) & is_forgotten).select("post_id", "first.*")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        run.write_batch("passed", batch_id, batch.write.parquet)
-
-    run.each_batch(passed, "passed", publish, mode="update")
-
-
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without posts delivered again within an hour, from a replay of the stored posts."""
-    return replay(spark, data_dir, start_redelivery_filter).read("passed", PASSED)
-
-
 def score_as_of_arrival(rows: DataFrame, lexicon: Lexicon, edits: DataFrame) -> DataFrame:
     """Score rows with the lists in force at their ``received_at``, and count the edits until then.
 
-    A score is that under the unedited lists, plus the changes that its words' weights had undergone.
+    A word weighs what the unedited lists say, plus the changes that edits had made to it by then.
     """
     by_word = weight_changes(lexicon.entries, edits).groupBy("lang", "word")
     histories = WordTable(by_word.agg(F.collect_list(F.struct("since_us", "change")).alias("value")))
     words = lowered_tokens("text")
-    scored, history_of = histories.bind(with_score(_with_list_version(rows, edits), lexicon), words)
+    bound, listed_weight_of = lexicon.table.bind(_with_list_version(rows, edits), words)
+    bound, history_of = histories.bind(bound, words)
 
-    def change_of(word: Column) -> Column:
+    def weight_of(word: Column) -> Column:
         in_force = F.filter(history_of(word), lambda edit: edit.since_us <= epoch_micros("received_at"))
-        return F.aggregate(in_force, F.lit(0), lambda total, edit: total + edit.change)
+        change = F.aggregate(in_force, F.lit(0), lambda total, edit: total + edit.change)
+        return F.zeroifnull(listed_weight_of(word)) + F.zeroifnull(change)
 
-    score = F.col("score") + total_weight(words, change_of)
-    return scored.select("post_id", "received_at", "lang", score.alias("score"), "list_version")
+    score = total_weight(words, weight_of).alias("score")
+    return bound.select("post_id", "received_at", "lang", score, "list_version")
 
 
 def _with_list_version(rows: DataFrame, edits: DataFrame) -> DataFrame:
@@ -118,18 +87,22 @@ def _with_list_version(rows: DataFrame, edits: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, (F.col("n_by_end_of_hour") - n_to_come).alias("list_version"))
 
 
-def start_scores_with_edits(feed: DataFrame, run: LiveRun, lexicon: Lexicon, read_edits: Callable[[], DataFrame]) -> None:
+def start_scores_with_edits(
+    feed: DataFrame, run: LiveRun, lexicon: Lexicon, read_edits: Callable[[], DataFrame]
+) -> None:
     """Append each delivery's score to ``scores``; the edit log is read anew for every batch."""
-    rows = in_scored_languages(deliveries(feed), lexicon.languages).select("post_id", "received_at", "lang", "text")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         run.write_batch("scores", batch_id, score_as_of_arrival(batch, lexicon, read_edits()).write.parquet)
 
-    run.each_batch(rows, "scores", publish)
+    run.each_batch(_scorable(feed, lexicon), "scores", publish)
 
 
 def stream_scores_with_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores under the lists in force when each post arrived, from a replay of the stored posts."""
-    lexicon = read_lexicon(spark, data_dir)
-    run = replay(spark, data_dir, start_scores_with_edits, lexicon, lambda: read_table(spark, data_dir, "word_list_edits"))
+
+    def read_edits() -> DataFrame:
+        return read_table(spark, data_dir, "word_list_edits")
+
+    run = replay(spark, data_dir, start_scores_with_edits, read_lexicon(spark, data_dir), read_edits)
     return run.read("scores", VERSIONED_SCORES)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from moodring.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, from_epoch_micros, from_instant
 from moodring.operators.lexicon import Lexicon, read_lexicon
-from moodring.operators.scoring import scored_deliveries, scored_tags
 from moodring.operators.sketches import HeavyItems, item_as_pair, pair_as_item
 from moodring.session import session_settings
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.streaming.replay import replay
 from moodring.streaming.run import LiveRun
+from moodring.streaming.scoring import opinions_on_clock, scored_on_clock
 
 MOOD_MINUTES = (
     "lang STRING, minute_start TIMESTAMP_NTZ, n_posts BIGINT, mean_score DOUBLE, base_posts BIGINT, "
@@ -48,7 +48,7 @@ def start_mood_alerts(
     Writes every minute to ``minutes``, and those whose z-score passes ``threshold`` also to
     ``alerts``. The default threshold is that of a two-sided test at the 1% level.
     """
-    sums = _minute_and_base_sums(scored_deliveries(run.on_clock(feed), lexicon), base_minutes)
+    sums = _minute_and_base_sums(scored_on_clock(feed, run, lexicon), base_minutes)
     base_posts, base_total = F.col("base_posts"), F.col("base_total")
     # Whole numbers up to here, so that equal scores give a deviation of exactly 0.
     scatter = base_posts.cast("decimal(19,0)") * F.col("base_squares") - base_total.cast("decimal(19,0)") * base_total
@@ -69,7 +69,7 @@ def start_mood_alerts(
         run.write_batch("minutes", batch_id, batch.write.parquet)
         run.write_batch("alerts", batch_id, batch.where(F.col("alert") != "none").write.parquet)
 
-    run.each_batch(tested.withColumn("alert", alert), "minutes", publish)
+    run.each_cached_batch(tested.withColumn("alert", alert), "minutes", publish)
 
 
 def _minute_and_base_sums(scored: DataFrame, base_minutes: int) -> DataFrame:
@@ -79,7 +79,8 @@ def _minute_and_base_sums(scored: DataFrame, base_minutes: int) -> DataFrame:
         F.count("*").alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares")
     )
     timed = minutes.withColumns({"start_us": F.unix_micros("minute.start"), "time": F.window_time("minute")})
-    spans = timed.select(F.window("time", f"{base_minutes + 1} minutes", "1 minute"), "lang", "start_us", "n", "total", "squares")
+    span = F.window("time", f"{base_minutes + 1} minutes", "1 minute")
+    spans = timed.select(span, "lang", "start_us", "n", "total", "squares")
     tested_us = F.unix_micros("window.end") - MINUTE * MICROS_PER_SECOND
     is_tested = F.col("start_us") == tested_us
 
@@ -104,7 +105,7 @@ def stream_mood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_hashtag_bursts(feed: DataFrame, run: LiveRun, lexicon: Lexicon, gap_seconds: int = 300) -> None:
     """Append a main hashtag's burst to ``bursts`` once more than ``gap_seconds`` of silence end it."""
     burst = F.session_window("event_time", f"{gap_seconds} seconds")
-    by_burst = scored_tags(run.on_clock(feed), lexicon).groupBy("lang", "hashtag", burst)
+    by_burst = opinions_on_clock(feed, run, lexicon).groupBy("lang", "hashtag", burst)
     bursts = by_burst.agg(
         F.min("received_at").alias("burst_start"),
         F.max("received_at").alias("last_seen"),
@@ -128,6 +129,7 @@ def _latest_moods(moods: DataFrame) -> DataFrame:
 
 
 def decayed_mood_table(run: LiveRun) -> KeyedTable:
+    """Open the table that ``start_decayed_moods`` keeps."""
     return KeyedTable(run.spark, run.path("moods"), DECAYED_MOODS, _latest_moods)
 
 
@@ -143,7 +145,7 @@ def start_decayed_moods(feed: DataFrame, run: LiveRun, lexicon: Lexicon, half_li
     """
     era_seconds = half_life_seconds * _HALF_LIVES_PER_ERA
     two_eras = F.window("event_time", f"{2 * era_seconds} seconds", f"{era_seconds} seconds")
-    windowed = scored_tags(run.on_clock(feed), lexicon).select(two_eras, "lang", "hashtag", "score", "received_at")
+    windowed = opinions_on_clock(feed, run, lexicon).select(two_eras, "lang", "hashtag", "score", "received_at")
     landmark_us = F.unix_micros("window.end") - era_seconds * MICROS_PER_SECOND
     weight = F.pow(2.0, (epoch_micros("received_at") - landmark_us) / (half_life_seconds * MICROS_PER_SECOND))
     by_hashtag = windowed.withColumn("weight", weight).groupBy("window", "lang", "hashtag")
@@ -158,7 +160,7 @@ def start_decayed_moods(feed: DataFrame, run: LiveRun, lexicon: Lexicon, half_li
         decayed_sum(-F.col("score")).alias("negative_mass"),
     )
     with_full_history = moods.where(epoch_micros("last_seen") >= landmark_us).drop("window")
-    run.each_batch(with_full_history, "moods", decayed_mood_table(run).upsert, mode="update")
+    run.each_cached_batch(with_full_history, "moods", decayed_mood_table(run).upsert, mode="update")
 
 
 def stream_decayed_hashtag_mood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,7 @@ def start_heavy_pairs(
     The state is one sketch per language and open hour; see ``HeavyItems``.
     """
     finder = HeavyItems(share, tolerance)
-    by_hour = scored_tags(run.on_clock(feed), lexicon).groupBy(F.window("event_time", "1 hour"), "lang")
+    by_hour = opinions_on_clock(feed, run, lexicon).groupBy(F.window("event_time", "1 hour"), "lang")
     hours = by_hour.agg(finder.top(pair_as_item()).alias("top"), F.count("*").alias("total_posts"))
     heavy = hours.select("*", F.inline(finder.heavy(F.col("top"), F.col("total_posts"))).alias("item", "approx_posts"))
     hour = from_instant("window.start").alias("hour_start")

@@ -9,7 +9,7 @@ from moodring.functions.clock import MICROS_PER_SECOND, epoch_micros
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_lexicon
 from moodring.operators.rows import earliest_rows
-from moodring.operators.scoring import with_score_or_null
+from moodring.operators.scoring import scored_or_null
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sources.feed import deliveries
 from moodring.streaming.replay import replay
@@ -32,23 +32,32 @@ def start_reply_matching(feed: DataFrame, run: LiveRun, lexicon: Lexicon, within
     seen_posts = KeyedTable(run.spark, run.path("seen_posts"), SEEN_POSTS, lambda posts: posts)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen_posts.read(before=batch_id)
-        span = batch.agg(F.min("post_id"), F.max("post_id"), F.min("received_us")).first()
+        firsts = _first_deliveries(batch, lexicon)
+        if firsts.n_rows == 0:
+            return
+        earlier, span = seen_posts.read(before=batch_id), firsts.totals
         # Parquet's statistics let both filters skip the files of older batches.
-        new = _unseen_posts(batch, earlier.where(F.col("post_id").between(span[0], span[1])))
-        recent = earlier.where(F.col("received_us") >= span[2] - within_us)
+        same_ids = earlier.where(F.col("post_id").between(span["lowest_id"], span["highest_id"]))
+        recent = earlier.where(F.col("received_us") >= span["earliest_us"] - within_us)
+        new = _without_repeats(firsts, same_ids)
         run.write_batch("matches", batch_id, _new_matches(new, recent, within_us).write.parquet)
         seen_posts.upsert(new.rows, batch_id)
 
-    scored = with_score_or_null(deliveries(feed), lexicon)
+    columns = ["post_id", "received_at", "reply_to_id", "lang", "text"]
+    run.each_batch(deliveries(feed).select(*columns), "matches", publish)
+
+
+def _first_deliveries(batch: DataFrame, lexicon: Lexicon) -> Snapshot:
+    """Reduce a batch to one narrow row per post, and measure the ids and times that it spans."""
     received_us = epoch_micros("received_at").alias("received_us")
-    run.each_batch(scored.select("post_id", received_us, "reply_to_id", "score"), "matches", publish)
+    scored = scored_or_null(batch, lexicon).select("post_id", received_us, "reply_to_id", "score")
+    span = {"lowest_id": F.min("post_id"), "highest_id": F.max("post_id"), "earliest_us": F.min("received_us")}
+    return snapshot(earliest_rows(scored, "post_id", "received_us"), columnar=True, **span)
 
 
-def _unseen_posts(batch: DataFrame, earlier: DataFrame) -> Snapshot:
-    firsts = snapshot(earliest_rows(batch, "post_id", "received_us"))
+def _without_repeats(firsts: Snapshot, earlier: DataFrame) -> Snapshot:
     repeats = lookup_join(earlier.select("post_id"), firsts, ["post_id"], "left_semi")
-    return snapshot(firsts.rows.join(repeats, "post_id", "left_anti"))
+    return snapshot(firsts.rows.join(repeats, "post_id", "left_anti"), columnar=True)
 
 
 def _new_matches(new: Snapshot, recent: DataFrame, within_us: int) -> DataFrame:

@@ -5,26 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.clock import MINUTE, from_instant, to_instant
-from moodring.functions.formats import pair_line, ranking_header, ranking_line, report_line
+from moodring.functions.clock import from_instant, to_instant
+from moodring.functions.formats import pair_line, report_line
 from moodring.functions.text import mentions_any
 from moodring.operators.lexicon import Lexicon, read_lexicon
-from moodring.operators.ordering import top_rows
 from moodring.operators.posts import LATE_AFTER_SECONDS, TRACKED_TERMS, is_late, language_or_unknown, tracked
-from moodring.operators.scoring import scored_tags
-from moodring.operators.windows import SLIDING_MINUTE, SlidingWindow, pair_figures, pair_order
+from moodring.operators.rankings import RANKING_LENGTHS, printed_rankings, rank_leading_pairs
+from moodring.operators.scoring import tagged_opinions
+from moodring.operators.terms import MATCHES, TermTable, by_topic
+from moodring.operators.windows import SLIDING_MINUTE, SlidingWindow, pair_figures
 from moodring.sources.feed import deliveries
+from moodring.sources.tables import read_table
 from moodring.streaming.replay import replay
 from moodring.streaming.run import LiveRun
-
-RANKING_LENGTHS = {"en": 100}
-DEFAULT_RANKING_LENGTH = 10
+from moodring.streaming.scoring import opinions_on_clock, scored_on_clock
 
 _WINDOW = "lang STRING, window_end TIMESTAMP_NTZ"
 REPORT = f"{_WINDOW}, n_pairs BIGINT, score_sum BIGINT, line STRING"
 RANKINGS = f"{_WINDOW}, rank INT, score INT, hashtag STRING, n_posts BIGINT, n_pairs BIGINT, line STRING"
 PAIRS = f"{_WINDOW}, score INT, hashtag STRING, n_posts BIGINT, line STRING"
 EVENT_TIME_REPORT = f"{_WINDOW}, n_posts BIGINT, n_pairs BIGINT, score_sum BIGINT"
+TOPIC_REPORT = f"topic STRING, {EVENT_TIME_REPORT}"
 VOLUME = f"{_WINDOW}, n_rows BIGINT, n_tracked BIGINT, n_reposts BIGINT"
 
 
@@ -36,10 +37,23 @@ def _window_end() -> Column:
     return from_instant("window.end").alias("window_end")
 
 
-def _count_pairs(clocked: DataFrame, lexicon: Lexicon, window: SlidingWindow) -> DataFrame:
+def _count_pairs(opinions: DataFrame, window: SlidingWindow, keys: Sequence[str] = ("lang",)) -> DataFrame:
     """Keep one counter per open window and pair, so that a busy window is spread over all tasks."""
-    by_pair = scored_tags(clocked, lexicon).groupBy(_windows(window), "lang", "score", "hashtag")
-    return by_pair.agg(F.count("*").alias("n_posts"))
+    return opinions.groupBy(_windows(window), *keys, "score", "hashtag").agg(F.count("*").alias("n_posts"))
+
+
+def _report(opinions: DataFrame, window: SlidingWindow, keys: Sequence[str] = ("lang",)) -> DataFrame:
+    """Reduce each closed window's pair counts to ``n_posts``, ``n_pairs`` and ``score_sum``."""
+    by_window = _count_pairs(opinions, window, keys).groupBy("window", *keys)
+    figures = by_window.agg(F.sum("n_posts").alias("n_posts"), *pair_figures())
+    return figures.select(*keys, _window_end(), "n_posts", "n_pairs", "score_sum")
+
+
+def _tracked_pair_counts(
+    feed: DataFrame, run: LiveRun, lexicon: Lexicon, terms: Sequence[str], window: SlidingWindow
+) -> DataFrame:
+    pairs = _count_pairs(tracked(opinions_on_clock(feed, run, lexicon), terms), window)
+    return pairs.select("lang", _window_end(), "score", "hashtag", "n_posts")
 
 
 def start_report(
@@ -48,22 +62,24 @@ def start_report(
     lexicon: Lexicon,
     terms: Sequence[str] = TRACKED_TERMS,
     window: SlidingWindow = SLIDING_MINUTE,
+    console: bool = False,
 ) -> None:
     """Report each language's distinct score-hashtag pairs and their summed score, window by window.
 
-    Writes the table ``report`` and the same rows as text in ``lines``.
+    Writes the table ``report`` and the same rows as text in ``lines``; ``console`` also prints them.
     """
-    pairs = _count_pairs(tracked(run.on_clock(feed), terms), lexicon, window)
-    figures = pairs.groupBy("window", "lang").agg(*pair_figures())
-    report = figures.select("lang", _window_end(), "n_pairs", "score_sum").withColumn("line", report_line())
+    report = _report(tracked(opinions_on_clock(feed, run, lexicon), terms), window).drop("n_posts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        run.write_batch("report", batch_id, batch.write.parquet)
         # A batch has one row per language and tick, whatever the number of posts.
-        in_order = batch.repartition("lang").sortWithinPartitions("window_end", "lang")
-        run.write_batch("report", batch_id, in_order.write.parquet)
-        run.write_batch("lines", batch_id, in_order.select("line").write.text)
+        lines = batch.repartition("lang").sortWithinPartitions("window_end", "lang").select("line")
+        run.write_batch("lines", batch_id, lines.write.text)
+        if console:
+            for row in lines.toLocalIterator():
+                print(row.line, flush=True)
 
-    run.each_batch(report, "report", publish)
+    run.each_cached_batch(report.withColumn("line", report_line()), "report", publish)
 
 
 def live_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +99,12 @@ def start_rankings(
 
     Writes the table ``rankings``, and each ranking under its header as text in ``lines``.
     """
-    pairs = _count_pairs(tracked(run.on_clock(feed), terms), lexicon, window)
-    ranking = ["lang", "window_end"]
-    length = F.coalesce(*(F.when(F.col("lang") == lang, n) for lang, n in lengths.items()), F.lit(DEFAULT_RANKING_LENGTH))
-    header = F.when(F.col("rank") == 1, ranking_header(window.length_seconds / MINUTE))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        leading = top_rows(batch, ranking, pair_order(), max([DEFAULT_RANKING_LENGTH, *lengths.values()]))
-        totals = batch.groupBy(*ranking).agg(F.count("*").alias("n_pairs"))
-        ranked = leading.where(F.col("rank") <= length).join(totals, ranking).withColumn("line", ranking_line())
-        stored = batch.sparkSession.read.schema(RANKINGS).parquet(run.write_batch("rankings", batch_id, ranked.write.parquet))
-        in_order = stored.repartition(*ranking).sortWithinPartitions("window_end", "lang", "rank")
-        run.write_batch("lines", batch_id, in_order.select(F.concat_ws("\n", header, "line")).write.text)
+        rankings = run.store_batch("rankings", batch_id, rank_leading_pairs(batch, lengths))
+        run.write_batch("lines", batch_id, printed_rankings(rankings, window).write.text)
 
-    run.each_batch(pairs.select("*", _window_end()).drop("window"), "rankings", publish)
+    run.each_cached_batch(_tracked_pair_counts(feed, run, lexicon, terms, window), "rankings", publish)
 
 
 def live_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,15 +120,14 @@ def start_pair_files(
     window: SlidingWindow = SLIDING_MINUTE,
 ) -> None:
     """Save every window's pair counts in the table ``pairs`` and as text in ``output-<lang>``."""
-    pairs = _count_pairs(tracked(run.on_clock(feed), terms), lexicon, window)
-    counts = pairs.select("lang", _window_end(), "score", "hashtag", "n_posts").withColumn("line", pair_line())
+    counts = _tracked_pair_counts(feed, run, lexicon, terms, window).withColumn("line", pair_line())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         run.write_batch("pairs", batch_id, batch.write.parquet)
-        for lang in set(lexicon.languages.values()):
+        for lang in lexicon.list_languages:
             run.write_batch(f"output-{lang}", batch_id, batch.where(F.col("lang") == lang).select("line").write.text)
 
-    run.each_batch(counts, "pairs", publish)
+    run.each_cached_batch(counts, "pairs", publish)
 
 
 def live_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +135,25 @@ def live_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_pair_files, read_lexicon(spark, data_dir)).read("pairs", PAIRS)
 
 
+def start_topic_report(
+    feed: DataFrame, run: LiveRun, lexicon: Lexicon, track_terms: DataFrame, window: SlidingWindow = SLIDING_MINUTE
+) -> None:
+    """Report on every tracked topic at once into the table ``report``, in place of one job per term."""
+    terms = TermTable(track_terms)
+    if terms.is_inline:
+        matched = terms.with_matches(opinions_on_clock(feed, run, lexicon))
+    else:
+        relayed = run.relay(feed, "matched_feed", terms.with_matches, added=f"matches {MATCHES}")
+        matched = opinions_on_clock(relayed, run, lexicon)
+    run.append_table(_report(by_topic(matched), window, keys=["topic", "lang"]), "report")
+
+
+def live_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live report for every tracked topic, from a replay of the stored posts."""
+    lexicon, track_terms = read_lexicon(spark, data_dir), read_table(spark, data_dir, "track_terms")
+    return replay(spark, data_dir, start_topic_report, lexicon, track_terms).read("report", TOPIC_REPORT)
+
+
 def start_event_time_report(
     feed: DataFrame,
     run: LiveRun,
@@ -141,12 +167,10 @@ def start_event_time_report(
     on to the time of writing. Were it to follow the time of writing itself, one post dated in the
     future would close windows for which posts are still due.
     """
-    clocked = run.on_clock(feed, extra_wait_seconds=late_after_seconds)
-    written = to_instant("created_at").alias("event_time", metadata=clocked.schema["event_time"].metadata)
-    on_time = clocked.where(~is_late(late_after_seconds)).select("lang", "text", written)
-    by_window = _count_pairs(on_time, lexicon, window).groupBy("window", "lang")
-    figures = by_window.agg(F.sum("n_posts").alias("n_posts"), *pair_figures())
-    run.append_table(figures.select("lang", _window_end(), "n_posts", "n_pairs", "score_sum"), "report")
+    scored = scored_on_clock(feed, run, lexicon, extra_wait_seconds=late_after_seconds)
+    written = to_instant("created_at").alias("event_time", metadata=scored.schema["event_time"].metadata)
+    on_time = scored.where(~is_late(late_after_seconds)).select("lang", "text", "score", written)
+    run.append_table(_report(tagged_opinions(on_time), window), "report")
     run.append_table(deliveries(feed).where(is_late(late_after_seconds)), "late")
 
 

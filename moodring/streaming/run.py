@@ -10,10 +10,13 @@ from moodring.folders import Folder
 from moodring.functions.clock import to_instant
 from moodring.sinks.versions import Write, read_paths, write_once
 from moodring.sources.feed import deliveries
+from moodring.workspace import scratch_space
 
 BATCH_SECONDS = 5
 DISORDER_SECONDS = 5
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 class LiveRun:
     """Outputs and checkpoints lie below ``output``; a job started on it again resumes where it stopped.
@@ -36,6 +39,7 @@ class LiveRun:
         self._disorder_seconds = disorder_seconds
 
     def path(self, name: str) -> str:
+        """Locate one of the run's outputs."""
         return f"{self._output.path}/{name}"
 
     def on_clock(self, feed: DataFrame, extra_wait_seconds: int = 0) -> DataFrame:
@@ -49,26 +53,37 @@ class LiveRun:
         clocked = feed.withColumn("event_time", to_instant("received_at")).withWatermark("event_time", wait)
         return deliveries(clocked.observe("feed", F.count("post_id").alias("n_deliveries")))
 
-    def start(self, writer: DataStreamWriter, name: str) -> None:
+    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query with this run's trigger and a checkpoint of its own."""
         if self._batch_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self._batch_seconds} seconds")
         self.queries.append(writer.option("checkpointLocation", self.path(f"_checkpoints/{name}")).start())
+        return self.queries[-1]
 
     def append_table(self, rows: DataFrame, name: str) -> None:
         """Append ``rows`` to the Parquet table ``name``, exactly once."""
         self.start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
 
-    def each_batch(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Call ``handle(batch, batch_id)`` for every batch that has rows; the batch is cached meanwhile.
+    def each_batch(self, rows: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Call ``handle(batch, batch_id)`` for every micro-batch, and clear its scratch tables afterwards.
 
         After a failure Spark presents the last batch again, so ``handle`` writes by batch id.
         """
 
+        def handle_in_scratch_space(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space(self.spark):
+                handle(batch, batch_id)
+
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_in_scratch_space), name)
+
+    def each_cached_batch(self, rows: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> None:
+        """Like ``each_batch``, but compute the batch once, in full, and skip it if it is empty.
+
+        The result of a stateful operator needs this: its state is saved only when all rows are read.
+        """
+
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
@@ -77,12 +92,33 @@ class LiveRun:
             finally:
                 batch.unpersist()
 
-        self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_cached), name)
+        self.each_batch(rows, name, handle_cached, mode)
+
+    def relay(self, feed: DataFrame, name: str, extend: Callable[[DataFrame], DataFrame], added: str) -> DataFrame:
+        """Pass every micro-batch through ``extend``, store the result and return that as a stream again.
+
+        This puts a step that only a batch can do in front of stateful operators, at the cost of one
+        more batch of delay. ``added`` declares the columns that ``extend`` appends.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(name, batch_id, lambda path: extend(batch).write.parquet(path))
+
+        (self._output / name).create()
+        first_hop = self.each_batch(feed, name, store)
+        if self._batch_seconds is None:
+            first_hop.awaitTermination()
+        reader = self.spark.readStream.schema(f"{feed.schema.toDDL()}, {added}")
+        return reader.parquet(self.path(name), recursiveFileLookup=True)
 
     def write_batch(self, name: str, batch_id: int, write: Write) -> str:
         """Add a batch's folder to the output ``name``, unless an earlier attempt did; return its path."""
         return write_once(self._output / name, f"batch={batch_id:010d}", write)
 
+    def store_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the Parquet output ``name`` like ``write_batch``, and return them as stored."""
+        return self.spark.read.schema(rows.schema).parquet(self.write_batch(name, batch_id, rows.write.parquet))
+
     def read(self, name: str, schema: str) -> DataFrame:
         """Read the Parquet output ``name`` as written so far."""
         paths = [self.path(name)] if (self._output / name).exists() else []
@@ -91,11 +127,13 @@ class LiveRun:
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
 
     def stop(self) -> None:
+        """Stop all queries; the checkpoints stay."""
         for query in self.queries:
             query.stop()

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.hashtags import hashtags, most_used
 from moodring.operators.lexicon import Lexicon, read_lexicon
-from moodring.operators.rows import computed_once
-from moodring.operators.scoring import scored_deliveries, scored_tags
+from moodring.operators.scoring import scored_deliveries, scored_tags, with_main_hashtag
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sources.feed import deliveries
 from moodring.streaming.replay import replay
@@ -32,22 +30,27 @@ def _merge_posts(rows: DataFrame) -> DataFrame:
 
 
 def scored_post_table(run: LiveRun) -> KeyedTable:
+    """Open the table that ``start_scored_post_upserts`` keeps."""
     return KeyedTable(run.spark, run.path("scored_posts"), SCORED_POSTS, _merge_posts)
 
 
 def start_scored_post_upserts(feed: DataFrame, run: LiveRun, lexicon: Lexicon) -> None:
     """Keep one row per post: score and main hashtag as first delivered, and how often it came."""
-    tagged = computed_once(scored_deliveries(deliveries(feed), lexicon), tags=hashtags("text"))
-    changes = tagged.select(
-        "post_id",
-        "lang",
-        "score",
-        most_used(F.col("tags")).alias("hashtag"),
-        F.col("received_at").alias("first_received_at"),
-        F.col("received_at").alias("last_received_at"),
-        F.lit(1).alias("n_deliveries"),
-    )
-    run.each_batch(changes, "scored_posts", scored_post_table(run).upsert)
+    table = scored_post_table(run)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changes = with_main_hashtag(scored_deliveries(batch, lexicon)).select(
+            "post_id",
+            "lang",
+            "score",
+            "hashtag",
+            F.col("received_at").alias("first_received_at"),
+            F.col("received_at").alias("last_received_at"),
+            F.lit(1).alias("n_deliveries"),
+        )
+        table.upsert(changes, batch_id)
+
+    run.each_batch(deliveries(feed).select("post_id", "received_at", "lang", "text"), "scored_posts", upsert)
 
 
 def upsert_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,22 +67,28 @@ def _merge_totals(rows: DataFrame) -> DataFrame:
 
 
 def hashtag_total_table(run: LiveRun) -> KeyedTable:
+    """Open the table that ``start_hashtag_total_upserts`` keeps."""
     return KeyedTable(run.spark, run.path("hashtag_totals"), HASHTAG_TOTALS, _merge_totals)
 
 
 def start_hashtag_total_upserts(feed: DataFrame, run: LiveRun, lexicon: Lexicon) -> None:
     """Keep all-time totals of the non-neutral deliveries per language and main hashtag."""
-    score = F.col("score")
-    changes = scored_tags(deliveries(feed), lexicon).select(
-        "lang",
-        "hashtag",
-        (score > 0).cast("int").alias("n_positive"),
-        (score < 0).cast("int").alias("n_negative"),
-        score.alias("score_total"),
-        F.col("received_at").alias("first_seen"),
-        F.col("received_at").alias("last_seen"),
-    )
-    run.each_batch(changes, "hashtag_totals", hashtag_total_table(run).upsert)
+    table = hashtag_total_table(run)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        score = F.col("score")
+        changes = scored_tags(batch, lexicon).select(
+            "lang",
+            "hashtag",
+            (score > 0).cast("int").alias("n_positive"),
+            (score < 0).cast("int").alias("n_negative"),
+            score.alias("score_total"),
+            F.col("received_at").alias("first_seen"),
+            F.col("received_at").alias("last_seen"),
+        )
+        table.upsert(changes, batch_id)
+
+    run.each_batch(deliveries(feed).select("received_at", "lang", "text"), "hashtag_totals", upsert)
 
 
 def upsert_hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:

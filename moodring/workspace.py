@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -9,8 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from moodring.folders import Folder
+
 _BYTES_PER_FIELD = 16
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure checkpoints go there.
@@ -30,7 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/moodring/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or f"{shared_folder(spark)}/moodring"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put what ``new_folder`` hands out inside the block into one new folder, and remove that afterwards.
+
+    Wrap a piece of work whose results are stored elsewhere by the time it ends.
+    """
+    scratch = Folder(spark, new_folder(spark, "scratch"))
+    token = _scratch_folder.set(scratch.path)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        scratch.remove()
 
 
 def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
@@ -73,6 +96,7 @@ def snapshot(rows: DataFrame, columnar: bool = False, **totals: Column) -> Snaps
 
 
 def _row_bytes(schema: StructType) -> Column:
+    """Estimate a row's size in memory; nested values count with the length of their text form."""
     size = F.lit(_BYTES_PER_FIELD * len(schema)).cast("long")
     for field in schema:
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):

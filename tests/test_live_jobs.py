@@ -13,7 +13,7 @@ from moodring.operators.lexicon import Lexicon
 from moodring.session import session_settings
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sources.feed import END_OF_FEED, read_feed, send_keep_alive
-from moodring.streaming import archiving, classification, feeds, monitors, replies, reports, upserts
+from moodring.streaming import archiving, classification, feeds, monitors, redeliveries, replies, reports, upserts
 from moodring.streaming.run import LiveRun
 from tests.building import arrow_table, at, frame, lines_in, post, rows_of
 
@@ -122,9 +122,9 @@ def test_a_post_dated_in_the_future_closes_no_window(live, lexicon):
 
 def test_deliveries_pass_at_once_and_posts_are_forgotten_later(live):
     live.deliver(post(1), post(1), post(1, second=9))
-    assert rows_of(live.run(feeds.start_redelivery_filter).read("passed", feeds.PASSED), "received_at") == [(at(0),)]
+    assert rows_of(live.run(redeliveries.start_redelivery_filter).read("passed", redeliveries.PASSED), "received_at") == [(at(0),)]
     live.keep_alive(at(3 * 3600))
-    progress = live.run(feeds.start_redelivery_filter).queries[0].lastProgress
+    progress = live.run(redeliveries.start_redelivery_filter).queries[0].lastProgress
     assert progress["stateOperators"][0]["numRowsTotal"] == 0
 
 
