@@ -27,6 +27,8 @@ OPTIONS = {
     "disorder_seconds": {"type": int, "help": "how far the feed may be out of order (default: %(default)s)"},
     "max_files_per_batch": {"type": int, "help": "limits a batch while a backlog is worked off"},
     "once": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "console": {"action": "store_true", "help": "also print the lines of the job report"},
+    "track_terms": {"help": "Parquet table of topics and their terms"},
     "at": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset (default: now)"},
     "edits": {"help": "Parquet table of word-list edits"},
     "model": {"help": "folder that 'train' has written"},

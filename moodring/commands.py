@@ -17,7 +17,9 @@ from moodring.plans.archive import IngestedArchive, backfill_report, compact_arc
 from moodring.plans.captures import extract_reports
 from moodring.plans.corrections import PostStore, PublishedReport
 from moodring.plans.posts import export_one_line_texts
+from moodring.plans.reports import print_report, report_tracked
 from moodring.plans.word_lists import ScoreStore, WordListStore, publish_lexicon
+from moodring.session import STATE_STORE_SETTINGS, session_settings, unless_configured
 from moodring.sinks.retention import superseded_paths
 from moodring.sources.archive import read_archive_files
 from moodring.sources.feed import read_feed, send_keep_alive
@@ -30,6 +32,7 @@ LIVE_JOBS = {
     "report": reports.start_report,
     "rankings": reports.start_rankings,
     "pair-files": reports.start_pair_files,
+    "topic-report": reports.start_topic_report,
     "event-time-report": reports.start_event_time_report,
     "volume": reports.start_volume,
     "scored-feed": feeds.start_scored_feed,
@@ -87,12 +90,19 @@ def live(
     max_files_per_batch: int | None = None,
     edits: str | None = None,
     model: str | None = None,
+    track_terms: str | None = None,
+    console: bool = False,
     once: bool = False,
 ) -> None:
     """Run a live job on the feed. Started again with the same output, it resumes where it stopped."""
     start = LIVE_JOBS[job]
     wanted = inspect.signature(start).parameters
-    needed = {"lexicon": ("--word-lists", word_lists), "read_edits": ("--edits", edits), "model_path": ("--model", model)}
+    needed = {
+        "lexicon": ("--word-lists", word_lists),
+        "read_edits": ("--edits", edits),
+        "model_path": ("--model", model),
+        "track_terms": ("--track-terms", track_terms),
+    }
     for parameter, (option, value) in needed.items():
         if parameter in wanted and value is None:
             raise SystemExit(f"the job {job} needs {option}")
@@ -100,15 +110,32 @@ def live(
         "lexicon": word_lists and _lexicon(spark, word_lists),
         "read_edits": lambda: _table(spark, edits, "word_list_edits"),
         "model_path": model,
+        "track_terms": track_terms and _table(spark, track_terms, "track_terms"),
         "terms": terms,
         "window": SlidingWindow(window_minutes * MINUTE, batch_seconds) if "window" in wanted else None,
+        "console": console,
     }
     run = LiveRun(spark, output, None if once else batch_seconds, disorder_seconds)
     feed = read_feed(spark, source, source_format, max_files_per_batch)
-    start(feed, run, **{parameter: value for parameter, value in offered.items() if parameter in wanted})
+    with session_settings(spark, unless_configured(spark, STATE_STORE_SETTINGS)):
+        start(feed, run, **{parameter: value for parameter, value in offered.items() if parameter in wanted})
     run.wait()
 
 
+def report(
+    spark: SparkSession,
+    posts: str,
+    word_lists: str,
+    output: str,
+    terms: Sequence[str] = TRACKED_TERMS,
+    window_minutes: int = 1,
+    batch_seconds: int = BATCH_SECONDS,
+) -> None:
+    """Write the lines that the live report would have printed for stored posts."""
+    window = SlidingWindow(window_minutes * MINUTE, batch_seconds)
+    print_report(report_tracked(_table(spark, posts, "posts"), _lexicon(spark, word_lists), terms, window), output)
+
+
 def keep_alive(spark: SparkSession, source: str, source_format: str = "parquet", at: datetime | None = None) -> None:
     """Tell the live jobs that the feed is complete up to a time, so that their windows close."""
     send_keep_alive(spark, source, at or datetime.now(UTC), source_format)

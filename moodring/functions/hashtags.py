@@ -20,8 +20,11 @@ def has_hashtag(text: Column | str) -> Column:
 
 def most_used(tags: Column) -> Column:
     """Return the most frequent element of ``tags``, ties to the earliest; null if there is none."""
-    # With up to two tags, which covers most posts, the first one always wins.
-    return F.when(F.size(tags) <= 2, F.get(tags, 0)).otherwise(_longest_run(tags))
+    # The first one wins unless another is repeated, which few posts do.
+    first = F.get(tags, 0)
+    others = F.array_remove(tags, first)
+    first_wins = (F.size(tags) <= 2) | (F.size(F.array_distinct(others)) == F.size(others))
+    return F.when(first_wins, first).otherwise(_longest_run(tags))
 
 
 def _longest_run(tags: Column) -> Column:

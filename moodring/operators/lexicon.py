@@ -44,7 +44,7 @@ class Lexicon:
     def __init__(self, entries: DataFrame, languages: Mapping[str, str] = SCORED_LANGUAGES):
         self.entries = entries
         self.languages = dict(languages)
-        self.list_languages = sorted(set(languages.values()))
+        self.list_languages = list(dict.fromkeys(languages.values()))
 
     def weights(self, plain_only: bool = True) -> DataFrame:
         """Return ``(lang, word, weight)`` for the listed words. Exactly the stop words weigh 0."""

@@ -3,68 +3,89 @@
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from moodring.limits import INLINE_ROWS
 from moodring.operators.joins import lookup_join
+from moodring.operators.rows import computed_once
 from moodring.workspace import Snapshot, snapshot
 
 ValueOf = Callable[[Column], Column]
 
 
 class WordTable:
-    """A ``(lang, word, value)`` table for use inside array expressions.
+    """A ``(lang, word, value)`` table for use inside array expressions. Words with a comma are left out.
 
-    A table of up to ``INLINE_ROWS`` rows becomes one constant in the plan. A lookup is then a plain
+    A table of up to ``INLINE_ROWS`` rows becomes a constant in the plan. A lookup is then a plain
     expression: it needs no shuffle, and no state on a stream. A larger table stays distributed and
     is joined, which takes a batch; live jobs do that inside each micro-batch.
     """
 
     def __init__(self, table: DataFrame):
+        table = table.where(~F.col("word").contains(","))
         limit = INLINE_ROWS.of(table.sparkSession)
         entries = table.select("lang", "word", "value", F.hash("word").alias("hash")).limit(limit + 1).toArrow()
         self.is_inline = entries.num_rows <= limit
         if self.is_inline:
-            self._value_of = _constant_lookup(entries.to_pylist(), table.schema["value"].dataType)
+            self._words = _InlineWords(entries.to_pylist(), table.schema["value"].dataType)
         else:
-            self._stored = snapshot(table)
+            self._words = _JoinedWords(snapshot(table))
 
     def bind(self, rows: DataFrame, words: Column) -> tuple[DataFrame, ValueOf]:
         """Prepare ``rows``, which have ``lang``, for lookups of the elements of ``words``.
 
         Returns the rows to select from, and a function from a word to its value or null.
         """
-        if self.is_inline:
-            return rows, self._value_of
-        own_values = f"_values_{uuid.uuid4().hex}"
-        return self._with_own_values(rows, words, own_values), lambda word: F.col(own_values)[word]
+        return self._words.bind(rows, words, f"_lookup_{uuid.uuid4().hex}")
+
+
+class _InlineWords:
+    """Spark searches a map from end to end, so the words are dealt by their hash into many short lists.
+
+    The language's number is mixed into the hash, which keeps a word's languages in different lists.
+    """
+
+    def __init__(self, entries: list[dict], value_type: DataType):
+        numbers = {lang: number for number, lang in enumerate(sorted({entry["lang"] for entry in entries}), 1)}
+        self._mask = 2 ** max(len(entries) // 2, len(numbers)).bit_length() - 1
+        lists = [{} for _ in range(self._mask + 1)]
+        for entry in entries:
+            lists[(entry["hash"] ^ numbers[entry["lang"]]) & self._mask][entry["word"]] = entry["value"]
+        self._languages = _constant(list(numbers), StringType())
+        self._lists = _constant([",".join(words) or None for words in lists], StringType())
+        by_position = zip_longest(*(words.values() for words in lists))
+        self._values = _constant([None, *by_position], ArrayType(value_type))
+
+    def bind(self, rows: DataFrame, words: Column, name: str) -> tuple[DataFrame, ValueOf]:
+        def value_of(word: Column) -> Column:
+            index = F.hash(word).bitwiseXOR(F.col(name)).bitwiseAND(self._mask)
+            return self._values[F.find_in_set(word, self._lists[index])][index]
+
+        return computed_once(rows, **{name: F.array_position(self._languages, F.col("lang")).cast("int")}), value_of
+
 
-    def _with_own_values(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Give each row a map of those of its words that the table holds. Equal texts share the work."""
+def _constant(items: list, item_type: DataType) -> Column:
+    """Build an array from one JSON string, which Catalyst folds far faster than thousands of literals."""
+    return F.from_json(F.lit(json.dumps(items, separators=(",", ":"))), ArrayType(item_type))
+
+
+class _JoinedWords:
+    """Gives each row a map of those of its words that the table holds. Equal texts share the work."""
+
+    def __init__(self, table: Snapshot):
+        self._table = table
+
+    def bind(self, rows: DataFrame, words: Column, name: str) -> tuple[DataFrame, ValueOf]:
         keyed = rows.withColumn("_text", F.sha2(F.concat_ws(" ", "lang", words), 256))
         uses = keyed.select("_text", "lang", F.explode(F.array_distinct(words)).alias("word"))
-        found = lookup_join(uses, self._stored, ["lang", "word"], "inner")
+        found = lookup_join(uses, self._table, ["lang", "word"], "inner")
         values = F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias(name)
         by_text = snapshot(found.groupBy("_text").agg(values), columnar=True)
-        return lookup_join(keyed, by_text, ["_text"]).drop("_text")
-
-
-def _constant_lookup(entries: list[dict], value_type: DataType) -> ValueOf:
-    """Look words up in the constant ``bucket -> word -> language -> value``.
-
-    Spark searches a map from end to end, so the words are dealt by their hash into many small maps.
-    One JSON string that Catalyst folds to a constant is planned far faster than thousands of literals.
-    """
-    mask = 2 ** (len(entries) // 4).bit_length() - 1
-    buckets = [{} for _ in range(mask + 1)]
-    for entry in entries:
-        buckets[entry["hash"] & mask].setdefault(entry["word"], {})[entry["lang"]] = entry["value"]
-    schema = ArrayType(MapType(StringType(), MapType(StringType(), value_type)))
-    constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), schema)
-    return lambda word: constant[F.hash(word).bitwiseAND(mask)][word][F.col("lang")]
+        return lookup_join(keyed, by_text, ["_text"]).drop("_text"), lambda word: F.col(name)[word]
 
 
 def sum_word_values(

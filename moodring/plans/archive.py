@@ -83,7 +83,8 @@ def backfill_report(
     is_ok = F.col("status") == "ok"
     # An untracked line can still be its post's first, so it stays, but without its text.
     tracked_text = F.when(mentions_any("text", terms) & F.col("lang").isin(*lexicon.languages), F.col("text"))
-    narrow = parse_archive(lines).select("line_id", "status", "post_id", "created_at", "lang", tracked_text.alias("text"))
+    columns = ["line_id", "status", "post_id", "created_at", "lang"]
+    narrow = parse_archive(lines).select(*columns, tracked_text.alias("text"))
     parsed = snapshot(narrow, columnar=True, n_skipped=F.count_if(~is_ok))
     posts = earliest_rows(parsed.rows.where(is_ok), "post_id", "line_id")
     report = window_report(scored_tags(posts, lexicon), "created_at").withColumn("day", F.to_date("window_end"))
@@ -126,7 +127,8 @@ def compact_archive(lines: DataFrame, output: str) -> DataFrame:
 
     def write(path: str) -> None:
         # A line feed can only be whitespace in valid JSON.
-        records = kept.select("day", folder_label(F.col("lang"), "other").alias("lang"), F.replace("payload", F.lit("\n"), F.lit(" ")))
+        one_line = F.replace("payload", F.lit("\n"), F.lit(" "))
+        records = kept.select("day", folder_label(F.col("lang"), "other").alias("lang"), one_line)
         evenly = records.hint("rebalance", "day", "lang")
         evenly.write.partitionBy("day", "lang").text(f"{path}/posts", compression="gzip")
         sorted_out.rows.where(~is_ok).select(*lines.columns, "status").write.parquet(f"{path}/invalid")

@@ -42,7 +42,7 @@ def extract_report_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_reports(*captures, new_folder(spark, "captured-reports"))
 
 
-def repair_clock(console_lines: DataFrame, capture_runs: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+def repair_clock(console_lines: DataFrame, capture_runs: DataFrame) -> DataFrame:
     """Recover true times from the printed 12-hour clock, and count the reports skipped in between.
 
     On each date of a run and language, the afternoon begins at the first line that, read as AM, lies
@@ -50,7 +50,7 @@ def repair_clock(console_lines: DataFrame, capture_runs: DataFrame, lines_per_pi
     """
     starts = snapshot(capture_runs.select("run_id", "started_at"))
     reports = parse_report_lines(console_lines).where("is_valid")
-    piece = floor_div(F.col("line_no"), lines_per_piece).alias("piece")
+    piece = floor_div(F.col("line_no"), LINES_PER_PIECE).alias("piece")
     dated = reports.select("run_id", "lang", F.to_date("morning_time").alias("day"), piece, "line_no", "morning_time")
     lines = materialize(dated)
 
@@ -87,7 +87,8 @@ def summarise_runs(console_lines: DataFrame, capture_runs: DataFrame) -> DataFra
         total = F.sum(F.col(column).cast("decimal(28,0)"))
         measures += [F.min(column).alias(f"min_{name}"), F.max(column).alias(f"max_{name}"), total.alias(name)]
     by_run = reports.groupBy("run_id", "lang").agg(*measures)
-    runs = materialize(by_run.join(capture_runs.select("run_id", "site"), "run_id", "left").fillna({"site": UNKNOWN_SITE}))
+    sited = by_run.join(capture_runs.select("run_id", "site"), "run_id", "left")
+    runs = materialize(sited.fillna({"site": UNKNOWN_SITE}))
 
     site_means = [(F.sum(name).cast("double") / F.sum("n_reports")).alias(f"site_mean_{name}") for name in figures]
     sites = snapshot(runs.groupBy("site", "lang").agg(*site_means))

@@ -109,7 +109,7 @@ class PostStore:
 
     def read(self) -> DataFrame:
         """Read the posts; ``original_deleted`` marks the reposts of deleted ones."""
-        originals = self._notices.read().select(F.col("post_id").alias("repost_of_id"), F.lit(True).alias("original_deleted"))
+        originals = self._notices.read().toDF("repost_of_id").withColumn("original_deleted", F.lit(True))
         flagged = lookup_join(self._posts.read(), snapshot(originals), ["repost_of_id"])
         return flagged.fillna({"original_deleted": False})
 

@@ -54,7 +54,7 @@ def _longest_silences(posts: DataFrame) -> DataFrame:
     for seconds in (1, HOUR):
         placed = spans.withColumn("period", floor_div(F.col("start"), seconds * MICROS_PER_SECOND))
         by_period = placed.withColumn("silence", longest_silence("period")).groupBy("period")
-        spans = by_period.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("silence").alias("silence"))
+        spans = by_period.agg(F.min("start"), F.max("end"), F.max("silence")).toDF("period", "start", "end", "silence")
     return spans.select(F.col("period").alias("hour"), longest_silence().alias("longest_silence_us"))
 
 

@@ -84,7 +84,7 @@ def correlate_moods(
     moods = materialize(by_interval.agg(F.avg("score").alias("mood")))
 
     lags = range(-max_lag_minutes, max_lag_minutes + 1, interval_minutes)
-    pairs = combinations(lexicon.list_languages, 2)
+    pairs = combinations(sorted(lexicon.list_languages), 2)
     comparisons = posts.sparkSession.createDataFrame(
         [(a, b, lag) for a, b in pairs for lag in lags], "lang_a STRING, lang_b STRING, lag_minutes INT"
     )

@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from moodring.folders import Folder
 from moodring.functions.clock import epoch_micros
 from moodring.limits import REPLAY_ROWS_PER_CORE
-from moodring.session import session_settings
+from moodring.session import session_settings, unless_configured
 from moodring.sources.feed import END_OF_FEED, read_feed, send_keep_alive
 from moodring.sources.tables import read_table, table_path
 from moodring.streaming.run import LiveRun
 from moodring.workspace import new_folder
 
+# A replay's checkpoints have one writer and end with it, so they can do without a live job's safeguards.
+_THROWAWAY_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def replay(spark: SparkSession, data_dir: str, job: Callable[..., None], *arguments) -> LiveRun:
     """Run ``job(feed, run, *arguments)`` over a folder's posts in order of arrival; return the run.
@@ -26,9 +34,10 @@ def replay(spark: SparkSession, data_dir: str, job: Callable[..., None], *argume
     cores = spark.sparkContext.defaultParallelism
     folder = Folder(spark, new_folder(spark, "replay"))
     run = LiveRun(spark, f"{folder.path}/output", batch_seconds=None)
+    # State is not coalesced at run time, and every state partition writes files in every batch.
+    settings = {"spark.sql.shuffle.partitions": str(cores), **unless_configured(spark, _THROWAWAY_CHECKPOINTS)}
     for feed in _growing_feed(data_dir, folder, cores * REPLAY_ROWS_PER_CORE.of(spark)):
-        # State is not coalesced at run time, and every state partition writes files in every batch.
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        with session_settings(spark, settings):
             job(feed, run, *arguments)
         run.wait()
     return run

@@ -27,7 +27,7 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in printed)
 
 
-def test_live_report_takes_its_terms_window_and_batch(spark, tmp_path, word_lists):
+def test_live_report_takes_its_terms_window_and_batch(spark, tmp_path, word_lists, capsys):
     feed = tmp_path / "feed"
     feed.mkdir()
     delivery = {"post_id": 1, "received_at": "2021-03-28T13:00:10", "lang": "en", "text": "Good vaccine #a"}
@@ -36,8 +36,9 @@ def test_live_report_takes_its_terms_window_and_batch(spark, tmp_path, word_list
     run(f"keep-alive {source}")
     run(
         f"live report {source} --word-lists {word_lists} --output {tmp_path}/out "
-        "--terms flu VACCINE --window-minutes 2 --batch-seconds 60 --once"
+        "--terms flu VACCINE --window-minutes 2 --batch-seconds 60 --once --console"
     )
+    assert capsys.readouterr().out.splitlines() == lines_in(tmp_path / "out/lines")
     assert lines_in(tmp_path / "out/lines") == ["####en; 21-03-28 01:01:00; 1;1", "####en; 21-03-28 01:02:00; 1;1"]
 
 

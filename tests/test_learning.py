@@ -35,7 +35,7 @@ def labelled_words(data_dir: str, condition: str) -> list[tuple]:
 
 def naive_bayes_hits(training: list[tuple], testing: list[tuple]) -> int:
     priors = Counter(gold for _, _, gold, _ in training)
-    counts = {name: Counter(word for _, _, gold, words in training if gold == name for word in words) for name in priors}
+    counts = {name: Counter(w for _, _, gold, words in training if gold == name for w in words) for name in priors}
     vocabulary = set().union(*counts.values())
 
     def evidence(name: str, words: list[str]) -> float:
@@ -123,7 +123,8 @@ def test_word_vectors_find_words_that_are_used_alike(spark, lexicon):
     moods = {"good": ["good", "sunny", "sweet", "warm"], "bad": ["bad", "rainy", "sour", "cold"]}
     posts = [post(n, " ".join(chance.choices(chance.choice([*moods.values()]), k=6))) for n in range(600)]
     found = suggest_neighbours(frame(spark, "posts", posts + ODD_POSTS), lexicon, per_entry=3)
-    assert rows_of(found, "word", "neighbour") == sorted((w, other) for w, words in moods.items() for other in words[1:])
+    expected = sorted((word, other) for word, words in moods.items() for other in words[1:])
+    assert rows_of(found, "word", "neighbour") == expected
 
 
 def test_planted_subjects_are_found_with_their_sentiment(spark, lexicon):
@@ -135,7 +136,8 @@ def test_planted_subjects_are_found_with_their_sentiment(spark, lexicon):
         mood = "good #a" if number % 2 else "bad"
         posts.append(post(number, " ".join([*chance.sample(words, len(words)), mood])))
     topics = describe_topics(frame(spark, "posts", posts + ODD_POSTS), lexicon).collect()
-    found = sorted((sorted(row.leading_words), row.n_posts, row.n_untagged, row.mean_score) for row in topics if row.topic)
+    named = [row for row in topics if row.topic]
+    found = sorted((sorted(row.leading_words), row.n_posts, row.n_untagged, row.mean_score) for row in named)
     assert found == [(words, 100, *((0, 1) if n % 2 else (100, -1))) for n, words in enumerate(subjects)]
     assert sorted((row.lang, row.n_posts) for row in topics if row.topic is None) == [("en", 2), ("it", 1)]
 

@@ -122,7 +122,8 @@ def test_a_post_dated_in_the_future_closes_no_window(live, lexicon):
 
 def test_deliveries_pass_at_once_and_posts_are_forgotten_later(live):
     live.deliver(post(1), post(1), post(1, second=9))
-    assert rows_of(live.run(redeliveries.start_redelivery_filter).read("passed", redeliveries.PASSED), "received_at") == [(at(0),)]
+    passed = live.run(redeliveries.start_redelivery_filter).read("passed", redeliveries.PASSED)
+    assert rows_of(passed, "received_at") == [(at(0),)]
     live.keep_alive(at(3 * 3600))
     progress = live.run(redeliveries.start_redelivery_filter).queries[0].lastProgress
     assert progress["stateOperators"][0]["numRowsTotal"] == 0
@@ -205,7 +206,8 @@ def test_a_burst_stays_open_across_a_restart_until_silence_ends_it(live, lexicon
 
 def test_decayed_moods_are_published_per_batch_and_carry_across_eras(live, lexicon):
     """With a half-life of a second, an era ends every 960 seconds, one of them at second 480."""
-    for second, text, expected in [(479, "good #a", (1, 1, 0)), (481, "bad #a", (1.25, 0.25, 1)), (9000, "bad #a", (1, 0, 1))]:
+    steps = [(479, "good #a", (1, 1, 0)), (481, "bad #a", (1.25, 0.25, 1)), (9000, "bad #a", (1, 0, 1))]
+    for second, text, expected in steps:
         live.deliver(post(second, text, second))
         moods = monitors.decayed_mood_table(live.run(monitors.start_decayed_moods, lexicon, 1)).read()
         assert rows_of(moods, "activity", "positive_mass", "negative_mass") == [pytest.approx(expected)]
@@ -220,6 +222,13 @@ def test_a_resumed_stream_keeps_its_model(spark, live, tmp_path):
     assert rows_of(classification.class_count_table(run).read()) == [("en", at(0), 2, 0, 0)]
 
 
-def test_a_stream_refuses_word_lists_beyond_the_inline_limit(spark, live, lexicon):
-    with session_settings(spark, {INLINE_ROWS.key: "3"}), pytest.raises(ValueError, match=INLINE_ROWS.key):
-        live.run(reports.start_report, Lexicon(lexicon.entries))
+def test_word_lists_beyond_the_inline_limit_give_the_same_report(spark, live, lexicon):
+    with session_settings(spark, {INLINE_ROWS.key: "3"}):
+        joined = Lexicon(lexicon.entries)
+        assert not joined.table.is_inline
+    live.deliver(post(1))
+    live.run(reports.start_report, joined)
+    live.deliver(post(2, "covid bad bad #b", 40))
+    live.keep_alive()
+    report = live.run(reports.start_report, joined).read("report", reports.REPORT)
+    assert [total for _, total in rows_of(report, "window_end", "score_sum")] == [1] * 8 + [-1] * 4 + [-2] * 8

@@ -55,7 +55,8 @@ def test_lookup_of_a_large_table_equals_a_plain_join(spark, how):
 
 
 def test_snapshot_measures_rows_and_text(spark):
-    measured = snapshot(spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text")), longest=F.max(F.length("text")))
+    texts = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    measured = snapshot(texts, longest=F.max(F.length("text")))
     assert (measured.n_rows, measured.totals) == (10, {"longest": 1000})
     assert 10_000 < measured.n_bytes < 11_000
 

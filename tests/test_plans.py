@@ -29,7 +29,9 @@ def test_per_post_jobs_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["sentiment_rollup", "trending_hashtags", "large_lexicon_scores", "track_term_matches"])
+@pytest.mark.parametrize(
+    "name", ["sentiment_rollup", "trending_hashtags", "large_lexicon_scores", "track_term_matches"]
+)
 def test_texts_stay_out_of_shuffles(plan_of, name):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(name))
     assert shuffled and not any("text#" in columns for columns in shuffled)

@@ -35,6 +35,8 @@ def test_main_hashtag_is_most_frequent_then_earliest(spark):
         "#a x #b #b": "#b",
         "#b #a": "#b",
         "#c #b #a #a #b": "#b",
+        "#c #b #a": "#c",
+        "#c #b #b #c": "#c",
         "#A #a #a, #A": "#A",
         "# x": "#",
         "x #p\n#q #p": "#p\n#q",
@@ -86,10 +88,12 @@ def test_scores(spark, lexicon):
         ("en", "sharp"): 1,
         ("en", "great café all-round fine meh"): 0,
         ("en", None): 0,
+        ("en", "good,kind ,good  ,"): 0,
         ("it", "bad awful"): 1,
         ("pt", "good ruim"): -2,
     }
-    posts = [post(number, text, lang=lang) for number, (lang, text) in enumerate([*cases, ("br", "bom"), ("EN", "good")])]
+    unscored = [("br", "bom"), ("EN", "good")]
+    posts = [post(number, text, lang=lang) for number, (lang, text) in enumerate([*cases, *unscored])]
     scored = scored_deliveries(frame(spark, "posts", posts), lexicon)
     assert rows_of(scored, "post_id", "score") == list(enumerate(cases.values()))
 

@@ -101,7 +101,8 @@ def test_compaction_keeps_first_copies_and_can_be_repeated(spark, tmp_path):
 def test_captured_reports_are_filed_by_site_and_language(spark, tmp_path):
     # Console output made up for the test.
     printed = ["####en; 21-03-28 12:59:55; 2;-1", "WARN x", "####en; 21-03-28 01:00:00; 3;0", "####it; 21-03-28 01:"]
-    console = frame(spark, "console_lines", [{"run_id": 1, "line_no": n, "line": text} for n, text in enumerate(printed)])
+    lines = [{"run_id": 1, "line_no": n, "line": text} for n, text in enumerate(printed)]
+    console = frame(spark, "console_lines", lines)
     runs = frame(spark, "capture_runs", [{"run_id": 1, "site": "local", "started_at": at(0)}])
     extract_reports(console, runs, str(tmp_path))
     assert lines_in(tmp_path / "version=1/reports/site=local/lang=en") == [printed[0], printed[2]]
@@ -130,7 +131,8 @@ def test_deleted_posts_stay_out_and_leave_no_copy_in_use(spark, tmp_path):
     store.delete(notices)
     store.add_posts(frame(spark, "posts", [post(post_id, "again", 90_000) for post_id in (1, 2, 3, 4)]))
     store.delete(notices)
-    assert rows_of(store.read(), "post_id", "text", "original_deleted") == [(2, "covid good #a", True), (3, "again", False)]
+    stored = rows_of(store.read(), "post_id", "text", "original_deleted")
+    assert stored == [(2, "covid good #a", True), (3, "again", False)]
 
     removable = tuple(superseded_paths(spark, str(tmp_path)))
     remaining = [str(file) for file in (tmp_path / "posts").rglob("*.parquet") if not str(file).startswith(removable)]
