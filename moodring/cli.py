@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from moodring.catalog import named_queries
-from moodring.commands import COMMANDS, LIVE_JOBS
+from moodring.commands import COMMANDS
+from moodring.live_jobs import LIVE_JOBS
 from moodring.session import build_session
 from moodring.sources.feed import FEED_FORMATS
 

@@ -1,6 +1,5 @@
 """What the command line can do. Each parameter after ``spark`` is an option of the same name."""
 
-import inspect
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -10,7 +9,8 @@ from moodring.catalog import named_queries
 from moodring.functions.clock import MINUTE
 from moodring.learning.classifiers import train_on_labels
 from moodring.learning.naive_bayes import save_model
-from moodring.operators.lexicon import Lexicon
+from moodring.live_jobs import LIVE_JOBS, LiveOptions
+from moodring.operators.lexicon import load_lexicon
 from moodring.operators.posts import TRACKED_TERMS
 from moodring.operators.windows import SlidingWindow
 from moodring.plans.archive import IngestedArchive, backfill_report, compact_archive
@@ -21,50 +21,15 @@ from moodring.plans.reports import print_report, report_tracked
 from moodring.plans.word_lists import ScoreStore, WordListStore, publish_lexicon
 from moodring.session import STATE_STORE_SETTINGS, session_settings, unless_configured
 from moodring.sinks.retention import superseded_paths
-from moodring.sources.archive import read_archive_files
+from moodring.sources.archive import load_archive
 from moodring.sources.feed import read_feed, send_keep_alive
-from moodring.sources.tables import SCHEMAS
-from moodring.sources.word_lists import read_word_lists
-from moodring.streaming import archiving, classification, feeds, monitors, redeliveries, replies, reports, upserts
+from moodring.sources.tables import read_table_at
+from moodring.streaming.archiving import publish_manifest
 from moodring.streaming.run import BATCH_SECONDS, DISORDER_SECONDS, LiveRun
 
-LIVE_JOBS = {
-    "report": reports.start_report,
-    "rankings": reports.start_rankings,
-    "pair-files": reports.start_pair_files,
-    "topic-report": reports.start_topic_report,
-    "event-time-report": reports.start_event_time_report,
-    "volume": reports.start_volume,
-    "scored-feed": feeds.start_scored_feed,
-    "drop-redeliveries": redeliveries.start_redelivery_filter,
-    "scores-with-edits": feeds.start_scores_with_edits,
-    "json-archive": archiving.start_json_archive,
-    "batch-dump": archiving.start_batch_dump,
-    "scored-posts": upserts.start_scored_post_upserts,
-    "hashtag-totals": upserts.start_hashtag_total_upserts,
-    "mood-alerts": monitors.start_mood_alerts,
-    "hashtag-bursts": monitors.start_hashtag_bursts,
-    "decayed-moods": monitors.start_decayed_moods,
-    "heavy-pairs": monitors.start_heavy_pairs,
-    "reply-matches": replies.start_reply_matching,
-    "class-counts": classification.start_classification,
-}
 
-
-def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _lexicon(spark: SparkSession, path: str) -> Lexicon:
-    return Lexicon(_table(spark, path, "word_lists") if _is_parquet(path) else read_word_lists(spark, path))
-
-
-def _archive(spark: SparkSession, path: str) -> DataFrame:
-    return _table(spark, path, "archive_lines") if _is_parquet(path) else read_archive_files(spark, path)
+def _posts(spark: SparkSession, path: str) -> DataFrame:
+    return read_table_at(spark, path, "posts")
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -95,30 +60,13 @@ def live(
     once: bool = False,
 ) -> None:
     """Run a live job on the feed. Started again with the same output, it resumes where it stopped."""
-    start = LIVE_JOBS[job]
-    wanted = inspect.signature(start).parameters
-    needed = {
-        "lexicon": ("--word-lists", word_lists),
-        "read_edits": ("--edits", edits),
-        "model_path": ("--model", model),
-        "track_terms": ("--track-terms", track_terms),
-    }
-    for parameter, (option, value) in needed.items():
-        if parameter in wanted and value is None:
-            raise SystemExit(f"the job {job} needs {option}")
-    offered = {
-        "lexicon": word_lists and _lexicon(spark, word_lists),
-        "read_edits": lambda: _table(spark, edits, "word_list_edits"),
-        "model_path": model,
-        "track_terms": track_terms and _table(spark, track_terms, "track_terms"),
-        "terms": terms,
-        "window": SlidingWindow(window_minutes * MINUTE, batch_seconds) if "window" in wanted else None,
-        "console": console,
-    }
+    start, arguments_from = LIVE_JOBS[job]
+    paths = {"--word-lists": word_lists, "--edits": edits, "--model": model, "--track-terms": track_terms}
+    arguments = arguments_from(LiveOptions(spark, terms, window_minutes, batch_seconds, console, paths))
     run = LiveRun(spark, output, None if once else batch_seconds, disorder_seconds)
     feed = read_feed(spark, source, source_format, max_files_per_batch)
     with session_settings(spark, unless_configured(spark, STATE_STORE_SETTINGS)):
-        start(feed, run, **{parameter: value for parameter, value in offered.items() if parameter in wanted})
+        start(feed, run, *arguments)
     run.wait()
 
 
@@ -133,7 +81,7 @@ def report(
 ) -> None:
     """Write the lines that the live report would have printed for stored posts."""
     window = SlidingWindow(window_minutes * MINUTE, batch_seconds)
-    print_report(report_tracked(_table(spark, posts, "posts"), _lexicon(spark, word_lists), terms, window), output)
+    print_report(report_tracked(_posts(spark, posts), load_lexicon(spark, word_lists), terms, window), output)
 
 
 def keep_alive(spark: SparkSession, source: str, source_format: str = "parquet", at: datetime | None = None) -> None:
@@ -143,26 +91,26 @@ def keep_alive(spark: SparkSession, source: str, source_format: str = "parquet",
 
 def manifest(spark: SparkSession, dump: str, output: str) -> None:
     """Describe the batches that the job batch-dump has saved."""
-    archiving.publish_manifest(spark, dump, output)
+    publish_manifest(spark, dump, output)
 
 
 def load_word_lists(spark: SparkSession, word_lists: str, output: str) -> None:
     """Check the word lists and replace the lexicon table."""
-    publish_lexicon(_lexicon(spark, word_lists), output)
+    publish_lexicon(load_lexicon(spark, word_lists), output)
 
 
 def edit_word_lists(spark: SparkSession, edits: str, output: str, word_lists: str | None = None) -> None:
     """Merge edits into the stored word lists, and print the folder of the new list files."""
     store = WordListStore(spark, output)
     if word_lists is not None:
-        store.add_lists(_lexicon(spark, word_lists).entries)
-    store.apply_edits(_table(spark, edits, "word_list_edits"))
+        store.add_lists(load_lexicon(spark, word_lists).entries)
+    store.apply_edits(read_table_at(spark, edits, "word_list_edits"))
     print(store.publish_files())
 
 
 def ingest(spark: SparkSession, archive: str, output: str) -> None:
     """Add new archive lines to the typed post table or to the quarantine."""
-    IngestedArchive(spark, output).ingest(_archive(spark, archive))
+    IngestedArchive(spark, output).ingest(load_archive(spark, archive))
 
 
 def backfill(
@@ -174,59 +122,60 @@ def backfill(
     terms: Sequence[str] = TRACKED_TERMS,
 ) -> None:
     """Rebuild the report for past days from the archive."""
-    n_skipped = backfill_report(_archive(spark, archive), _lexicon(spark, word_lists), output, days, terms)
+    n_skipped = backfill_report(load_archive(spark, archive), load_lexicon(spark, word_lists), output, days, terms)
     print(f"skipped {n_skipped} invalid lines")
 
 
 def compact(spark: SparkSession, archive: str, output: str) -> None:
     """Compact the archive to one copy of each post."""
-    compact_archive(_archive(spark, archive), output)
+    compact_archive(load_archive(spark, archive), output)
 
 
 def extract_captures(spark: SparkSession, console_lines: str, capture_runs: str, output: str) -> None:
     """Turn captured console output into report files per site and language."""
-    extract_reports(_table(spark, console_lines, "console_lines"), _table(spark, capture_runs, "capture_runs"), output)
+    lines = read_table_at(spark, console_lines, "console_lines")
+    extract_reports(lines, read_table_at(spark, capture_runs, "capture_runs"), output)
 
 
 def export_texts(spark: SparkSession, posts: str, output: str) -> None:
     """Export post texts, one per line."""
-    export_one_line_texts(_table(spark, posts, "posts"), output)
+    export_one_line_texts(_posts(spark, posts), output)
 
 
 def store_posts(spark: SparkSession, posts: str, output: str) -> None:
     """Add posts to the raw post store, except those known to be deleted."""
-    PostStore(spark, output).add_posts(_table(spark, posts, "posts"))
+    PostStore(spark, output).add_posts(_posts(spark, posts))
 
 
 def delete_posts(spark: SparkSession, notices: str, output: str) -> None:
     """Remove deleted posts from the raw post store."""
-    PostStore(spark, output).delete(_table(spark, notices, "post_deletions"))
+    PostStore(spark, output).delete(read_table_at(spark, notices, "post_deletions"))
 
 
 def publish_report(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
     """Store the report by time of writing in a form that late posts can correct."""
-    PublishedReport(spark, output, _lexicon(spark, word_lists)).publish(_table(spark, posts, "posts"))
+    PublishedReport(spark, output, load_lexicon(spark, word_lists)).publish(_posts(spark, posts))
 
 
 def merge_late(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
     """Correct a published report with posts that arrived late."""
-    PublishedReport(spark, output, _lexicon(spark, word_lists)).merge(_table(spark, posts, "posts"))
+    PublishedReport(spark, output, load_lexicon(spark, word_lists)).merge(_posts(spark, posts))
 
 
 def store_scores(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
     """Store one score per post."""
-    ScoreStore(spark, output).add_posts(_table(spark, posts, "posts"), _lexicon(spark, word_lists))
+    ScoreStore(spark, output).add_posts(_posts(spark, posts), load_lexicon(spark, word_lists))
 
 
 def rescore(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
     """Bring stored scores in line with edited word lists."""
-    changed = ScoreStore(spark, output).rescore(_table(spark, posts, "posts"), _lexicon(spark, word_lists))
+    changed = ScoreStore(spark, output).rescore(_posts(spark, posts), load_lexicon(spark, word_lists))
     print(f"changed {changed.count()} scores")
 
 
 def train(spark: SparkSession, posts: str, word_lists: str, labels: str, output: str) -> None:
     """Train and save the naive Bayes models that the job class-counts applies."""
-    inputs = _table(spark, posts, "posts"), _lexicon(spark, word_lists), _table(spark, labels, "post_labels")
+    inputs = _posts(spark, posts), load_lexicon(spark, word_lists), read_table_at(spark, labels, "post_labels")
     save_model(train_on_labels(*inputs), output)
 
 
@@ -239,6 +188,7 @@ def superseded(spark: SparkSession, output: str) -> None:
 COMMANDS = [
     query,
     live,
+    report,
     keep_alive,
     manifest,
     load_word_lists,

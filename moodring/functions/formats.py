@@ -4,15 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Line formats and ranking titles. Tools downstream parse these lines, so every space counts.
-REPORT_LINE = "####%s; %s; %d;%d"
-RANKING_HEADER = "%s in last %s min. (%d total):"
-RANKING_LINE = "Score: %d ( %d tweets) - Hashtag: %s"
-PAIR_LINE = "(%s,%d,%d)"
-FEED_LINE = "[ %2d ] %s"
-BATCH_NAME = "tweets-%d.json"
+REPORT_LINE = "####{}; {}; {};{}"
+RANKING_HEADER = "{} in last {} min. ({} total):"
+RANKING_LINE = "Score: {} ( {} tweets) - Hashtag: {}"
+PAIR_LINE = "({},{},{})"
+FEED_LINE = "[ {} ] {}"
+BATCH_NAME = "tweets-{}.json"
+PRINTED_TIME = "{}-{}-{} {}:{}:{}"
 RANKING_TITLES = {"en": "English", "it": "Italian sentiment", "br": "Brazilian sentiment"}
 
 
+def fill(template: str, *values: Column | str) -> Column:
+    """Put columns in the places of '{}'. Unlike ``format_string``, this parses no format for each row."""
+    first, *texts = map(F.lit, template.split("{}"))
+    return F.concat(first, *(part for pair in zip(values, texts, strict=True) for part in pair))
+
+
 def sentiment_label(score: Column) -> Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 
@@ -21,31 +28,32 @@ def printed_time(time: Column | str) -> Column:
     """Format as ``yy-MM-dd hh:mm:ss`` on a 12-hour clock without AM or PM, in any session zone."""
     day = F.year(time) % 100, F.month(time), F.dayofmonth(time)
     clock = (F.hour(time) + 11) % 12 + 1, F.minute(time), F.second(time)
-    return F.format_string("%02d-%02d-%02d %02d:%02d:%02d", *day, *clock)
+    return fill(PRINTED_TIME, *(F.lpad(number, 2, "0") for number in (*day, *clock)))
 
 
 def report_line() -> Column:
     """Print a row of the report."""
-    return F.format_string(REPORT_LINE, "lang", printed_time("window_end"), "n_pairs", "score_sum")
+    return fill(REPORT_LINE, "lang", printed_time("window_end"), "n_pairs", "score_sum")
 
 
 def ranking_header(window_minutes: float) -> Column:
     """Print the header above one language's ranking; a language without a title shows its code."""
     titles = F.create_map(*(F.lit(text) for entry in RANKING_TITLES.items() for text in entry))
     title = F.coalesce(titles[F.col("lang")], F.col("lang"))
-    return F.format_string(RANKING_HEADER, title, F.lit(f"{window_minutes:g}"), "n_pairs")
+    return fill(RANKING_HEADER, title, F.lit(f"{window_minutes:g}"), "n_pairs")
 
 
 def ranking_line() -> Column:
     """Print a ranked score-hashtag pair."""
-    return F.format_string(RANKING_LINE, "score", "n_posts", "hashtag")
+    return fill(RANKING_LINE, "score", "n_posts", "hashtag")
 
 
 def pair_line() -> Column:
     """Print a pair count for the per-language files, whose format shows both numbers doubled."""
-    return F.format_string(PAIR_LINE, printed_time("window_end"), F.col("n_posts") * 2, F.col("score") * 2)
+    return fill(PAIR_LINE, printed_time("window_end"), F.col("n_posts") * 2, F.col("score") * 2)
 
 
 def feed_line() -> Column:
-    """Print a scored post."""
-    return F.format_string(FEED_LINE, "score", "preview")
+    """Print a scored post, with the score at least two characters wide."""
+    score = F.col("score").cast("string")
+    return fill(FEED_LINE, F.lpad(score, F.greatest(F.length(score), F.lit(2)), " "), "preview")

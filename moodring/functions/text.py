@@ -43,7 +43,8 @@ def lenient_words(text: Column | str) -> Column:
 
 def sentences(text: Column | str) -> Column:
     """Split at closing punctuation and line breaks; return the lenient words of each non-empty part."""
-    parts = F.split(F.coalesce(text, F.lit("")), r"[.!?;\u2026](?!\S)|\n")
+    # Splitting at the pattern itself would compile it anew for every row.
+    parts = F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[.!?;\u2026](?!\S)", "\n"), "\n")
     return F.filter(F.transform(parts, lambda part: lenient_words(part)), lambda words: F.size(words) > 0)
 
 

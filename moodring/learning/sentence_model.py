@@ -58,20 +58,21 @@ def pretrain(posts: DataFrame, lexicon: Lexicon, post_labels: DataFrame) -> Data
 def _read_sentence(words: Column, entry_of: ValueOf) -> Column:
     """Read a sentence to its ``score`` in (-1, 1) and ``n_negated``. Two negations in a row cancel."""
 
+    def reading(total: Column, n_negated: Column, negating: Column | bool = False) -> Column:
+        return F.struct(total.alias("total"), n_negated.alias("n_negated"), F.lit(negating).alias("negating"))
+
     def step(state: Column, entry: Column) -> Column:
-        negates = entry.negates.eqNullSafe(True)
-        valence = F.when(~negates, F.zeroifnull(entry.valence)).otherwise(0.0)
-        return F.struct(
-            (state.total + F.when(state.negating, -valence).otherwise(valence)).alias("total"),
-            (state.n_negated + (state.negating & (valence != 0)).cast("int")).alias("n_negated"),
-            (negates & ~state.negating).alias("negating"),
+        return (
+            F.when(entry.isNull(), F.when(state.negating, reading(state.total, state.n_negated)).otherwise(state))
+            .when(entry.negates, reading(state.total, state.n_negated, ~state.negating))
+            .when(state.negating & (entry.valence != 0), reading(state.total - entry.valence, state.n_negated + 1))
+            .otherwise(reading(state.total + entry.valence, state.n_negated))
         )
 
     def finish(state: Column) -> Column:
         return F.struct(F.tanh(state.total).alias("score"), state.n_negated.alias("n_negated"))
 
-    start = F.expr("named_struct('total', 0D, 'n_negated', 0, 'negating', false)")
-    return F.aggregate(F.transform(words, entry_of), start, step, finish)
+    return F.aggregate(F.transform(words, entry_of), reading(F.lit(0.0), F.lit(0)), step, finish)
 
 
 def compare_with_word_lists(posts: DataFrame, lexicon: Lexicon, model: DataFrame) -> DataFrame:

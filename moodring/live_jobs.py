@@ -1,0 +1,66 @@
+"""The live jobs that the command line can start, and the options that each of them reads."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodring.functions.clock import MINUTE
+from moodring.operators.lexicon import Lexicon, load_lexicon
+from moodring.operators.windows import SlidingWindow
+from moodring.sources.tables import read_table_at
+from moodring.streaming import archiving, classification, feeds, monitors, redeliveries, replies, reports, upserts
+
+
+@dataclass(frozen=True)
+class LiveOptions:
+    """Turns options into a job's arguments. A path is required only once a job asks for its content."""
+
+    spark: SparkSession
+    terms: Sequence[str]
+    window_minutes: int
+    batch_seconds: int
+    console: bool
+    paths: dict[str, str | None]
+
+    def path(self, option: str) -> str:
+        if self.paths[option] is None:
+            raise SystemExit(f"this job needs {option}")
+        return self.paths[option]
+
+    def lexicon(self) -> Lexicon:
+        return load_lexicon(self.spark, self.path("--word-lists"))
+
+    def window(self) -> SlidingWindow:
+        return SlidingWindow(self.window_minutes * MINUTE, self.batch_seconds)
+
+    def track_terms(self) -> DataFrame:
+        return read_table_at(self.spark, self.path("--track-terms"), "track_terms")
+
+    def edit_reader(self) -> Callable[[], DataFrame]:
+        path = self.path("--edits")
+        return lambda: read_table_at(self.spark, path, "word_list_edits")
+
+
+# Each job's start function, and its arguments after the feed and the run.
+LIVE_JOBS: dict[str, tuple[Callable[..., None], Callable[[LiveOptions], list]]] = {
+    "report": (reports.start_report, lambda given: [given.lexicon(), given.terms, given.window(), given.console]),
+    "rankings": (reports.start_rankings, lambda given: [given.lexicon(), given.terms, given.window()]),
+    "pair-files": (reports.start_pair_files, lambda given: [given.lexicon(), given.terms, given.window()]),
+    "topic-report": (reports.start_topic_report, lambda given: [given.lexicon(), given.track_terms(), given.window()]),
+    "event-time-report": (reports.start_event_time_report, lambda given: [given.lexicon(), given.window()]),
+    "volume": (reports.start_volume, lambda given: [given.terms, given.window()]),
+    "scored-feed": (feeds.start_scored_feed, lambda given: [given.lexicon(), given.terms]),
+    "drop-redeliveries": (redeliveries.start_redelivery_filter, lambda given: []),
+    "scores-with-edits": (feeds.start_scores_with_edits, lambda given: [given.lexicon(), given.edit_reader()]),
+    "json-archive": (archiving.start_json_archive, lambda given: [given.terms]),
+    "batch-dump": (archiving.start_batch_dump, lambda given: [given.terms]),
+    "scored-posts": (upserts.start_scored_post_upserts, lambda given: [given.lexicon()]),
+    "hashtag-totals": (upserts.start_hashtag_total_upserts, lambda given: [given.lexicon()]),
+    "mood-alerts": (monitors.start_mood_alerts, lambda given: [given.lexicon()]),
+    "hashtag-bursts": (monitors.start_hashtag_bursts, lambda given: [given.lexicon()]),
+    "decayed-moods": (monitors.start_decayed_moods, lambda given: [given.lexicon()]),
+    "heavy-pairs": (monitors.start_heavy_pairs, lambda given: [given.lexicon()]),
+    "reply-matches": (replies.start_reply_matching, lambda given: [given.lexicon()]),
+    "class-counts": (classification.start_classification, lambda given: [given.path("--model")]),
+}

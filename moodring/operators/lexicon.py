@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from moodring.functions.text import is_plain_word
 from moodring.operators.posts import SCORED_LANGUAGES
 from moodring.operators.words import WordTable
-from moodring.sources.tables import read_table
-from moodring.sources.word_lists import KINDS
+from moodring.sources.tables import is_table, read_table, read_table_at
+from moodring.sources.word_lists import KINDS, read_word_lists
 
 
 def memberships(entries: DataFrame) -> DataFrame:
@@ -59,6 +59,11 @@ class Lexicon:
         return WordTable(self.weights().withColumnRenamed("weight", "value"))
 
 
+def load_lexicon(spark: SparkSession, path: str) -> Lexicon:
+    """Read the word lists from a folder of list files, or from a table named ``*.parquet``."""
+    return Lexicon(read_table_at(spark, path, "word_lists") if is_table(path) else read_word_lists(spark, path))
+
+
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """Read the word lists from a folder of tables."""
     return Lexicon(read_table(spark, data_dir, "word_lists"))

@@ -91,12 +91,20 @@ def scored_or_null(posts: DataFrame, lexicon: Lexicon, where: Column | None = No
     return with_score(posts.withColumn("lang", list_language(lexicon.languages, where)), lexicon)
 
 
+def scored_firsts(posts: DataFrame, lexicon: Lexicon, where: Column | None = None) -> DataFrame:
+    """Keep each post's first delivery, with ``lang`` and ``score`` as ``scored_or_null`` gives them."""
+    codes = F.lit(lexicon.list_languages)
+    # The language travels as a number: a string in an aggregate makes Spark sort on both sides of the shuffle.
+    numbered = scored_or_null(posts, lexicon, where).withColumn("lang", F.array_position(codes, F.col("lang")))
+    return first_deliveries(numbered).withColumn("lang", F.get(codes, F.col("lang").cast("int") - 1))
+
+
 def scored_posts(posts: DataFrame, lexicon: Lexicon, where: Column | None = None) -> DataFrame:
     """Score each post once, as first delivered, if that was in a scored language and meets ``where``.
 
     Unlike a filter afterwards, ``where`` spares the scoring of the other deliveries.
     """
-    return first_deliveries(scored_or_null(posts, lexicon, where)).where(F.col("score").isNotNull())
+    return scored_firsts(posts, lexicon, where).where(F.col("score").isNotNull())
 
 
 def scored_tags(posts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -3,11 +3,11 @@
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import zip_longest
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
 
 from moodring.limits import INLINE_ROWS
 from moodring.operators.joins import lookup_join
@@ -57,13 +57,16 @@ class _InlineWords:
             lists[(entry["hash"] ^ numbers[entry["lang"]]) & self._mask][entry["word"]] = entry["value"]
         self._languages = _constant(list(numbers), StringType())
         self._lists = _constant([",".join(words) or None for words in lists], StringType())
-        by_position = zip_longest(*(words.values() for words in lists))
-        self._values = _constant([None, *by_position], ArrayType(value_type))
+        self._values = _constant([value for words in lists for value in words.values()], value_type)
+        self._list_starts = _constant([0, *accumulate(map(len, lists))], IntegerType())
+        # find_in_set counts from 1, and gives 0 for a word that is not in the list.
+        self._offsets = _constant([None, *range(max(map(len, lists)))], IntegerType())
 
     def bind(self, rows: DataFrame, words: Column, name: str) -> tuple[DataFrame, ValueOf]:
         def value_of(word: Column) -> Column:
             index = F.hash(word).bitwiseXOR(F.col(name)).bitwiseAND(self._mask)
-            return self._values[F.find_in_set(word, self._lists[index])][index]
+            offset = self._offsets[F.find_in_set(word, self._lists[index])]
+            return self._values[offset + self._list_starts[index]]
 
         return computed_once(rows, **{name: F.array_position(self._languages, F.col("lang")).cast("int")}), value_of
 

@@ -8,7 +8,7 @@ from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.ordering import in_ordered_pieces
 from moodring.operators.posts import first_deliveries
-from moodring.operators.scoring import scored_or_null, scored_posts, sign_counts
+from moodring.operators.scoring import scored_firsts, scored_posts, sign_counts
 from moodring.sources.tables import read_table
 from moodring.workspace import materialize, snapshot
 
@@ -79,7 +79,7 @@ def measure_reposts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     ``reach`` adds the followers of its reposters, each at their largest.
     """
     columns = ["post_id", "lang", "score", "repost_of_id", "user_id", "followers", "created_at"]
-    firsts = materialize(first_deliveries(scored_or_null(posts, lexicon)).select(*columns), columnar=True)
+    firsts = materialize(scored_firsts(posts, lexicon).select(*columns), columnar=True)
     reposts = firsts.withColumnRenamed("repost_of_id", "original_id").where(F.col("original_id").isNotNull())
     reposters = reposts.groupBy("original_id", "user_id").agg(
         F.count("*").alias("n_reposts"), F.max("followers").alias("followers"), F.max("created_at").alias("last_at")
@@ -117,7 +117,7 @@ def summarise_threads(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     its reply, which rules out cycles.
     """
     columns = ["post_id", "reply_to_id", "user_id", "score"]
-    firsts = snapshot(first_deliveries(scored_or_null(posts, lexicon)).select(*columns), columnar=True)
+    firsts = snapshot(scored_firsts(posts, lexicon).select(*columns), columnar=True)
     replies = firsts.rows.where(F.col("reply_to_id") < F.col("post_id"))
     claimed = replies.select(F.col("post_id").alias("node"), F.col("reply_to_id").alias("post_id"))
     links = lookup_join(claimed, firsts, ["post_id"], "left_semi").withColumnRenamed("post_id", "parent")

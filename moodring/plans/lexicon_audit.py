@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring.functions.formats import sentiment_label
-from moodring.functions.text import is_plain_word, lenient_words, plain_words
+from moodring.functions.text import is_plain_word, lenient_words, lowered_tokens, plain_words
 from moodring.operators.joins import lookup_join
 from moodring.operators.labels import with_gold
 from moodring.operators.lexicon import Lexicon, memberships, read_posts_and_lexicon, word_weight
@@ -23,6 +23,7 @@ from moodring.operators.scoring import (
     total_weight,
     with_score_and_unlisted_words,
 )
+from moodring.operators.vocabulary import count_uses, mark_repeated
 from moodring.operators.words import WordTable
 from moodring.sources.tables import read_table
 from moodring.sources.word_lists import KINDS
@@ -31,10 +32,8 @@ from moodring.workspace import materialize, snapshot
 
 def count_words(posts: DataFrame) -> DataFrame:
     """Count the plain words of every language in the feed, over all deliveries, stop words included."""
-    uses = posts.select(language_or_unknown(), F.explode(plain_words("text")).alias("word"), "post_id")
-    counts = materialize(
-        uses.groupBy("lang", "word").agg(F.count("*").alias("n_uses"), F.count_distinct("post_id").alias("n_posts"))
-    )
+    marked = mark_repeated(posts.select("post_id", language_or_unknown(), "text"))
+    counts = materialize(count_uses(marked, plain_words("text")))
     totals = snapshot(counts.groupBy("lang").agg(F.sum("n_uses").alias("total")))
     return lookup_join(counts, totals, ["lang"]).withColumn("share", F.col("n_uses") / F.col("total")).drop("total")
 
@@ -67,12 +66,11 @@ def lexicon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_usage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Give every positive or negative entry its uses and what they add to all scores, zeros included."""
     polar = memberships(lexicon.entries).where(F.col("is_pos") | F.col("is_neg"))
-    entries = snapshot(polar.select("lang", "word", word_weight().alias("weight")))
-    scored = in_scored_languages(posts, lexicon.languages)
-    words = scored.select("lang", F.explode(plain_words("text")).alias("word"), "post_id")
-    by_word = lookup_join(words, entries, ["lang", "word"], "left_semi").groupBy("lang", "word")
-    uses = by_word.agg(F.count("*").alias("n_uses"), F.count_distinct("post_id").alias("n_posts"))
-    usage = entries.rows.join(uses, ["lang", "word"], "left").fillna(0)
+    entries = polar.select("lang", "word", word_weight().alias("value"))
+    marked, tokens = mark_repeated(in_scored_languages(posts, lexicon.languages)), lowered_tokens("text")
+    bound, weight_of = WordTable(entries.where(is_plain_word(F.col("word")))).bind(marked, tokens)
+    uses = count_uses(bound, F.filter(tokens, lambda token: weight_of(token).isNotNull()))
+    usage = entries.withColumnRenamed("value", "weight").join(uses, ["lang", "word"], "left").fillna(0)
     return usage.withColumn("contribution", F.col("n_uses") * F.col("weight")).drop("weight")
 
 

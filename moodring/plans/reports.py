@@ -28,7 +28,7 @@ def report_tracked(
     ``score_sum`` adds each pair's score once. Counting pairs keeps a flood of reposts from moving
     the figures.
     """
-    return window_report(scored_tags(tracked(posts, terms), lexicon), "received_at", window)
+    return window_report(tracked(scored_tags(posts, lexicon), terms), "received_at", window)
 
 
 def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def rank_tracked(
     posts: DataFrame, lexicon: Lexicon, terms: Sequence[str] = TRACKED_TERMS, window: SlidingWindow = SLIDING_MINUTE
 ) -> DataFrame:
     """Compute the rankings that the live job would have shown for the posts that mention ``terms``."""
-    counts = pair_counts(scored_tags(tracked(posts, terms), lexicon), "received_at", window)
+    counts = pair_counts(tracked(scored_tags(posts, lexicon), terms), "received_at", window)
     return rank_leading_pairs(materialize(counts, columnar=True))
 
 

@@ -7,6 +7,7 @@ from moodring.functions.clock import from_epoch_micros
 from moodring.functions.text import is_blank
 from moodring.operators.ordering import number_rows
 from moodring.operators.rows import computed_once
+from moodring.sources.tables import is_table, read_table_at
 
 # The declared schema: column, then its path in the JSON object and the only type accepted there.
 FIELDS = {
@@ -21,6 +22,11 @@ FIELDS = {
 LATEST_CREATED_MS = 4_000_000_000_000
 
 
+def load_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Read the archive from a folder of line files, or from a table of lines named ``*.parquet``."""
+    return read_table_at(spark, path, "archive_lines") if is_table(path) else read_archive_files(spark, path)
+
+
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read plain or compressed line files as ``(line_id, file_name, payload)``.
 

@@ -9,10 +9,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.clock import time_literal
+from moodring.functions.clock import from_epoch_micros, from_instant, time_literal
 from moodring.sources.tables import POSTS
 
-FEED_FORMATS = ("parquet", "json")
+# The first two hold the columns of the table ``posts``; the third is a post per line as the service sends it.
+FEED_FORMATS = ("parquet", "json", "service-json")
+
+# The service's fields, and the time of arrival that a collector may add to them.
+SERVICE_POST = (
+    "id BIGINT, createdAt BIGINT, lang STRING, text STRING, source STRING, inReplyToStatusId BIGINT, "
+    "user STRUCT<id: BIGINT, followersCount: INT>, place STRUCT<countryCode: STRING, name: STRING>, "
+    "retweetedStatus STRUCT<id: BIGINT, user: STRUCT<id: BIGINT>>, received_at TIMESTAMP_NTZ"
+)
 
 # Spark's default JSON time format stops at milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -25,10 +33,35 @@ def read_feed(
     spark: SparkSession, source: str, file_format: str = "parquet", max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files in ``source``, oldest first, as a stream of posts and keep-alives."""
-    reader = spark.readStream.schema(POSTS).format(file_format).options(**JSON_OPTIONS)
+    reader = spark.readStream
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(source)
+    if file_format == "service-json":
+        return from_service_json(reader.text(source).withColumn("timestamp", F.col("_metadata.file_modification_time")))
+    return reader.schema(POSTS).format(file_format).options(**JSON_OPTIONS).load(source)
+
+
+def from_service_json(messages: DataFrame) -> DataFrame:
+    """Turn messages of ``value`` and ``timestamp``, the columns of Spark's Kafka source, into a feed.
+
+    A message without a usable id, such as the empty line that keeps a connection open, is a keep-alive.
+    """
+    parsed = F.from_json(F.col("value").cast("string"), SERVICE_POST, JSON_OPTIONS)
+    fields = messages.select(parsed.alias("post"), "timestamp").select("post.*", "timestamp")
+    return fields.select(
+        F.col("id").alias("post_id"),
+        from_epoch_micros(F.try_multiply("createdAt", F.lit(1000))).alias("created_at"),
+        F.coalesce("received_at", from_instant("timestamp")).alias("received_at"),
+        F.col("user.id").alias("user_id"),
+        "lang",
+        "text",
+        F.col("user.followersCount").alias("followers"),
+        F.col("retweetedStatus.id").alias("repost_of_id"),
+        F.col("retweetedStatus.user.id").alias("repost_of_user_id"),
+        F.nullif("inReplyToStatusId", F.lit(-1)).alias("reply_to_id"),
+        F.col("source").alias("client_app"),
+        F.col("place").cast("STRUCT<country_code: STRING, town: STRING>").alias("place"),
+    )
 
 
 def deliveries(feed: DataFrame) -> DataFrame:
@@ -39,4 +72,4 @@ def deliveries(feed: DataFrame) -> DataFrame:
 def send_keep_alive(spark: SparkSession, source: str, time: datetime, file_format: str = "parquet") -> None:
     """Add a keep-alive for the UTC ``time`` to the feed in ``source``."""
     row = spark.range(1, numPartitions=1).select(time_literal(time).alias("received_at"))
-    row.write.format(file_format).options(**JSON_OPTIONS).mode("append").save(source)
+    row.write.format(file_format.removeprefix("service-")).options(**JSON_OPTIONS).mode("append").save(source)

@@ -29,9 +29,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_table(path: str) -> bool:
+    """Tell a Parquet table from a folder of text files by its name."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read ``path`` with the declared schema of the table ``name``, so that planning opens no file."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, so that planning opens no file."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table from a folder of tables."""
+    return read_table_at(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

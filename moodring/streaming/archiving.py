@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.clock import epoch_micros, tick_of, tick_start, time_literal
-from moodring.functions.formats import BATCH_NAME
+from moodring.functions.clock import from_epoch_micros, tick_of, time_literal
+from moodring.functions.formats import BATCH_NAME, fill
 from moodring.operators.posts import TRACKED_TERMS, tracked
 from moodring.sinks.versions import Versions
 from moodring.sources.feed import JSON_OPTIONS, deliveries
@@ -38,44 +38,45 @@ def _hour_folder(time: Column) -> Column:
     return ((F.year(time).cast("long") * 100 + F.month(time)) * 100 + F.dayofmonth(time)) * 100 + F.hour(time)
 
 
-def _batch_end() -> Column:
-    return tick_start(tick_of("received_at", BATCH_SECONDS) + 1, BATCH_SECONDS)
-
-
 def start_batch_dump(feed: DataFrame, run: LiveRun, terms: Sequence[str] = TRACKED_TERMS) -> None:
-    """Save every tracked delivery in ``dump`` as the plain text line ``<batch name> TAB <post as JSON>``.
+    """Save every tracked delivery in ``dump`` as the line ``<batch name> TAB <post_id> TAB <post as JSON>``.
 
-    A batch is five seconds of arrival time, whichever trigger read it. Folders go by the hour, since
-    one per batch would make 17,280 a day.
+    A batch is five seconds of arrival time, whichever trigger read it, and is named by its end in
+    epoch milliseconds. Folders go by the hour, since one per batch would make 17,280 a day.
     """
-    name = F.format_string(BATCH_NAME, (epoch_micros(_batch_end()) / 1000).cast("long"))
-    line = F.concat_ws("\t", name, F.to_json(F.struct(*feed.columns), JSON_OPTIONS))
+    name = fill(BATCH_NAME, (tick_of("received_at", BATCH_SECONDS) + 1) * (BATCH_SECONDS * 1000))
+    line = F.concat_ws("\t", name, "post_id", F.to_json(F.struct(*feed.columns), JSON_OPTIONS))
     hour = _hour_folder(F.col("received_at"))
     lines = tracked(deliveries(feed), terms).select(line.alias("value"), hour.alias("hour"))
     run.start(lines.writeStream.format("text").partitionBy("hour").option("path", run.path("dump")), "dump")
 
 
+def _dumped_lines(spark: SparkSession, path: str) -> DataFrame:
+    name, post_id, post = (F.split("value", "\t", 3)[index] for index in range(3))
+    fields = {"batch_name": name, "post_id": post_id.cast("long"), "post": F.from_json(post, POSTS, JSON_OPTIONS)}
+    return spark.read.text(path, lineSep="\n").withColumns(fields)
+
+
 def read_dump(spark: SparkSession, path: str, stretch: tuple[datetime, datetime] | None = None) -> DataFrame:
     """Read saved posts with their ``batch_name``: all, or those received in ``[start, end)``, in UTC."""
-    lines = spark.read.text(path, lineSep="\n")
-    name, post = (F.split("value", "\t", 2)[index] for index in (0, 1))
-    parsed = lines.withColumns({"batch_name": name, "post": F.from_json(post, POSTS, JSON_OPTIONS)})
+    lines = _dumped_lines(spark, path)
     if stretch is not None and "hour" in lines.columns:
         start, end = map(time_literal, stretch)
         in_folders = F.col("hour").between(_hour_folder(start), _hour_folder(end))
-        parsed = parsed.where(in_folders & (F.col("post.received_at") >= start) & (F.col("post.received_at") < end))
-    return parsed.select("batch_name", "post.*")
+        lines = lines.where(in_folders & (F.col("post.received_at") >= start) & (F.col("post.received_at") < end))
+    return lines.select("batch_name", "post.*")
 
 
 def publish_manifest(spark: SparkSession, dump: str, output: str) -> DataFrame:
-    """Describe every batch found in ``dump``; store this manifest in ``output`` and return it."""
-    by_batch = read_dump(spark, dump).groupBy(_batch_end().alias("batch_end"), "batch_name")
-    manifest = by_batch.agg(
+    """Describe every batch found in ``dump``, without parsing any post; store this in ``output`` and return it."""
+    batches = _dumped_lines(spark, dump).groupBy("batch_name").agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("post_id").alias("n_posts"),
         F.min("post_id").alias("min_post_id"),
         F.max("post_id").alias("max_post_id"),
     )
+    end_ms = F.regexp_extract("batch_name", BATCH_NAME.format(r"(-?\d+)"), 1).cast("long")
+    manifest = batches.select(from_epoch_micros(end_ms * 1000).alias("batch_end"), "*")
     return Versions(spark, output).publish_table(manifest)
 
 

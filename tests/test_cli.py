@@ -1,11 +1,17 @@
+"""The command line, from its arguments to the files written."""
+
+import inspect
 import json
+from typing import get_origin
 
 import pytest
 
 from moodring.catalog import named_queries
 from moodring.cli import main
+from moodring.live_jobs import LIVE_JOBS, LiveOptions
 from moodring.plans.archive import stored_report
-from tests.building import lines_in, rows_of
+from moodring.sources.tables import table_path
+from tests.building import lines_in, post, rows_of, write_tables
 
 
 @pytest.fixture
@@ -61,3 +67,25 @@ def test_backfill_reads_archive_files_for_a_range_of_days(spark, tmp_path, word_
 def test_a_query_writes_its_result(spark, sample_dir, tmp_path):
     run(f"query filter_funnel --tables {sample_dir} --output {tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "lang_group") == [("br",), ("en",), ("it",), ("other",)]
+
+
+def test_the_report_over_stored_posts_prints_the_live_lines(spark, tmp_path, word_lists):
+    write_tables(tmp_path, posts=[post(1, "flu good #a"), post(2, "covid good #b")])
+    run(
+        f"report --posts {tmp_path}/posts.parquet --word-lists {word_lists} --output {tmp_path}/out "
+        "--terms flu --batch-seconds 30"
+    )
+    printed = lines_in(tmp_path / "out/version=1/lang=en")
+    assert printed == ["####en; 21-03-28 02:00:30; 1;1", "####en; 21-03-28 02:01:00; 1;1"]
+
+
+@pytest.mark.parametrize("job", LIVE_JOBS)
+def test_every_live_job_gets_arguments_of_the_types_it_declares(spark, sample_dir, job):
+    tables = {"--word-lists": "word_lists", "--edits": "word_list_edits", "--track-terms": "track_terms"}
+    paths = {"--model": "model", **{option: table_path(sample_dir, name) for option, name in tables.items()}}
+    start, arguments_from = LIVE_JOBS[job]
+    signature = inspect.signature(start)
+    bound = signature.bind(None, None, *arguments_from(LiveOptions(spark, ["flu"], 1, 5, False, paths)))
+    for name, value in list(bound.arguments.items())[2:]:
+        declared = signature.parameters[name].annotation
+        assert isinstance(value, get_origin(declared) or declared), name
