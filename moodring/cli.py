@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -33,6 +34,7 @@ OPTIONS = {
     "at": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset (default: now)"},
     "edits": {"help": "Parquet table of word-list edits"},
     "model": {"help": "folder that 'train' has written"},
+    "sentence_model": {"help": "Parquet table of (lang, word, valence, negates)"},
     "dump": {"help": "the folder 'dump' in the output of the job batch-dump"},
     "archive": {"help": "folder of JSON line files, or a table of lines named *.parquet"},
     "days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "help": "days to replace"},
@@ -72,4 +74,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:32}{inspect.getdoc(query)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("moodring").setLevel(logging.INFO)
         command(build_session(), **arguments)

@@ -9,6 +9,7 @@ from moodring.catalog import named_queries
 from moodring.functions.clock import MINUTE
 from moodring.learning.classifiers import train_on_labels
 from moodring.learning.naive_bayes import save_model
+from moodring.learning.sentence_model import SENTENCE_MODEL, compare_with_word_lists, pretrain
 from moodring.live_jobs import LIVE_JOBS, LiveOptions
 from moodring.operators.lexicon import load_lexicon
 from moodring.operators.posts import TRACKED_TERMS
@@ -21,10 +22,12 @@ from moodring.plans.reports import print_report, report_tracked
 from moodring.plans.word_lists import ScoreStore, WordListStore, publish_lexicon
 from moodring.session import STATE_STORE_SETTINGS, session_settings, unless_configured
 from moodring.sinks.retention import superseded_paths
+from moodring.sinks.versions import Versions
 from moodring.sources.archive import load_archive
 from moodring.sources.feed import read_feed, send_keep_alive
 from moodring.sources.tables import read_table_at
 from moodring.streaming.archiving import publish_manifest
+from moodring.streaming.progress import logged_progress
 from moodring.streaming.run import BATCH_SECONDS, DISORDER_SECONDS, LiveRun
 
 
@@ -65,9 +68,9 @@ def live(
     arguments = arguments_from(LiveOptions(spark, terms, window_minutes, batch_seconds, console, paths))
     run = LiveRun(spark, output, None if once else batch_seconds, disorder_seconds)
     feed = read_feed(spark, source, source_format, max_files_per_batch)
-    with session_settings(spark, unless_configured(spark, STATE_STORE_SETTINGS)):
+    with session_settings(spark, unless_configured(spark, STATE_STORE_SETTINGS)), logged_progress(spark):
         start(feed, run, *arguments)
-    run.wait()
+        run.wait()
 
 
 def report(
@@ -179,6 +182,19 @@ def train(spark: SparkSession, posts: str, word_lists: str, labels: str, output:
     save_model(train_on_labels(*inputs), output)
 
 
+def pretrain_sentences(spark: SparkSession, posts: str, word_lists: str, labels: str, output: str) -> None:
+    """Train and save a sentence model, and print the folder to give to score-sentences."""
+    inputs = _posts(spark, posts), load_lexicon(spark, word_lists), read_table_at(spark, labels, "post_labels")
+    print(Versions(spark, output).publish(pretrain(*inputs).write.parquet))
+
+
+def score_sentences(spark: SparkSession, posts: str, word_lists: str, sentence_model: str, output: str) -> None:
+    """Score posts with a pretrained sentence model, beside their word-list scores."""
+    model = spark.read.schema(SENTENCE_MODEL).parquet(sentence_model)
+    compared = compare_with_word_lists(_posts(spark, posts), load_lexicon(spark, word_lists), model)
+    Versions(spark, output).publish_table(compared)
+
+
 def superseded(spark: SparkSession, output: str) -> None:
     """Print the paths in an output that no reader needs any more."""
     for path in superseded_paths(spark, output):
@@ -205,5 +221,7 @@ COMMANDS = [
     store_scores,
     rescore,
     train,
+    pretrain_sentences,
+    score_sentences,
     superseded,
 ]

@@ -4,19 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Line formats and ranking titles. Tools downstream parse these lines, so every space counts.
-REPORT_LINE = "####{}; {}; {};{}"
-RANKING_HEADER = "{} in last {} min. ({} total):"
-RANKING_LINE = "Score: {} ( {} tweets) - Hashtag: {}"
-PAIR_LINE = "({},{},{})"
-FEED_LINE = "[ {} ] {}"
-BATCH_NAME = "tweets-{}.json"
-PRINTED_TIME = "{}-{}-{} {}:{}:{}"
+REPORT_LINE = "####%s; %s; %s;%s"
+RANKING_HEADER = "%s in last %s min. (%s total):"
+RANKING_LINE = "Score: %s ( %s tweets) - Hashtag: %s"
+PAIR_LINE = "(%s,%s,%s)"
+FEED_LINE = "[ %s ] %s"
+BATCH_NAME = "tweets-%s.json"
+PRINTED_TIME = "yy-MM-dd hh:mm:ss"
 RANKING_TITLES = {"en": "English", "it": "Italian sentiment", "br": "Brazilian sentiment"}
 
 
 def fill(template: str, *values: Column | str) -> Column:
-    """Put columns in the places of '{}'. Unlike ``format_string``, this parses no format for each row."""
-    first, *texts = map(F.lit, template.split("{}"))
+    """Put columns in the places of '%s'. Unlike ``format_string``, this parses no format for each row."""
+    first, *texts = map(F.lit, template.split("%s"))
     return F.concat(first, *(part for pair in zip(values, texts, strict=True) for part in pair))
 
 
@@ -25,10 +25,8 @@ def sentiment_label(score: Column) -> Column:
 
 
 def printed_time(time: Column | str) -> Column:
-    """Format as ``yy-MM-dd hh:mm:ss`` on a 12-hour clock without AM or PM, in any session zone."""
-    day = F.year(time) % 100, F.month(time), F.dayofmonth(time)
-    clock = (F.hour(time) + 11) % 12 + 1, F.minute(time), F.second(time)
-    return fill(PRINTED_TIME, *(F.lpad(number, 2, "0") for number in (*day, *clock)))
+    """Print a time on a 12-hour clock without AM or PM; ``date_format`` would pass it through the session's zone."""
+    return F.to_csv(F.struct(time), {"timestampNTZFormat": PRINTED_TIME})
 
 
 def report_line() -> Column:

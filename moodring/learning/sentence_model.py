@@ -20,6 +20,8 @@ from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table
 from moodring.workspace import materialize, new_folder, snapshot
 
+SENTENCE_MODEL = "lang STRING, word STRING, valence DOUBLE, negates BOOLEAN"
+
 # Before any label is seen, a listed word has this valence, held as firmly as this many uses.
 LISTED_VALENCE = 0.5
 PRIOR_USES = 10

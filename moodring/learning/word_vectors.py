@@ -1,113 +1,149 @@
-"""Word vectors learned from the posts, used to suggest entries for the word lists."""
+"""Word vectors learned from the posts, used to suggest entries for the word lists.
+
+A word is described by how much more often than by chance it meets each of a fixed number of
+contexts, and PCA shortens that description (after Lebret and Collobert, 2014). Unlike Word2Vec, this
+takes only aggregates, so no machine has to hold the vocabulary.
+
+The contexts are the commonest unlisted words, and the positive and the negative list each as a whole.
+Those two keep opposites apart that are otherwise used alike.
+"""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from moodring.learning.per_language import fit_per_language
+from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.ordering import top_rows
-from moodring.operators.posts import first_deliveries, in_scored_languages
+from moodring.operators.posts import in_scored_languages
+from moodring.operators.rows import computed_once
 from moodring.operators.scoring import with_meaningful_words
-from moodring.workspace import materialize
+from moodring.operators.words import WordTable
+from moodring.workspace import materialize, snapshot
 
-NEIGHBOURS = "lang STRING, word STRING, kind STRING, rank INT, neighbour STRING, similarity DOUBLE"
+VECTORS = "lang STRING, word STRING, weight INT, vector ARRAY<DOUBLE>"
 
+N_CONTEXTS = 256
 VECTOR_SIZE = 32
+MEETING_DISTANCE = 5
 MIN_USES = 5
 
-# A word needs at least one in this many uses of its language, so no model has more words than this.
-MAX_VOCABULARY = 1_000_000
+# One task compares about this many entries with this many candidates at a time.
+WORDS_PER_BLOCK = 3000
 
-# Word2Vec averages what its partitions learn, which works only if each has enough text.
-WORDS_PER_PARTITION = 250_000
 
-# A small corpus is read several times, until about this many words have been seen.
-WORDS_TO_READ = 2_000_000
-MAX_EPOCHS = 3
+def learn_vectors(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Give each meaningful word with ``MIN_USES`` a ``vector``; its ``weight`` is null if it is unlisted.
 
-_SIMILARITIES_PER_BLOCK = 4_000_000
+    Equal texts count once, so that a much reposted one does not tie its words together.
+    """
+    worded = with_meaningful_words(in_scored_languages(posts, lexicon.languages), lexicon)
+    texts = materialize(worded.select("lang", "words").distinct(), columnar=True)
+    uses = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    vocabulary = materialize(uses.join(lexicon.weights(), ["lang", "word"], "left"))
+    contexts = materialize(_contexts(vocabulary))
+    learnable = vocabulary.where(F.col("count") >= MIN_USES)
+    profiles = materialize(_profiles(_count_meetings(texts, contexts).join(learnable, ["lang", "word"]), contexts))
 
+    def fit(lang: str) -> DataFrame:
+        own = profiles.where(F.col("lang") == lang)
+        shortened = PCA(k=VECTOR_SIZE, inputCol="profile", outputCol="vector").fit(own).transform(own)
+        return shortened.select("lang", "word", "weight", vector_to_array("vector").alias("vector"))
 
-def suggest_neighbours(posts: DataFrame, lexicon: Lexicon, per_entry: int = 5) -> DataFrame:
-    """List the unlisted words whose vectors are closest to each positive or negative entry.
+    languages = [row.lang for row in profiles.groupBy("lang").count().collect() if row["count"] > 1]
+    return fit_per_language(posts.sparkSession, languages, fit, VECTORS)
+
+
+def _contexts(vocabulary: DataFrame) -> DataFrame:
+    """Give words their ``context``: 0 for any negative one, 1 for any positive one, then the common words."""
+    weight = F.col("weight")
+    polar = vocabulary.where(weight.isNotNull()).withColumn("context", (weight > 0).cast("int"))
+    common = top_rows(vocabulary.where(weight.isNull()), ["lang"], [F.desc("count"), "word"], N_CONTEXTS - 2)
+    return polar.unionByName(common.withColumn("context", F.col("rank") + 1).drop("rank"))
+
+
+def _count_meetings(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Count how often each word has each context nearby: ``(lang, word, context, n)``."""
+    bound, context_of = WordTable(contexts.withColumnRenamed("context", "value")).bind(texts, F.col("words"))
+    numbered = computed_once(bound, contexts=F.transform("words", context_of))
+    uses = numbered.select("lang", "contexts", F.posexplode("words").alias("position", "word"))
+    steps = F.lit([step for step in range(-MEETING_DISTANCE, MEETING_DISTANCE + 1) if step])
+    context = F.get("contexts", F.col("position") + F.col("step")).alias("context")
+    met = uses.withColumn("step", F.explode(steps)).select("lang", "word", context).dropna()
+    return met.groupBy("lang", "word", "context").agg(F.count("*").alias("n"))
+
+
+def _profiles(meetings: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Give each word a ``profile`` of Freeman-Tukey residuals, which stay calm where counts are small."""
 
-    Skip-gram vectors are learned per language from the meaningful words of all posts. Words too
-    rare to learn from have no vector, and so neither have nor are neighbours.
+    def by_context(counts: DataFrame, *keys: str) -> DataFrame:
+        as_map = F.map_from_entries(F.collect_list(F.struct("context", "n")))
+        return counts.groupBy(*keys).agg(as_map.alias("counts"), F.sum("n").alias("total"))
+
+    def count_of(context: Column) -> Column:
+        return F.zeroifnull(F.col("counts")[context])
+
+    def residual(n: Column, share: Column) -> Column:
+        return F.sqrt(n) + F.sqrt(n + 1) - F.sqrt(4 * F.col("total") * share + 1)
+
+    numbers = F.sequence(F.lit(0), F.lit(N_CONTEXTS - 1))
+    overall = by_context(contexts.groupBy("lang", "context").agg(F.sum("count").alias("n")), "lang")
+    shares = overall.select("lang", F.transform(numbers, lambda i: count_of(i) / F.col("total")).alias("shares"))
+    words = lookup_join(by_context(meetings, "lang", "word", "weight"), snapshot(shares), ["lang"])
+    profile = array_to_vector(F.zip_with(F.transform(numbers, count_of), "shares", residual))
+    return words.select("lang", "word", "weight", profile.alias("profile"))
+
+
+def nearest_words(vectors: DataFrame, per_entry: int, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
+    """Find exactly the unlisted words of highest cosine similarity to each listed one.
+
+    Both sides are cut into blocks of bounded size. A task multiplies two blocks as matrices and
+    passes on only its best, so for given word lists the work is linear in the vocabulary.
     """
-    firsts = in_scored_languages(first_deliveries(posts), lexicon.languages)
-    sentences = materialize(with_meaningful_words(firsts, lexicon).select("lang", "words"), columnar=True)
-    counts = sentences.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
-    by_language = counts.groupBy("lang").agg(F.sum("count").alias("n_uses"), F.max("count").alias("top_uses"))
-    n_uses = {row.lang: row.n_uses for row in by_language.collect() if row.top_uses >= _min_uses(row.n_uses)}
+    is_entry = F.col("weight").isNotNull()
+    stored = snapshot(vectors, n_entries=F.count_if(is_entry), n_candidates=F.count_if(~is_entry))
+    sizes = {"entry_block": stored.totals["n_entries"], "candidate_block": stored.totals["n_candidates"]}
+    n_blocks = {name: max(1, math.ceil(size / words_per_block)) for name, size in sizes.items()}
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+        # Both sides come from one table, and cogroup needs their columns to be distinct.
+        dealt = rows.toDF(*rows.columns).withColumn(own, F.pmod(F.hash("word"), F.lit(n_blocks[own])))
+        paired = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
+        return paired.groupBy("lang", *n_blocks)
+
+    def best_in_blocks(entries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if entries.empty or candidates.empty:
+            return pd.DataFrame()
+        left, right = (np.stack(side["vector"]) for side in (entries, candidates))
+        left, right = (side / np.linalg.norm(side, axis=1, keepdims=True).clip(1e-12) for side in (left, right))
+        similarities, k = left @ right.T, min(per_entry, len(candidates))
+        best = np.argpartition(similarities, -k, axis=1)[:, -k:]
+        return entries.loc[entries.index.repeat(k), ["lang", "word", "weight"]].assign(
+            neighbour=candidates["word"].to_numpy()[best.ravel()],
+            similarity=np.take_along_axis(similarities, best, axis=1).ravel(),
+        )
+
+    entries = in_blocks(stored.rows.where(is_entry), "entry_block", "candidate_block")
+    candidates = in_blocks(stored.rows.where(~is_entry), "candidate_block", "entry_block")
+    schema = "lang STRING, word STRING, weight INT, neighbour STRING, similarity DOUBLE"
+    found = entries.cogroup(candidates).applyInPandas(best_in_blocks, schema)
+    return top_rows(found, ["lang", "word"], [F.desc("similarity"), "neighbour"], per_entry)
 
-    def fit(lang: str) -> DataFrame:
-        vectors = _learn_vectors(sentences.where(F.col("lang") == lang), n_uses[lang])
-        weights = lexicon.weights().where(F.col("lang") == lang).drop("lang")
-        marked = materialize(vectors.join(weights, "word", "left"))
-        kind = F.when(F.col("weight") > 0, "pos").otherwise("neg").alias("kind")
-        entries = marked.where(F.col("weight") != 0).select("word", kind, "vector")
-        nearest = nearest_words(entries, marked.where(F.col("weight").isNull()), per_entry)
-        return nearest.withColumn("lang", F.lit(lang))
-
-    return fit_per_language(posts.sparkSession, n_uses, fit, NEIGHBOURS)
-
-
-def _min_uses(n_uses: int) -> int:
-    return max(MIN_USES, math.ceil(n_uses / MAX_VOCABULARY))
-
-
-def _learn_vectors(sentences: DataFrame, n_uses: int) -> DataFrame:
-    """Return ``(word, vector)``, centred so that the direction that all words share does not count."""
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    learner = Word2Vec(
-        inputCol="words",
-        vectorSize=VECTOR_SIZE,
-        minCount=_min_uses(n_uses),
-        numPartitions=min(cores, math.ceil(n_uses / WORDS_PER_PARTITION)),
-        maxIter=min(MAX_EPOCHS, math.ceil(WORDS_TO_READ / n_uses)),
-        seed=0,
-    )
-    raw = learner.fit(sentences).getVectors().select("word", vector_to_array("vector").alias("vector"))
-    centre = raw.agg(F.array(*(F.avg(F.col("vector")[i]) for i in range(VECTOR_SIZE)))).first()[0]
-    return raw.withColumn("vector", F.zip_with("vector", F.lit(centre), lambda value, mean: value - mean))
-
-
-def nearest_words(entries: DataFrame, candidates: DataFrame, per_entry: int) -> DataFrame:
-    """Find exactly the candidates of highest cosine similarity to each ``(word, kind, vector)`` entry.
-
-    The entries, at most ``MAX_VOCABULARY``, are broadcast as one matrix. Each task multiplies it with
-    its share of the candidates and passes on only its best.
+
+def suggest_neighbours(posts: DataFrame, lexicon: Lexicon, per_entry: int = 5) -> DataFrame:
+    """List the unlisted words whose vectors are closest to each positive or negative entry.
+
+    Words too rare to learn from have no vector, and so neither have nor are neighbours.
     """
-    listed = entries.toArrow().to_pandas()
-    shared = entries.sparkSession.sparkContext.broadcast(listed)
-
-    def unit_rows(vectors: pd.Series) -> np.ndarray:
-        matrix = np.stack(vectors)
-        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-
-    def best_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            others, k = unit_rows(batch["vector"]).T, min(per_entry, len(batch))
-            block_size = max(1, _SIMILARITIES_PER_BLOCK // len(batch))
-            for start in range(0, len(shared.value), block_size):
-                block = shared.value[start : start + block_size]
-                similarities = unit_rows(block["vector"]) @ others
-                best = np.argpartition(-similarities, k - 1, axis=1)[:, :k]
-                yield block.loc[block.index.repeat(k), ["word", "kind"]].assign(
-                    neighbour=batch["word"].to_numpy()[best.ravel()],
-                    similarity=np.take_along_axis(similarities, best, axis=1).ravel(),
-                )
-
-    schema = "word STRING, kind STRING, neighbour STRING, similarity DOUBLE"
-    found = candidates.select("word", "vector").mapInPandas(best_of_batches, schema)
-    return top_rows(found, ["word"], [F.desc("similarity"), "neighbour"], per_entry)
+    kind = F.when(F.col("weight") > 0, "pos").otherwise("neg").alias("kind")
+    nearest = nearest_words(learn_vectors(posts, lexicon), per_entry)
+    return nearest.select("lang", "word", kind, "rank", "neighbour", "similarity")
 
 
 def similar_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:

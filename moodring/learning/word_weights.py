@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,11 +64,11 @@ def _fit_common_words(examples: DataFrame, min_posts: int, penalty: float) -> Da
     if vocabulary:
         learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-4)
         model = learner.fit(vectorizer.transform(examples))
-        weights = [*zip(vocabulary, model.coefficients.toArray().tolist()), (BIAS, model.intercept)]
+        weights = [*model.coefficients.toArray(), model.intercept]
     else:
         share = examples.agg(F.avg("label")).first()[0]
-        weights = [(BIAS, math.log(share / (1 - share)))]
-    return examples.sparkSession.createDataFrame(weights, "word STRING, weight DOUBLE")
+        weights = [math.log(share / (1 - share))]
+    return examples.sparkSession.createDataFrame(pa.table({"word": [*vocabulary, BIAS], "weight": weights}))
 
 
 def _descend(uses: DataFrame, start: DataFrame, n_examples: int, penalty: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins from many rows to a table with one row per key, safe when one key is very hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from moodring.workspace import Snapshot, materialize
 HOT_KEYS = 50_000
 SAMPLE_SHARE = 0.01
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Lookup:
     """Joins ``rows`` to tables that have at most one row for each value of ``keys``.
@@ -20,15 +22,19 @@ class Lookup:
     keys are broadcast, and only rows with other keys are shuffled. A sample finds the frequent keys;
     it picks the route a row takes and has no effect on the result. The sample is kept, so an
     iterative job pays for it once.
+
+    ``expand`` is a costly step that gives the rows their keys, such as splitting texts into words.
+    The sample is drawn before it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], expand: Step = lambda rows: rows):
         self._rows = rows
         self._keys = list(keys)
+        self._expand = expand
 
     def join(self, table: Snapshot, how: str = "left") -> DataFrame:
         """Join as 'left', 'inner', 'left_semi' or 'left_anti'."""
-        rows, keys = self._rows, self._keys
+        rows, keys = self._expand(self._rows), self._keys
         if table.n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(table.rows), keys, how)
         hot_keys = F.broadcast(self._hot_keys)
@@ -42,7 +48,7 @@ class Lookup:
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
-        counts = self._rows.select(*self._keys).sample(SAMPLE_SHARE, seed=0).groupBy(*self._keys).count()
+        counts = self._expand(self._rows.sample(SAMPLE_SHARE, seed=0)).groupBy(*self._keys).count()
         top = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
         return materialize(top.select(*self._keys, F.lit(True).alias("_hot")))
 

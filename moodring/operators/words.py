@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
 
 from moodring.limits import INLINE_ROWS
-from moodring.operators.joins import lookup_join
+from moodring.operators.joins import Lookup, lookup_join
 from moodring.operators.rows import computed_once
 from moodring.workspace import Snapshot, snapshot
 
@@ -84,13 +84,18 @@ class _JoinedWords:
 
     def bind(self, rows: DataFrame, words: Column, name: str) -> tuple[DataFrame, ValueOf]:
         keyed = rows.withColumn("_text", F.sha2(F.concat_ws(" ", "lang", words), 256))
-        uses = keyed.select("_text", "lang", F.explode(F.array_distinct(words)).alias("word"))
-        found = lookup_join(uses, self._table, ["lang", "word"], "inner")
+        found = _word_lookup(keyed, F.array_distinct(words), ["lang"], ["_text"]).join(self._table, "inner")
         values = F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias(name)
         by_text = snapshot(found.groupBy("_text").agg(values), columnar=True)
         return lookup_join(keyed, by_text, ["_text"]).drop("_text"), lambda word: F.col(name)[word]
 
 
+def _word_lookup(rows: DataFrame, words: Column, by: Sequence[str], ids: Sequence[str]) -> Lookup:
+    """Prepare a join on ``by`` and ``word`` for every element of ``words``, which also gets its ``position``."""
+    uses = F.posexplode(words).alias("position", "word")
+    return Lookup(rows, [*by, "word"], expand=lambda texts: texts.select(*ids, *by, uses))
+
+
 def sum_word_values(
     rows: DataFrame, words: Column, table: Snapshot, by: Sequence[str], ids: Sequence[str], **values: Column
 ) -> DataFrame:
@@ -100,8 +105,6 @@ def sum_word_values(
     lacks. Rows that are equal in ``ids`` and ``by`` must be copies. They give one result row, with
     the sums over all copies and ``n_copies``. A row without words gives none.
     """
-    keys = [*ids, *by]
-    uses = rows.select(*keys, F.posexplode(words).alias("position", "word"))
-    found = lookup_join(uses, table, [*by, "word"])
+    found = _word_lookup(rows, words, by, ids).join(table)
     sums = [F.sum(value).alias(name) for name, value in values.items()]
-    return found.groupBy(*keys).agg(F.count_if(F.col("position") == 0).alias("n_copies"), *sums)
+    return found.groupBy(*ids, *by).agg(F.count_if(F.col("position") == 0).alias("n_copies"), *sums)

@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,9 +86,8 @@ def correlate_moods(
 
     lags = range(-max_lag_minutes, max_lag_minutes + 1, interval_minutes)
     pairs = combinations(sorted(lexicon.list_languages), 2)
-    comparisons = posts.sparkSession.createDataFrame(
-        [(a, b, lag) for a, b in pairs for lag in lags], "lang_a STRING, lang_b STRING, lag_minutes INT"
-    )
+    grid = pa.Table.from_pylist([{"lang_a": a, "lang_b": b, "lag_minutes": lag} for a, b in pairs for lag in lags])
+    comparisons = posts.sparkSession.createDataFrame(grid, "lang_a STRING, lang_b STRING, lag_minutes INT")
     leading = comparisons.join(moods.toDF("lang_a", "minute_a", "mood_a"), "lang_a")
     shifted = leading.withColumn("minute_b", F.col("minute_a") + F.col("lag_minutes"))
     paired = shifted.join(moods.toDF("lang_b", "minute_b", "mood_b"), ["lang_b", "minute_b"])

@@ -89,7 +89,8 @@ class ScoreStore:
 
     def add_posts(self, posts: DataFrame, lexicon: Lexicon) -> None:
         """Store the scores of posts that the table does not hold yet."""
-        self._table.upsert(scored_posts(posts, lexicon).withColumn("revision", F.lit(0)))
+        new = scored_posts(posts, lexicon).join(self.read(), "post_id", "left_anti")
+        self._table.upsert(new.withColumn("revision", F.lit(0)))
 
     def rescore(self, posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         """Score the stored posts under ``lexicon``; write and return only those whose score changed."""

@@ -62,8 +62,9 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table. A stream passes its batch id as ``before`` to see earlier batches only."""
-        parts = self._live_parts(in_stream=before is not None)
-        return self._combine(self._rows([part for part in parts if before is None or part.last < before]))
+        live = self._live_parts(in_stream=before is not None)
+        parts = [part for part in live if before is None or part.last < before]
+        return self._combine(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
     def _live_parts(self, in_stream: bool) -> list[_Part]:
         return self._stream_parts if in_stream and self._stream_parts else _live(_all_parts(self._folder))

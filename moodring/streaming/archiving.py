@@ -75,7 +75,7 @@ def publish_manifest(spark: SparkSession, dump: str, output: str) -> DataFrame:
         F.min("post_id").alias("min_post_id"),
         F.max("post_id").alias("max_post_id"),
     )
-    end_ms = F.regexp_extract("batch_name", BATCH_NAME.format(r"(-?\d+)"), 1).cast("long")
+    end_ms = F.regexp_extract("batch_name", BATCH_NAME % r"(-?\d+)", 1).cast("long")
     manifest = batches.select(from_epoch_micros(end_ms * 1000).alias("batch_end"), "*")
     return Versions(spark, output).publish_table(manifest)
 

@@ -13,6 +13,9 @@ from moodring.sources.tables import SCHEMAS, table_path
 
 START = datetime(2021, 3, 28, 2, 0)
 
+# Clocks in this zone skip the very hour in which the built posts arrive.
+AWKWARD_TIME_ZONE = "Europe/Rome"
+
 
 def word_list_rows(lists: dict[tuple[str, str], list[str]]) -> list[dict]:
     return [

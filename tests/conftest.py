@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from moodring.operators.lexicon import Lexicon
 from moodring.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.building import WORD_LISTS, frame, write_tables
+from tests.building import AWKWARD_TIME_ZONE, WORD_LISTS, frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,8 @@ def session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Small tables never repay the optimising compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -24,8 +26,7 @@ def session() -> SparkSession:
 
 @pytest.fixture
 def spark(session) -> SparkSession:
-    """The session in a zone whose clocks skip the very hour in which the built posts arrive."""
-    session.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    session.conf.set("spark.sql.session.timeZone", AWKWARD_TIME_ZONE)
     return session
 
 
@@ -44,6 +45,11 @@ def awkward_dir(session, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(session, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def lexicon(session) -> Lexicon:
     return Lexicon(frame(session, "word_lists", WORD_LISTS))

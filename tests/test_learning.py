@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from moodring.learning.classifiers import SETTINGS, validate_model
 from moodring.learning.sentence_model import compare_with_word_lists, pretrain
 from moodring.learning.topics import describe_topics
-from moodring.learning.word_vectors import nearest_words, suggest_neighbours
+from moodring.learning.word_vectors import VECTORS, nearest_words, suggest_neighbours
 from moodring.learning.word_weights import BIAS, fit_word_weights
-from moodring.operators.lexicon import read_posts_and_lexicon
+from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table, read_tables
 from tests.building import frame, post, rows_of
@@ -107,11 +107,12 @@ def test_a_language_without_common_words_gets_only_a_bias(spark, lexicon):
     assert rows_of(fit_word_weights(posts, lexicon, labels)) == [("en", BIAS, 3, pytest.approx(math.log(2)))]
 
 
-def test_nearest_words_equal_a_full_comparison(spark):
+@pytest.mark.parametrize("words_per_block", [2, 100])
+def test_nearest_words_equal_a_full_comparison(spark, words_per_block):
     vectors = np.random.default_rng(0).normal(size=(60, 4))
-    rows = [(f"w{n}", "pos", vector.tolist()) for n, vector in enumerate(vectors)]
-    schema = "word STRING, kind STRING, vector ARRAY<DOUBLE>"
-    found = nearest_words(spark.createDataFrame(rows[:5], schema), spark.createDataFrame(rows[5:], schema), 3)
+    rows = [("en", f"w{n}", 1 if n < 5 else None, vector.tolist()) for n, vector in enumerate(vectors)]
+    rows += [("it", "unlisted", None, vectors[0].tolist()), ("br", "listed", -1, vectors[0].tolist())]
+    found = nearest_words(spark.createDataFrame(rows, VECTORS), 3, words_per_block)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     order = np.argsort(-units[:5] @ units[5:].T)
     expected = [(f"w{n}", rank + 1, f"w{order[n, rank] + 5}") for n in range(5) for rank in range(3)]
@@ -127,6 +128,15 @@ def test_word_vectors_find_words_that_are_used_alike(spark, lexicon):
     assert rows_of(found, "word", "neighbour") == expected
 
 
+def test_entries_held_out_of_the_lists_turn_up_next_to_entries_of_their_own_kind(spark, larger_sample_dir):
+    posts, lexicon = read_posts_and_lexicon(spark, larger_sample_dir)
+    shortened = Lexicon(lexicon.entries.where("kind = 'stop' OR crc32(word) % 3 > 0"))
+    true_weights = lexicon.weights().withColumnRenamed("word", "neighbour")
+    recovered = suggest_neighbours(posts, shortened).join(true_weights, ["lang", "neighbour"])
+    agreements = [(kind == "pos") == (weight > 0) for kind, weight in rows_of(recovered, "kind", "weight")]
+    assert len(agreements) >= 100 and np.mean(agreements) >= 0.8
+
+
 def test_planted_subjects_are_found_with_their_sentiment(spark, lexicon):
     chance = random.Random(0)
     subjects = [[first + second for second in "vwxyz"] for first in "abcdefghijkl"]

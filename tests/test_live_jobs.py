@@ -14,6 +14,7 @@ from moodring.session import session_settings
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sources.feed import END_OF_FEED, read_feed, send_keep_alive
 from moodring.streaming import archiving, classification, feeds, monitors, redeliveries, replies, reports, upserts
+from moodring.streaming.progress import logged_progress
 from moodring.streaming.run import LiveRun
 from tests.building import arrow_table, at, frame, lines_in, post, rows_of
 
@@ -82,6 +83,20 @@ def test_a_crash_between_two_outputs_loses_and_repeats_nothing(live, lexicon, mo
     assert lines_in(live.output / "lines") == [line for _, line in rows_of(report, "window_end", "line")]
 
 
+def test_rows_may_be_a_little_out_of_order_and_more_draws_a_warning(spark, live, caplog):
+    with logged_progress(spark):
+        for second in (104, 99, 0):
+            live.deliver(post(second, second=second))
+            run = live.run(reports.start_volume)
+        deadline = time.monotonic() + 30
+        while "already closed" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert caplog.text.count("already closed") == 1
+    live.keep_alive()
+    live.run(reports.start_volume)
+    assert sum(n_rows for (n_rows,) in rows_of(run.read("volume", reports.VOLUME), "n_rows")) == 2 * 12
+
+
 def test_rankings_are_printed_in_order_under_a_header(live, lexicon):
     live.deliver(*(post(n, f"covid bello #{min(n, 11):02}", lang="it") for n in range(13)))
     live.keep_alive(at(10))

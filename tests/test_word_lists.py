@@ -49,6 +49,7 @@ def test_rescoring_updates_changed_posts_and_keeps_the_others(spark, tmp_path, l
     edited = Lexicon(frame(spark, "word_lists", word_list_rows({("en", "pos"): ["good", "bad"]})))
     store = ScoreStore(spark, str(tmp_path))
     store.add_posts(posts, lexicon)
+    store.add_posts(posts, edited)
     assert rows_of(store.rescore(posts, edited), "post_id", "old_score", "new_score") == [(2, 0, 2), (3, -1, 1)]
     assert store.rescore(posts, edited).isEmpty()
     assert rows_of(store.read(), "post_id", "score", "revision") == [(1, 1, 0), (2, 2, 1), (3, 1, 1)]
