@@ -6,11 +6,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from moodring.catalog import named_queries
+from moodring.cli.live_jobs import LIVE_JOBS, LiveOptions
+from moodring.cli.stored_tables import STORED_TABLES
 from moodring.functions.clock import MINUTE
 from moodring.learning.classifiers import train_on_labels
 from moodring.learning.naive_bayes import save_model
 from moodring.learning.sentence_model import SENTENCE_MODEL, compare_with_word_lists, pretrain
-from moodring.live_jobs import LIVE_JOBS, LiveOptions
 from moodring.operators.lexicon import load_lexicon
 from moodring.operators.posts import TRACKED_TERMS
 from moodring.operators.windows import SlidingWindow
@@ -157,12 +158,12 @@ def delete_posts(spark: SparkSession, notices: str, output: str) -> None:
 
 def publish_report(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
     """Store the report by time of writing in a form that late posts can correct."""
-    PublishedReport(spark, output, load_lexicon(spark, word_lists)).publish(_posts(spark, posts))
+    PublishedReport(spark, output).publish(_posts(spark, posts), load_lexicon(spark, word_lists))
 
 
 def merge_late(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
     """Correct a published report with posts that arrived late."""
-    PublishedReport(spark, output, load_lexicon(spark, word_lists)).merge(_posts(spark, posts))
+    PublishedReport(spark, output).merge(_posts(spark, posts), load_lexicon(spark, word_lists))
 
 
 def store_scores(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
@@ -195,6 +196,11 @@ def score_sentences(spark: SparkSession, posts: str, word_lists: str, sentence_m
     Versions(spark, output).publish_table(compared)
 
 
+def export(spark: SparkSession, table: str, store: str, output: str) -> None:
+    """Write the current content of a table that a job keeps to a new folder, as plain Parquet for other tools."""
+    STORED_TABLES[table](spark, store).write.parquet(output)
+
+
 def superseded(spark: SparkSession, output: str) -> None:
     """Print the paths in an output that no reader needs any more."""
     for path in superseded_paths(spark, output):
@@ -223,5 +229,6 @@ COMMANDS = [
     train,
     pretrain_sentences,
     score_sentences,
+    export,
     superseded,
 ]

@@ -1,25 +1,29 @@
-"""The command line. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+"""Builds the argument parser from the commands' signatures, and runs the chosen command."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from moodring.catalog import named_queries
-from moodring.commands import COMMANDS
-from moodring.live_jobs import LIVE_JOBS
+from moodring.cli.commands import COMMANDS
+from moodring.cli.live_jobs import LIVE_JOBS
+from moodring.cli.stored_tables import STORED_TABLES
 from moodring.session import build_session
 from moodring.sources.feed import FEED_FORMATS
+from moodring.workspace import scratch_space
 
 POSITIONALS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the queries that 'list' shows"},
-    "job": {"choices": LIVE_JOBS},
+    "job": {"choices": LIVE_JOBS, "metavar": "JOB", "help": "one of the live jobs that 'list' shows"},
+    "table": {"choices": STORED_TABLES},
 }
 
 OPTIONS = {
     "tables": {"help": "folder that holds <table>.parquet"},
     "output": {"help": "folder for the results"},
+    "store": {"help": "the output folder of the job that keeps the table"},
     "source": {"help": "folder in which the feed's files arrive"},
     "source_format": {"choices": FEED_FORMATS},
     "word_lists": {"help": "folder of <kind>-words-<lang>.dat files, or a table named *.parquet"},
@@ -61,19 +65,26 @@ def _add_command(subparsers, command: Callable[..., None]) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodring", description="Sentiment analytics for short social posts.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    subparsers.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    subparsers.add_parser("list", help="List the live jobs and the named queries.").set_defaults(command=None)
     for command in COMMANDS:
         _add_command(subparsers, command)
     return parser
 
 
+def _describe(command: str, functions: Mapping[str, Callable]) -> None:
+    for name, function in functions.items():
+        print(f"{command:6}{name:31}{inspect.getdoc(function).splitlines()[0]}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command is None:
-        for name, query in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(query)}")
+        _describe("live", {name: start for name, (start, _) in LIVE_JOBS.items()})
+        _describe("query", named_queries())
     else:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("moodring").setLevel(logging.INFO)
-        command(build_session(), **arguments)
+        spark = build_session()
+        with scratch_space(spark):
+            command(spark, **arguments)

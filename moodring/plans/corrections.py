@@ -31,22 +31,21 @@ class PublishedReport:
     PAIRS = "lang STRING, tick_start TIMESTAMP_NTZ, score INT, hashtag STRING"
     WINDOWS = "lang STRING, window_end TIMESTAMP_NTZ, n_pairs BIGINT, score_sum BIGINT, change STRING"
 
-    def __init__(self, spark: SparkSession, path: str, lexicon: Lexicon, window: SlidingWindow = SLIDING_MINUTE):
+    def __init__(self, spark: SparkSession, path: str, window: SlidingWindow = SLIDING_MINUTE):
         self._pairs = KeyedTable(spark, f"{path}/pairs", self.PAIRS, lambda pairs: pairs.distinct())
         self._windows = KeyedTable(spark, f"{path}/report", self.WINDOWS, _fullest_windows)
-        self._lexicon = lexicon
         self._window = window
 
-    def publish(self, posts: DataFrame) -> None:
+    def publish(self, posts: DataFrame, lexicon: Lexicon) -> None:
         """Write the first report."""
-        pairs = self._store_pairs(posts)
+        pairs = self._store_pairs(posts, lexicon)
         self._windows.upsert(self._report(pairs).withColumn("change", F.lit("unchanged")))
 
-    def merge(self, late_posts: DataFrame) -> None:
+    def merge(self, late_posts: DataFrame, lexicon: Lexicon) -> None:
         """Recompute the windows that ``late_posts`` fall into. Merging them again changes nothing."""
         window, tick = self._window, self._window.tick("tick_start")
         reach = window.n_ticks - 1
-        late_pairs = self._store_pairs(late_posts)
+        late_pairs = self._store_pairs(late_posts, lexicon)
         near = late_pairs.select("lang", F.explode(F.sequence(tick - reach, tick + reach)).alias("tick")).distinct()
         pairs = lookup_join(self._pairs.read().withColumn("tick", tick), snapshot(near), ["lang", "tick"], "left_semi")
         published = self.read().select("lang", "window_end", F.col("n_pairs").alias("n_published"))
@@ -59,9 +58,9 @@ class PublishedReport:
     def read(self) -> DataFrame:
         return self._windows.read()
 
-    def _store_pairs(self, posts: DataFrame) -> DataFrame:
+    def _store_pairs(self, posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         start = tick_start(self._window.tick("created_at"), self._window.slide_seconds).alias("tick_start")
-        pairs = materialize(scored_tags(posts, self._lexicon).select("lang", start, "score", "hashtag").distinct())
+        pairs = materialize(scored_tags(posts, lexicon).select("lang", start, "score", "hashtag").distinct())
         self._pairs.upsert(pairs)
         return pairs
 
@@ -72,9 +71,9 @@ class PublishedReport:
 def merge_late_posts_into_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the on-time posts, corrected with the late ones."""
     posts, lexicon = read_posts_and_lexicon(spark, data_dir)
-    report = PublishedReport(spark, new_folder(spark, "published-report"), lexicon)
-    report.publish(posts.where(~is_late()))
-    report.merge(posts.where(is_late()))
+    report = PublishedReport(spark, new_folder(spark, "published-report"))
+    report.publish(posts.where(~is_late()), lexicon)
+    report.merge(posts.where(is_late()), lexicon)
     return report.read()
 
 

@@ -9,16 +9,11 @@ from moodring.operators.ordering import number_rows
 from moodring.operators.rows import computed_once
 from moodring.sources.tables import is_table, read_table_at
 
-# The declared schema: column, then its path in the JSON object and the only type accepted there.
-FIELDS = {
-    "post_id": ("$.id", "BIGINT"),
-    "created_ms": ("$.createdAt", "BIGINT"),
-    "user_id": ("$.user.id", "BIGINT"),
-    "lang": ("$.lang", "STRING"),
-    "text": ("$.text", "STRING"),
-    "repost_of_id": ("$.retweetedStatus.id", "BIGINT"),
-    "country_code": ("$.place.countryCode", "STRING"),
-}
+# The declared schema. Values stay VARIANT until their JSON type has been checked.
+ARCHIVED_POST = (
+    "STRUCT<id: VARIANT, createdAt: VARIANT, lang: VARIANT, text: VARIANT, user: STRUCT<id: VARIANT>, "
+    "retweetedStatus: STRUCT<id: VARIANT>, place: STRUCT<countryCode: VARIANT>>"
+)
 LATEST_CREATED_MS = 4_000_000_000_000
 
 
@@ -52,15 +47,10 @@ def parse_archive(lines: DataFrame) -> DataFrame:
     accept repeated keys in VARIANT values; the last value counts.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = _with_document(lines)
-    fields = computed_once(
-        parsed,
-        is_object=F.col("_document").isNotNull(),
-        **{name: _typed_field(path, data_type) for name, (path, data_type) in FIELDS.items()},
-    )
+    parsed = _with_post(lines).withColumns({"post_id": _integer("id"), "created_ms": _integer("createdAt")})
     status = (
         F.when(is_blank("payload"), "blank")
-        .when(~F.col("is_object"), "malformed")
+        .when(F.col("_post").isNull(), "malformed")
         .when(F.col("post_id").isNull(), "bad_id")
         .when(F.col("created_ms").between(0, LATEST_CREATED_MS), "ok")
         .otherwise("bad_time")
@@ -68,14 +58,18 @@ def parse_archive(lines: DataFrame) -> DataFrame:
     values = {
         "post_id": F.col("post_id"),
         "created_at": from_epoch_micros(F.col("created_ms") * 1000),
-        **{name: F.col(name) for name in ("user_id", "lang", "text", "repost_of_id", "country_code")},
+        "user_id": _integer("user.id"),
+        "lang": _string("lang"),
+        "text": _string("text"),
+        "repost_of_id": _integer("retweetedStatus.id"),
+        "country_code": _string("place.countryCode"),
     }
     typed = [F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items()]
-    return fields.withColumn("status", status).select(*lines.columns, "status", *typed)
+    return parsed.withColumn("status", status).select(*lines.columns, "status", *typed)
 
 
-def _with_document(lines: DataFrame) -> DataFrame:
-    """Add the payload as the VARIANT ``_document`` if it is exactly one JSON object.
+def _with_post(lines: DataFrame) -> DataFrame:
+    """Add the payload as ``_post``, in the declared schema, if it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores the rest of a line. The payload is
     therefore parsed inside an array that ends with its own hash: the hash comes out as the second
@@ -83,11 +77,18 @@ def _with_document(lines: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("payload")
     envelope = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_object = F.col("payload").rlike(r"\A\s*\{") & (F.try_variant_get("_envelope", "$[1]", "bigint") == seal)
     parsed = computed_once(lines, _envelope=F.try_parse_json(envelope))
-    return parsed.withColumn("_document", F.when(is_object, F.variant_get("_envelope", "$[0]", "variant")))
+    is_single_value = F.try_variant_get("_envelope", "$[1]", "BIGINT") == seal
+    return computed_once(parsed, _post=F.when(is_single_value, F.try_variant_get("_envelope", "$[0]", ARCHIVED_POST)))
+
+
+def _integer(path: str) -> Column:
+    return _of_type(F.col(f"_post.{path}"), "BIGINT")
+
+
+def _string(path: str) -> Column:
+    return _of_type(F.col(f"_post.{path}"), "STRING")
 
 
-def _typed_field(path: str, data_type: str) -> Column:
-    value = F.variant_get("_document", path, "variant")
+def _of_type(value: Column, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == data_type, value.cast(data_type))

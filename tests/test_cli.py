@@ -4,11 +4,14 @@ import inspect
 import json
 from typing import get_origin
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from moodring.catalog import named_queries
-from moodring.cli import main
-from moodring.live_jobs import LIVE_JOBS, LiveOptions
+from moodring.cli.live_jobs import LIVE_JOBS, LiveOptions
+from moodring.cli.main import main
+from moodring.cli.stored_tables import STORED_TABLES
 from moodring.plans.archive import stored_report
 from moodring.sources.tables import table_path
 from tests.building import lines_in, post, rows_of, write_tables
@@ -26,10 +29,10 @@ def run(command: str) -> None:
     main(command.split())
 
 
-def test_list_describes_every_query(capsys):
+def test_list_describes_every_live_job_and_query(capsys):
     run("list")
     printed = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in printed] == list(named_queries())
+    assert [line.split()[1] for line in printed] == [*LIVE_JOBS, *named_queries()]
     assert all(line.endswith(".") for line in printed)
 
 
@@ -89,3 +92,27 @@ def test_every_live_job_gets_arguments_of_the_types_it_declares(spark, sample_di
     for name, value in list(bound.arguments.items())[2:]:
         declared = signature.parameters[name].annotation
         assert isinstance(value, get_origin(declared) or declared), name
+
+
+def test_stored_posts_are_exported_without_the_deleted_ones(spark, tmp_path):
+    write_tables(tmp_path, posts=[post(1), post(2), post(2, second=5)], post_deletions=[{"post_id": 1}])
+    run(f"store-posts --posts {tmp_path}/posts.parquet --output {tmp_path}/store")
+    run(f"delete-posts --notices {tmp_path}/post_deletions.parquet --output {tmp_path}/store")
+    run(f"export posts --store {tmp_path}/store --output {tmp_path}/plain")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plain"), "post_id") == [(2,)]
+
+
+@pytest.mark.parametrize("table", STORED_TABLES)
+def test_a_table_is_empty_until_its_job_has_run(spark, tmp_path, table):
+    assert STORED_TABLES[table](spark, str(tmp_path)).isEmpty()
+
+
+def test_posts_are_scored_with_a_sentence_model_made_elsewhere(spark, tmp_path, word_lists):
+    write_tables(tmp_path, posts=[post(1, "hardly good")])
+    model = {"lang": ["en", "en"], "word": ["hardly", "good"], "valence": [0.0, 0.9], "negates": [True, False]}
+    pq.write_table(pa.table(model), tmp_path / "model.parquet")
+    run(
+        f"score-sentences --posts {tmp_path}/posts.parquet --word-lists {word_lists} "
+        f"--sentence-model {tmp_path}/model.parquet --output {tmp_path}/out"
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "model_label", "list_label") == [("negative", "positive")]

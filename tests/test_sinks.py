@@ -5,11 +5,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from moodring.folders import Folder
 from moodring.session import session_settings
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sinks.retention import superseded_paths
 from moodring.sinks.versions import DayTable, Versions
-from moodring.workspace import materialize, shared_folder
+from moodring.workspace import materialize, new_folder, scratch_space, shared_folder
 from tests.building import rows_of
 
 
@@ -60,6 +61,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3), columnar=True).inputFiles())
 
 
+def test_a_scratch_space_removes_what_was_made_in_it_and_nothing_else(spark):
+    earlier = Folder(spark, new_folder(spark, "earlier"))
+    earlier.create()
+    with scratch_space(spark):
+        inside = Folder(spark, new_folder(spark, "inside"))
+        inside.create()
+    assert earlier.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -115,12 +115,12 @@ def test_text_export_has_one_record_per_line(spark, tmp_path):
 
 
 def test_merging_late_posts_twice_changes_nothing(spark, tmp_path, lexicon):
-    report = PublishedReport(spark, str(tmp_path), lexicon)
-    report.publish(frame(spark, "posts", [post(1, "good #a", 0)]))
+    report = PublishedReport(spark, str(tmp_path))
+    report.publish(frame(spark, "posts", [post(1, "good #a", 0)]), lexicon)
     late = frame(spark, "posts", [post(2, "good #a", 1), post(3, "bad bad #b", 30)])
     figures = [(1, 1, "unchanged")] * 6 + [(2, -1, "updated")] * 6 + [(1, -2, "inserted")] * 6
     for _ in range(2):
-        report.merge(late)
+        report.merge(late, lexicon)
         assert rows_of(report.read()) == [("en", at(5 * step), *row) for step, row in enumerate(figures, 1)]
 
 
