@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from moodring.limits import BROADCAST_BYTES
 from moodring.workspace import Snapshot, materialize
 
-HOT_KEYS = 50_000
+MIN_HOT_KEYS = 10
+MAX_HOT_KEYS = 50_000
 SAMPLE_SHARE = 0.01
 
 Step = Callable[[DataFrame], DataFrame]
@@ -19,9 +20,9 @@ class Lookup:
     """Joins ``rows`` to tables that have at most one row for each value of ``keys``.
 
     A table that measures small is broadcast. Of a larger one, only the rows for the most frequent
-    keys are broadcast, and only rows with other keys are shuffled. A sample finds the frequent keys;
-    it picks the route a row takes and has no effect on the result. The sample is kept, so an
-    iterative job pays for it once.
+    keys are, as many as fit if each were as wide as its widest; only rows with other keys are
+    shuffled. A sample finds the frequent keys. It picks the route a row takes and has no effect on
+    the result, and it is kept, so an iterative job pays for it once.
 
     ``expand`` is a costly step that gives the rows their keys, such as splitting texts into words.
     The sample is drawn before it.
@@ -35,22 +36,29 @@ class Lookup:
     def join(self, table: Snapshot, how: str = "left") -> DataFrame:
         """Join as 'left', 'inner', 'left_semi' or 'left_anti'."""
         rows, keys = self._expand(self._rows), self._keys
-        if table.n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+        limit = BROADCAST_BYTES.of(rows.sparkSession)
+        if table.n_bytes <= limit:
             return rows.join(F.broadcast(table.rows), keys, how)
-        hot_keys = F.broadcast(self._hot_keys)
-        hot_table = table.rows.join(hot_keys, keys, "left_semi")
-        routed = rows.join(hot_keys, keys, "left")
-        # Null keys match nothing, but a shuffle would send them all to one task.
-        stays = F.col("_hot").isNotNull() | F.array_contains(F.array(*map(F.isnull, keys)), True)
-        frequent = routed.where(stays).join(F.broadcast(hot_table), keys, how)
-        rare = routed.where(~stays).join(table.rows.hint("merge"), keys, how)
-        return frequent.unionByName(rare).drop("_hot")
+
+        n_hot = max(MIN_HOT_KEYS, min(MAX_HOT_KEYS, limit // table.widest_row))
+        hot_hashes = F.broadcast(_most_frequent(self._sampled_hashes, n_hot).select("_hash"))
+        # Equal keys hash alike only if they have the same type.
+        types = dict(rows.dtypes)
+        is_hot = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)) == F.col("_hash")
+        hot_table = table.rows.join(hot_hashes, is_hot, "left_semi")
+        frequent = rows.join(hot_hashes, is_hot, "left_semi").join(F.broadcast(hot_table), keys, how)
+        rare = rows.join(hot_hashes, is_hot, "left_anti").join(table.rows.hint("merge"), keys, how)
+        return frequent.unionByName(rare)
 
     @cached_property
-    def _hot_keys(self) -> DataFrame:
-        counts = self._expand(self._rows.sample(SAMPLE_SHARE, seed=0)).groupBy(*self._keys).count()
-        top = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
-        return materialize(top.select(*self._keys, F.lit(True).alias("_hot")))
+    def _sampled_hashes(self) -> DataFrame:
+        sample = self._expand(self._rows.sample(SAMPLE_SHARE, seed=0))
+        counts = sample.groupBy(F.xxhash64(*self._keys).alias("_hash")).count()
+        return materialize(_most_frequent(counts, MAX_HOT_KEYS))
+
+
+def _most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    return counts.orderBy(F.desc("count"), "_hash").limit(n)
 
 
 def lookup_join(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "left") -> DataFrame:

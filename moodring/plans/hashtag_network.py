@@ -56,7 +56,9 @@ def cluster_hashtags(posts: DataFrame, min_posts: int = 2, one_in: int = 10) ->
     posts that have either. A subject is everything that links connect.
     """
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    strong = find_joint_uses(posts, min_posts).where(F.col("n_both") * one_in >= n_either)
+    # The rule implies this, and Catalyst can apply it before the pairs are shuffled.
+    similar_in_use = F.least("n_a", "n_b") * one_in >= F.greatest("n_a", "n_b")
+    strong = find_joint_uses(posts, min_posts).where(similar_in_use & (F.col("n_both") * one_in >= n_either))
     links = materialize(strong.select("hashtag_a", "hashtag_b").toDF("a", "b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))

@@ -78,6 +78,7 @@ class Snapshot:
     rows: DataFrame
     n_rows: int
     n_bytes: int
+    widest_row: int
     totals: dict[str, Any]
 
     def renamed(self, *names: str) -> "Snapshot":
@@ -87,12 +88,12 @@ class Snapshot:
 
 def snapshot(rows: DataFrame, columnar: bool = False, **totals: Column) -> Snapshot:
     """Materialize ``rows``; measure them and compute the aggregates ``totals`` in the same pass."""
-    observation = Observation()
-    measures = {"n_rows": F.count("*"), "n_bytes": F.sum(_row_bytes(rows.schema)), **totals}
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observation, size = Observation(), _row_bytes(rows.schema)
+    sizes = {"n_rows": F.count("*"), "n_bytes": F.sum(size), "widest_row": F.max(size)}
+    observed = rows.observe(observation, *(value.alias(name) for name, value in (sizes | totals).items()))
     stored = materialize(observed, columnar)
     measured = dict(observation.get)
-    return Snapshot(stored, measured.pop("n_rows"), measured.pop("n_bytes") or 0, measured)
+    return Snapshot(stored, **{name: measured.pop(name) or 0 for name in sizes}, totals=measured)
 
 
 def _row_bytes(schema: StructType) -> Column:

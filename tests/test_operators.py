@@ -46,19 +46,28 @@ def test_window_length_must_be_a_multiple_of_the_slide():
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_of_a_large_table_equals_a_plain_join(spark, how):
-    key = F.expr("CASE id % 4 WHEN 0 THEN 3 WHEN 1 THEN -1 WHEN 2 THEN id END")
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_lookup_of_a_large_table_equals_a_plain_join(spark, how, key_type):
+    key = F.expr("CASE id % 4 WHEN 0 THEN 3 WHEN 1 THEN -1 WHEN 2 THEN id END").cast(key_type)
     rows = spark.range(4000).select(key.alias("key"), "id")
     table = snapshot(spark.range(0, 4000, 3).selectExpr("id AS key", "-id AS value"))
     with session_settings(spark, {BROADCAST_BYTES.key: str(table.n_bytes - 1)}):
         assert rows_of(lookup_join(rows, table, ["key"], how)) == rows_of(rows.join(table.rows, "key", how))
 
 
+def test_lookup_of_a_large_table_sends_no_hot_key_to_one_task(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    table = snapshot(spark.range(30_000).selectExpr("id AS key", "-id AS value"))
+    with session_settings(spark, {BROADCAST_BYTES.key: "1000", **SEPARATE_TASKS}):
+        tasks = lookup_join(rows, table, ["key"]).groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in tasks.collect()) < 3000
+
+
 def test_snapshot_measures_rows_and_text(spark):
     texts = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text"))
     measured = snapshot(texts, longest=F.max(F.length("text")))
     assert (measured.n_rows, measured.totals) == (10, {"longest": 1000})
-    assert 10_000 < measured.n_bytes < 11_000
+    assert 10_000 < measured.n_bytes == 10 * measured.widest_row < 11_000
 
 
 def test_a_hot_group_is_split_and_still_numbered_in_order(spark):
