@@ -13,6 +13,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
+    """Find the queries by their signature, so that a new one needs no registration."""
     modules = [
         importlib.import_module(found.name)
         for package in (streaming, plans, learning)

@@ -27,7 +27,7 @@ from moodring.sinks.versions import Versions
 from moodring.sources.archive import load_archive
 from moodring.sources.feed import read_feed, send_keep_alive
 from moodring.sources.tables import read_table_at
-from moodring.streaming.archiving import publish_manifest
+from moodring.streaming.archiving import publish_manifest, read_dump
 from moodring.streaming.progress import logged_progress
 from moodring.streaming.run import BATCH_SECONDS, DISORDER_SECONDS, LiveRun
 
@@ -98,6 +98,11 @@ def manifest(spark: SparkSession, dump: str, output: str) -> None:
     publish_manifest(spark, dump, output)
 
 
+def restore(spark: SparkSession, dump: str, stretch: tuple[datetime, datetime], output: str) -> None:
+    """Write the dumped posts of a stretch of time to a new folder, as a table or a feed to replay."""
+    read_dump(spark, dump, stretch).drop("batch_name").write.parquet(output)
+
+
 def load_word_lists(spark: SparkSession, word_lists: str, output: str) -> None:
     """Check the word lists and replace the lexicon table."""
     publish_lexicon(load_lexicon(spark, word_lists), output)
@@ -213,6 +218,7 @@ COMMANDS = [
     report,
     keep_alive,
     manifest,
+    restore,
     load_word_lists,
     edit_word_lists,
     ingest,

@@ -40,6 +40,7 @@ OPTIONS = {
     "model": {"help": "folder that 'train' has written"},
     "sentence_model": {"help": "Parquet table of (lang, word, valence, negates)"},
     "dump": {"help": "the folder 'dump' in the output of the job batch-dump"},
+    "stretch": {"nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END"), "help": "times of arrival"},
     "archive": {"help": "folder of JSON line files, or a table of lines named *.parquet"},
     "days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "help": "days to replace"},
     "console_lines": {"help": "Parquet table of captured lines"},
@@ -63,6 +64,7 @@ def _add_command(subparsers, command: Callable[..., None]) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Give each command a subparser with one option per parameter."""
     parser = argparse.ArgumentParser(prog="moodring", description="Sentiment analytics for short social posts.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     subparsers.add_parser("list", help="List the live jobs and the named queries.").set_defaults(command=None)
@@ -77,6 +79,7 @@ def _describe(command: str, functions: Mapping[str, Callable]) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove the scratch tables that it made."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command is None:

@@ -32,15 +32,18 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
+    """Count the microseconds from 1970 to a stored time."""
     time = F.col(time) if isinstance(time, str) else time
     return F.call_function("div", time - _epoch(), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def from_epoch_micros(micros: Column) -> Column:
+    """Undo ``epoch_micros``."""
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Count the microseconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return epoch_micros(end) - epoch_micros(start)
 
 
@@ -55,6 +58,7 @@ def tick_start(tick: Column, seconds: int) -> Column:
 
 
 def hour_start(time: Column | str) -> Column:
+    """Return the start of the clock hour that holds ``time``."""
     return tick_start(tick_of(time, HOUR), HOUR)
 
 
@@ -64,4 +68,5 @@ def to_instant(time: Column | str) -> Column:
 
 
 def from_instant(instant: Column | str) -> Column:
+    """Undo ``to_instant``."""
     return from_epoch_micros(F.unix_micros(instant))

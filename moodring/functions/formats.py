@@ -21,6 +21,7 @@ def fill(template: str, *values: Column | str) -> Column:
 
 
 def sentiment_label(score: Column) -> Column:
+    """Name a score's class by its sign."""
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 
 

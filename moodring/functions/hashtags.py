@@ -10,6 +10,7 @@ def hashtags(text: Column | str) -> Column:
 
 
 def distinct_hashtags(text: Column | str) -> Column:
+    """Return each of the text's hashtags once."""
     return F.array_distinct(hashtags(text))
 
 

@@ -22,6 +22,8 @@ TOKENIZERS = {"plain": plain_words, "lenient": lenient_words}
 
 
 class Setting(NamedTuple):
+    """One way to train: a name from ``TOKENIZERS``, and what is added to every word count."""
+
     tokenizer: str
     smoothing: float
 

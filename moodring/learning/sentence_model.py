@@ -82,7 +82,7 @@ def compare_with_word_lists(posts: DataFrame, lexicon: Lexicon, model: DataFrame
 
     The model's score adds those of the post's sentences; no negation reaches across a sentence's end.
     """
-    entries = WordTable(model.select("lang", "word", F.struct("valence", "negates").alias("value")))
+    entries = WordTable(model.withColumn("entry", F.struct("valence", "negates")), "entry")
     scored, entry_of = entries.bind(scored_or_null(posts, lexicon), lenient_words("text"))
     read = computed_once(scored, readings=F.transform(sentences("text"), lambda words: _read_sentence(words, entry_of)))
     summed = read.withColumns(

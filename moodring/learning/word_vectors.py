@@ -70,7 +70,7 @@ def _contexts(vocabulary: DataFrame) -> DataFrame:
 
 def _count_meetings(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """Count how often each word has each context nearby: ``(lang, word, context, n)``."""
-    bound, context_of = WordTable(contexts.withColumnRenamed("context", "value")).bind(texts, F.col("words"))
+    bound, context_of = WordTable(contexts, "context").bind(texts, F.col("words"))
     numbered = computed_once(bound, contexts=F.transform("words", context_of))
     uses = numbered.select("lang", "contexts", F.posexplode("words").alias("position", "word"))
     steps = F.lit([step for step in range(-MEETING_DISTANCE, MEETING_DISTANCE + 1) if step])

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
+    """A setting's name and the value that holds while it is unset."""
+
     key: str
     default: int
 

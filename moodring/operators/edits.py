@@ -25,6 +25,7 @@ def effective_edits(edits: DataFrame) -> DataFrame:
 
 
 def listed_states(word_lists: DataFrame) -> DataFrame:
+    """Express the unedited lists as ``ENTRY_STATES``."""
     return word_lists.select(
         *ENTRY,
         F.lit(False).alias("is_new"),
@@ -35,6 +36,7 @@ def listed_states(word_lists: DataFrame) -> DataFrame:
 
 
 def edited_states(edits: DataFrame) -> DataFrame:
+    """Express additions and removals as ``ENTRY_STATES``."""
     return effective_edits(edits).select(
         *ENTRY, F.lit(True).alias("is_new"), F.col("edit_id").alias("last_edit_id"), "edited_at", "present"
     )

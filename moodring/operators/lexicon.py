@@ -56,7 +56,12 @@ class Lexicon:
     @cached_property
     def table(self) -> WordTable:
         """The weights of the plain words, ready for lookups; loaded on first use."""
-        return WordTable(self.weights().withColumnRenamed("weight", "value"))
+        return WordTable(self.weights(), "weight")
+
+    @cached_property
+    def polar_table(self) -> WordTable:
+        """The same without the stop words, which are the most used ones and add nothing to a score."""
+        return WordTable(self.weights().where(F.col("weight") != 0), "weight")
 
 
 def load_lexicon(spark: SparkSession, path: str) -> Lexicon:

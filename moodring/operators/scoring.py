@@ -23,7 +23,7 @@ def total_weight(words: Column, weight_of: ValueOf) -> Column:
 def with_score(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the ``score`` of ``text``. Where ``lang`` is null, so is the score, and the text is not read."""
     words = lowered_tokens("text")
-    bound, weight_of = lexicon.table.bind(rows, words)
+    bound, weight_of = lexicon.polar_table.bind(rows, words)
     score = F.when(F.col("lang").isNotNull(), total_weight(words, weight_of))
     return computed_once(bound, score=score).select(*rows.columns, "score")
 

@@ -13,6 +13,7 @@ def pair_as_item() -> Column:
 
 
 def item_as_pair(item: Column | str) -> list[Column]:
+    """Undo ``pair_as_item``."""
     score, hashtag = F.substring_index(item, " ", 1), F.substring_index(item, " ", -1)
     return [score.cast("int").alias("score"), hashtag.alias("hashtag")]
 

@@ -18,17 +18,18 @@ ValueOf = Callable[[Column], Column]
 
 
 class WordTable:
-    """A ``(lang, word, value)`` table for use inside array expressions. Words with a comma are left out.
+    """One ``column`` of a table keyed by ``lang`` and ``word``, for use inside array expressions.
 
     A table of up to ``INLINE_ROWS`` rows becomes a constant in the plan. A lookup is then a plain
     expression: it needs no shuffle, and no state on a stream. A larger table stays distributed and
     is joined, which takes a batch; live jobs do that inside each micro-batch.
     """
 
-    def __init__(self, table: DataFrame):
-        table = table.where(~F.col("word").contains(","))
+    def __init__(self, table: DataFrame, column: str):
+        # No word of a text has a comma, and the inline form separates words with it.
+        table = table.select("lang", "word", F.col(column).alias("value")).where(~F.col("word").contains(","))
         limit = INLINE_ROWS.of(table.sparkSession)
-        entries = table.select("lang", "word", "value", F.hash("word").alias("hash")).limit(limit + 1).toArrow()
+        entries = table.withColumn("hash", F.hash("word")).limit(limit + 1).toArrow()
         self.is_inline = entries.num_rows <= limit
         if self.is_inline:
             self._words = _InlineWords(entries.to_pylist(), table.schema["value"].dataType)

@@ -64,8 +64,8 @@ def explain_hashtag_scores(posts: DataFrame, lexicon: Lexicon, n_words: int = 5)
     """List the most used positive and negative words in the deliveries of each main hashtag."""
     words = lowered_tokens("text")
     tagged = in_scored_languages(posts.where(has_hashtag("text")), lexicon.languages)
-    bound, weight_of = lexicon.table.bind(tagged, words)
-    polar = computed_once(bound, words=F.filter(words, lambda word: weight_of(word) != 0))
+    bound, weight_of = lexicon.polar_table.bind(tagged, words)
+    polar = computed_once(bound, words=F.filter(words, lambda word: weight_of(word).isNotNull()))
     opinions = with_main_hashtag(polar.where(total_weight(F.col("words"), weight_of) != 0))
     by_word = opinions.withColumn("word", F.explode("words")).groupBy("lang", "hashtag", "word")
     counts = by_word.agg(F.count("*").alias("n_uses"), F.sum(weight_of(F.col("word"))).alias("contribution"))

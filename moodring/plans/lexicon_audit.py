@@ -66,11 +66,11 @@ def lexicon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_usage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Give every positive or negative entry its uses and what they add to all scores, zeros included."""
     polar = memberships(lexicon.entries).where(F.col("is_pos") | F.col("is_neg"))
-    entries = polar.select("lang", "word", word_weight().alias("value"))
+    entries = polar.select("lang", "word", word_weight().alias("weight"))
     marked, tokens = mark_repeated(in_scored_languages(posts, lexicon.languages)), lowered_tokens("text")
-    bound, weight_of = WordTable(entries.where(is_plain_word(F.col("word")))).bind(marked, tokens)
+    bound, weight_of = WordTable(entries.where(is_plain_word(F.col("word"))), "weight").bind(marked, tokens)
     uses = count_uses(bound, F.filter(tokens, lambda token: weight_of(token).isNotNull()))
-    usage = entries.withColumnRenamed("value", "weight").join(uses, ["lang", "word"], "left").fillna(0)
+    usage = entries.join(uses, ["lang", "word"], "left").fillna(0)
     return usage.withColumn("contribution", F.col("n_uses") * F.col("weight")).drop("weight")
 
 
@@ -82,7 +82,7 @@ def lexicon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_word_rules(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Cross each delivery's class with the one it would get if punctuation and accents hid no words."""
     words = lenient_words("text")
-    all_entries = WordTable(lexicon.weights(plain_only=False).withColumnRenamed("weight", "value"))
+    all_entries = WordTable(lexicon.weights(plain_only=False).where(F.col("weight") != 0), "weight")
     strict, weight_of = all_entries.bind(scored_deliveries(posts, lexicon), words)
     both = computed_once(strict, lenient_score=total_weight(words, weight_of))
     by_labels = both.groupBy(

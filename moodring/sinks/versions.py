@@ -21,7 +21,11 @@ def write_once(parent: Folder, name: str, write: Write) -> str:
     target = parent / name
     if not target.exists():
         staging = parent / f"_writing-{uuid.uuid4().hex}"
-        write(staging.path)
+        try:
+            write(staging.path)
+        except Exception:
+            staging.remove()
+            raise
         staging.rename_to(target)
     return target.path
 

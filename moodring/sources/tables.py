@@ -45,4 +45,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables from a folder of tables."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -12,7 +12,7 @@ from moodring.operators.edits import effective_edits, weight_changes
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_lexicon
 from moodring.operators.posts import TRACKED_TERMS, in_scored_languages, tracked
-from moodring.operators.scoring import total_weight, with_tally
+from moodring.operators.scoring import total_weight, with_score, with_tally
 from moodring.operators.words import WordTable
 from moodring.sources.feed import deliveries
 from moodring.sources.tables import read_table
@@ -61,18 +61,16 @@ def score_as_of_arrival(rows: DataFrame, lexicon: Lexicon, edits: DataFrame) ->
     A word weighs what the unedited lists say, plus the changes that edits had made to it by then.
     """
     by_word = weight_changes(lexicon.entries, edits).groupBy("lang", "word")
-    histories = WordTable(by_word.agg(F.collect_list(F.struct("since_us", "change")).alias("value")))
+    histories = WordTable(by_word.agg(F.collect_list(F.struct("since_us", "change")).alias("history")), "history")
     words = lowered_tokens("text")
-    bound, listed_weight_of = lexicon.table.bind(_with_list_version(rows, edits), words)
-    bound, history_of = histories.bind(bound, words)
+    scored, history_of = histories.bind(with_score(_with_list_version(rows, edits), lexicon), words)
 
-    def weight_of(word: Column) -> Column:
+    def change_of(word: Column) -> Column:
         in_force = F.filter(history_of(word), lambda edit: edit.since_us <= epoch_micros("received_at"))
-        change = F.aggregate(in_force, F.lit(0), lambda total, edit: total + edit.change)
-        return F.zeroifnull(listed_weight_of(word)) + F.zeroifnull(change)
+        return F.aggregate(in_force, F.lit(0), lambda total, edit: total + edit.change)
 
-    score = total_weight(words, weight_of).alias("score")
-    return bound.select("post_id", "received_at", "lang", score, "list_version")
+    score = (F.col("score") + total_weight(words, change_of)).alias("score")
+    return scored.select("post_id", "received_at", "lang", score, "list_version")
 
 
 def _with_list_version(rows: DataFrame, edits: DataFrame) -> DataFrame:

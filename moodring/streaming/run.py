@@ -15,6 +15,9 @@ from moodring.workspace import scratch_space
 BATCH_SECONDS = 5
 DISORDER_SECONDS = 5
 
+# Batches are filed in series, since a single folder would reach the entry limit of HDFS within two months.
+BATCHES_PER_SERIES = 10_000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -113,7 +116,8 @@ class LiveRun:
 
     def write_batch(self, name: str, batch_id: int, write: Write) -> str:
         """Add a batch's folder to the output ``name``, unless an earlier attempt did; return its path."""
-        return write_once(self._output / name, f"batch={batch_id:010d}", write)
+        series = self._output / f"{name}/series={batch_id // BATCHES_PER_SERIES:06d}"
+        return write_once(series, f"batch={batch_id:010d}", write)
 
     def store_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the Parquet output ``name`` like ``write_batch``, and return them as stored."""
@@ -122,7 +126,7 @@ class LiveRun:
     def read(self, name: str, schema: str) -> DataFrame:
         """Read the Parquet output ``name`` as written so far."""
         paths = [self.path(name)] if (self._output / name).exists() else []
-        return read_paths(self.spark, schema, paths).drop("batch")
+        return read_paths(self.spark, schema, paths).drop("series", "batch")
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""

@@ -14,7 +14,7 @@ def scored_on_clock(feed: DataFrame, run: LiveRun, lexicon: Lexicon, extra_wait_
     Word lists that fit into the plan score the stream directly, and Catalyst applies later filters
     before the scoring. Larger ones are joined to each micro-batch in a query of its own.
     """
-    if lexicon.table.is_inline:
+    if lexicon.polar_table.is_inline:
         return scored_deliveries(run.on_clock(feed, extra_wait_seconds), lexicon)
     scored = run.relay(feed, "scored_feed", lambda batch: scored_or_null(batch, lexicon), added="score INT")
     return run.on_clock(scored, extra_wait_seconds).where(F.col("score").isNotNull())

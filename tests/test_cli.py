@@ -13,7 +13,7 @@ from moodring.cli.live_jobs import LIVE_JOBS, LiveOptions
 from moodring.cli.main import main
 from moodring.cli.stored_tables import STORED_TABLES
 from moodring.plans.archive import stored_report
-from moodring.sources.tables import table_path
+from moodring.sources.tables import SCHEMAS, table_path
 from tests.building import lines_in, post, rows_of, write_tables
 
 
@@ -116,3 +116,57 @@ def test_posts_are_scored_with_a_sentence_model_made_elsewhere(spark, tmp_path,
         f"--sentence-model {tmp_path}/model.parquet --output {tmp_path}/out"
     )
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "model_label", "list_label") == [("negative", "positive")]
+
+
+# Commands to run one after the other, and a file that the last one must leave behind.
+ROUTINES = {
+    "lexicon": (["load-word-lists {lists} --output {out}"], "version=1/*.parquet"),
+    "edits": (["edit-word-lists {lists} --edits {word_list_edits} --output {out}"], "files/*/pos-words-en.dat/*.txt"),
+    "ingest": (
+        ["ingest --archive {archive_lines} --output {store}", "export quarantine --store {store} --output {out}"],
+        "*.parquet",
+    ),
+    "compact": (["compact --archive {archive_lines} --output {out}"], "version=1/posts/day=*/lang=en/*.gz"),
+    "captures": (
+        ["extract-captures --console-lines {console_lines} --capture-runs {capture_runs} --output {out}"],
+        "version=1/reports/site=*/lang=en/*.txt",
+    ),
+    "texts": (["export-texts --posts {posts} --output {out}"], "version=1/*.txt"),
+    "late posts": (
+        ["publish-report --posts {posts} {lists} --output {out}", "merge-late --posts {posts} {lists} --output {out}"],
+        "report/commits-1-1/*.parquet",
+    ),
+    "scores": (
+        ["store-scores --posts {posts} {lists} --output {out}", "rescore --posts {posts} {lists} --output {out}"],
+        "commits-1-1/*.parquet",
+    ),
+    "classifier": (
+        [
+            "train --posts {posts} {lists} --labels {post_labels} --output {store}",
+            "live class-counts --source {posts}* --model {store} --output {out} --once",
+        ],
+        "class_counts/commits-0-0/*.parquet",
+    ),
+    "sentences": (["pretrain-sentences --posts {posts} {lists} --labels {post_labels} --output {out}"], "*/*.parquet"),
+    "dump": (
+        ["live batch-dump --source {posts}* --output {store} --once", "manifest --dump {store}/dump --output {out}"],
+        "version=1/*.parquet",
+    ),
+    "restore": (
+        [
+            "live batch-dump --source {posts}* --output {store} --once",
+            "restore --dump {store}/dump --stretch 2021-06-30T00:00 2021-06-30T12:00 --output {out}",
+        ],
+        "*.parquet",
+    ),
+}
+
+
+@pytest.mark.parametrize("routine", ROUTINES)
+def test_commands_leave_their_outputs(spark, sample_dir, tmp_path, routine):
+    commands, expected_file = ROUTINES[routine]
+    tables = {name: table_path(sample_dir, name) for name in SCHEMAS}
+    places = {"lists": f"--word-lists {tables['word_lists']}", "store": tmp_path / "store", "out": tmp_path / "out"}
+    for command in commands:
+        run(command.format(**tables, **places))
+    assert any(places["out"].glob(expected_file))

@@ -240,7 +240,7 @@ def test_a_resumed_stream_keeps_its_model(spark, live, tmp_path):
 def test_word_lists_beyond_the_inline_limit_give_the_same_report(spark, live, lexicon):
     with session_settings(spark, {INLINE_ROWS.key: "3"}):
         joined = Lexicon(lexicon.entries)
-        assert not joined.table.is_inline
+        assert not joined.polar_table.is_inline
     live.deliver(post(1))
     live.run(reports.start_report, joined)
     live.deliver(post(2, "covid bad bad #b", 40))

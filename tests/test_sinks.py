@@ -25,6 +25,7 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     with pytest.raises(OSError, match="lost"):
         versions.publish(fail_midway)
     assert versions.current() == first
+    assert [str(path) for path in tmp_path.iterdir()] == [first]
     assert versions.publish_table(spark.range(3)).count() == 3
     assert superseded_paths(spark, str(tmp_path)) == [first]
 
