@@ -25,7 +25,7 @@ OPTIONS = {
     "output": {"help": "folder for the results"},
     "store": {"help": "the output folder of the job that keeps the table"},
     "source": {"help": "folder in which the feed's files arrive"},
-    "source_format": {"choices": FEED_FORMATS},
+    "source_format": {"choices": FEED_FORMATS, "help": "form of the feed's files (default: %(default)s)"},
     "word_lists": {"help": "folder of <kind>-words-<lang>.dat files, or a table named *.parquet"},
     "terms": {"nargs": "+", "help": "terms to track (default: %(default)s)"},
     "window_minutes": {"type": int, "help": "length of the sliding window (default: %(default)s)"},
@@ -75,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _describe(command: str, functions: Mapping[str, Callable]) -> None:
     for name, function in functions.items():
-        print(f"{command:6}{name:31}{inspect.getdoc(function).splitlines()[0]}")
+        print(f"{command:6}{name:31}{inspect.getdoc(function).splitlines()[0]}".replace("``", "'"))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

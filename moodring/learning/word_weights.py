@@ -21,6 +21,9 @@ WEIGHTS = "lang STRING, word STRING, n_posts BIGINT, weight DOUBLE"
 BIAS = "<bias>"
 TOLERANCE = 0.005
 
+# Rarer words slow MLlib's solver down, and the descent settles them in a step or two.
+COMMON_SHARE = 0.003
+
 
 def fit_word_weights(
     posts: DataFrame,
@@ -28,7 +31,7 @@ def fit_word_weights(
     post_labels: DataFrame,
     min_posts: int = 3,
     penalty: float = 0.005,
-    common_share: float = 0.0002,
+    common_share: float = COMMON_SHARE,
 ) -> DataFrame:
     """Learn, per language, a weight for each word in ``min_posts`` positive or negative posts.
 

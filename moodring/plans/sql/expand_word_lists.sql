@@ -1,6 +1,7 @@
 WITH opinions AS (
     SELECT row_id, score,
-        count(*) FILTER (score > 0) OVER (PARTITION BY lang) AS p, count(*) FILTER (score < 0) OVER (PARTITION BY lang) AS n
+        count(*) FILTER (score > 0) OVER (PARTITION BY lang) AS p,
+        count(*) FILTER (score < 0) OVER (PARTITION BY lang) AS n
     FROM scored_posts WHERE repost_of_id IS NULL
 )
 SELECT lang, word, CASE WHEN ratio >= 2 THEN 'pos' ELSE 'neg' END AS kind, n_positive, n_negative, ratio

@@ -109,7 +109,9 @@ classified AS (
         FROM examples GROUP BY lang, gold
     ),
     likelihoods AS (
-        SELECT lang, gold, word, ln((coalesce(n, 0) + 1) / sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, gold)) AS term
+        SELECT
+            lang, gold, word,
+            ln((coalesce(n, 0) + 1) / sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, gold)) AS term
         FROM priors JOIN (SELECT DISTINCT lang, word FROM counts) USING (lang) LEFT JOIN counts USING (lang, gold, word)
     ),
     evidence AS (

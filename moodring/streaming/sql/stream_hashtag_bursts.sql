@@ -4,7 +4,8 @@ gaps AS (
     FROM scored_tags
 ),
 bursts AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 300 SECOND) OVER (PARTITION BY lang, hashtag ORDER BY received_at) AS burst
+    SELECT *,
+        count(*) FILTER (gap > INTERVAL 300 SECOND) OVER (PARTITION BY lang, hashtag ORDER BY received_at) AS burst
     FROM gaps
 )
 SELECT lang, hashtag, min(received_at) AS burst_start, max(received_at) AS last_seen, count(*) AS n_posts,

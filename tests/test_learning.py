@@ -12,7 +12,8 @@ from moodring.learning.classifiers import SETTINGS, validate_model
 from moodring.learning.sentence_model import compare_with_word_lists, pretrain
 from moodring.learning.topics import describe_topics
 from moodring.learning.word_vectors import VECTORS, nearest_words, suggest_neighbours
-from moodring.learning.word_weights import BIAS, fit_word_weights
+from moodring.learning.word_weights import BIAS, COMMON_SHARE, fit_word_weights
+from moodring.operators.labels import gold_labels
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table, read_tables
@@ -72,7 +73,8 @@ def test_test_labels_do_not_affect_the_model(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("tables", "common_share"), [("larger_sample_dir", 0.0002), ("larger_sample_dir", 0.01), ("awkward_dir", 0.0002)]
+    ("tables", "common_share"),
+    [*(("larger_sample_dir", share) for share in (0.0002, COMMON_SHARE, 0.01)), ("awkward_dir", 0.0002)],
 )
 def test_word_weights_come_within_a_percent_of_the_optimum(spark, request, tables, common_share):
     data_dir = request.getfixturevalue(tables)
@@ -167,3 +169,12 @@ def test_sentence_model_learns_negation_and_applies_it_to_unseen_posts(spark, le
     new_posts = frame(spark, "posts", [post(n, text) for n, text in enumerate(unseen)])
     compared = compare_with_word_lists(new_posts, lexicon, pretrain(posts, lexicon, labels))
     assert [row[1:] for row in rows_of(compared, "post_id", "model_label", "list_label")] == list(unseen.values())
+
+
+def test_sentence_model_beats_the_word_lists_on_held_out_labels(spark, larger_sample_dir):
+    posts, lexicon = read_posts_and_lexicon(spark, larger_sample_dir)
+    labels, is_held_out = read_table(spark, larger_sample_dir, "post_labels"), F.hash("post_id") % 3 == 0
+    compared = compare_with_word_lists(posts, lexicon, pretrain(posts, lexicon, labels.where(~is_held_out)))
+    judged = compared.join(gold_labels(labels.where(is_held_out)), "post_id")
+    hits = judged.selectExpr("count_if(model_label = gold) AS model", "count_if(list_label = gold) AS lists").first()
+    assert hits.model > hits.lists > 0
