@@ -9,15 +9,13 @@ Those two keep opposites apart that are otherwise used alike.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.learning.per_language import fit_per_language
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.ordering import top_rows
@@ -50,14 +48,37 @@ def learn_vectors(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     contexts = materialize(_contexts(vocabulary))
     learnable = vocabulary.where(F.col("count") >= MIN_USES)
     profiles = materialize(_profiles(_count_meetings(texts, contexts).join(learnable, ["lang", "word"]), contexts))
+    axes = _principal_axes(profiles)
 
-    def fit(lang: str) -> DataFrame:
-        own = profiles.where(F.col("lang") == lang)
-        shortened = PCA(k=VECTOR_SIZE, inputCol="profile", outputCol="vector").fit(own).transform(own)
-        return shortened.select("lang", "word", "weight", vector_to_array("vector").alias("vector"))
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, words in batch.groupby("lang"):
+                yield words.drop(columns="profile").assign(vector=list(np.stack(words["profile"]) @ axes[lang]))
 
-    languages = [row.lang for row in profiles.groupBy("lang").count().collect() if row["count"] > 1]
-    return fit_per_language(posts.sparkSession, languages, fit, VECTORS)
+    return profiles.mapInPandas(shorten, VECTORS)
+
+
+def _principal_axes(profiles: DataFrame) -> dict[str, np.ndarray]:
+    """Find each language's leading axes in one pass; only ``N_CONTEXTS`` squared sums of each are collected.
+
+    MLlib's PCA would take a fit per language, and its SVD has proved unreliable here.
+    """
+
+    def add_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {}
+        for batch in batches:
+            for lang, words in batch.groupby("lang"):
+                matrix = np.stack(words["profile"])
+                totals[lang] = totals.get(lang, 0) + matrix.T @ matrix
+        for lang, total in totals.items():
+            yield pd.DataFrame({"lang": lang, "cell": np.arange(total.size), "total": total.ravel()})
+
+    cells = profiles.select("lang", "profile").mapInPandas(add_products, "lang STRING, cell BIGINT, total DOUBLE")
+    summed = cells.groupBy("lang", "cell").agg(F.sum("total").alias("total")).toArrow().to_pandas()
+    return {
+        lang: np.linalg.eigh(own["total"].to_numpy().reshape(N_CONTEXTS, N_CONTEXTS))[1][:, -VECTOR_SIZE:]
+        for lang, own in summed.sort_values("cell").groupby("lang")
+    }
 
 
 def _contexts(vocabulary: DataFrame) -> DataFrame:
@@ -96,7 +117,7 @@ def _profiles(meetings: DataFrame, contexts: DataFrame) -> DataFrame:
     overall = by_context(contexts.groupBy("lang", "context").agg(F.sum("count").alias("n")), "lang")
     shares = overall.select("lang", F.transform(numbers, lambda i: count_of(i) / F.col("total")).alias("shares"))
     words = lookup_join(by_context(meetings, "lang", "word", "weight"), snapshot(shares), ["lang"])
-    profile = array_to_vector(F.zip_with(F.transform(numbers, count_of), "shares", residual))
+    profile = F.zip_with(F.transform(numbers, count_of), "shares", residual)
     return words.select("lang", "word", "weight", profile.alias("profile"))
 
 
