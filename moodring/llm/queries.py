@@ -20,6 +20,7 @@ from moodring.llm.sharding import shuffle_into_shards
 from moodring.llm.simhash import near_duplicate_groups
 from moodring.llm.substring_dedup import remove_repeated_passages
 from moodring.llm.token_counts import UnigramModel, with_token_counts
+from moodring.llm.toxicity import REJECT_FROM, labelled_examples, score_toxicity
 from moodring.llm.words import or_empty, plain_words
 from moodring.workspace import new_folder
 
@@ -112,6 +113,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", _n_bytes().alias("n_bytes"), "n_tokens")
 
 
+def is_held_out() -> Column:
+    """Mark the fixed quarter of the ids whose toxicity labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the labels that are not held out, and name its nearest examples."""
+    docs = read_corpus_table(spark, data_dir)
+    examples = labelled_examples(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = score_toxicity(docs, examples).select("doc_key.doc_id", "score", F.to_json("evidence").alias("evidence"))
+    predicted = (F.col("score") >= REJECT_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint in hexadecimal and the smallest id among its near duplicates."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir)).select(
