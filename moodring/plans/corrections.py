@@ -1,5 +1,7 @@
 """Stored tables that have to be corrected afterwards: for late posts, and for deleted ones."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from moodring.operators.posts import first_deliveries, is_late
 from moodring.operators.scoring import scored_tags
 from moodring.operators.windows import SLIDING_MINUTE, SlidingWindow, window_report
 from moodring.sinks.keyed_table import KeyedTable
-from moodring.sinks.versions import DayTable
+from moodring.sinks.versions import PartitionedTable
 from moodring.sources.tables import POSTS, read_tables
-from moodring.workspace import Snapshot, materialize, new_folder, snapshot
+from moodring.workspace import materialize, new_folder, snapshot
+
+POSTS_PER_BUCKET = 2_000_000
 
 
 def _fullest_windows(report: DataFrame) -> DataFrame:
@@ -78,50 +82,51 @@ def merge_late_posts_into_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 class PostStore:
-    """Raw posts, one row each by day of first arrival, from which deleted posts are removed.
+    """Raw posts, one row each as first delivered, from which deleted posts are removed.
 
-    Notices are remembered, so a deleted post stays out however often it is delivered.
+    Each load adds buckets that cover ranges of ``post_id`` with about ``posts_per_bucket`` posts, and a
+    correction rewrites only the buckets that it hits. Notices are remembered, so a deleted post stays
+    out however often it is delivered.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._posts = DayTable(spark, f"{path}/posts", f"{POSTS}, day DATE")
+    def __init__(self, spark: SparkSession, path: str, posts_per_bucket: int = POSTS_PER_BUCKET):
+        self._posts = PartitionedTable(spark, f"{path}/posts", f"{POSTS}, bucket STRING", "bucket")
         self._notices = KeyedTable(spark, f"{path}/notices", "post_id BIGINT", lambda ids: ids.distinct())
+        self._posts_per_bucket = posts_per_bucket
 
     def add_posts(self, deliveries: DataFrame) -> None:
-        """Store the posts that are neither stored nor deleted, and rewrite only their days."""
-        stored = self._posts.read()
-        known = stored.select("post_id").unionByName(self._notices.read())
-        new = first_deliveries(deliveries).join(known, "post_id", "left_anti")
-        days = _days_of(deliveries.withColumn("day", F.to_date("received_at")))
-        kept = stored.where(F.col("day").isin(days))
-        self._replace(kept.unionByName(new.withColumn("day", F.to_date("received_at"))), days)
+        """Store the posts that are not deleted and either new or received earlier than their stored row."""
+        stored = self._posts.read().select("post_id", F.col("received_at").alias("stored_at"))
+        firsts = first_deliveries(deliveries).join(self._notices.read(), "post_id", "left_anti")
+        is_news = F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at"))
+        new = snapshot(firsts.join(stored, "post_id", "left").where(is_news), columnar=True)
+        if new.n_rows:
+            in_ranges = new.rows.repartitionByRange(math.ceil(new.n_rows / self._posts_per_bucket), "post_id")
+            bucket = F.concat_ws("_", F.lit(self._posts.versions.next_number()), F.spark_partition_id())
+            kept, hit = self._without(new.rows.where(F.col("stored_at").isNotNull()))
+            self._posts.replace(kept.unionByName(in_ranges.drop("stored_at").withColumn("bucket", bucket)), hit)
 
     def delete(self, notices: DataFrame) -> None:
-        """Remember the notices and rewrite the days that hold a deleted post.
+        """Remember the notices and rewrite the buckets that hold a deleted post.
 
         The notices are stored first, so a run that fails midway is completed by the next one.
         """
         self._notices.upsert(notices.select("post_id"))
-        deleted, stored = self._deleted_ids(), self._posts.read()
-        days = _days_of(lookup_join(stored, deleted, ["post_id"], "left_semi"))
-        self._replace(lookup_join(stored.where(F.col("day").isin(days)), deleted, ["post_id"], "left_anti"), days)
+        kept, hit = self._without(self._notices.read())
+        if hit:
+            self._posts.replace(kept, hit)
 
     def read(self) -> DataFrame:
         """Read the posts; ``original_deleted`` marks the reposts of deleted ones."""
         originals = self._notices.read().toDF("repost_of_id").withColumn("original_deleted", F.lit(True))
-        flagged = lookup_join(self._posts.read(), snapshot(originals), ["repost_of_id"])
+        flagged = lookup_join(self._posts.read().drop("bucket"), snapshot(originals), ["repost_of_id"])
         return flagged.fillna({"original_deleted": False})
 
-    def _deleted_ids(self) -> Snapshot:
-        return snapshot(self._notices.read())
-
-    def _replace(self, posts: DataFrame, days: list) -> None:
-        if days:
-            self._posts.replace_days(posts, days)
-
-
-def _days_of(rows: DataFrame) -> list:
-    return rows.agg(F.collect_set("day")).first()[0]
+    def _without(self, posts: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Find the buckets that hold any of ``posts``; return their other rows and their names."""
+        ids, stored = snapshot(posts.select("post_id")), self._posts.read()
+        hit = lookup_join(stored, ids, ["post_id"], "left_semi").agg(F.collect_set("bucket")).first()[0]
+        return lookup_join(stored.where(F.col("bucket").isin(hit)), ids, ["post_id"], "left_anti"), hit
 
 
 def apply_post_deletions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from moodring.operators.posts import delivery_lag, in_scored_languages
 from moodring.operators.scoring import scored_tags
 from moodring.operators.sketches import HeavyItems, distinct_sketch, merged_estimate, pair_as_item
 from moodring.operators.windows import SlidingWindow
-from moodring.sinks.versions import DayTable
+from moodring.sinks.versions import PartitionedTable
 from moodring.sources.tables import read_table
 from moodring.workspace import new_folder
 
@@ -42,14 +42,14 @@ class AuthorSketches:
     SCHEMA = "hashtag STRING, n_rows BIGINT, authors BINARY, day DATE"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._days = DayTable(spark, path, self.SCHEMA)
+        self._days = PartitionedTable(spark, path, self.SCHEMA, "day")
 
     def summarise(self, posts: DataFrame) -> None:
         """Store the sketches of the whole days in ``posts``, in place of earlier ones for those days."""
         hashtag = F.explode(distinct_hashtags("text")).alias("hashtag")
         by_day = posts.select(hashtag, F.to_date("created_at").alias("day"), "user_id").groupBy("hashtag", "day")
         daily = by_day.agg(F.count("*").alias("n_rows"), distinct_sketch("user_id").alias("authors"))
-        self._days.replace_days(daily)
+        self._days.replace(daily)
 
     def estimates(self) -> DataFrame:
         """Estimate each hashtag's authors per stored day and, as period 'all', over all of them."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodring.functions.text import is_plain_word
 from moodring.operators.edits import ENTRY_STATES, edited_lists, edited_states, latest_states, listed_states
 from moodring.operators.lexicon import Lexicon, memberships, polarity, read_posts_and_lexicon, word_weight
-from moodring.operators.scoring import scored_posts
+from moodring.operators.scoring import scored_firsts, scored_posts
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table, read_tables
@@ -75,35 +75,40 @@ def merge_word_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_scores(scores: DataFrame) -> DataFrame:
-    latest = [F.max_by(name, "revision").alias(name) for name in ("lang", "score")]
+    latest = [F.max_by(name, "revision").alias(name) for name in ("received_at", "lang", "score")]
     return scores.groupBy("post_id").agg(*latest, F.max("revision").alias("revision"))
 
 
 class ScoreStore:
-    """One stored score per post. ``revision`` counts how often edits to the lists have changed it."""
+    """One stored score per post, as first delivered. ``revision`` counts how often it has been changed."""
 
-    SCHEMA = "post_id BIGINT, lang STRING, score INT, revision INT"
+    SCHEMA = "post_id BIGINT, received_at TIMESTAMP_NTZ, lang STRING, score INT, revision INT"
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, self.SCHEMA, _latest_scores)
 
     def add_posts(self, posts: DataFrame, lexicon: Lexicon) -> None:
-        """Store the scores of posts that the table does not hold yet."""
-        new = scored_posts(posts, lexicon).join(self.read(), "post_id", "left_anti")
-        self._table.upsert(new.withColumn("revision", F.lit(0)))
+        """Store the posts that are new, or were received earlier than the delivery that the table holds.
+
+        A post in a language that is not scored is remembered too, since that decides about its repeats.
+        """
+        stored = self._table.read().select("post_id", F.col("received_at").alias("stored_at"), "revision")
+        compared = scored_firsts(posts, lexicon).join(stored, "post_id", "left")
+        new = compared.where(F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at")))
+        self._table.upsert(new.withColumn("revision", F.zeroifnull(F.col("revision") + 1)))
 
     def rescore(self, posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-        """Score the stored posts under ``lexicon``; write and return only those whose score changed."""
-        old_score, new_score = F.col("old_score"), F.col("score")
-        stored = self.read().select("post_id", new_score.alias("old_score"), (F.col("revision") + 1).alias("revision"))
-        rescored = scored_posts(posts, lexicon).select("post_id", "lang", "score").join(stored, "post_id")
+        """Score the stored deliveries under ``lexicon``; write and return only those whose score changed."""
+        old_score, new_score, delivery = F.col("old_score"), F.col("score"), ["post_id", "received_at"]
+        stored = self.read().select(*delivery, new_score.alias("old_score"), (F.col("revision") + 1).alias("revision"))
+        rescored = scored_posts(posts, lexicon).select(*delivery, "lang", "score").join(stored, delivery)
         changed = materialize(rescored.where(old_score != new_score))
         self._table.upsert(changed)
         sign_changed = (F.signum(old_score) != F.signum(new_score)).alias("sign_changed")
         return changed.select("post_id", "lang", old_score, new_score.alias("new_score"), sign_changed)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where(F.col("score").isNotNull())
 
 
 def rescore_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodring.folders import Folder
 from moodring.sinks.versions import read_paths, write_once
 
-MAX_PARTS = 16
+COMMITS_PER_SERIES = 32
 
 
 class _Part(NamedTuple):
@@ -16,19 +17,19 @@ class _Part(NamedTuple):
 
     first: int
     last: int
-
-    @property
-    def name(self) -> str:
-        return f"commits-{self.first}-{self.last}"
+    path: str
 
 
 class KeyedTable:
     """A table with one row per key, stored as a folder of changes per commit.
 
     ``combine`` reduces any rows of the table's schema to one per key, and must give the same result
-    however the rows are grouped first: a sum, a minimum, the latest value. Reading applies it to
-    all commits. The newest commits are compacted with it whenever there are over ``max_parts``.
-    A table has one writer at a time.
+    however the rows are grouped first: a sum, a minimum, the latest value. Reading applies it to the
+    commits. They are filed in series, and an upsert folds only the series that has just filled up;
+    ``compact`` merges the folded ones and may run beside the table's one writer.
+
+    ``rising_key`` names a non-null key that tends to rise with time. Reading then leaves alone the
+    compacted rows that lie below all newer keys.
     """
 
     def __init__(
@@ -37,57 +38,72 @@ class KeyedTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = MAX_PARTS,
+        commits_per_series: int = COMMITS_PER_SERIES,
+        rising_key: str | None = None,
     ):
         self._folder = Folder(spark, path)
         self._schema = schema
         self._combine = combine
-        self._max_parts = max_parts
-        # A stream remembers its parts, since the folder also holds all that compaction has replaced.
-        self._stream_parts: list[_Part] | None = None
+        self._commits_per_series = commits_per_series
+        self._rising_key = rising_key
 
     def upsert(self, changes: DataFrame, commit: int | None = None) -> None:
         """Merge ``changes`` into the table.
 
         A stream passes its batch id as ``commit``, so that a replayed batch changes nothing.
         """
-        parts = self._live_parts(in_stream=commit is not None)
-        latest = parts[-1].last if parts else -1
+        folded = _live(_folded_parts(self._folder))
+        recent = _commits(_open_series(self._folder, folded))
+        latest = max((part.last for part in folded + recent), default=-1)
         number = latest + 1 if commit is None else commit
         if number <= latest:
             return
-        if len(parts) >= self._max_parts:
-            parts = self._compact(parts)
-        self._stream_parts = [*parts, self._write(changes, _Part(number, number))]
+        if len(recent) >= self._commits_per_series:
+            folded.append(self._fold(recent))
+        write_once(_open_series(self._folder, folded), f"commit-{number}", self._combine(changes).write.parquet)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table. A stream passes its batch id as ``before`` to see earlier batches only."""
-        live = self._live_parts(in_stream=before is not None)
-        parts = [part for part in live if before is None or part.last < before]
-        return self._combine(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
+        folded = _live(_folded_parts(self._folder))
+        parts = folded + _commits(_open_series(self._folder, folded))
+        return self._merged([part for part in parts if before is None or part.last < before])
+
+    def compact(self) -> None:
+        """Merge all folded series into one part."""
+        folded = _live(_folded_parts(self._folder))
+        if len(folded) > 1:
+            self._fold(folded)
+
+    def _fold(self, parts: list[_Part]) -> _Part:
+        first, last = parts[0].first, parts[-1].last
+        path = write_once(self._folder, f"commits-{first}-{last}", self._merged(parts).write.parquet)
+        return _Part(first, last, path)
+
+    def _merged(self, parts: list[_Part]) -> DataFrame:
+        rows = self._rows(parts)
+        if len(parts) <= 1:
+            return rows
+        lowest_newer = self._rising_key and self._rows(parts[1:]).agg(F.min(self._rising_key)).first()[0]
+        if lowest_newer is None:
+            return self._combine(rows)
+        is_settled = F.col(self._rising_key) < lowest_newer
+        return rows.where(is_settled).unionByName(self._combine(rows.where(~is_settled)))
 
-    def _live_parts(self, in_stream: bool) -> list[_Part]:
-        return self._stream_parts if in_stream and self._stream_parts else _live(_all_parts(self._folder))
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        return read_paths(self._folder.spark, self._schema, [part.path for part in parts])
 
-    def _compact(self, parts: list[_Part]) -> list[_Part]:
-        """Fold the newer half of the parts, and older ones while they are no larger than the fold."""
-        sizes = [(self._folder / part.name).size() for part in parts]
-        start = (len(parts) - 1) // 2
-        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
-            start -= 1
-        return [*parts[:start], self._write(self._rows(parts[start:]), _Part(parts[start].first, parts[-1].last))]
 
-    def _write(self, rows: DataFrame, part: _Part) -> _Part:
-        write_once(self._folder, part.name, self._combine(rows).write.parquet)
-        return part
+def _folded_parts(folder: Folder) -> list[_Part]:
+    return [_Part(*map(int, span.split("-")), f"{folder.path}/commits-{span}") for span in folder.names("commits-")]
 
-    def _rows(self, parts: list[_Part]) -> DataFrame:
-        paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        return read_paths(self._folder.spark, self._schema, paths)
+
+def _open_series(folder: Folder, folded: list[_Part]) -> Folder:
+    return folder / f"series-from-{folded[-1].last + 1 if folded else 0}"
 
 
-def _all_parts(folder: Folder) -> list[_Part]:
-    return [_Part(*map(int, span.split("-"))) for span in folder.names("commits-")]
+def _commits(series: Folder) -> list[_Part]:
+    numbers = sorted(map(int, series.names("commit-")))
+    return [_Part(number, number, f"{series.path}/commit-{number}") for number in numbers]
 
 
 def _live(parts: list[_Part]) -> list[_Part]:
@@ -100,6 +116,9 @@ def _live(parts: list[_Part]) -> list[_Part]:
 
 
 def compacted_commits(folder: Folder) -> list[str]:
-    """List the commits of the ``KeyedTable`` in ``folder`` that a compaction has replaced."""
-    parts = _all_parts(folder)
-    return [f"{folder.path}/{part.name}" for part in sorted(set(parts) - set(_live(parts)))]
+    """List the series and parts of the ``KeyedTable`` in ``folder`` that a wider part has replaced."""
+    parts = _folded_parts(folder)
+    last_folded = max((part.last for part in parts), default=-1)
+    starts = [start for start in sorted(map(int, folder.names("series-from-"))) if start <= last_folded]
+    covered = sorted(set(parts) - set(_live(parts)))
+    return [f"{folder.path}/series-from-{start}" for start in starts] + [part.path for part in covered]

@@ -10,8 +10,10 @@ from moodring.sinks.versions import replaced_versions
 def superseded_paths(spark: SparkSession, output: str) -> list[str]:
     """List the replaced versions and compacted commits in a job's output and its direct subfolders.
 
-    Wait until the longest running reader has finished before removing them.
+    Also listed is what the first query of a live job has passed on to its second, up to the last two
+    series of batches. Wait until the longest running reader has finished before removing any of it.
     """
     root = Folder(spark, output)
     folders = [root, *(root / name for name in sorted(root.names("")))]
-    return [path for folder in folders for path in replaced_versions(folder) + compacted_commits(folder)]
+    relayed = [f"{root.path}/relay/series={number}" for number in sorted((root / "relay").names("series="))[:-2]]
+    return [path for folder in folders for path in replaced_versions(folder) + compacted_commits(folder)] + relayed

@@ -1,4 +1,4 @@
-"""Replace an output, or some days of it, by publishing the next ``version=<n>`` folder.
+"""Replace an output, or some partitions of it, by publishing the next ``version=<n>`` folder.
 
 A version is written under a hidden name and renamed when it is complete, so a failed run leaves the
 previous one in force and a reader never meets half a result. Older versions stay until the
@@ -7,7 +7,6 @@ operator's retention job removes them.
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,9 @@ from moodring.folders import Folder
 
 Write = Callable[[str], None]
 
+# The columns by which a table can be replaced in parts.
+PARTITION_COLUMNS = ("day", "bucket")
+
 
 def write_once(parent: Folder, name: str, write: Write) -> str:
     """Create ``parent/name`` with ``write(path)`` unless it exists, and return its path."""
@@ -46,7 +48,10 @@ class Versions:
 
     def publish(self, write: Write) -> str:
         """Write the next version with ``write(path)`` and return its path."""
-        return write_once(self._folder, f"{self._prefix}{max(self._numbers(), default=0) + 1}", write)
+        return write_once(self._folder, f"{self._prefix}{self.next_number()}", write)
+
+    def next_number(self) -> int:
+        return max(self._numbers(), default=0) + 1
 
     def publish_table(self, rows: DataFrame) -> DataFrame:
         """Write the next version as Parquet and return it as stored."""
@@ -67,45 +72,47 @@ class Versions:
         return sorted(int(number) for number in self._folder.names(self._prefix))
 
 
-class DayTable:
-    """A Parquet table partitioned by ``day`` in which a run replaces its own days and keeps the others."""
+class PartitionedTable:
+    """A Parquet table in which a run replaces its own values of one of ``PARTITION_COLUMNS`` and keeps the others."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._versions = Versions(spark, path)
+        self._column = column
+        self.versions = Versions(spark, path)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = (), within_day: Sequence[str] = ()) -> None:
-        """Replace the days that occur in ``rows``, and empty those of ``days`` that do not.
+    def replace(self, rows: DataFrame, values: Iterable = (), within: Sequence[str] = ()) -> None:
+        """Replace the partitions that occur in ``rows``, and empty those of ``values`` that do not.
 
-        ``within_day`` names further partition columns.
+        ``within`` names further partition columns.
         """
 
         def write(path: str) -> None:
-            rows.write.partitionBy("day", *within_day).parquet(path)
-            for day in days:
-                Folder(self._spark, f"{path}/day={day}").create()
+            rows.write.partitionBy(self._column, *within).parquet(path)
+            for value in values:
+                Folder(self._spark, f"{path}/{self._column}={value}").create()
 
-        self._versions.publish(write)
+        self.versions.publish(write)
 
     def read(self) -> DataFrame:
-        """Read each day from the newest version that has it."""
-        paths = list(dict(_day_paths(self._versions.folders())).values())
+        """Read each partition from the newest version that has it."""
+        paths = list(dict(_partition_paths(self.versions.folders())).values())
         if not paths:
             return read_paths(self._spark, self._schema, [])
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths).drop("version")
 
 
-def _day_paths(versions: list[Folder]) -> list[tuple[str, str]]:
-    return [(day, f"{version.path}/day={day}") for version in versions for day in version.names("day=")]
+def _partition_paths(versions: list[Folder]) -> list[tuple[str, str]]:
+    entries = [(name, f"{version.path}/{name}") for version in versions for name in version.names("")]
+    return [(name, path) for name, path in entries if name.partition("=")[0] in PARTITION_COLUMNS]
 
 
 def replaced_versions(folder: Folder) -> list[str]:
-    """List the versions in ``folder``, or the days of a ``DayTable``, that newer ones have replaced."""
+    """List the versions in ``folder``, or the partitions of a ``PartitionedTable``, that newer ones have replaced."""
     versions = Versions(folder.spark, folder.path).folders()
-    day_paths = _day_paths(versions)
-    if not day_paths:
+    partition_paths = _partition_paths(versions)
+    if not partition_paths:
         return [version.path for version in versions[:-1]]
-    current = dict(day_paths)
-    return [path for day, path in day_paths if path != current[day]]
+    current = dict(partition_paths)
+    return [path for name, path in partition_paths if path != current[name]]

@@ -31,7 +31,7 @@ def _merge_posts(rows: DataFrame) -> DataFrame:
 
 def scored_post_table(run: LiveRun) -> KeyedTable:
     """Open the table that ``start_scored_post_upserts`` keeps."""
-    return KeyedTable(run.spark, run.path("scored_posts"), SCORED_POSTS, _merge_posts)
+    return KeyedTable(run.spark, run.path("scored_posts"), SCORED_POSTS, _merge_posts, rising_key="post_id")
 
 
 def start_scored_post_upserts(feed: DataFrame, run: LiveRun, lexicon: Lexicon) -> None:

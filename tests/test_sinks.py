@@ -9,7 +9,7 @@ from moodring.folders import Folder
 from moodring.session import session_settings
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sinks.retention import superseded_paths
-from moodring.sinks.versions import DayTable, Versions
+from moodring.sinks.versions import PartitionedTable, Versions
 from moodring.workspace import materialize, new_folder, scratch_space, shared_folder
 from tests.building import rows_of
 
@@ -32,28 +32,37 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
 
 def test_a_run_replaces_its_own_days_and_keeps_the_others(spark, tmp_path):
     schema = "n INT, day DATE"
-    table = DayTable(spark, str(tmp_path), schema)
+    table = PartitionedTable(spark, str(tmp_path), schema, "day")
     assert rows_of(table.read()) == []
     one, two, three = (date(2021, 3, day) for day in (1, 2, 3))
-    table.replace_days(spark.createDataFrame([(1, one), (1, two), (1, three)], schema))
-    table.replace_days(spark.createDataFrame([(2, two)], schema), [two, three])
+    table.replace(spark.createDataFrame([(1, one), (1, two), (1, three)], schema))
+    table.replace(spark.createDataFrame([(2, two)], schema), [two, three])
     assert rows_of(table.read()) == [(1, one), (2, two)]
     assert sorted(superseded_paths(spark, str(tmp_path))) == [f"{tmp_path}/version=1/day={day}" for day in (two, three)]
 
 
-def test_keyed_table_ignores_a_replayed_commit_and_compacts(spark, tmp_path):
-    schema = "key STRING, n BIGINT"
-    table = KeyedTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 3)
+def test_keyed_table_ignores_a_replayed_commit_and_folds_only_the_last_series(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def in_use() -> set[str]:
+        return {file.removeprefix(f"file://{tmp_path}/").split("/")[0] for file in table.read().inputFiles()}
+
+    schema = "key INT, n BIGINT"
+    table = KeyedTable(spark, str(tmp_path), schema, add_up, commits_per_series=2, rising_key="key")
     assert rows_of(table.read()) == []
     for commit in [0, 0, 1, 4, 5, 5, 2, 6, 7]:
-        table.upsert(spark.createDataFrame([("all", 1), (f"only {commit}", 1)], schema), commit)
-    assert dict(rows_of(table.read())) == {"all": 6, **{f"only {commit}": 1 for commit in (0, 1, 4, 5, 6, 7)}}
-    assert dict(rows_of(table.read(before=7)))["all"] == 5
-
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+        table.upsert(spark.createDataFrame([(99, 1), (commit, 1)], schema), commit)
+    expected = {99: 6, **dict.fromkeys((0, 1, 4, 5, 6, 7), 1)}
+    assert dict(rows_of(table.read())) == expected
+    assert dict(rows_of(table.read(before=7)))[99] == 5
+    assert in_use() == {"commits-0-1", "commits-4-5", "series-from-6"}
+
+    table.compact()
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert in_use() == {"commits-0-5", "series-from-6"}
     superseded = {Path(path).name for path in superseded_paths(spark, str(tmp_path))}
-    assert len(in_use) <= 3
-    assert superseded == {path.name for path in tmp_path.iterdir()} - in_use
+    assert superseded == {path.name for path in tmp_path.iterdir()} - in_use()
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):

@@ -53,3 +53,10 @@ def test_rescoring_updates_changed_posts_and_keeps_the_others(spark, tmp_path, l
     assert rows_of(store.rescore(posts, edited), "post_id", "old_score", "new_score") == [(2, 0, 2), (3, -1, 1)]
     assert store.rescore(posts, edited).isEmpty()
     assert rows_of(store.read(), "post_id", "score", "revision") == [(1, 1, 0), (2, 2, 1), (3, 1, 1)]
+
+
+def test_an_earlier_delivery_loaded_later_decides_the_stored_score(spark, tmp_path, lexicon):
+    store = ScoreStore(spark, str(tmp_path))
+    store.add_posts(frame(spark, "posts", [post(n, "good", 5) for n in (1, 2, 3)]), lexicon)
+    store.add_posts(frame(spark, "posts", [post(1, "bad", 4), post(2, "bad", 6), post(3, lang="ja")]), lexicon)
+    assert rows_of(store.read(), "post_id", "score") == [(1, -1), (2, 1)]
