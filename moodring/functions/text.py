@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PREVIEW_LENGTH = 144
+LENIENT_WORD = r"[\p{L}\p{M}'-]+"
 
 
 def tokens(text: Column | str) -> Column:
@@ -38,14 +39,7 @@ def plain_words(text: Column | str) -> Column:
 
 def lenient_words(text: Column | str) -> Column:
     """Return the lowercased runs of letters of any script, accents, hyphens and apostrophes."""
-    return F.regexp_extract_all(_lowered(text), F.lit(r"[\p{L}\p{M}'-]+"), 0)
-
-
-def sentences(text: Column | str) -> Column:
-    """Split at closing punctuation and line breaks; return the lenient words of each non-empty part."""
-    # Splitting at the pattern itself would compile it anew for every row.
-    parts = F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[.!?;\u2026](?!\S)", "\n"), "\n")
-    return F.filter(F.transform(parts, lambda part: lenient_words(part)), lambda words: F.size(words) > 0)
+    return F.regexp_extract_all(_lowered(text), F.lit(LENIENT_WORD), 0)
 
 
 def mentions_any(text: Column | str, terms: Sequence[str]) -> Column:

@@ -4,16 +4,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodring.functions.json_values import MAX_DEPTH, nesting_depth, repeated_keys_allowed
 from moodring.functions.text import folder_label, mentions_any
 from moodring.operators.lexicon import Lexicon, read_lexicon
 from moodring.operators.posts import TRACKED_TERMS, UNKNOWN_LANGUAGE
 from moodring.operators.rows import earliest_rows
 from moodring.operators.scoring import scored_tags
-from moodring.operators.windows import window_report
-from moodring.sinks.versions import DayTable, Versions, read_paths
+from moodring.operators.windows import SLIDING_MINUTE, window_report
+from moodring.sinks.versions import PartitionedTable, Versions, read_paths
 from moodring.sources.archive import parse_archive
 from moodring.sources.tables import read_table
 from moodring.workspace import Snapshot, new_folder, snapshot
@@ -26,7 +27,7 @@ class IngestedArchive:
 
     POSTS = (
         "line_id BIGINT, status STRING, post_id BIGINT, created_at TIMESTAMP_NTZ, user_id BIGINT, lang STRING, "
-        "text STRING, repost_of_id BIGINT, country_code STRING"
+        "text STRING, repost_of_id BIGINT, country_code STRING, file_name STRING"
     )
     QUARANTINE = "line_id BIGINT, status STRING, file_name STRING, payload STRING"
 
@@ -35,14 +36,23 @@ class IngestedArchive:
         self._loads = Versions(spark, path, label="load")
 
     def ingest(self, lines: DataFrame) -> None:
-        """Add the lines that no earlier load holds. One pass writes both tables, and commits both."""
-        known = self._read("line_id BIGINT", "posts", "quarantine")
-        parsed = parse_archive(lines.join(known, "line_id", "left_anti"))
+        """Add the lines that no earlier load holds. One pass writes both tables, and commits both.
+
+        A line is known by ``file_name`` and ``line_id``. For lines read from files, the number in their own
+        file is stored as that id, so other files may come and go between loads.
+        """
+        if "line_no" in lines.columns:
+            lines = lines.drop("line_id").withColumnRenamed("line_no", "line_id")
+        known = self._read("file_name STRING, line_id BIGINT", "posts", "quarantine")
         is_ok = F.col("status") == "ok"
-        routed = parsed.withColumns(
-            {"table": F.when(is_ok, "posts").otherwise("quarantine"), "payload": F.when(~is_ok, F.col("payload"))}
-        )
-        self._loads.publish(routed.write.partitionBy("table").parquet)
+        routes = {"table": F.when(is_ok, "posts").otherwise("quarantine"), "payload": F.when(~is_ok, F.col("payload"))}
+        with repeated_keys_allowed(self._spark):
+            parsed = parse_archive(lines.join(known, known.columns, "left_anti"))
+            load = self._loads.publish(parsed.withColumns(routes).write.partitionBy("table").parquet)
+        loaded = read_paths(self._spark, f"{self.QUARANTINE}, table STRING", [load])
+        n_deep = loaded.where((F.col("table") == "quarantine") & (nesting_depth(F.col("payload")) > MAX_DEPTH)).count()
+        if n_deep:
+            log.warning("%d lines nest deeper than %d levels and were quarantined as malformed", n_deep, MAX_DEPTH)
 
     def posts(self) -> DataFrame:
         return self._read(self.POSTS, "posts")
@@ -60,12 +70,14 @@ def ingest_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive line as a typed post, or with the reason it was set aside."""
     archive = IngestedArchive(spark, new_folder(spark, "ingested"))
     archive.ingest(read_table(spark, data_dir, "archive_lines"))
-    return archive.posts().unionByName(archive.quarantine().select("line_id", "status"), allowMissingColumns=True)
+    set_aside = archive.quarantine().select("line_id", "status")
+    return archive.posts().drop("file_name").unionByName(set_aside, allowMissingColumns=True)
 
 
-def stored_report(spark: SparkSession, path: str) -> DayTable:
+def stored_report(spark: SparkSession, path: str) -> PartitionedTable:
     """Open the backfilled report. A window belongs to the day on which it ends."""
-    return DayTable(spark, path, "window_end TIMESTAMP_NTZ, n_pairs BIGINT, score_sum BIGINT, day DATE, lang STRING")
+    schema = "window_end TIMESTAMP_NTZ, n_pairs BIGINT, score_sum BIGINT, day DATE, lang STRING"
+    return PartitionedTable(spark, path, schema, "day")
 
 
 def backfill_report(
@@ -78,14 +90,17 @@ def backfill_report(
     """Rebuild the report by time of writing from each post's first valid line; return the lines skipped.
 
     ``days`` gives the first and last day to replace. Without it, every day on which a window ends is
-    replaced, so name the days when ``lines`` is only a part of the archive.
+    replaced, so name the days when ``lines`` is only a part of the archive. Naming days for an archive
+    without a single valid line is an error, and leaves them as they are.
     """
     is_ok = F.col("status") == "ok"
-    # An untracked line can still be its post's first, so it stays, but without its text.
-    tracked_text = F.when(mentions_any("text", terms) & F.col("lang").isin(*lexicon.languages), F.col("text"))
-    columns = ["line_id", "status", "post_id", "created_at", "lang"]
-    narrow = parse_archive(lines).select(*columns, tracked_text.alias("text"))
-    parsed = snapshot(narrow, columnar=True, n_skipped=F.count_if(~is_ok))
+    counts = F.col("lang").isin(*lexicon.languages) & _reaches_days(days) & mentions_any("text", terms)
+    # A line that does not count can still be its post's first, so it stays, but without its text.
+    columns = ["line_id", "status", "post_id", "created_at", "lang", F.when(counts, F.col("text")).alias("text")]
+    with repeated_keys_allowed(lines.sparkSession):
+        parsed = snapshot(parse_archive(lines).select(*columns), columnar=True, n_skipped=F.count_if(~is_ok))
+    if days is not None and parsed.totals["n_skipped"] == parsed.n_rows:
+        raise ValueError(f"none of the archive's {parsed.n_rows} lines is valid")
     posts = earliest_rows(parsed.rows.where(is_ok), "post_id", "line_id")
     report = window_report(scored_tags(posts, lexicon), "created_at").withColumn("day", F.to_date("window_end"))
     own_days = []
@@ -94,11 +109,19 @@ def backfill_report(
         own_days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
         report = report.where(F.col("day").between(first, last))
     # One file per day and language; it has a row per tick at most.
-    stored_report(lines.sparkSession, output).replace_days(report.repartition("day", "lang"), own_days, ["lang"])
+    stored_report(lines.sparkSession, output).replace(report.repartition("day", "lang"), own_days, ["lang"])
     log.info("skipped %d invalid lines of %d", parsed.totals["n_skipped"], parsed.n_rows)
     return parsed.totals["n_skipped"]
 
 
+def _reaches_days(days: tuple[date, date] | None) -> Column:
+    """Test whether a post was written in a window that may end on one of the days."""
+    if days is None:
+        return F.lit(True)
+    last_end = F.timestamp_add("SECOND", F.lit(SLIDING_MINUTE.length_seconds), "created_at")
+    return (F.to_date(last_end) >= days[0]) & (F.to_date("created_at") <= days[1])
+
+
 def backfill_report_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment report for past days, rebuilt from the raw archive."""
     output = new_folder(spark, "backfill")
@@ -110,19 +133,12 @@ def compact_archive(lines: DataFrame, output: str) -> DataFrame:
     """Publish each post's first valid line as gzipped JSON by day and language; return the counts.
 
     The new version of ``output`` holds the folders ``posts`` and ``invalid``. It is published only
-    if they account for every input line.
+    if they account for every input line, and never replaces an earlier one by nothing.
     """
-    is_ok = F.col("status") == "ok"
-    keyed = parse_archive(lines).select(
-        # Invalid lines get a key of their own, so that one pass parses and sorts out everything.
-        F.struct("post_id", F.when(~is_ok, F.col("line_id"))).alias("key"),
-        *lines.columns,
-        "status",
-        F.to_date("created_at").alias("day"),
-        F.coalesce(F.nullif("lang", F.lit("")), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-    )
-    firsts = earliest_rows(keyed, "key", "line_id", (F.count("*") - 1).alias("n_dropped")).drop("key")
-    sorted_out = snapshot(firsts, columnar=True, n_kept=F.count_if(is_ok), n_dropped=F.sum("n_dropped"))
+    is_ok, versions = F.col("status") == "ok", Versions(lines.sparkSession, output)
+    sorted_out = _sort_out(lines)
+    if not sorted_out.totals["n_kept"] and versions.folders():
+        raise ValueError("none of the archive's lines is valid")
     kept = sorted_out.rows.where(is_ok)
 
     def write(path: str) -> None:
@@ -134,7 +150,7 @@ def compact_archive(lines: DataFrame, output: str) -> DataFrame:
         sorted_out.rows.where(~is_ok).select(*lines.columns, "status").write.parquet(f"{path}/invalid")
         _check_compaction(path, sorted_out, lines.count())
 
-    Versions(lines.sparkSession, output).publish(write)
+    versions.publish(write)
     return kept.groupBy("day", "lang").agg(
         F.count("*").alias("n_posts"),
         F.sum("n_dropped").alias("n_dropped"),
@@ -143,6 +159,22 @@ def compact_archive(lines: DataFrame, output: str) -> DataFrame:
     )
 
 
+def _sort_out(lines: DataFrame) -> Snapshot:
+    """Store each post's first valid line with the number of its repeats, and every invalid line."""
+    is_ok = F.col("status") == "ok"
+    with repeated_keys_allowed(lines.sparkSession):
+        keyed = parse_archive(lines).select(
+            # Invalid lines get a key of their own, so that one pass parses and sorts out everything.
+            F.struct("post_id", F.when(~is_ok, F.col("line_id"))).alias("key"),
+            *lines.columns,
+            "status",
+            F.to_date("created_at").alias("day"),
+            F.coalesce(F.nullif("lang", F.lit("")), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
+        )
+        firsts = earliest_rows(keyed, "key", "line_id", (F.count("*") - 1).alias("n_dropped")).drop("key")
+        return snapshot(firsts, columnar=True, n_kept=F.count_if(is_ok), n_dropped=F.sum("n_dropped"))
+
+
 def _check_compaction(path: str, sorted_out: Snapshot, n_input: int) -> None:
     spark = sorted_out.rows.sparkSession
     n_posts = spark.read.text(f"{path}/posts", lineSep="\n", recursiveFileLookup=True).count()

@@ -1,67 +1,36 @@
 """Discovering which fields the raw JSON archive holds."""
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodring.functions.arrays import bind
+from moodring.functions.json_values import MAX_DEPTH, fields, nesting_depth, repeated_keys_allowed
 from moodring.sources.tables import read_table
-
-_FIELD_COUNTS = "path STRING, json_type STRING, n_lines BIGINT, first_line_id BIGINT"
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "integer",
-    float: "float",
-    bool: "boolean",
-    type(None): "null",
-}
+from moodring.workspace import materialize
 
 
 def count_fields(lines: DataFrame) -> DataFrame:
     """Count the lines that hold each path and JSON type, at any depth; skip lines that are no object.
 
-    A path joins keys with '.', and array elements add '[]'. Spark's own inference merges conflicting
-    types and counts nothing, so each task walks its lines in Python and emits one row per field.
+    Spark's own inference merges conflicting types and counts nothing. Lines that nest deeper than its
+    parser allows are counted under the empty path, with the type 'too_deep'.
     """
+    payload = F.col("payload")
+    is_too_deep = payload.rlike(r"\A\s*\{") & (nesting_depth(payload) > MAX_DEPTH)
+    too_deep = F.when(is_too_deep, F.array(F.struct(F.lit("").alias("path"), F.lit("too_deep").alias("json_type"))))
+    with repeated_keys_allowed(lines.sparkSession):
+        found = lines.select("line_id", F.inline(F.coalesce(_distinct(fields(payload)), too_deep)))
+        by_field = found.groupBy("path", "json_type")
+        return materialize(by_field.agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")))
+
 
-    def fields_of(payload: str) -> set[tuple[str, str]]:
-        try:
-            # int() refuses NaN and Infinity, which Python would accept; len() spares converting digits.
-            document = json.loads(payload, parse_constant=int, parse_int=len)
-        except (ValueError, RecursionError):
-            return set()
-        found, pending = set(), list(document.items())
-        while pending:
-            path, value = pending.pop()
-            found.add((path, _JSON_TYPES[type(value)]))
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", child) for key, child in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", child) for child in value]
-        return found
+def _distinct(structs: Column) -> Column:
+    """Drop repeats by sorting; on structs, ``array_distinct`` would compare all pairs."""
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            line_ids: dict[tuple[str, str], list[int]] = {}
-            for line_id, payload in zip(batch["line_id"].to_pylist(), batch["payload"].to_pylist()):
-                for field in fields_of(payload):
-                    line_ids.setdefault(field, []).append(line_id)
-            # A key may hold half a surrogate pair, which UTF-8 cannot carry.
-            counts = [
-                (path.encode(errors="replace").decode(), json_type, len(ids), min(ids))
-                for (path, json_type), ids in line_ids.items()
-            ]
-            if counts:
-                yield pa.record_batch(list(zip(*counts)), names=["path", "json_type", "n_lines", "first_line_id"])
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: ~item.eqNullSafe(F.get(ordered, i - 1)))
 
-    objects = lines.where(F.col("payload").rlike(r"\A\s*\{")).select("line_id", "payload")
-    by_field = objects.mapInArrow(count_batches, _FIELD_COUNTS).groupBy("path", "json_type")
-    return by_field.agg(F.sum("n_lines").alias("n_lines"), F.min("first_line_id").alias("first_line_id"))
+    return bind(F.sort_array(structs), without_repeats)
 
 
 def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:

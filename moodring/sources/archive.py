@@ -1,13 +1,15 @@
 """The raw archive: one post per line, as JSON in the field names of the posting service."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodring.functions.clock import from_epoch_micros
+from moodring.functions.json_values import of_type, parse_whole
 from moodring.functions.text import is_blank
-from moodring.operators.ordering import number_rows
+from moodring.operators.joins import lookup_join
 from moodring.operators.rows import computed_once
 from moodring.sources.tables import is_table, read_table_at
+from moodring.workspace import snapshot
 
 # The declared schema. Values stay VARIANT until their JSON type has been checked.
 ARCHIVED_POST = (
@@ -23,10 +25,11 @@ def load_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read plain or compressed line files as ``(line_id, file_name, payload)``.
+    """Read plain or compressed line files as ``(line_id, file_name, line_no, payload)``.
 
-    Lines are numbered through the files in name order, so ids stay the same as long as new files
-    sort after the old ones.
+    ``line_no`` counts from 1 in each file, and with ``file_name`` identifies a line for good. ``line_id``
+    counts through the files in name order, so it changes when files come or go. A first pass counts the
+    lines of each block of a file, and no payload is shuffled or copied to number them.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -34,8 +37,22 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("payload"),
     )
-    numbered = number_rows(lines, [], ["file_name", "block", "position"], "line_id")
-    return numbered.select("line_id", "file_name", "payload")
+    blocks = lines.groupBy("file_name", "block").agg(F.min("position").alias("first"), F.count("*").alias("n_lines"))
+
+    def lines_before(order: WindowSpec) -> Column:
+        return F.sum("n_lines").over(order) - F.col("n_lines")
+
+    offsets = {
+        "in_folder": lines_before(Window.partitionBy(F.lit(0)).orderBy("file_name", "block")),
+        "in_file": lines_before(Window.partitionBy("file_name").orderBy("block")),
+    }
+    placed = lookup_join(lines, snapshot(blocks.withColumns(offsets)), ["file_name", "block"])
+    number = F.col("position") - F.col("first") + 1
+    checked = F.when(number.between(1, F.col("n_lines")), number).otherwise(
+        F.raise_error("the archive's files were split differently between two passes; run the job again")
+    )
+    line_id, line_no = (checked + F.col(offset) for offset in offsets)
+    return placed.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "payload")
 
 
 def parse_archive(lines: DataFrame) -> DataFrame:
@@ -43,10 +60,9 @@ def parse_archive(lines: DataFrame) -> DataFrame:
 
     The other statuses are 'blank', 'malformed' (not one complete JSON object), 'bad_id' and
     'bad_time'. Lines are read as VARIANT because Spark's struct reader turns numbers and objects
-    into strings and cannot tell a wrongly typed field from a damaged line. The session is set to
-    accept repeated keys in VARIANT values; the last value counts.
+    into strings and cannot tell a wrongly typed field from a damaged line. A line with a repeated key
+    is malformed, except under ``repeated_keys_allowed``.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = _with_post(lines).withColumns({"post_id": _integer("id"), "created_ms": _integer("createdAt")})
     status = (
         F.when(is_blank("payload"), "blank")
@@ -69,26 +85,13 @@ def parse_archive(lines: DataFrame) -> DataFrame:
 
 
 def _with_post(lines: DataFrame) -> DataFrame:
-    """Add the payload as ``_post``, in the declared schema, if it is exactly one JSON object.
-
-    Spark's parser stops after the first value and ignores the rest of a line. The payload is
-    therefore parsed inside an array that ends with its own hash: the hash comes out as the second
-    element only if the payload was a single value.
-    """
-    seal = F.xxhash64("payload")
-    envelope = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = computed_once(lines, _envelope=F.try_parse_json(envelope))
-    is_single_value = F.try_variant_get("_envelope", "$[1]", "BIGINT") == seal
-    return computed_once(parsed, _post=F.when(is_single_value, F.try_variant_get("_envelope", "$[0]", ARCHIVED_POST)))
+    """Add the payload as ``_post``, in the declared schema, if it is exactly one JSON object."""
+    return computed_once(lines, _post=parse_whole(F.col("payload")).try_cast(ARCHIVED_POST))
 
 
 def _integer(path: str) -> Column:
-    return _of_type(F.col(f"_post.{path}"), "BIGINT")
+    return of_type(F.col(f"_post.{path}"), "BIGINT")
 
 
 def _string(path: str) -> Column:
-    return _of_type(F.col(f"_post.{path}"), "STRING")
-
-
-def _of_type(value: Column, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == data_type, value.cast(data_type))
+    return of_type(F.col(f"_post.{path}"), "STRING")

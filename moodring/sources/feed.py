@@ -8,18 +8,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from moodring.functions.clock import from_epoch_micros, from_instant, time_literal
+from moodring.functions.clock import epoch_micros, floor_div, from_epoch_micros, from_instant, time_literal
 from moodring.sources.tables import POSTS
 
 # The first two hold the columns of the table ``posts``; the third is a post per line as the service sends it.
 FEED_FORMATS = ("parquet", "json", "service-json")
 
-# The service's fields, and the time of arrival that a collector may add to them.
+# The service's fields, and the exact times of writing and arrival that a collector may add to them.
 SERVICE_POST = (
     "id BIGINT, createdAt BIGINT, lang STRING, text STRING, source STRING, inReplyToStatusId BIGINT, "
     "user STRUCT<id: BIGINT, followersCount: INT>, place STRUCT<countryCode: STRING, name: STRING>, "
-    "retweetedStatus STRUCT<id: BIGINT, user: STRUCT<id: BIGINT>>, received_at TIMESTAMP_NTZ"
+    "retweetedStatus STRUCT<id: BIGINT, user: STRUCT<id: BIGINT>>, created_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
 )
 
 # Spark's default JSON time format stops at milliseconds.
@@ -33,14 +35,22 @@ def read_feed(
     spark: SparkSession, source: str, file_format: str = "parquet", max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files in ``source``, oldest first, as a stream of posts and keep-alives."""
-    reader = spark.readStream
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = _file_reader(spark, max_files_per_batch)
     if file_format == "service-json":
         return from_service_json(reader.text(source).withColumn("timestamp", F.col("_metadata.file_modification_time")))
     return reader.schema(POSTS).format(file_format).options(**JSON_OPTIONS).load(source)
 
 
+def read_raw_feed(spark: SparkSession, source: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Follow the service's JSON lines in ``source`` unparsed, as a stream of ``payload``."""
+    return _file_reader(spark, max_files_per_batch).text(source).toDF("payload")
+
+
+def _file_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
+
+
 def from_service_json(messages: DataFrame) -> DataFrame:
     """Turn messages of ``value`` and ``timestamp``, the columns of Spark's Kafka source, into a feed.
 
@@ -48,28 +58,61 @@ def from_service_json(messages: DataFrame) -> DataFrame:
     """
     parsed = F.from_json(F.col("value").cast("string"), SERVICE_POST, JSON_OPTIONS)
     fields = messages.select(parsed.alias("post"), "timestamp").select("post.*", "timestamp")
+    defaults = {
+        "received_at": F.coalesce("received_at", from_instant("timestamp")),
+        "inReplyToStatusId": F.nullif("inReplyToStatusId", F.lit(-1)),
+    }
+    return from_service_fields(fields.withColumns(defaults))
+
+
+def from_service_fields(fields: DataFrame) -> DataFrame:
+    """Turn the columns of ``SERVICE_POST`` into those of the table ``posts``."""
     return fields.select(
         F.col("id").alias("post_id"),
-        from_epoch_micros(F.try_multiply("createdAt", F.lit(1000))).alias("created_at"),
-        F.coalesce("received_at", from_instant("timestamp")).alias("received_at"),
+        F.coalesce("created_at", from_epoch_micros(F.try_multiply("createdAt", F.lit(1000)))).alias("created_at"),
+        "received_at",
         F.col("user.id").alias("user_id"),
         "lang",
         "text",
         F.col("user.followersCount").alias("followers"),
         F.col("retweetedStatus.id").alias("repost_of_id"),
         F.col("retweetedStatus.user.id").alias("repost_of_user_id"),
-        F.nullif("inReplyToStatusId", F.lit(-1)).alias("reply_to_id"),
+        F.col("inReplyToStatusId").alias("reply_to_id"),
         F.col("source").alias("client_app"),
         F.col("place").cast("STRUCT<country_code: STRING, town: STRING>").alias("place"),
     )
 
 
+def to_service_fields(posts: DataFrame) -> DataFrame:
+    """Undo ``from_service_fields``."""
+    is_repost = F.coalesce("repost_of_id", "repost_of_user_id").isNotNull()
+    fields = F.struct(
+        "post_id",
+        floor_div(epoch_micros("created_at"), 1000),
+        "lang",
+        "text",
+        "client_app",
+        "reply_to_id",
+        F.struct("user_id", "followers"),
+        "place",
+        F.when(is_repost, F.struct("repost_of_id", F.struct("repost_of_user_id"))),
+        "created_at",
+        "received_at",
+    )
+    return posts.select(fields.cast(StructType.fromDDL(SERVICE_POST)).alias("post")).select("post.*")
+
+
 def deliveries(feed: DataFrame) -> DataFrame:
     """Drop the keep-alives."""
     return feed.where(F.col("post_id").isNotNull())
 
 
+def keep_alive(spark: SparkSession, time: datetime) -> DataFrame:
+    """Return a keep-alive for the UTC ``time``."""
+    return spark.range(1, numPartitions=1).select(time_literal(time).alias("received_at"))
+
+
 def send_keep_alive(spark: SparkSession, source: str, time: datetime, file_format: str = "parquet") -> None:
     """Add a keep-alive for the UTC ``time`` to the feed in ``source``."""
-    row = spark.range(1, numPartitions=1).select(time_literal(time).alias("received_at"))
-    row.write.format(file_format.removeprefix("service-")).options(**JSON_OPTIONS).mode("append").save(source)
+    writer = keep_alive(spark, time).write.format(file_format.removeprefix("service-"))
+    writer.options(**JSON_OPTIONS).mode("append").save(source)

@@ -21,6 +21,7 @@ SCHEMAS = {
     "post_deletions": "post_id BIGINT, user_id BIGINT, notified_at TIMESTAMP_NTZ",
     "capture_runs": "run_id BIGINT, site STRING, started_at TIMESTAMP_NTZ",
     "console_lines": "run_id BIGINT, line_no BIGINT, line STRING",
+    "sentence_model": "word STRING, lang STRING, word_role STRING, valence INT",
 }
 
 

@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 
 from moodring.functions.clock import from_epoch_micros, tick_of, time_literal
 from moodring.functions.formats import BATCH_NAME, fill
+from moodring.functions.json_values import fields, of_type, parse_whole, repeated_keys_allowed
 from moodring.operators.posts import TRACKED_TERMS, tracked
+from moodring.operators.rows import computed_once
 from moodring.sinks.versions import Versions
-from moodring.sources.feed import JSON_OPTIONS, deliveries
-from moodring.sources.tables import POSTS
-from moodring.streaming.replay import replay
+from moodring.sources.archive import parse_archive
+from moodring.sources.feed import JSON_OPTIONS, SERVICE_POST, deliveries, from_service_fields, to_service_fields
+from moodring.sources.tables import POSTS, read_table
+from moodring.streaming.replay import Recording, replay, replay_streams
 from moodring.streaming.run import BATCH_SECONDS, LiveRun
+from moodring.workspace import materialize
 
 
 def start_json_archive(feed: DataFrame, run: LiveRun, terms: Sequence[str] = TRACKED_TERMS) -> None:
-    """Append every tracked delivery to ``archive`` as a gzip-compressed JSON line."""
-    writer = tracked(deliveries(feed), terms).writeStream.format("json")
+    """Append every tracked delivery to ``archive`` as a gzip-compressed JSON line.
+
+    The lines have the service's field names, so that the archive jobs can read them, and the exact times.
+    """
+    writer = to_service_fields(tracked(deliveries(feed), terms)).writeStream.format("json")
     run.start(writer.options(path=run.path("archive"), compression="gzip", **JSON_OPTIONS), "archive")
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read archived posts back exactly as they were delivered; a damaged line is an error."""
-    return spark.read.schema(POSTS).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
+    return from_service_fields(spark.read.schema(SERVICE_POST).options(mode="FAILFAST", **JSON_OPTIONS).json(path))
 
 
 def archive_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +40,39 @@ def archive_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived.select("*", F.col("place").isNotNull().alias("has_place"), "place.*").drop("place")
 
 
+def start_raw_archive(raw_feed: DataFrame, run: LiveRun, terms: Sequence[str] = TRACKED_TERMS) -> None:
+    """Append the service's own JSON of every valid, tracked post to ``archive``, whole and gzip-compressed."""
+    # In valid JSON a line break can only be white space.
+    one_line = F.translate("payload", "\r\n", "  ")
+    with repeated_keys_allowed(run.spark):
+        writer = tracked(parse_archive(raw_feed.select("payload")), terms).select(one_line).writeStream.format("text")
+        run.start(writer.options(path=run.path("archive"), compression="gzip"), "archive")
+
+
+def describe_archived_posts(lines: DataFrame) -> DataFrame:
+    """Show how much of each post an archive holds: its texts, its top-level ``field_names`` and ``n_values``."""
+    members = F.col("post").cast("MAP<STRING, VARIANT>")
+    present = F.map_filter(members, lambda _, value: ~F.is_variant_null(value))
+    values = F.filter(fields(F.col("payload")), lambda field: ~field.json_type.isin("object", "array", "null"))
+    with repeated_keys_allowed(lines.sparkSession):
+        described = computed_once(parse_archive(lines), post=parse_whole(F.col("payload"))).select(
+            "post_id",
+            "created_at",
+            "text",
+            of_type(F.variant_get("post", "$.user.screenName", "VARIANT"), "STRING").alias("screen_name"),
+            of_type(F.variant_get("post", "$.retweetedStatus.text", "VARIANT"), "STRING").alias("original_text"),
+            F.sort_array(F.map_keys(present)).alias("field_names"),
+            F.size(values).alias("n_values"),
+        )
+        return materialize(described, columnar=True)
+
+
+def archive_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked posts as read back from the raw archive that a replay of the service's lines writes."""
+    run = replay_streams([Recording(read_table(spark, data_dir, "archive_lines"), F.col("line_id"))], start_raw_archive)
+    return describe_archived_posts(spark.read.text(run.path("archive")).toDF("payload"))
+
+
 def _hour_folder(time: Column) -> Column:
     """Write the hour as the number yyyyMMddHH."""
     return ((F.year(time).cast("long") * 100 + F.month(time)) * 100 + F.dayofmonth(time)) * 100 + F.hour(time)

@@ -5,11 +5,15 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
+
+from moodring.functions.json_values import repeated_keys_allowed
 from moodring.plans.archive import IngestedArchive, backfill_report, compact_archive, stored_report
 from moodring.plans.archive_schema import count_fields
 from moodring.plans.captures import extract_reports
 from moodring.plans.corrections import PostStore, PublishedReport
 from moodring.plans.posts import export_one_line_texts
+from moodring.session import session_settings
 from moodring.sinks.retention import superseded_paths
 from moodring.sinks.versions import Versions
 from moodring.sources.archive import parse_archive, read_archive_files
@@ -42,8 +46,10 @@ def test_archive_lines_are_parsed_strictly(spark):
         '{"id":1,"createdAt":0,"x":NaN}': ("malformed", None, None),
         "{'id':1,'createdAt':0}": ("malformed", None, None),
     }
-    parsed = rows_of(parse_archive(archive(spark, list(cases))), "line_id", "status", "post_id", "user_id")
+    with repeated_keys_allowed(spark):
+        parsed = rows_of(parse_archive(archive(spark, list(cases))), "line_id", "status", "post_id", "user_id")
     assert [row[1:] for row in parsed] == list(cases.values())
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_fields_are_counted_once_per_line_at_any_depth(spark):
@@ -59,6 +65,14 @@ def test_fields_are_counted_once_per_line_at_any_depth(spark):
     ]
 
 
+def test_lines_too_deep_to_parse_are_counted(spark, tmp_path, caplog):
+    nested = [f'{{"id":1,"createdAt":0,"k1234567890123":{"[" * depth}"[[{{"{"]" * depth}}}' for depth in (900, 12_000)]
+    counts = rows_of(count_fields(archive(spark, nested)))
+    assert counts[0] == ("", "too_deep", 1, 1) and counts[-1] == ("k1234567890123" + "[]" * 900, "string", 1, 0)
+    IngestedArchive(spark, str(tmp_path)).ingest(archive(spark, nested))
+    assert "1 lines nest deeper" in caplog.text
+
+
 def test_archive_files_are_numbered_in_name_order(spark, tmp_path):
     (tmp_path / "b.json").write_text("four\nfive")
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(b"one\n\nthree\n"))
@@ -75,6 +89,41 @@ def test_ingesting_again_adds_only_new_lines(spark, tmp_path):
     assert rows_of(ingested.quarantine(), "line_id", "status", "payload") == [(1, "malformed", "cut {")]
 
 
+def test_every_line_of_every_file_is_ingested_once_as_files_come_and_go(spark, tmp_path):
+    ingested = IngestedArchive(spark, f"{tmp_path}/table")
+
+    def add_and_ingest(name: str, post_ids: range, split_bytes: int) -> None:
+        file = tmp_path / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("\n".join(line(post_id, 0) for post_id in post_ids))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            ingested.ingest(read_archive_files(spark, str(file.parent)))
+
+    add_and_ingest("first/h02.json", range(10, 20), 200)
+    add_and_ingest("first/h01.json", range(10), 10_000)
+    (tmp_path / "first/h01.json").unlink()
+    add_and_ingest("first/h03.json", range(20, 30), 300)
+    add_and_ingest("second/h02.json", range(30, 40), 10_000)
+    assert rows_of(ingested.posts(), "post_id", "line_id") == [(n, n % 10 + 1) for n in range(40)]
+
+
+def test_an_archive_without_a_valid_line_replaces_nothing(spark, tmp_path, lexicon):
+    good, junk, day = archive(spark, [line(1, 0)]), archive(spark, ['{"post_id":1}']), date(1970, 1, 1)
+    backfill_report(good, lexicon, f"{tmp_path}/report")
+    compact_archive(good, f"{tmp_path}/compacted")
+    with pytest.raises(ValueError, match="is valid"):
+        backfill_report(junk, lexicon, f"{tmp_path}/report", (day, day))
+    with pytest.raises(ValueError, match="is valid"):
+        compact_archive(junk, f"{tmp_path}/compacted")
+    assert stored_report(spark, f"{tmp_path}/report").read().count() == 12
+
+
+def test_a_backfilled_day_includes_the_last_minute_of_the_day_before(spark, tmp_path, lexicon):
+    late_post = json.dumps({"id": 1, "createdAt": DAY_MS - 60_000, "lang": "en", "text": "covid good #a"})
+    backfill_report(archive(spark, [late_post]), lexicon, str(tmp_path), (date(1970, 1, 2), date(1970, 1, 2)))
+    assert rows_of(stored_report(spark, str(tmp_path)).read(), "day", "n_pairs") == [(date(1970, 1, 2), 1)]
+
+
 def test_backfill_replaces_its_own_days_and_counts_skipped_lines(spark, tmp_path, lexicon):
     output = str(tmp_path)
     first = [line(1, 0), line(2, 1), line(3, 1, "covid bom #a", "pt"), line(4, 2), None, "{}"]
@@ -137,3 +186,17 @@ def test_deleted_posts_stay_out_and_leave_no_copy_in_use(spark, tmp_path):
     removable = tuple(superseded_paths(spark, str(tmp_path)))
     remaining = [str(file) for file in (tmp_path / "posts").rglob("*.parquet") if not str(file).startswith(removable)]
     assert rows_of(spark.read.parquet(*remaining), "post_id") == [(2,), (3,)]
+
+
+def test_a_correction_rewrites_only_the_bucket_that_it_hits(spark, tmp_path):
+    def written_by(version: int) -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{tmp_path}/posts/version={version}"), "post_id")
+
+    store = PostStore(spark, str(tmp_path), posts_per_bucket=3)
+    store.add_posts(frame(spark, "posts", [post(n, second=10) for n in range(12)]))
+    store.delete(frame(spark, "post_deletions", [{"post_id": 4}]))
+    store.add_posts(frame(spark, "posts", [post(20), post(0, "later", 11)]))
+    store.add_posts(frame(spark, "posts", [post(10, "earlier", 9)]))
+    assert [written_by(version) for version in (2, 3, 4)] == [[(3,), (5,)], [(20,)], [(9,), (10,), (11,)]]
+    texts = rows_of(store.read(), "post_id", "text")
+    assert texts == [(n, "earlier" if n == 10 else "covid good #a") for n in [*range(12), 20] if n != 4]
