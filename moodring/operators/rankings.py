@@ -22,18 +22,23 @@ def pair_order() -> list[Column]:
     return [F.desc("n_posts"), F.asc("hashtag"), F.asc("score")]
 
 
+def leading_pairs(pair_counts: DataFrame, lengths: Mapping[str, int] = RANKING_LENGTHS) -> DataFrame:
+    """Keep each window's leading pairs, with their ``rank`` and printed ``line``."""
+    own_lengths = [F.when(F.col("lang") == lang, length) for lang, length in lengths.items()]
+    length = F.coalesce(*own_lengths, F.lit(DEFAULT_RANKING_LENGTH))
+    leading = top_rows(pair_counts, RANKING, pair_order(), max([DEFAULT_RANKING_LENGTH, *lengths.values()]))
+    return leading.where(F.col("rank") <= length).withColumn("line", ranking_line())
+
+
 def rank_leading_pairs(pair_counts: DataFrame, lengths: Mapping[str, int] = RANKING_LENGTHS) -> DataFrame:
-    """Keep each window's leading pairs, with ``rank``, the window's ``n_pairs`` and the printed ``line``.
+    """Return the ``leading_pairs`` with their window's ``n_pairs``.
 
     ``pair_counts`` is read twice, so that a busy window is reduced to its count and to its leaders
     before anything is shuffled.
     """
-    own_lengths = [F.when(F.col("lang") == lang, length) for lang, length in lengths.items()]
-    length = F.coalesce(*own_lengths, F.lit(DEFAULT_RANKING_LENGTH))
-    leading = top_rows(pair_counts, RANKING, pair_order(), max([DEFAULT_RANKING_LENGTH, *lengths.values()]))
     totals = pair_counts.groupBy(*RANKING).agg(F.count("*").alias("n_pairs"))
-    ranked = leading.where(F.col("rank") <= length).join(totals, list(RANKING))
-    return ranked.select(*RANKING, "rank", "score", "hashtag", "n_posts", "n_pairs", ranking_line().alias("line"))
+    ranked = leading_pairs(pair_counts, lengths).join(totals, list(RANKING))
+    return ranked.select(*RANKING, "rank", "score", "hashtag", "n_posts", "n_pairs", "line")
 
 
 def printed_rankings(rankings: DataFrame, window: SlidingWindow) -> DataFrame:

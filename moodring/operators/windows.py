@@ -45,21 +45,26 @@ class SlidingWindow:
 SLIDING_MINUTE = SlidingWindow()
 
 
-def pair_figures() -> list[Column]:
-    """Aggregate one row per distinct pair to the report's ``n_pairs`` and ``score_sum``.
-
-    A pair adds its score once, however many posts carry it.
-    """
-    return [F.count("*").alias("n_pairs"), F.sum("score").alias("score_sum")]
+def as_ticks(tagged: DataFrame, time: str, window: SlidingWindow, keys: Sequence[str] = ("lang",)) -> DataFrame:
+    """Reduce each row to ``keys``, its pair, its ``tick`` and an ``n_posts`` of 1; such rows can be summed."""
+    return tagged.select(*keys, "score", "hashtag", window.tick(time).alias("tick"), F.lit(1).alias("n_posts"))
 
 
 def pair_counts(tagged: DataFrame, time: str, window: SlidingWindow = SLIDING_MINUTE) -> DataFrame:
     """Count rows per ``(lang, window_end, score, hashtag)``, per tick first and then per window."""
-    pair = ["score", "hashtag"]
-    ticks = tagged.groupBy("lang", *pair, window.tick(time).alias("tick")).count()
-    spread = ticks.withColumn("number", F.explode(window.covering(F.col("tick"))))
-    counts = spread.groupBy("lang", "number", *pair).agg(F.sum("count").alias("n_posts"))
-    return counts.select("lang", window.end(F.col("number")), *pair, "n_posts")
+    by_tick = as_ticks(tagged, time, window).groupBy("lang", "score", "hashtag", "tick")
+    return pair_counts_of_ticks(by_tick.agg(F.sum("n_posts").alias("n_posts")), window)
+
+
+def pair_counts_of_ticks(ticks: DataFrame, window: SlidingWindow, numbers: range | None = None) -> DataFrame:
+    """Add up counts per tick for all windows, or for those with the given ``numbers``."""
+    spread = _only(ticks.withColumn("number", F.explode(window.covering(F.col("tick")))), numbers)
+    counts = spread.groupBy("lang", "number", "score", "hashtag").agg(F.sum("n_posts").alias("n_posts"))
+    return counts.select("lang", window.end(F.col("number")), "score", "hashtag", "n_posts")
+
+
+def _only(rows: DataFrame, numbers: range | None) -> DataFrame:
+    return rows if numbers is None else rows.where(F.col("number").between(numbers.start, numbers.stop - 1))
 
 
 def window_report(
@@ -71,7 +76,16 @@ def window_report(
 ) -> DataFrame:
     """Report ``n_pairs`` and ``score_sum`` per key and non-empty window.
 
-    ``count_posts`` adds ``n_posts`` and ``weighted_score``, in which every row counts.
+    A pair adds its score once, however many posts carry it. ``count_posts`` adds ``n_posts`` and
+    ``weighted_score``, in which every row counts.
+    """
+    return report_of_ticks(as_ticks(tagged, time, window, keys), window, keys, count_posts)
+
+
+def report_of_ticks(
+    ticks: DataFrame, window: SlidingWindow, keys: Sequence[str], count_posts: bool, numbers: range | None = None
+) -> DataFrame:
+    """Compute ``window_report`` from counts per tick, for all windows or those with the given ``numbers``.
 
     No row is copied into each of its windows, so the cost does not depend on the window's length.
     The windows are taken in blocks of ``n_ticks``, and a row reaches only its own block and the
@@ -81,7 +95,7 @@ def window_report(
     figures = {"n_pairs": F.col("as_pair"), "score_sum": F.col("as_pair") * F.col("score")}
     if count_posts:
         figures |= {"n_posts": F.col("as_posts"), "weighted_score": F.col("as_posts") * F.col("score")}
-    steps = _presence_steps(tagged, time, window, keys, count_posts)
+    steps = _presence_steps(ticks, window, keys, count_posts)
     changes = steps.groupBy(*keys, "block", "number").agg(
         *(F.sum(value * F.col("sign")).alias(name) for name, value in figures.items())
     )
@@ -90,20 +104,17 @@ def window_report(
     running = [F.sum(name).over(in_block).alias(name) for name in figures]
     stretches = changes.select(*keys, "number", until.alias("until"), *running).where(F.col("n_pairs") > 0)
     windows = stretches.withColumn("number", F.explode(F.sequence("number", F.col("until") - 1)))
-    return windows.select(*keys, window.end(F.col("number")), *figures)
+    return _only(windows, numbers).select(*keys, window.end(F.col("number")), *figures)
 
 
-def _presence_steps(
-    tagged: DataFrame, time: str, window: SlidingWindow, keys: Sequence[str], count_posts: bool
-) -> DataFrame:
+def _presence_steps(ticks: DataFrame, window: SlidingWindow, keys: Sequence[str], count_posts: bool) -> DataFrame:
     """List the windows (``number``) at which a pair or a tick's posts enter or leave (``sign``).
 
     A block is named by the number of its first window.
     """
     tick, block, n_ticks = F.col("tick"), F.col("block"), window.n_ticks
     own_block = floor_div(tick, n_ticks) * n_ticks
-    uses = tagged.select(*keys, "score", "hashtag", window.tick(time).alias("tick"))
-    reached = uses.withColumn("block", F.explode(F.array(own_block, own_block + n_ticks)))
+    reached = ticks.withColumn("block", F.explode(F.array(own_block, own_block + n_ticks)))
     reached = reached.withColumns(
         {"enters": F.when(tick >= block, tick), "leaves": F.when(tick < block, tick + n_ticks)}
     )
@@ -113,7 +124,7 @@ def _presence_steps(
     else:
         groups = reached.groupBy(*shared, "hashtag")
     presence = groups.agg(
-        F.min("enters").alias("enters"), F.max("leaves").alias("leaves"), F.count("*").alias("n_rows")
+        F.min("enters").alias("enters"), F.max("leaves").alias("leaves"), F.sum("n_posts").alias("n_rows")
     )
 
     def step(number: Column, sign: int, given: str) -> Column:

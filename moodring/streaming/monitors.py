@@ -48,7 +48,7 @@ def start_mood_alerts(
     Writes every minute to ``minutes``, and those whose z-score passes ``threshold`` also to
     ``alerts``. The default threshold is that of a two-sided test at the 1% level.
     """
-    sums = _minute_and_base_sums(scored_on_clock(feed, run, lexicon), base_minutes)
+    sums = _minute_and_base_sums(scored_on_clock(feed, run, lexicon, MINUTE), base_minutes)
     base_posts, base_total = F.col("base_posts"), F.col("base_total")
     # Whole numbers up to here, so that equal scores give a deviation of exactly 0.
     scatter = base_posts.cast("decimal(19,0)") * F.col("base_squares") - base_total.cast("decimal(19,0)") * base_total
@@ -105,7 +105,7 @@ def stream_mood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_hashtag_bursts(feed: DataFrame, run: LiveRun, lexicon: Lexicon, gap_seconds: int = 300) -> None:
     """Append a main hashtag's burst to ``bursts`` once more than ``gap_seconds`` of silence end it."""
     burst = F.session_window("event_time", f"{gap_seconds} seconds")
-    by_burst = opinions_on_clock(feed, run, lexicon).groupBy("lang", "hashtag", burst)
+    by_burst = opinions_on_clock(feed, run, lexicon, step_seconds=1).groupBy("lang", "hashtag", burst)
     bursts = by_burst.agg(
         F.min("received_at").alias("burst_start"),
         F.max("received_at").alias("last_seen"),
@@ -145,7 +145,8 @@ def start_decayed_moods(feed: DataFrame, run: LiveRun, lexicon: Lexicon, half_li
     """
     era_seconds = half_life_seconds * _HALF_LIVES_PER_ERA
     two_eras = F.window("event_time", f"{2 * era_seconds} seconds", f"{era_seconds} seconds")
-    windowed = opinions_on_clock(feed, run, lexicon).select(two_eras, "lang", "hashtag", "score", "received_at")
+    opinions = opinions_on_clock(feed, run, lexicon, era_seconds)
+    windowed = opinions.select(two_eras, "lang", "hashtag", "score", "received_at")
     landmark_us = F.unix_micros("window.end") - era_seconds * MICROS_PER_SECOND
     weight = F.pow(2.0, (epoch_micros("received_at") - landmark_us) / (half_life_seconds * MICROS_PER_SECOND))
     by_hashtag = windowed.withColumn("weight", weight).groupBy("window", "lang", "hashtag")
@@ -176,7 +177,7 @@ def start_heavy_pairs(
     The state is one sketch per language and open hour; see ``HeavyItems``.
     """
     finder = HeavyItems(share, tolerance)
-    by_hour = opinions_on_clock(feed, run, lexicon).groupBy(F.window("event_time", "1 hour"), "lang")
+    by_hour = opinions_on_clock(feed, run, lexicon, HOUR).groupBy(F.window("event_time", "1 hour"), "lang")
     hours = by_hour.agg(finder.top(pair_as_item()).alias("top"), F.count("*").alias("total_posts"))
     heavy = hours.select("*", F.inline(finder.heavy(F.col("top"), F.col("total_posts"))).alias("item", "approx_posts"))
     hour = from_instant("window.start").alias("hour_start")

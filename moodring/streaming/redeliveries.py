@@ -13,7 +13,7 @@ from moodring.functions.clock import HOUR, MICROS_PER_SECOND, floor_div, micros_
 from moodring.operators.joins import lookup_join
 from moodring.sources.feed import deliveries
 from moodring.streaming.replay import replay
-from moodring.streaming.run import LiveRun
+from moodring.streaming.run import LiveRun, batch_time
 from moodring.workspace import snapshot
 
 PASSED = "post_id BIGINT, received_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ, user_id BIGINT, lang STRING, text STRING"
@@ -49,9 +49,7 @@ def _judge_repeats(clocked: DataFrame, memory_seconds: int) -> DataFrame:
     two_periods = F.window("event_time", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds")
     period = floor_div(F.unix_seconds("window.end"), memory_seconds) - 1
     is_current = tick_of("received_at", memory_seconds) == period
-    # In a stream this is the batch's logged time, which stays the same when a batch is run again.
-    this_batch = F.current_timestamp()
-    windowed = clocked.select(two_periods, "post_id", "received_at", this_batch.alias("batch"))
+    windowed = clocked.select(two_periods, "post_id", "received_at", batch_time().alias("batch"))
     histories = windowed.groupBy("window", "post_id").agg(
         F.count("*").alias("n_deliveries"),
         F.min(F.when(is_current, F.col("received_at"))).alias("first_at"),
@@ -60,7 +58,7 @@ def _judge_repeats(clocked: DataFrame, memory_seconds: int) -> DataFrame:
     )
     silence = micros_between("last_before", "first_at")
     is_forgotten = silence.isNull() | (silence > memory_seconds * MICROS_PER_SECOND)
-    passes_at = F.when(is_forgotten & (F.col("first_batch") == this_batch), F.col("first_at"))
+    passes_at = F.when(is_forgotten & (F.col("first_batch") == batch_time()), F.col("first_at"))
     repeated = histories.where((F.col("n_deliveries") > 1) & F.col("first_at").isNotNull())
     return repeated.select("post_id", period.alias("period"), "n_deliveries", passes_at.alias("passes_at"))
 

@@ -1,18 +1,18 @@
-"""Replaying stored posts through a live job, to backtest it or to rebuild its output."""
+"""Replaying stored rows through a live job, to backtest it or to rebuild its output."""
 
 import math
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodring.folders import Folder
 from moodring.functions.clock import epoch_micros
 from moodring.limits import REPLAY_ROWS_PER_CORE
 from moodring.session import session_settings, unless_configured
-from moodring.sources.feed import END_OF_FEED, read_feed, send_keep_alive
-from moodring.sources.tables import read_table, table_path
+from moodring.sources.feed import END_OF_FEED, keep_alive
+from moodring.sources.tables import read_table
 from moodring.streaming.run import LiveRun
 from moodring.workspace import new_folder
 
@@ -25,52 +25,64 @@ _THROWAWAY_CHECKPOINTS = {
 }
 
 
+class Recording(NamedTuple):
+    """The rows of a stream, and a number that rises in their order of arrival."""
+
+    rows: DataFrame
+    arrival: Column
+
+
+def recorded_feed(spark: SparkSession, data_dir: str) -> Recording:
+    """Return a folder's posts, followed by the keep-alive that closes the last windows."""
+    posts, end = read_table(spark, data_dir, "posts"), keep_alive(spark, END_OF_FEED)
+    return Recording(posts.unionByName(end, allowMissingColumns=True), epoch_micros("received_at"))
+
+
 def replay(spark: SparkSession, data_dir: str, job: Callable[..., None], *arguments) -> LiveRun:
-    """Run ``job(feed, run, *arguments)`` over a folder's posts in order of arrival; return the run.
+    """Run ``job(feed, run, *arguments)`` over a folder's posts in order of arrival; return the run."""
+    return replay_streams([recorded_feed(spark, data_dir)], job, *arguments)
+
 
-    Batches are sized to the cluster, which bounds the job's state however large the table is. The
-    feed ends with a keep-alive that closes the last windows.
+def replay_streams(recordings: Sequence[Recording], job: Callable[..., None], *arguments) -> LiveRun:
+    """Run ``job(*streams, run, *arguments)`` over recordings that share one scale of arrival; return the run.
+
+    They are cut into slices sized to the cluster, which bounds the job's state however large they are.
+    The job is started anew for each slice and resumes from its checkpoint.
     """
+    spark = recordings[0].rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     folder = Folder(spark, new_folder(spark, "replay"))
+    cuts = _cuts(recordings[0], cores * REPLAY_ROWS_PER_CORE.of(spark))
+    players = [_Player(recording, cuts, folder / f"stream-{index}") for index, recording in enumerate(recordings)]
     run = LiveRun(spark, f"{folder.path}/output", batch_seconds=None)
     # State is not coalesced at run time, and every state partition writes files in every batch.
     settings = {"spark.sql.shuffle.partitions": str(cores), **unless_configured(spark, _THROWAWAY_CHECKPOINTS)}
-    for feed in _growing_feed(data_dir, folder, cores * REPLAY_ROWS_PER_CORE.of(spark)):
+    for number in range(len(cuts) + 1):
         with session_settings(spark, settings):
-            job(feed, run, *arguments)
+            job(*(player.stream_through(number) for player in players), run, *arguments)
         run.wait()
     return run
 
 
-def _growing_feed(data_dir: str, folder: Folder, rows_per_batch: int) -> Iterator[DataFrame]:
-    """Yield the feed each time a further slice of the posts has been put into it."""
-    spark, inbox = folder.spark, folder / "feed"
-    posts = read_table(spark, data_dir, "posts")
-    n_slices = math.ceil(posts.count() / rows_per_batch)
-    if n_slices <= 1:
-        send_keep_alive(spark, inbox.path, END_OF_FEED)
-        # The table is streamed where it lies. As a pattern, its path may also name a single file.
-        in_place = re.sub(r"([^/]+)$", r"{\1}", table_path(data_dir, "posts"))
-        yield read_feed(spark, in_place).unionByName(read_feed(spark, inbox.path))
-        return
-
-    slices = folder / "slices"
-    _cut_by_arrival(posts, n_slices).write.partitionBy("slice").parquet(slices.path)
-    numbers = sorted(slices.names("slice="), key=int)
-    inbox.create()
-    for number in numbers:
-        (slices / f"slice={number}").rename_to(inbox / f"slice-{number}")
-        if number == numbers[-1]:
-            send_keep_alive(spark, f"{inbox.path}/end", END_OF_FEED)
-        yield read_feed(spark, f"{inbox.path}/*")
-
-
-def _cut_by_arrival(posts: DataFrame, n_slices: int) -> DataFrame:
-    """Add ``slice``, which numbers consecutive stretches of arrival time with about equal rows."""
-    timed = posts.withColumn("arrival", epoch_micros("received_at").cast("double"))
-    cutter = QuantileDiscretizer(
-        numBuckets=n_slices, inputCol="arrival", outputCol="slice", relativeError=0.05 / n_slices
-    )
-    sliced = cutter.fit(timed).transform(timed)
-    return sliced.select(*posts.columns, sliced["slice"].cast("int"))
+def _cuts(recording: Recording, rows_per_slice: int) -> list[float]:
+    """Find the arrivals that part a recording into slices of about equal size."""
+    n_slices = math.ceil(recording.rows.count() / rows_per_slice)
+    shares = [number / n_slices for number in range(1, n_slices)]
+    arrivals = recording.rows.select(recording.arrival.alias("arrival"))
+    return sorted(set(arrivals.approxQuantile("arrival", shares, 0.05 / n_slices))) if shares else []
+
+
+class _Player:
+    """Holds a recording's slices back, and moves one after the other into the folder that its stream follows."""
+
+    def __init__(self, recording: Recording, cuts: list[float], folder: Folder):
+        self._waiting, self._arrived, self._schema = folder / "waiting", folder / "arrived", recording.rows.schema
+        passed = F.filter(F.lit(cuts).cast("ARRAY<DOUBLE>"), lambda cut: cut <= recording.arrival)
+        recording.rows.withColumn("slice", F.size(passed)).write.partitionBy("slice").parquet(self._waiting.path)
+        self._arrived.create()
+
+    def stream_through(self, number: int) -> DataFrame:
+        due = self._waiting / f"slice={number}"
+        if due.exists():
+            due.rename_to(self._arrived / f"slice-{number}")
+        return self._arrived.spark.readStream.schema(self._schema).parquet(self._arrived.path, recursiveFileLookup=True)

@@ -13,51 +13,47 @@ from moodring.operators.scoring import scored_or_null
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sources.feed import deliveries
 from moodring.streaming.replay import replay
-from moodring.streaming.run import LiveRun
+from moodring.streaming.run import LiveRun, batch_time
 from moodring.workspace import Snapshot, snapshot
 
-SEEN_POSTS = "post_id BIGINT, received_us BIGINT, reply_to_id BIGINT, score INT"
+ARRIVALS = "post_id BIGINT, received_us BIGINT, reply_to_id BIGINT, score INT"
 MATCHES = "reply_id BIGINT, parent_id BIGINT, reply_score INT, parent_score INT, stance STRING, delay_us BIGINT"
 
 
 def start_reply_matching(feed: DataFrame, run: LiveRun, lexicon: Lexicon, within_seconds: int = 1800) -> None:
     """Append to ``matches`` each reply that arrived within ``within_seconds`` of its parent, either way.
 
-    A post counts only as first delivered, however late a repeat comes, and one post can draw a large
-    share of all replies. A stream-stream join can neither remember that long nor split a hot key.
-    First deliveries therefore go to the narrow table ``seen_posts``, and a match is written by the
-    batch that brings the later of its two posts.
+    A post counts only as first delivered, however late a repeat comes, so the state store remembers
+    every id; each batch carries its deliveries together with the few ids that were known before. One post
+    can draw a large share of all replies, and a stream-stream join cannot split such a key. New posts
+    therefore go to the narrow table ``arrivals``, and a match is written by the batch that brings the
+    later of its two posts.
     """
     within_us = within_seconds * MICROS_PER_SECOND
-    seen_posts = KeyedTable(run.spark, run.path("seen_posts"), SEEN_POSTS, lambda posts: posts)
+    arrivals = KeyedTable(run.spark, run.path("arrivals"), ARRIVALS, lambda posts: posts)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_deliveries(batch, lexicon)
-        if firsts.n_rows == 0:
+        new = _new_posts(batch, lexicon)
+        if new.n_rows == 0:
             return
-        earlier, span = seen_posts.read(before=batch_id), firsts.totals
-        # Parquet's statistics let both filters skip the files of older batches.
-        same_ids = earlier.where(F.col("post_id").between(span["lowest_id"], span["highest_id"]))
-        recent = earlier.where(F.col("received_us") >= span["earliest_us"] - within_us)
-        new = _without_repeats(firsts, same_ids)
+        # The table lies in order of arrival, so Parquet's statistics let this filter skip all older files.
+        recent = arrivals.read(before=batch_id).where(F.col("received_us") >= new.totals["earliest_us"] - within_us)
         run.write_batch("matches", batch_id, _new_matches(new, recent, within_us).write.parquet)
-        seen_posts.upsert(new.rows, batch_id)
+        arrivals.upsert(new.rows, batch_id)
 
-    columns = ["post_id", "received_at", "reply_to_id", "lang", "text"]
-    run.each_batch(deliveries(feed).select(*columns), "matches", publish)
+    posts = deliveries(feed).select("post_id", "received_at", "reply_to_id", "lang", "text")
+    sightings = posts.withColumn("batch", batch_time()).groupBy("post_id").agg(F.min("batch").alias("first_batch"))
+    known = sightings.where(F.col("first_batch") < batch_time())
+    run.each_cached_batch(posts.unionByName(known, allowMissingColumns=True), "matches", publish, mode="update")
 
 
-def _first_deliveries(batch: DataFrame, lexicon: Lexicon) -> Snapshot:
-    """Reduce a batch to one narrow row per post, and measure the ids and times that it spans."""
+def _new_posts(batch: DataFrame, lexicon: Lexicon) -> Snapshot:
+    """Reduce a batch to one narrow row for each scored post that no earlier batch had."""
+    is_known = F.col("first_batch").isNotNull()
     received_us = epoch_micros("received_at").alias("received_us")
-    scored = scored_or_null(batch, lexicon).select("post_id", received_us, "reply_to_id", "score")
-    span = {"lowest_id": F.min("post_id"), "highest_id": F.max("post_id"), "earliest_us": F.min("received_us")}
-    return snapshot(earliest_rows(scored, "post_id", "received_us"), columnar=True, **span)
-
-
-def _without_repeats(firsts: Snapshot, earlier: DataFrame) -> Snapshot:
-    repeats = lookup_join(earlier.select("post_id"), firsts, ["post_id"], "left_semi")
-    return snapshot(firsts.rows.join(repeats, "post_id", "left_anti"), columnar=True)
+    scored = scored_or_null(batch.where(~is_known), lexicon).select("post_id", received_us, "reply_to_id", "score")
+    new = earliest_rows(scored, "post_id", "received_us").join(batch.where(is_known), "post_id", "left_anti")
+    return snapshot(new.where(F.col("score").isNotNull()), columnar=True, earliest_us=F.min("received_us"))
 
 
 def _new_matches(new: Snapshot, recent: DataFrame, within_us: int) -> DataFrame:
@@ -81,15 +77,14 @@ def _new_matches(new: Snapshot, recent: DataFrame, within_us: int) -> DataFrame:
 
 
 def _as_replies(posts: DataFrame) -> DataFrame:
-    replies = posts.where(F.col("score").isNotNull() & (F.col("reply_to_id") != F.col("post_id")))
+    replies = posts.where(F.col("reply_to_id") != F.col("post_id"))
     return replies.select("post_id", "reply_to_id", "score", "received_us").toDF(
         "reply_id", "parent_id", "reply_score", "reply_us"
     )
 
 
 def _as_parents(posts: DataFrame) -> DataFrame:
-    scored = posts.where(F.col("score").isNotNull())
-    return scored.select("post_id", "score", "received_us").toDF("parent_id", "parent_score", "parent_us")
+    return posts.select("post_id", "score", "received_us").toDF("parent_id", "parent_score", "parent_us")
 
 
 def stream_reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,28 @@
 """The sliding-window reports on the live feed. A window is written once, when the clock has passed it."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.clock import from_instant, to_instant
+from moodring.folders import Folder
+from moodring.functions.clock import from_instant
 from moodring.functions.formats import pair_line, report_line
 from moodring.functions.text import mentions_any
 from moodring.operators.lexicon import Lexicon, read_lexicon
-from moodring.operators.posts import LATE_AFTER_SECONDS, TRACKED_TERMS, is_late, language_or_unknown, tracked
+from moodring.operators.posts import LATE_AFTER_SECONDS, TRACKED_TERMS, is_late, language_or_unknown
 from moodring.operators.rankings import RANKING_LENGTHS, printed_rankings, rank_leading_pairs
-from moodring.operators.scoring import tagged_opinions
-from moodring.operators.terms import MATCHES, TermTable, by_topic
-from moodring.operators.windows import SLIDING_MINUTE, SlidingWindow, pair_figures
+from moodring.operators.scoring import scored_tags
+from moodring.operators.terms import TermTable, by_topic
+from moodring.operators.windows import SLIDING_MINUTE, SlidingWindow
 from moodring.sources.feed import deliveries
 from moodring.sources.tables import read_table
+from moodring.streaming.feed_clock import reduced_on_clock
 from moodring.streaming.replay import replay
-from moodring.streaming.run import LiveRun
-from moodring.streaming.scoring import opinions_on_clock, scored_on_clock
+from moodring.streaming.run import LiveRun, print_lines
+from moodring.streaming.scoring import tracked_opinions
+from moodring.streaming.sliding import Closing, SlidingPairs
 
 _WINDOW = "lang STRING, window_end TIMESTAMP_NTZ"
 REPORT = f"{_WINDOW}, n_pairs BIGINT, score_sum BIGINT, line STRING"
@@ -29,33 +33,6 @@ TOPIC_REPORT = f"topic STRING, {EVENT_TIME_REPORT}"
 VOLUME = f"{_WINDOW}, n_rows BIGINT, n_tracked BIGINT, n_reposts BIGINT"
 
 
-def _windows(window: SlidingWindow) -> Column:
-    return F.window("event_time", f"{window.length_seconds} seconds", f"{window.slide_seconds} seconds")
-
-
-def _window_end() -> Column:
-    return from_instant("window.end").alias("window_end")
-
-
-def _count_pairs(opinions: DataFrame, window: SlidingWindow, keys: Sequence[str] = ("lang",)) -> DataFrame:
-    """Keep one counter per open window and pair, so that a busy window is spread over all tasks."""
-    return opinions.groupBy(_windows(window), *keys, "score", "hashtag").agg(F.count("*").alias("n_posts"))
-
-
-def _report(opinions: DataFrame, window: SlidingWindow, keys: Sequence[str] = ("lang",)) -> DataFrame:
-    """Reduce each closed window's pair counts to ``n_posts``, ``n_pairs`` and ``score_sum``."""
-    by_window = _count_pairs(opinions, window, keys).groupBy("window", *keys)
-    figures = by_window.agg(F.sum("n_posts").alias("n_posts"), *pair_figures())
-    return figures.select(*keys, _window_end(), "n_posts", "n_pairs", "score_sum")
-
-
-def _tracked_pair_counts(
-    feed: DataFrame, run: LiveRun, lexicon: Lexicon, terms: Sequence[str], window: SlidingWindow
-) -> DataFrame:
-    pairs = _count_pairs(tracked(opinions_on_clock(feed, run, lexicon), terms), window)
-    return pairs.select("lang", _window_end(), "score", "hashtag", "n_posts")
-
-
 def start_report(
     feed: DataFrame,
     run: LiveRun,
@@ -68,18 +45,16 @@ def start_report(
 
     Writes the table ``report`` and the same rows as text in ``lines``; ``console`` also prints them.
     """
-    report = _report(tracked(opinions_on_clock(feed, run, lexicon), terms), window).drop("n_posts")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        run.write_batch("report", batch_id, batch.write.parquet)
+    def publish(closing: Closing) -> None:
         # A batch has one row per language and tick, whatever the number of posts.
-        lines = batch.repartition("lang").sortWithinPartitions("window_end", "lang").select("line")
-        run.write_batch("lines", batch_id, lines.write.text)
+        in_order = closing.report().repartition("lang").sortWithinPartitions("window_end", "lang")
+        report = run.store_batch("report", closing.batch.id, in_order.withColumn("line", report_line()))
+        run.write_batch("lines", closing.batch.id, report.select("line").write.text)
         if console:
-            for row in lines.toLocalIterator():
-                print(row.line, flush=True)
+            print_lines(report.select("line"))
 
-    run.each_cached_batch(report.withColumn("line", report_line()), "report", publish)
+    SlidingPairs(window, count_posts=False).start(feed, run, tracked_opinions(lexicon, terms), publish)
 
 
 def live_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,18 +68,23 @@ def start_rankings(
     lexicon: Lexicon,
     terms: Sequence[str] = TRACKED_TERMS,
     window: SlidingWindow = SLIDING_MINUTE,
+    console: bool = False,
     lengths: Mapping[str, int] = RANKING_LENGTHS,
 ) -> None:
     """Rank the most frequent score-hashtag pairs of each language and window.
 
-    Writes the table ``rankings``, and each ranking under its header as text in ``lines``.
+    Writes the table ``rankings``, and each ranking under its header as text in ``lines``; ``console``
+    also prints them.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rankings = run.store_batch("rankings", batch_id, rank_leading_pairs(batch, lengths))
-        run.write_batch("lines", batch_id, printed_rankings(rankings, window).write.text)
+    def publish(closing: Closing) -> None:
+        rankings = run.store_batch("rankings", closing.batch.id, rank_leading_pairs(closing.pair_counts(), lengths))
+        lines = printed_rankings(rankings, window)
+        run.write_batch("lines", closing.batch.id, lines.write.text)
+        if console:
+            print_lines(lines)
 
-    run.each_cached_batch(_tracked_pair_counts(feed, run, lexicon, terms, window), "rankings", publish)
+    SlidingPairs(window).start(feed, run, tracked_opinions(lexicon, terms), publish)
 
 
 def live_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +100,16 @@ def start_pair_files(
     window: SlidingWindow = SLIDING_MINUTE,
 ) -> None:
     """Save every window's pair counts in the table ``pairs`` and as text in ``output-<lang>``."""
-    counts = _tracked_pair_counts(feed, run, lexicon, terms, window).withColumn("line", pair_line())
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        run.write_batch("pairs", batch_id, batch.write.parquet)
-        for lang in lexicon.list_languages:
-            run.write_batch(f"output-{lang}", batch_id, batch.where(F.col("lang") == lang).select("line").write.text)
+    def publish(closing: Closing) -> None:
+        batch_id = closing.batch.id
+        pairs = run.store_batch("pairs", batch_id, closing.pair_counts().withColumn("line", pair_line()))
+        write_lines = pairs.select("lang", "line").write.partitionBy("lang").text
+        by_language = Folder(run.spark, run.write_batch("_lines", batch_id, write_lines))
+        for lang in by_language.names("lang="):
+            run.adopt_batch(f"output-{lang}", batch_id, by_language / f"lang={lang}")
 
-    run.each_cached_batch(counts, "pairs", publish)
+    SlidingPairs(window).start(feed, run, tracked_opinions(lexicon, terms), publish)
 
 
 def live_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +122,15 @@ def start_topic_report(
 ) -> None:
     """Report on every tracked topic at once into the table ``report``, in place of one job per term."""
     terms = TermTable(track_terms)
-    if terms.is_inline:
-        matched = terms.with_matches(opinions_on_clock(feed, run, lexicon))
-    else:
-        relayed = run.relay(feed, "matched_feed", terms.with_matches, added=f"matches {MATCHES}")
-        matched = opinions_on_clock(relayed, run, lexicon)
-    run.append_table(_report(by_topic(matched), window, keys=["topic", "lang"]), "report")
+
+    def opinions_by_topic(posts: DataFrame) -> DataFrame:
+        return by_topic(terms.with_matches(scored_tags(posts, lexicon)))
+
+    SlidingPairs(window, keys=["topic", "lang"]).start(feed, run, opinions_by_topic, partial(_store_report, run))
+
+
+def _store_report(run: LiveRun, closing: Closing) -> None:
+    run.write_batch("report", closing.batch.id, closing.report().write.parquet)
 
 
 def live_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,14 +148,15 @@ def start_event_time_report(
 ) -> None:
     """Report by time of writing into the table ``report``; set late deliveries aside in ``late``.
 
-    The watermark follows the time of arrival, held back by the allowed delay, and its mark is passed
-    on to the time of writing. Were it to follow the time of writing itself, one post dated in the
-    future would close windows for which posts are still due.
+    Windows close by the time of arrival, held back by the allowed delay. Were they to close by the time
+    of writing itself, one post dated in the future would close windows for which posts are still due.
     """
-    scored = scored_on_clock(feed, run, lexicon, extra_wait_seconds=late_after_seconds)
-    written = to_instant("created_at").alias("event_time", metadata=scored.schema["event_time"].metadata)
-    on_time = scored.where(~is_late(late_after_seconds)).select("lang", "text", "score", written)
-    run.append_table(_report(tagged_opinions(on_time), window), "report")
+
+    def opinions_on_time(posts: DataFrame) -> DataFrame:
+        return scored_tags(posts.where(~is_late(late_after_seconds)), lexicon)
+
+    pairs = SlidingPairs(window, time="created_at", wait_seconds=late_after_seconds)
+    pairs.start(feed, run, opinions_on_time, partial(_store_report, run))
     run.append_table(deliveries(feed).where(is_late(late_after_seconds)), "late")
 
 
@@ -184,18 +170,20 @@ def start_volume(
     feed: DataFrame, run: LiveRun, terms: Sequence[str] = TRACKED_TERMS, window: SlidingWindow = SLIDING_MINUTE
 ) -> None:
     """Count all deliveries, tracked ones and reposts per language and window, into the table ``volume``."""
-    marked = run.on_clock(feed).select(
-        "event_time",
-        language_or_unknown(),
-        mentions_any("text", terms).alias("is_tracked"),
-        F.col("repost_of_id").isNotNull().alias("is_repost"),
-    )
-    counts = marked.groupBy(_windows(window), "lang").agg(
+
+    def mark(posts: DataFrame) -> DataFrame:
+        marks = {"is_tracked": mentions_any("text", terms), "is_repost": F.col("repost_of_id").isNotNull()}
+        return posts.withColumns({"lang": language_or_unknown(), **marks})
+
+    columns = "lang STRING, is_tracked BOOLEAN, is_repost BOOLEAN"
+    windows = F.window("event_time", f"{window.length_seconds} seconds", f"{window.slide_seconds} seconds")
+    counts = reduced_on_clock(feed, run, window.slide_seconds, mark, columns).groupBy(windows, "lang").agg(
         F.count("*").alias("n_rows"),
         F.count_if("is_tracked").alias("n_tracked"),
         F.count_if("is_repost").alias("n_reposts"),
     )
-    run.append_table(counts.select("lang", _window_end(), "n_rows", "n_tracked", "n_reposts"), "volume")
+    window_end = from_instant("window.end").alias("window_end")
+    run.append_table(counts.select("lang", window_end, "n_rows", "n_tracked", "n_reposts"), "volume")
 
 
 def stream_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,11 +21,46 @@ BATCHES_PER_SERIES = 10_000
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def batch_time() -> Column:
+    """Return a stream's logged time of the present batch, which stays the same when the batch is run again."""
+    return F.current_timestamp()
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print a text column in order, fetching one partition at a time."""
+    for (line,) in lines.toLocalIterator():
+        print(line, flush=True)
+
+
+class Handover:
+    """What micro-batches leave for those after them. Of the folders that a run makes, it keeps the last two."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._made: list[Folder] = []
+
+    def before(self, batch_id: int) -> Folder | None:
+        """Return the latest folder left by an earlier batch."""
+        earlier = [number for number in map(int, self._folder.names("batch-")) if number < batch_id]
+        return self._folder / f"batch-{max(earlier)}" if earlier else None
+
+    def leave(self, batch_id: int, write: Write) -> Folder:
+        """Write a batch's folder, unless an earlier attempt did, and return it."""
+        target = self._folder / f"batch-{batch_id}"
+        if not target.exists():
+            write_once(self._folder, f"batch-{batch_id}", write)
+            self._made.append(target)
+        if len(self._made) > 2:
+            self._made.pop(0).remove()
+        return target
+
+
 class LiveRun:
     """Outputs and checkpoints lie below ``output``; a job started on it again resumes where it stopped.
 
     With ``batch_seconds=None`` the job works off what has arrived and ends. ``disorder_seconds`` is
-    how far rows of the feed may lag behind rows delivered earlier, by ``received_at``.
+    how far rows of the feed may lag behind rows delivered earlier, by ``received_at``. With
+    ``ticks_in_silence``, the windows of a running job go on closing while no rows arrive.
     """
 
     def __init__(
@@ -34,25 +69,31 @@ class LiveRun:
         output: str,
         batch_seconds: int | None = BATCH_SECONDS,
         disorder_seconds: int = DISORDER_SECONDS,
+        ticks_in_silence: bool = True,
     ):
         self.spark = spark
         self.queries: list[StreamingQuery] = []
+        self.disorder_seconds = disorder_seconds
+        self.ticks_in_silence = ticks_in_silence and batch_seconds is not None
         self._output = Folder(spark, output)
         self._batch_seconds = batch_seconds
-        self._disorder_seconds = disorder_seconds
 
     def path(self, name: str) -> str:
         """Locate one of the run's outputs."""
         return f"{self._output.path}/{name}"
 
-    def on_clock(self, feed: DataFrame, extra_wait_seconds: int = 0) -> DataFrame:
+    def handover(self, name: str) -> Handover:
+        """Open a place beside the checkpoints for what one batch passes to the next."""
+        return Handover(self._output / f"_handover/{name}")
+
+    def on_clock(self, feed: DataFrame) -> DataFrame:
         """Return the feed's deliveries with a watermark on ``event_time``, their time of arrival.
 
         Catalyst would move later filters below the watermark, and windows would then stay open until
         the next post that passes them all. It moves none past the progress metrics added here, so
         every row advances the clock, keep-alives included.
         """
-        wait = f"{self._disorder_seconds + extra_wait_seconds} seconds"
+        wait = f"{self.disorder_seconds} seconds"
         clocked = feed.withColumn("event_time", to_instant("received_at")).withWatermark("event_time", wait)
         return deliveries(clocked.observe("feed", F.count("post_id").alias("n_deliveries")))
 
@@ -97,27 +138,29 @@ class LiveRun:
 
         self.each_batch(rows, name, handle_cached, mode)
 
-    def relay(self, feed: DataFrame, name: str, extend: Callable[[DataFrame], DataFrame], added: str) -> DataFrame:
-        """Pass every micro-batch through ``extend``, store the result and return that as a stream again.
+    def follow(self, writer: StreamingQuery, name: str, schema: str) -> DataFrame:
+        """Return as a stream the batches that ``writer`` adds to the Parquet output ``name``.
 
         This puts a step that only a batch can do in front of stateful operators, at the cost of one
-        more batch of delay. ``added`` declares the columns that ``extend`` appends.
+        more batch of delay.
         """
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            self.write_batch(name, batch_id, lambda path: extend(batch).write.parquet(path))
-
         (self._output / name).create()
-        first_hop = self.each_batch(feed, name, store)
         if self._batch_seconds is None:
-            first_hop.awaitTermination()
-        reader = self.spark.readStream.schema(f"{feed.schema.toDDL()}, {added}")
-        return reader.parquet(self.path(name), recursiveFileLookup=True)
+            writer.awaitTermination()
+        return self.spark.readStream.schema(schema).parquet(self.path(name), recursiveFileLookup=True)
 
     def write_batch(self, name: str, batch_id: int, write: Write) -> str:
         """Add a batch's folder to the output ``name``, unless an earlier attempt did; return its path."""
-        series = self._output / f"{name}/series={batch_id // BATCHES_PER_SERIES:06d}"
-        return write_once(series, f"batch={batch_id:010d}", write)
+        return write_once(*self._place(name, batch_id), write)
+
+    def adopt_batch(self, name: str, batch_id: int, written: Folder) -> None:
+        """Move a finished folder of this run's output into the output ``name``, as a batch's folder."""
+        series, batch = self._place(name, batch_id)
+        series.create()
+        written.rename_to(series / batch)
+
+    def _place(self, name: str, batch_id: int) -> tuple[Folder, str]:
+        return self._output / f"{name}/series={batch_id // BATCHES_PER_SERIES:06d}", f"batch={batch_id:010d}"
 
     def store_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the Parquet output ``name`` like ``write_batch``, and return them as stored."""

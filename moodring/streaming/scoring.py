@@ -1,25 +1,32 @@
-"""Scoring the live feed ahead of windows and other stateful operators."""
+"""Scoring the live feed ahead of windows and other stateful operators.
+
+Scoring always runs on a micro-batch. Word lists of any size thus give a job the same sources and state,
+and may grow or shrink between two of its runs.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moodring.operators.lexicon import Lexicon
-from moodring.operators.scoring import scored_deliveries, scored_or_null, tagged_opinions
+from moodring.operators.posts import tracked
+from moodring.operators.scoring import scored_deliveries, scored_tags
+from moodring.streaming.feed_clock import reduced_on_clock
 from moodring.streaming.run import LiveRun
 
 
-def scored_on_clock(feed: DataFrame, run: LiveRun, lexicon: Lexicon, extra_wait_seconds: int = 0) -> DataFrame:
-    """Return the deliveries in a scored language with their ``score``, on the run's clock.
+def tracked_opinions(lexicon: Lexicon, terms: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Return the step from deliveries to the tracked, non-neutral ones with their ``score`` and main ``hashtag``."""
+    return lambda posts: scored_tags(tracked(posts, terms), lexicon)
+
 
-    Word lists that fit into the plan score the stream directly, and Catalyst applies later filters
-    before the scoring. Larger ones are joined to each micro-batch in a query of its own.
-    """
-    if lexicon.polar_table.is_inline:
-        return scored_deliveries(run.on_clock(feed, extra_wait_seconds), lexicon)
-    scored = run.relay(feed, "scored_feed", lambda batch: scored_or_null(batch, lexicon), added="score INT")
-    return run.on_clock(scored, extra_wait_seconds).where(F.col("score").isNotNull())
+def scored_on_clock(feed: DataFrame, run: LiveRun, lexicon: Lexicon, step_seconds: int) -> DataFrame:
+    """Stream ``lang`` and ``score`` of the scored deliveries, for windows that end at multiples of the step."""
+    columns = "lang STRING, score INT"
+    return reduced_on_clock(feed, run, step_seconds, lambda posts: scored_deliveries(posts, lexicon), columns)
 
 
-def opinions_on_clock(feed: DataFrame, run: LiveRun, lexicon: Lexicon) -> DataFrame:
-    """Return the non-neutral deliveries that have a hashtag, with ``score`` and the main ``hashtag``."""
-    return tagged_opinions(scored_on_clock(feed, run, lexicon))
+def opinions_on_clock(feed: DataFrame, run: LiveRun, lexicon: Lexicon, step_seconds: int) -> DataFrame:
+    """Stream likewise the non-neutral deliveries that have a hashtag, with the main ``hashtag``."""
+    columns = "lang STRING, score INT, hashtag STRING"
+    return reduced_on_clock(feed, run, step_seconds, lambda posts: scored_tags(posts, lexicon), columns)

@@ -1,6 +1,7 @@
 """Behaviour of the live jobs over time: when output appears, and what a failure does to it."""
 
 import time
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +10,31 @@ from pyspark.errors import StreamingQueryException
 
 from moodring.learning.naive_bayes import save_model, train
 from moodring.limits import INLINE_ROWS
-from moodring.operators.lexicon import Lexicon
+from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
+from moodring.operators.windows import SlidingWindow
+from moodring.plans.archive import IngestedArchive, backfill_report, compact_archive, stored_report
+from moodring.plans.reports import report_tracked
 from moodring.session import session_settings
 from moodring.sinks.keyed_table import KeyedTable
+from moodring.sources.archive import read_archive_files
 from moodring.sources.feed import END_OF_FEED, read_feed, send_keep_alive
-from moodring.streaming import archiving, classification, feeds, monitors, redeliveries, replies, reports, upserts
-from moodring.streaming.progress import logged_progress
+from moodring.sources.tables import SCHEMAS
+from moodring.streaming import (
+    archiving,
+    classification,
+    console,
+    feeds,
+    monitors,
+    redeliveries,
+    replies,
+    reports,
+    retractions,
+    upserts,
+)
+from moodring.streaming.replay import replay
 from moodring.streaming.run import LiveRun
 from tests.building import arrow_table, at, frame, lines_in, post, rows_of
+from tests.comparing import assert_same_rows
 
 
 class LiveSetup:
@@ -58,18 +76,43 @@ def fail_after(monkeypatch, owner, method: str) -> None:
     monkeypatch.setattr(owner, method, failing)
 
 
+def wait_until(condition, run: LiveRun) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline and not any(query.awaitTermination(0.1) for query in run.queries)
+
+
 def test_lines_appear_while_the_stream_runs_and_any_post_moves_the_clock(spark, live, lexicon):
-    run = LiveRun(spark, str(live.output), batch_seconds=1)
+    run = LiveRun(spark, str(live.output), batch_seconds=1, ticks_in_silence=False)
     reports.start_report(read_feed(spark, str(live.source)), run, lexicon)
     try:
         live.deliver(post(1, "COVID bad #a", 1), post(2, "untracked", 16, lang="ja"))
-        run.queries[0].processAllAvailable()
-        assert run.queries[0].isActive
+        wait_until(lambda: any(live.output.glob("lines/*/batch=*")), run)
         assert lines_in(live.output / "lines") == ["####en; 21-03-28 02:00:05; 1;-1", "####en; 21-03-28 02:00:10; 1;-1"]
     finally:
         run.stop()
 
 
+def test_the_console_ticks_on_unaided_while_the_feed_is_quiet(spark, live, lexicon, capsys):
+    run, printed = LiveRun(spark, str(live.output), batch_seconds=1, disorder_seconds=0), []
+
+    def english_lines() -> list[str]:
+        printed.extend(capsys.readouterr().out.splitlines())
+        return [line for line in printed if line and "sentiment" not in line]
+
+    console.start_console_ticks(read_feed(spark, str(live.source)), run, lexicon, window=SlidingWindow(3, 3))
+    silence, pair = "English in last 0.05 min. (0 total):", "Score: 1 ( 1 tweets) - Hashtag: #a"
+    try:
+        wait_until(english_lines, run)
+        live.deliver(post(1))
+        wait_until(lambda: pair in english_lines()[:-1], run)
+    finally:
+        run.stop()
+    lines = english_lines()
+    around = lines[lines.index(pair) - 3 : lines.index(pair) + 2]
+    assert around == [silence, "####en; 21-03-28 02:00:03; 1;1", "English in last 0.05 min. (1 total):", pair, silence]
+
+
 def test_a_crash_between_two_outputs_loses_and_repeats_nothing(live, lexicon, monkeypatch):
     live.deliver(post(1))
     live.keep_alive(at(35))
@@ -83,24 +126,22 @@ def test_a_crash_between_two_outputs_loses_and_repeats_nothing(live, lexicon, mo
     assert lines_in(live.output / "lines") == [line for _, line in rows_of(report, "window_end", "line")]
 
 
-def test_rows_may_be_a_little_out_of_order_and_more_draws_a_warning(spark, live, caplog):
-    with logged_progress(spark):
-        for second in (104, 99, 0):
-            live.deliver(post(second, second=second))
-            run = live.run(reports.start_volume)
-        deadline = time.monotonic() + 30
-        while "already closed" not in caplog.text and time.monotonic() < deadline:
-            time.sleep(0.1)
+def test_rows_may_be_a_little_out_of_order_and_later_ones_are_set_aside(live, caplog):
+    for second in (104, 99, 64):
+        live.deliver(post(second, second=second))
+        live.run(reports.start_volume)
     assert caplog.text.count("already closed") == 1
     live.keep_alive()
-    live.run(reports.start_volume)
+    run = live.run(reports.start_volume)
     assert sum(n_rows for (n_rows,) in rows_of(run.read("volume", reports.VOLUME), "n_rows")) == 2 * 12
+    assert rows_of(run.read("out_of_order", "post_id BIGINT, text STRING")) == [(64, "covid good #a")]
 
 
-def test_rankings_are_printed_in_order_under_a_header(live, lexicon):
+def test_rankings_are_printed_in_order_under_a_header(live, lexicon, capsys):
     live.deliver(*(post(n, f"covid bello #{min(n, 11):02}", lang="it") for n in range(13)))
     live.keep_alive(at(10))
-    live.run(reports.start_rankings, lexicon)
+    live.run(partial(reports.start_rankings, console=True), lexicon)
+    assert capsys.readouterr().out.splitlines() == lines_in(live.output / "lines")
     assert lines_in(live.output / "lines") == [
         "Italian sentiment in last 1 min. (12 total):",
         "Score: 1 ( 2 tweets) - Hashtag: #11",
@@ -171,6 +212,18 @@ def test_the_archive_only_gains_compressed_files(spark, live):
     assert rows_of(archiving.read_json_archive(spark, run.path("archive")), "post_id") == [(1,), (2,)]
 
 
+def test_the_archive_jobs_read_what_the_live_archive_wrote(spark, live, lexicon, tmp_path):
+    live.deliver(post(1, repost_of_id=7, place={"country_code": "XA"}), post(1, second=9), post(2, "covid bad\n#b"))
+    lines = read_archive_files(spark, live.run(archiving.start_json_archive).path("archive"))
+    assert rows_of(compact_archive(lines, f"{tmp_path}/compacted"), "n_posts", "n_dropped") == [(2, 1)]
+    ingested = IngestedArchive(spark, f"{tmp_path}/ingested")
+    ingested.ingest(lines)
+    posts = rows_of(ingested.posts(), "post_id", "created_at", "repost_of_id", "country_code")
+    assert posts == [(1, at(0), 7, "XA"), (1, at(9), None, None), (2, at(0), None, None)]
+    assert ingested.quarantine().isEmpty() and backfill_report(lines, lexicon, f"{tmp_path}/report") == 0
+    assert rows_of(stored_report(spark, f"{tmp_path}/report").read(), "score_sum") == [(1,)] * 12
+
+
 def test_a_stretch_of_the_dump_reads_back_as_posts(spark, live):
     posts = [post(n, "covid\r\n\t\"x\"", second) for n, second in enumerate([0, 3599.999999, 3600, 3605, 9000])]
     live.deliver(*posts)
@@ -237,13 +290,43 @@ def test_a_resumed_stream_keeps_its_model(spark, live, tmp_path):
     assert rows_of(classification.class_count_table(run).read()) == [("en", at(0), 2, 0, 0)]
 
 
-def test_word_lists_beyond_the_inline_limit_give_the_same_report(spark, live, lexicon):
-    with session_settings(spark, {INLINE_ROWS.key: "3"}):
-        joined = Lexicon(lexicon.entries)
-        assert not joined.polar_table.is_inline
-    live.deliver(post(1))
-    live.run(reports.start_report, joined)
-    live.deliver(post(2, "covid bad bad #b", 40))
-    live.keep_alive()
-    report = live.run(reports.start_report, joined).read("report", reports.REPORT)
-    assert [total for _, total in rows_of(report, "window_end", "score_sum")] == [1] * 8 + [-1] * 4 + [-2] * 8
+def test_a_deleted_post_is_taken_back_out_whenever_its_notice_comes(spark, live, lexicon, tmp_path):
+    def totals_after(posts: list[dict], notices: dict[int, int]) -> list[tuple]:
+        live.deliver(*posts)
+        rows = [{"post_id": post_id, "notified_at": at(second)} for post_id, second in notices.items()]
+        frame(spark, "post_deletions", rows).write.mode("append").parquet(f"{tmp_path}/notices")
+        stream = spark.readStream.schema(SCHEMAS["post_deletions"]).parquet(f"{tmp_path}/notices")
+        run = live.run(retractions.start_retractions, lexicon, stream)
+        return rows_of(retractions.retracted_total_table(run).read().drop("lang", "hashtag"))
+
+    assert totals_after([post(1, "good #a"), post(2, "good good #a")], {3: 5}) == [(2, 0, 0, 3, 0)]
+    assert totals_after([post(3, "bad #a", 5), post(2, "bad #b", 6)], {1: 9, 77: 9}) == [(1, 1, 1, 2, 1)]
+    assert totals_after([post(1, "good #a", 20)], {1: 0, 3: 30}) == [(1, 0, 2, 2, 0)]
+
+
+@pytest.mark.parametrize("job", ["pair-files", "topic-report", "hashtag-bursts"])
+def test_lists_and_terms_may_cross_the_inline_limit_between_runs(spark, live, lexicon, job):
+    terms = frame(spark, "track_terms", [{"term_id": 1, "topic": "virus", "term": "covid"}])
+    start, arguments, output, n_rows = {
+        "pair-files": (reports.start_pair_files, [], "pairs", 12),
+        "topic-report": (reports.start_topic_report, [terms], "report", 12),
+        "hashtag-bursts": (monitors.start_hashtag_bursts, [], "bursts", 1),
+    }[job]
+    for post_id, limit in enumerate(["1000", "0", "1000"]):
+        live.deliver(post(post_id))
+        if post_id == 2:
+            live.keep_alive()
+        with session_settings(spark, {INLINE_ROWS.key: limit}):
+            run = live.run(start, Lexicon(lexicon.entries), *arguments)
+    assert rows_of(run.read(output, "n_posts BIGINT")) == [(3,)] * n_rows
+
+
+def test_an_hour_long_live_window_equals_the_stored_report_with_no_more_state_than_a_minute(spark, sample_dir):
+    posts, lexicon = read_posts_and_lexicon(spark, sample_dir)
+    n_state_rows = []
+    for window in (SlidingWindow(60), SlidingWindow(3600)):
+        run = replay(spark, sample_dir, partial(reports.start_report, window=window), lexicon)
+        live_report = run.read("report", reports.REPORT).drop("line")
+        assert_same_rows(live_report, report_tracked(posts, lexicon, window=window).toArrow())
+        n_state_rows.append(spark.read.parquet(run.handover("ticks").before(99).path).count())
+    assert n_state_rows[0] == n_state_rows[1]
