@@ -1,116 +1,69 @@
-"""A sentence-level model that handles negation, as a second opinion beside the word lists.
+"""Scoring with a ready-made sentence-level model, as a second opinion beside the word lists.
 
-The model is a table ``(lang, word, valence, negates)``. Scoring takes any such table, so one made
-elsewhere will do; ``pretrain`` builds one from the word lists and human labels.
+The model is a table ``(lang, word, word_role, valence)``. Each word of a sentence adds its valence, and
+the roles of the words before it change that:
+
+- a ``booster`` doubles the next word;
+- a ``contrast`` doubles all the rest of the sentence, once, and ends a negation;
+- a ``negator`` flips the sign of everything up to the next comma or semicolon, and a second one flips it back.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.formats import sentiment_label
-from moodring.functions.text import lenient_words, sentences
-from moodring.operators.joins import lookup_join
-from moodring.operators.labels import labelled_posts
+from moodring.functions.text import LENIENT_WORD
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.posts import first_deliveries
 from moodring.operators.rows import computed_once
 from moodring.operators.scoring import scored_or_null
-from moodring.operators.words import ValueOf, WordTable
-from moodring.sinks.versions import Versions
+from moodring.operators.words import WordTable
 from moodring.sources.tables import read_table
-from moodring.workspace import materialize, new_folder, snapshot
-
-SENTENCE_MODEL = "lang STRING, word STRING, valence DOUBLE, negates BOOLEAN"
-
-# Before any label is seen, a listed word has this valence, held as firmly as this many uses.
-LISTED_VALENCE = 0.5
-PRIOR_USES = 10
-
-# Valences closer to 0 are noise, and so are scores closer to 0 than twice that.
-MIN_VALENCE = 0.2
-
-# A word negates if the listed words after it oppose the label by this many standard errors.
-NEGATION_EVIDENCE = 2.0
-
-
-def pretrain(posts: DataFrame, lexicon: Lexicon, post_labels: DataFrame) -> DataFrame:
-    """Learn which words negate the next one, then each word's valence: the mean label of its uses."""
-    label = F.when(F.col("gold") == "positive", 1).when(F.col("gold") == "negative", -1).otherwise(0)
-    labelled = labelled_posts(posts, post_labels, lexicon.languages)
-    split = materialize(labelled.select("lang", label.alias("label"), F.explode(sentences("text")).alias("words")))
-    placed = split.select("*", F.posexplode("words").alias("position", "word"))
-    uses = placed.select("lang", "label", "word", F.get("words", F.col("position") - 1).alias("previous"))
 
-    weights = snapshot(lexicon.weights(plain_only=False))
-    agreement = F.col("label") * F.col("weight")
-    opposes = F.sum(agreement) < -NEGATION_EVIDENCE * F.sqrt(F.sum(F.abs(agreement)))
-    before_listed = lookup_join(uses.dropna(), weights, ["lang", "word"], "inner").groupBy("lang", "previous")
-    negators = snapshot(before_listed.agg(opposes.alias("negates")).where("negates"))
+# The marks that end a sentence or a clause. They are read like words that have these roles.
+_MARKS = {".": "end", "!": "end", "?": "end", "\n": "end", ",": "pause", ";": "pause"}
+_SENTENCE_WITH_WORDS = rf"{LENIENT_WORD}[^.!?\n]*+"
 
-    plain_label = F.when(F.col("negates"), -F.col("label")).otherwise(F.col("label"))
-    by_word = lookup_join(uses, negators, ["lang", "previous"]).groupBy("lang", "word")
-    seen = by_word.agg(F.count("*").alias("n_uses"), F.sum(plain_label).alias("label_sum"))
-    known = seen.join(weights.rows, ["lang", "word"], "full").fillna(0)
-    marked = lookup_join(known, negators.renamed("lang", "word", "negates"), ["lang", "word"]).fillna(False)
-    valence = (F.col("label_sum") + F.col("weight") * LISTED_VALENCE * PRIOR_USES) / (F.col("n_uses") + PRIOR_USES)
-    clear_valence = F.when(F.abs(valence) >= MIN_VALENCE, valence).otherwise(0.0).alias("valence")
-    return marked.select("lang", "word", clear_valence, "negates").where(F.col("negates") | (F.col("valence") != 0))
-
-
-def _read_sentence(words: Column, entry_of: ValueOf) -> Column:
-    """Read a sentence to its ``score`` in (-1, 1) and ``n_negated``. Two negations in a row cancel."""
-
-    def reading(total: Column, n_negated: Column, negating: Column | bool = False) -> Column:
-        return F.struct(total.alias("total"), n_negated.alias("n_negated"), F.lit(negating).alias("negating"))
-
-    def step(state: Column, entry: Column) -> Column:
-        return (
-            F.when(entry.isNull(), F.when(state.negating, reading(state.total, state.n_negated)).otherwise(state))
-            .when(entry.negates, reading(state.total, state.n_negated, ~state.negating))
-            .when(state.negating & (entry.valence != 0), reading(state.total - entry.valence, state.n_negated + 1))
-            .otherwise(reading(state.total + entry.valence, state.n_negated))
-        )
-
-    def finish(state: Column) -> Column:
-        return F.struct(F.tanh(state.total).alias("score"), state.n_negated.alias("n_negated"))
-
-    return F.aggregate(F.transform(words, entry_of), reading(F.lit(0.0), F.lit(0)), step, finish)
+_READING = "STRUCT<model_score: BIGINT, n_negated: INT, sign: INT, boost: INT, stress: INT>"
 
 
 def compare_with_word_lists(posts: DataFrame, lexicon: Lexicon, model: DataFrame) -> DataFrame:
-    """Score each post, as first delivered, with the model and with the word lists.
+    """Score each post, as first delivered, with the model and with the word lists; null text gives zeros.
 
-    The model's score adds those of the post's sentences; no negation reaches across a sentence's end.
+    ``n_sentences`` counts the sentences with a word, ``n_negated`` the valences that were flipped, and
+    ``agree`` says whether both scores have the same sign.
     """
-    entries = WordTable(model.withColumn("entry", F.struct("valence", "negates")), "entry")
-    scored, entry_of = entries.bind(scored_or_null(posts, lexicon), lenient_words("text"))
-    read = computed_once(scored, readings=F.transform(sentences("text"), lambda words: _read_sentence(words, entry_of)))
-    summed = read.withColumns(
-        {
-            "n_sentences": F.size("readings"),
-            "n_negated": F.aggregate("readings.n_negated", F.lit(0), lambda total, n: total + n),
-            "model_score": F.aggregate("readings.score", F.lit(0.0), lambda total, score: total + score),
-        }
-    )
-    model_score, list_score = F.col("model_score"), F.col("score")
-    model_label = sentiment_label(F.when(F.abs(model_score) >= 2 * MIN_VALENCE, model_score))
-    firsts = first_deliveries(summed).where(list_score.isNotNull())
-    return firsts.select(
-        "post_id",
-        "lang",
-        "n_sentences",
-        "n_negated",
-        model_score,
-        model_label.alias("model_label"),
-        list_score.alias("list_score"),
-        sentiment_label(list_score).alias("list_label"),
-        (model_label == sentiment_label(list_score)).alias("agrees"),
+    text = F.coalesce(F.when(F.col("lang").isNotNull(), F.col("text")), F.lit(""))
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(f"{LENIENT_WORD}|[{''.join(_MARKS)}]"), 0), F.lower)
+    entries = WordTable(model.withColumn("entry", F.struct("word_role", "valence")), "entry")
+    split, entry_of = entries.bind(computed_once(scored_or_null(posts, lexicon), tokens=tokens), F.col("tokens"))
+    marks = F.create_map(*(F.lit(value) for entry in _MARKS.items() for value in entry))
+
+    def look_up(token: Column) -> Column:
+        as_mark = F.struct(marks[token].alias("word_role"), F.lit(0).alias("valence"))
+        return F.when(token.isin(*_MARKS), as_mark).otherwise(entry_of(token))
+
+    start = F.struct(*map(F.lit, (0, 0, 1, 1, 1))).cast(_READING)
+    read = computed_once(split, reading=F.aggregate(F.transform("tokens", look_up), start, _read_on))
+    n_sentences = F.regexp_count(text, F.lit(_SENTENCE_WITH_WORDS)).alias("n_sentences")
+    figures = ["lang", n_sentences, "reading.n_negated", "reading.model_score", F.col("score").alias("list_score")]
+    firsts = first_deliveries(read.select("post_id", "received_at", *figures)).where(F.col("list_score").isNotNull())
+    return firsts.drop("received_at").withColumn("agree", F.signum("model_score") == F.signum("list_score"))
+
+
+def _read_on(state: Column, entry: Column) -> Column:
+    """Add a word under the factors in force, then let its role set those for the next word."""
+    role, valence = entry.word_role, F.zeroifnull(entry.valence).cast("long")
+    sign = F.when(role == "negator", -state.sign).when(role.isin("end", "pause", "contrast"), 1).otherwise(state.sign)
+    return F.struct(
+        (state.model_score + valence * state.sign * state.boost * state.stress).alias("model_score"),
+        (state.n_negated + ((state.sign < 0) & (valence != 0)).cast("int")).alias("n_negated"),
+        sign.alias("sign"),
+        F.when(role == "booster", 2).when(role == "pause", state.boost).otherwise(1).alias("boost"),
+        F.when(role == "contrast", 2).when(role == "end", 1).otherwise(state.stress).alias("stress"),
     )
 
 
 def sentence_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's class under the saved sentence model, beside that from the word lists."""
+    """Each post's score under the given sentence model, beside that from the word lists."""
     posts, lexicon = read_posts_and_lexicon(spark, data_dir)
-    model = pretrain(posts, lexicon, read_table(spark, data_dir, "post_labels"))
-    saved = Versions(spark, new_folder(spark, "sentence-model")).publish_table(model)
-    return compare_with_word_lists(posts, lexicon, saved)
+    return compare_with_word_lists(posts, lexicon, read_table(spark, data_dir, "sentence_model"))

@@ -2,7 +2,8 @@
 
 A post is too short for a mixture model such as LDA, whose topics all end up led by the same common
 words. Subjects are instead the communities in a network of words that keep turning up close to each
-other. That needs neither a number of topics nor a limit on the vocabulary.
+other. That needs neither a number of topics nor a limit on the vocabulary. The words whose links are
+too weak to found a subject are attached afterwards to the one that they meet most beyond chance.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,9 @@ def describe_topics(posts: DataFrame, lexicon: Lexicon, min_words: int = 3, n_le
     """Report each language's subjects with their leading words and the sentiment of their posts.
 
     Listed words are left out, so that subjects follow content and not mood. A ``topic`` is named by
-    its strongest word. Every post counts for the subject that its words support most; the posts
-    without any subject word form the row with a null ``topic``.
+    its strongest word. Every post counts for the subject that its words support most, founding words
+    before attached ones; ``n_core_posts`` counts those with a founding word. The posts without any
+    subject word form the row with a null ``topic``.
     """
     translated = posts.withColumn("lang", list_language(lexicon.languages))
     worded = with_score_and_unlisted_words(translated, lexicon).withColumns(
@@ -43,9 +45,12 @@ def describe_topics(posts: DataFrame, lexicon: Lexicon, min_words: int = 3, n_le
     documents = materialize(firsts.select(*columns), columnar=True)
     # A text that is copied many times would otherwise link its words all by itself.
     texts = documents.where(is_original()).select("lang", "words").distinct()
-    subject_words = _subject_words(word_links(texts), min_words)
+    meetings = _Meetings(texts)
+    core_words = _subject_words(meetings.links(), min_words)
+    attached = meetings.attach_to(core_words).withColumn("is_core", F.lit(False))
+    subject_words = snapshot(core_words.rows.withColumn("is_core", F.lit(True)).unionByName(attached))
 
-    ranked = top_rows(subject_words.rows, ["subject"], [F.desc("strength"), "word"], n_leading_words)
+    ranked = top_rows(core_words.rows, ["subject"], [F.desc("strength"), "word"], n_leading_words)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word"))).word
     leading = ranked.groupBy("subject").agg(in_order.alias("leading_words"))
     figures = _sentiment_by_subject(documents, subject_words)
@@ -54,24 +59,40 @@ def describe_topics(posts: DataFrame, lexicon: Lexicon, min_words: int = 3, n_le
     )
 
 
-def word_links(texts: DataFrame) -> DataFrame:
-    """Link the words that meet far more often than by chance: ``(lang, a, b, weight)``."""
-    position = F.col("position")
-    uses = texts.select("lang", "words", F.posexplode("words").alias("position", "word"))
-    met = uses.withColumn("other", F.explode(F.slice("words", position + 2, MEETING_DISTANCE)))
-    by_pair = met.groupBy("lang", F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
-    pairs = materialize(by_pair.agg(F.count("*").alias("n")), columnar=True)
-
-    ends = pairs.select("lang", F.explode(F.array("a", "b")).alias("word"), "n")
-    by_word = snapshot(ends.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    by_language = snapshot(by_word.rows.groupBy("lang").agg(F.sum("n").alias("n_all")))
-    n = F.col("n")
-    tested = lookup_join(pairs.where(n >= MIN_MEETINGS), by_language, ["lang"])
-    for end in "ab":
-        tested = lookup_join(tested, by_word.renamed("lang", end, f"n_{end}"), ["lang", end])
-    expected = F.col("n_a") / F.col("n_all") * F.col("n_b")
-    weighed = tested.where(n >= MIN_LIFT * expected).withColumn("weight", n * F.log(n / expected) - n + expected)
-    return weighed.where(F.col("weight") >= MIN_EVIDENCE).select("lang", "a", "b", "weight")
+class _Meetings:
+    """How often each two words of a language meet, and how often they would by chance."""
+
+    def __init__(self, texts: DataFrame):
+        uses = texts.select("lang", "words", F.posexplode("words").alias("position", "word"))
+        met = uses.withColumn("other", F.explode(F.slice("words", F.col("position") + 2, MEETING_DISTANCE)))
+        by_pair = met.groupBy("lang", F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
+        self._pairs = materialize(by_pair.agg(F.count("*").alias("n")), columnar=True)
+        self._both_ways = self._pairs.select("lang", F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "n")
+        self._by_word = snapshot(self._both_ways.groupBy("lang", "a").agg(F.sum("n").alias("n_a")))
+        self._by_language = snapshot(self._by_word.rows.groupBy("lang").agg(F.sum("n_a").alias("n_all")))
+
+    def links(self) -> DataFrame:
+        """Link the words that meet far more often than by chance: ``(lang, a, b, weight)``."""
+        frequent = self._pairs.where(F.col("n") >= MIN_MEETINGS)
+        counted = lookup_join(frequent, self._by_word.renamed("lang", "b", "n_b"), ["lang", "b"])
+        return self._weighed(counted, MIN_LIFT).where(F.col("weight") >= MIN_EVIDENCE)
+
+    def attach_to(self, core_words: Snapshot) -> DataFrame:
+        """Give the other words the ``subject`` whose words they meet most beyond chance, and that ``strength``."""
+        core = core_words.renamed("lang", "b", "subject", "strength")
+        by_subject = lookup_join(self._both_ways, core, ["lang", "b"], "inner").groupBy("lang", "a", "subject")
+        met = materialize(by_subject.agg(F.sum("n").alias("n")), columnar=True)
+        counted = lookup_join(met, snapshot(met.groupBy("subject").agg(F.sum("n").alias("n_b"))), ["subject"])
+        best = F.max(F.struct(F.ceil("weight").alias("strength"), "weight", "subject")).alias("best")
+        chosen = self._weighed(counted, min_lift=1).groupBy("lang", F.col("a").alias("word")).agg(best)
+        others = chosen.join(core_words.rows, ["lang", "word"], "left_anti")
+        return others.select("lang", "word", "best.subject", "best.strength")
+
+    def _weighed(self, counts: DataFrame, min_lift: int) -> DataFrame:
+        """Add the log-likelihood ratio ``weight`` of ``n`` meetings of word ``a`` with something met ``n_b`` times."""
+        totalled = lookup_join(lookup_join(counts, self._by_language, ["lang"]), self._by_word, ["lang", "a"])
+        n, expected = F.col("n"), F.col("n_a") / F.col("n_all") * F.col("n_b")
+        return totalled.where(n >= min_lift * expected).withColumn("weight", n * F.log(n / expected) - n + expected)
 
 
 def _subject_words(links: DataFrame, min_words: int) -> Snapshot:
@@ -87,10 +108,11 @@ def _subject_words(links: DataFrame, min_words: int) -> Snapshot:
 def _sentiment_by_subject(documents: DataFrame, subject_words: Snapshot) -> DataFrame:
     uses = documents.select("post_id", "lang", F.explode("words").alias("word"))
     by_subject = lookup_join(uses, subject_words, ["lang", "word"], "inner").groupBy("post_id", "subject")
-    votes = by_subject.agg(F.count("*").alias("n_words"), F.sum("strength").alias("strength"))
-    chosen = votes.groupBy("post_id").agg(F.max(F.struct("n_words", "strength", "subject")).subject.alias("subject"))
-    return documents.join(chosen, "post_id", "left").groupBy("lang", "subject").agg(
+    votes = by_subject.agg(F.count_if("is_core").alias("n_core"), F.sum("strength").alias("strength"))
+    chosen = votes.groupBy("post_id").agg(F.max(F.struct("n_core", "strength", "subject")).alias("best"))
+    return documents.join(chosen, "post_id", "left").groupBy("lang", "best.subject").agg(
         F.count("*").alias("n_posts"),
+        F.count_if(F.col("best.n_core") > 0).alias("n_core_posts"),
         F.count_if("is_untagged").alias("n_untagged"),
         *sign_counts(),
         F.avg("score").alias("mean_score"),

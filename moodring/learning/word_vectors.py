@@ -4,50 +4,46 @@ A word is described by how much more often than by chance it meets each of a fix
 contexts, and PCA shortens that description (after Lebret and Collobert, 2014). Unlike Word2Vec, this
 takes only aggregates, so no machine has to hold the vocabulary.
 
-The contexts are the commonest unlisted words, and the positive and the negative list each as a whole.
-Those two keep opposites apart that are otherwise used alike.
+Every neighbouring word is a context. The positive and the negative list each count as one, which keeps
+opposites apart that are otherwise used alike; the unlisted words are hashed into the other contexts.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodring.learning.neighbours import nearest_words
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
-from moodring.operators.ordering import top_rows
 from moodring.operators.posts import in_scored_languages
 from moodring.operators.rows import computed_once
 from moodring.operators.scoring import with_meaningful_words
-from moodring.operators.words import WordTable
 from moodring.workspace import materialize, snapshot
 
-VECTORS = "lang STRING, word STRING, weight INT, vector ARRAY<DOUBLE>"
+VECTORS = "lang STRING, word STRING, weight INT, n_uses BIGINT, vector ARRAY<DOUBLE>"
 
 N_CONTEXTS = 256
 VECTOR_SIZE = 32
 MEETING_DISTANCE = 5
-MIN_USES = 5
 
-# One task compares about this many entries with this many candidates at a time.
-WORDS_PER_BLOCK = 3000
+# The contexts that are not hashed: any negative word, any positive word, and no other word at all.
+_NEGATIVE, _POSITIVE, _ALONE, _FIRST_HASHED = range(4)
 
 
 def learn_vectors(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Give each meaningful word with ``MIN_USES`` a ``vector``; its ``weight`` is null if it is unlisted.
+    """Give every meaningful word a ``vector`` and its ``n_uses``; its ``weight`` is null if it is unlisted.
 
     Equal texts count once, so that a much reposted one does not tie its words together.
     """
     worded = with_meaningful_words(in_scored_languages(posts, lexicon.languages), lexicon)
     texts = materialize(worded.select("lang", "words").distinct(), columnar=True)
-    uses = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
-    vocabulary = materialize(uses.join(lexicon.weights(), ["lang", "word"], "left"))
-    contexts = materialize(_contexts(vocabulary))
-    learnable = vocabulary.where(F.col("count") >= MIN_USES)
-    profiles = materialize(_profiles(_count_meetings(texts, contexts).join(learnable, ["lang", "word"]), contexts))
+    by_word = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word")
+    vocabulary = by_word.agg(F.count("*").alias("n_uses")).join(lexicon.weights(), ["lang", "word"], "left")
+    meetings = materialize(_count_meetings(texts, lexicon), columnar=True)
+    profiles = materialize(_profiles(meetings, vocabulary))
     axes = _principal_axes(profiles)
 
     def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,18 +77,17 @@ def _principal_axes(profiles: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def _contexts(vocabulary: DataFrame) -> DataFrame:
-    """Give words their ``context``: 0 for any negative one, 1 for any positive one, then the common words."""
-    weight = F.col("weight")
-    polar = vocabulary.where(weight.isNotNull()).withColumn("context", (weight > 0).cast("int"))
-    common = top_rows(vocabulary.where(weight.isNull()), ["lang"], [F.desc("count"), "word"], N_CONTEXTS - 2)
-    return polar.unionByName(common.withColumn("context", F.col("rank") + 1).drop("rank"))
+def _count_meetings(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Count how often each word has each context nearby: ``(lang, word, context, n)``."""
+    bound, weight_of = lexicon.polar_table.bind(texts, F.col("words"))
 
+    def context_of(word: Column) -> Column:
+        hashed = _FIRST_HASHED + F.pmod(F.hash(word), F.lit(N_CONTEXTS - _FIRST_HASHED))
+        return F.when(weight_of(word).isNull(), hashed).when(weight_of(word) > 0, _POSITIVE).otherwise(_NEGATIVE)
 
-def _count_meetings(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Count how often each word has each context nearby: ``(lang, word, context, n)``."""
-    bound, context_of = WordTable(contexts, "context").bind(texts, F.col("words"))
-    numbered = computed_once(bound, contexts=F.transform("words", context_of))
+    contexts = F.transform("words", context_of)
+    padded = F.when(F.size("words") == 1, F.array_append(contexts, _ALONE)).otherwise(contexts)
+    numbered = computed_once(bound, contexts=padded)
     uses = numbered.select("lang", "contexts", F.posexplode("words").alias("position", "word"))
     steps = F.lit([step for step in range(-MEETING_DISTANCE, MEETING_DISTANCE + 1) if step])
     context = F.get("contexts", F.col("position") + F.col("step")).alias("context")
@@ -100,7 +95,7 @@ def _count_meetings(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     return met.groupBy("lang", "word", "context").agg(F.count("*").alias("n"))
 
 
-def _profiles(meetings: DataFrame, contexts: DataFrame) -> DataFrame:
+def _profiles(meetings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Give each word a ``profile`` of Freeman-Tukey residuals, which stay calm where counts are small."""
 
     def by_context(counts: DataFrame, *keys: str) -> DataFrame:
@@ -114,57 +109,23 @@ def _profiles(meetings: DataFrame, contexts: DataFrame) -> DataFrame:
         return F.sqrt(n) + F.sqrt(n + 1) - F.sqrt(4 * F.col("total") * share + 1)
 
     numbers = F.sequence(F.lit(0), F.lit(N_CONTEXTS - 1))
-    overall = by_context(contexts.groupBy("lang", "context").agg(F.sum("count").alias("n")), "lang")
+    overall = by_context(meetings.groupBy("lang", "context").agg(F.sum("n").alias("n")), "lang")
     shares = overall.select("lang", F.transform(numbers, lambda i: count_of(i) / F.col("total")).alias("shares"))
-    words = lookup_join(by_context(meetings, "lang", "word", "weight"), snapshot(shares), ["lang"])
+    counted = by_context(meetings, "lang", "word").join(vocabulary, ["lang", "word"])
+    words = lookup_join(counted, snapshot(shares), ["lang"])
     profile = F.zip_with(F.transform(numbers, count_of), "shares", residual)
-    return words.select("lang", "word", "weight", profile.alias("profile"))
-
-
-def nearest_words(vectors: DataFrame, per_entry: int, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
-    """Find exactly the unlisted words of highest cosine similarity to each listed one.
-
-    Both sides are cut into blocks of bounded size. A task multiplies two blocks as matrices and
-    passes on only its best, so for given word lists the work is linear in the vocabulary.
-    """
-    is_entry = F.col("weight").isNotNull()
-    stored = snapshot(vectors, n_entries=F.count_if(is_entry), n_candidates=F.count_if(~is_entry))
-    sizes = {"entry_block": stored.totals["n_entries"], "candidate_block": stored.totals["n_candidates"]}
-    n_blocks = {name: max(1, math.ceil(size / words_per_block)) for name, size in sizes.items()}
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
-        # Both sides come from one table, and cogroup needs their columns to be distinct.
-        dealt = rows.toDF(*rows.columns).withColumn(own, F.pmod(F.hash("word"), F.lit(n_blocks[own])))
-        paired = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
-        return paired.groupBy("lang", *n_blocks)
-
-    def best_in_blocks(entries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if entries.empty or candidates.empty:
-            return pd.DataFrame()
-        left, right = (np.stack(side["vector"]) for side in (entries, candidates))
-        left, right = (side / np.linalg.norm(side, axis=1, keepdims=True).clip(1e-12) for side in (left, right))
-        similarities, k = left @ right.T, min(per_entry, len(candidates))
-        best = np.argpartition(similarities, -k, axis=1)[:, -k:]
-        return entries.loc[entries.index.repeat(k), ["lang", "word", "weight"]].assign(
-            neighbour=candidates["word"].to_numpy()[best.ravel()],
-            similarity=np.take_along_axis(similarities, best, axis=1).ravel(),
-        )
-
-    entries = in_blocks(stored.rows.where(is_entry), "entry_block", "candidate_block")
-    candidates = in_blocks(stored.rows.where(~is_entry), "candidate_block", "entry_block")
-    schema = "lang STRING, word STRING, weight INT, neighbour STRING, similarity DOUBLE"
-    found = entries.cogroup(candidates).applyInPandas(best_in_blocks, schema)
-    return top_rows(found, ["lang", "word"], [F.desc("similarity"), "neighbour"], per_entry)
+    return words.select("lang", "word", "weight", "n_uses", profile.alias("profile"))
 
 
 def suggest_neighbours(posts: DataFrame, lexicon: Lexicon, per_entry: int = 5) -> DataFrame:
     """List the unlisted words whose vectors are closest to each positive or negative entry.
 
-    Words too rare to learn from have no vector, and so neither have nor are neighbours.
+    Every entry that occurs gets neighbours. ``n_uses`` and ``neighbour_uses`` tell how much evidence stands
+    behind a pair; the vector of a word seen once says little.
     """
     kind = F.when(F.col("weight") > 0, "pos").otherwise("neg").alias("kind")
     nearest = nearest_words(learn_vectors(posts, lexicon), per_entry)
-    return nearest.select("lang", "word", kind, "rank", "neighbour", "similarity")
+    return nearest.select("lang", "word", kind, "n_uses", "rank", "neighbour", "neighbour_uses", "similarity")
 
 
 def similar_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,12 +87,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def propagate_labels(edges: DataFrame, iterations: int = 3) -> DataFrame:
+def propagate_labels(edges: DataFrame) -> DataFrame:
     """Find communities in undirected ``(a, b, weight)`` edges, as ``(node, community, support)``.
 
     A node starts in the community of its best-connected neighbour, then repeatedly joins the one
     that its edges support most. It also votes for its own, with the weight of its strongest edge,
     which keeps two nodes from swapping forever. Whole-number weights make the result repeatable.
+
+    It runs until the communities are stable. With symmetric weights that, or an alternation between two
+    states, is always reached (Poljak and Sůra, 1983), and a checksum of the states tells when.
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "voter")
     links = materialize(edges.select(both_ways, "weight"))
@@ -102,10 +105,13 @@ def propagate_labels(edges: DataFrame, iterations: int = 3) -> DataFrame:
 
     def winners(candidates: DataFrame) -> Snapshot:
         best = candidates.groupBy("node").agg(F.max(F.struct("support", "community")).alias("best"))
-        return snapshot(best.select("node", "best.community", "best.support"))
+        checksum = F.bit_xor(F.xxhash64("node", "community"))
+        return snapshot(best.select("node", "best.community", "best.support"), checksum=checksum)
 
     state = winners(votes.join(nodes.renamed("voter", "support", "strongest")).withColumnRenamed("voter", "community"))
-    for _ in range(iterations):
+    seen = set()
+    while state.totals["checksum"] not in seen:
+        seen.add(state.totals["checksum"])
         cast = votes.join(state.renamed("voter", "community", "voter_support"))
         state = winners(cast.groupBy("node", "community").agg(F.sum("weight").alias("support")))
     return state.rows

@@ -41,6 +41,17 @@ WORD_LISTS = word_list_rows(
     }
 )
 
+SENTENCE_MODEL = [
+    {"lang": "en", "word": word, "word_role": role, "valence": valence}
+    for role, valences in {
+        "plain": {"good": 100, "bad": -30, "café": 7, "all-round": 3, "the": 0},
+        "negator": {"not": 0, "can't": -1},
+        "booster": {"very": 0, "sharp": 5},
+        "contrast": {"but": 0, "like": 11},
+    }.items()
+    for word, valence in valences.items()
+]
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)

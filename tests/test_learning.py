@@ -9,15 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodring.learning.classifiers import SETTINGS, validate_model
-from moodring.learning.sentence_model import compare_with_word_lists, pretrain
+from moodring.learning.neighbours import nearest_words
+from moodring.learning.sentence_model import compare_with_word_lists, sentence_model_sentiment
 from moodring.learning.topics import describe_topics
-from moodring.learning.word_vectors import VECTORS, nearest_words, suggest_neighbours
+from moodring.learning.word_vectors import VECTORS, learn_vectors, suggest_neighbours
 from moodring.learning.word_weights import BIAS, COMMON_SHARE, fit_word_weights
-from moodring.operators.labels import gold_labels
+from moodring.operators.graphs import propagate_labels
 from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table, read_tables
-from tests.building import frame, post, rows_of
+from tests.building import SENTENCE_MODEL, frame, post, rows_of
 from tests.comparing import sql_rows
 
 ODD_POSTS = [post(-1, None), post(-2, ""), post(-2, ""), post(-3, "sunny good", lang=None), post(-4, "solo", lang="it")]
@@ -110,17 +111,28 @@ def test_a_language_without_common_words_gets_only_a_bias(spark, lexicon):
 
 
 @pytest.mark.parametrize("words_per_block", [2, 100])
-def test_nearest_words_equal_a_full_comparison(spark, words_per_block):
+def test_probing_all_cells_equals_a_full_comparison(spark, words_per_block):
     vectors = np.random.default_rng(0).normal(size=(60, 4))
-    rows = [("en", f"w{n}", 1 if n < 5 else None, vector.tolist()) for n, vector in enumerate(vectors)]
-    rows += [("it", "unlisted", None, vectors[0].tolist()), ("br", "listed", -1, vectors[0].tolist())]
-    found = nearest_words(spark.createDataFrame(rows, VECTORS), 3, words_per_block)
+    rows = [("en", f"w{n}", 1 if n < 5 else None, 9, vector.tolist()) for n, vector in enumerate(vectors)]
+    rows += [("it", "unlisted", None, 9, vectors[0].tolist()), ("br", "listed", -1, 9, vectors[0].tolist())]
+    found = nearest_words(spark.createDataFrame(rows, VECTORS), 3, words_per_cell=10, words_per_block=words_per_block)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     order = np.argsort(-units[:5] @ units[5:].T)
     expected = [(f"w{n}", rank + 1, f"w{order[n, rank] + 5}") for n in range(5) for rank in range(3)]
     assert rows_of(found, "word", "rank", "neighbour") == expected
 
 
+def test_every_used_entry_gets_neighbours_and_probing_finds_nine_in_ten(spark, larger_sample_dir):
+    vectors = learn_vectors(*read_posts_and_lexicon(spark, larger_sample_dir))
+    exact, probed = (
+        set(rows_of(nearest_words(vectors, 5, words_per_cell), "lang", "word", "neighbour"))
+        for words_per_cell in (10**9, 50)
+    )
+    used = sql_rows("SELECT DISTINCT lang, word FROM word_uses WHERE weight <> 0", larger_sample_dir)
+    assert Counter(row[:2] for row in probed) == dict.fromkeys(used, 5)
+    assert 0.9 <= len(exact & probed) / len(exact) < 1
+
+
 def test_word_vectors_find_words_that_are_used_alike(spark, lexicon):
     chance = random.Random(0)
     moods = {"good": ["good", "sunny", "sweet", "warm"], "bad": ["bad", "rainy", "sour", "cold"]}
@@ -135,8 +147,9 @@ def test_entries_held_out_of_the_lists_turn_up_next_to_entries_of_their_own_kind
     shortened = Lexicon(lexicon.entries.where("kind = 'stop' OR crc32(word) % 3 > 0"))
     true_weights = lexicon.weights().withColumnRenamed("word", "neighbour")
     recovered = suggest_neighbours(posts, shortened).join(true_weights, ["lang", "neighbour"])
-    agreements = [(kind == "pos") == (weight > 0) for kind, weight in rows_of(recovered, "kind", "weight")]
-    assert len(agreements) >= 100 and np.mean(agreements) >= 0.8
+    n_uses, agrees = np.array(rows_of(recovered.selectExpr("n_uses", "(kind = 'pos') = (weight > 0)"))).T
+    assert np.sum(n_uses >= 5) >= 100 and agrees[n_uses >= 5].mean() >= 0.8
+    assert agrees[n_uses < 5].mean() >= 0.6
 
 
 def test_planted_subjects_are_found_with_their_sentiment(spark, lexicon):
@@ -154,27 +167,39 @@ def test_planted_subjects_are_found_with_their_sentiment(spark, lexicon):
     assert sorted((row.lang, row.n_posts) for row in topics if row.topic is None) == [("en", 2), ("it", 1)]
 
 
-def test_sentence_model_learns_negation_and_applies_it_to_unseen_posts(spark, lexicon):
-    lessons = {"good": "positive", "bad": "negative", "not good": "negative", "not bad": "positive", "the": "neutral"}
-    taught = list(lessons.items()) * 10
-    posts = frame(spark, "posts", [post(n, text) for n, (text, _) in enumerate(taught)] + ODD_POSTS)
-    labels = frame(spark, "post_labels", [{"post_id": n, "label": gold} for n, (_, gold) in enumerate(taught)])
-    unseen = {
-        "Not kind at all": ("negative", "positive"),
-        "not awful!": ("positive", "neutral"),
-        "I think not. Good": ("positive", "positive"),
-        "not not bad": ("negative", "negative"),
-        None: ("neutral", "neutral"),
+def test_most_sample_posts_get_a_subject(spark, larger_sample_dir):
+    topics = describe_topics(*read_posts_and_lexicon(spark, larger_sample_dir))
+    shares = topics.groupBy("lang").agg(F.sum(F.when(F.col("topic").isNotNull(), F.col("n_posts"))) / F.sum("n_posts"))
+    assert [share > 0.75 for _, share in rows_of(shares)] == [True] * 3
+
+
+def test_labels_spread_until_they_are_stable(spark):
+    """Along a chain of ever stronger edges, the strongest end's label takes one step per iteration."""
+    chain = spark.createDataFrame([(n, n + 1, 2**n) for n in range(9)], "a INT, b INT, weight BIGINT")
+    communities = dict(rows_of(propagate_labels(chain), "node", "community"))
+    for node in range(1, 9):
+        votes = Counter({communities[node]: 2**node})
+        votes.update({communities[node - 1]: 2 ** (node - 1)})
+        votes.update({communities[node + 1]: 2**node})
+        assert communities[node] == max(votes, key=lambda community: (votes[community], community))
+
+
+def test_sentence_model_follows_the_roles_of_words(spark, lexicon):
+    # Each text with its sentences, negated valences and model score.
+    cases = {
+        "Not the unknown GOOD": (1, 1, -100),
+        "not not bad": (1, 0, -30),
+        "not bad, good; not good. good": (2, 2, 30 + 100 - 100 + 100),
+        "very, good very the good very\ngood": (2, 0, 200 + 100 + 100),
+        "not good but bad but very good!bad": (2, 1, -100 - 60 + 400 - 30),
+        "can't like café": (1, 1, -1 - 11 + 14),
+        "?! 42, ...": (0, 0, 0),
+        None: (0, 0, 0),
     }
-    new_posts = frame(spark, "posts", [post(n, text) for n, text in enumerate(unseen)])
-    compared = compare_with_word_lists(new_posts, lexicon, pretrain(posts, lexicon, labels))
-    assert [row[1:] for row in rows_of(compared, "post_id", "model_label", "list_label")] == list(unseen.values())
+    posts = frame(spark, "posts", [post(n, text) for n, text in enumerate(cases)])
+    compared = compare_with_word_lists(posts, lexicon, frame(spark, "sentence_model", SENTENCE_MODEL))
+    assert [row[2:5] for row in rows_of(compared)] == list(cases.values())
 
 
-def test_sentence_model_beats_the_word_lists_on_held_out_labels(spark, larger_sample_dir):
-    posts, lexicon = read_posts_and_lexicon(spark, larger_sample_dir)
-    labels, is_held_out = read_table(spark, larger_sample_dir, "post_labels"), F.hash("post_id") % 3 == 0
-    compared = compare_with_word_lists(posts, lexicon, pretrain(posts, lexicon, labels.where(~is_held_out)))
-    judged = compared.join(gold_labels(labels.where(is_held_out)), "post_id")
-    hits = judged.selectExpr("count_if(model_label = gold) AS model", "count_if(list_label = gold) AS lists").first()
-    assert hits.model > hits.lists > 0
+def test_the_given_sentence_model_finds_negated_posts(spark, larger_sample_dir):
+    assert sentence_model_sentiment(spark, larger_sample_dir).where("n_negated > 0").count() > 100
