@@ -4,7 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.building import WORD_LISTS, at, post
+from tests.building import SENTENCE_MODEL, WORD_LISTS, at, post
 
 FIRST_ID = 2**62
 
@@ -31,8 +31,10 @@ def awkward_tables() -> dict[str, list[dict]]:
         "track_terms": _terms(),
         "post_labels": _labels(chance, ids),
         "post_deletions": [
-            {"post_id": post_id, "user_id": 0, "notified_at": at(0)} for post_id in [5, *chance.choices(ids, k=60)]
+            {"post_id": post_id, "user_id": 0, "notified_at": at(n * 200)}
+            for n, post_id in enumerate([200, 201, 5, *chance.choices(ids, k=60)])
         ],
+        "sentence_model": SENTENCE_MODEL,
         "archive_lines": _archive(chance, posts),
         "capture_runs": [
             {"run_id": 1, "site": "local", "started_at": datetime(2021, 3, 28, 1, 0)},
@@ -76,14 +78,19 @@ def _random_posts(chance: random.Random) -> list[dict]:
 
 
 def _planted_posts() -> list[dict]:
-    """A deep thread, a chain of hashtags, wide posts, and gaps that lie exactly on the limits."""
+    """A deep thread, a chain of hashtags, wide posts, a ring of reposters, and gaps exactly on the limits."""
     thread = [post(100 + n, "rain bad", 10 * n, reply_to_id=99 + n, user_id=n % 3) for n in range(40)]
     chain = [post(200 + n, f"#link{n // 2:02} #link{n // 2 + 1:02} sunny good", n) for n in range(40)]
     wide = [post(300 + n, "covid good " + " ".join(f"#w{k}" for k in range(n, 12)), n) for n in range(3)]
     seconds = [20_000 + sum(GAPS[: n + 1]) for n in range(len(GAPS))]
     spaced = [post(400 + n, "covid bad #spaced", second, reply_to_id=399 + n) for n, second in enumerate(seconds)]
     repeated = [post(500, "covid good #again " + "x" * 200, second) for second in seconds]
-    return thread + chain + wide + spaced + repeated
+    ring = [
+        post(600 + 10 * k + n, "good, but not very bad", 999 * k + delay, user_id=50 + n, repost_of_id=k)
+        for k in range(3)
+        for n, delay in enumerate([0, 60, 119, 179.000001, 180])
+    ]
+    return thread + chain + wide + spaced + repeated + ring
 
 
 def _edits(chance: random.Random) -> list[dict]:
