@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodring.catalog import named_queries
 from moodring.cli.live_jobs import LIVE_JOBS, LiveOptions
-from moodring.cli.stored_tables import STORED_TABLES
+from moodring.cli.stored_tables import LIVE_TABLES, STORED_TABLES
 from moodring.functions.clock import MINUTE
 from moodring.learning.classifiers import train_on_labels
 from moodring.learning.naive_bayes import save_model
-from moodring.learning.sentence_model import SENTENCE_MODEL, compare_with_word_lists, pretrain
+from moodring.learning.sentence_model import compare_with_word_lists
 from moodring.operators.lexicon import load_lexicon
 from moodring.operators.posts import TRACKED_TERMS
 from moodring.operators.windows import SlidingWindow
@@ -25,9 +25,9 @@ from moodring.session import STATE_STORE_SETTINGS, session_settings, unless_conf
 from moodring.sinks.retention import superseded_paths
 from moodring.sinks.versions import Versions
 from moodring.sources.archive import load_archive
-from moodring.sources.feed import read_feed, send_keep_alive
+from moodring.sources.feed import read_feed, read_raw_feed, send_keep_alive
 from moodring.sources.tables import read_table_at
-from moodring.streaming.archiving import publish_manifest, read_dump
+from moodring.streaming.archiving import publish_manifest, read_dump, start_raw_archive
 from moodring.streaming.progress import logged_progress
 from moodring.streaming.run import BATCH_SECONDS, DISORDER_SECONDS, LiveRun
 
@@ -60,15 +60,26 @@ def live(
     edits: str | None = None,
     model: str | None = None,
     track_terms: str | None = None,
+    notices: str | None = None,
     console: bool = False,
+    wait_for_feed: bool = False,
     once: bool = False,
 ) -> None:
     """Run a live job on the feed. Started again with the same output, it resumes where it stopped."""
     start, arguments_from = LIVE_JOBS[job]
-    paths = {"--word-lists": word_lists, "--edits": edits, "--model": model, "--track-terms": track_terms}
+    paths = {
+        "--word-lists": word_lists,
+        "--edits": edits,
+        "--model": model,
+        "--track-terms": track_terms,
+        "--notices": notices,
+    }
     arguments = arguments_from(LiveOptions(spark, terms, window_minutes, batch_seconds, console, paths))
-    run = LiveRun(spark, output, None if once else batch_seconds, disorder_seconds)
-    feed = read_feed(spark, source, source_format, max_files_per_batch)
+    run = LiveRun(spark, output, None if once else batch_seconds, disorder_seconds, not wait_for_feed)
+    if start is start_raw_archive:
+        feed = read_raw_feed(spark, source, max_files_per_batch)
+    else:
+        feed = read_feed(spark, source, source_format, max_files_per_batch)
     with session_settings(spark, unless_configured(spark, STATE_STORE_SETTINGS)), logged_progress(spark):
         start(feed, run, *arguments)
         run.wait()
@@ -188,15 +199,9 @@ def train(spark: SparkSession, posts: str, word_lists: str, labels: str, output:
     save_model(train_on_labels(*inputs), output)
 
 
-def pretrain_sentences(spark: SparkSession, posts: str, word_lists: str, labels: str, output: str) -> None:
-    """Train and save a sentence model, and print the folder to give to score-sentences."""
-    inputs = _posts(spark, posts), load_lexicon(spark, word_lists), read_table_at(spark, labels, "post_labels")
-    print(Versions(spark, output).publish(pretrain(*inputs).write.parquet))
-
-
 def score_sentences(spark: SparkSession, posts: str, word_lists: str, sentence_model: str, output: str) -> None:
     """Score posts with a pretrained sentence model, beside their word-list scores."""
-    model = spark.read.schema(SENTENCE_MODEL).parquet(sentence_model)
+    model = read_table_at(spark, sentence_model, "sentence_model")
     compared = compare_with_word_lists(_posts(spark, posts), load_lexicon(spark, word_lists), model)
     Versions(spark, output).publish_table(compared)
 
@@ -206,6 +211,12 @@ def export(spark: SparkSession, table: str, store: str, output: str) -> None:
     STORED_TABLES[table](spark, store).write.parquet(output)
 
 
+def compact_tables(spark: SparkSession, store: str) -> None:
+    """Merge the older commits of the table that a live job keeps. The job may go on running."""
+    for open_table in LIVE_TABLES.values():
+        open_table(LiveRun(spark, store)).compact()
+
+
 def superseded(spark: SparkSession, output: str) -> None:
     """Print the paths in an output that no reader needs any more."""
     for path in superseded_paths(spark, output):
@@ -233,8 +244,8 @@ COMMANDS = [
     store_scores,
     rescore,
     train,
-    pretrain_sentences,
     score_sentences,
     export,
+    compact_tables,
     superseded,
 ]

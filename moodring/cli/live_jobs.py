@@ -8,8 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from moodring.functions.clock import MINUTE
 from moodring.operators.lexicon import Lexicon, load_lexicon
 from moodring.operators.windows import SlidingWindow
-from moodring.sources.tables import read_table_at
-from moodring.streaming import archiving, classification, feeds, monitors, redeliveries, replies, reports, upserts
+from moodring.sources.tables import SCHEMAS, read_table_at
+from moodring.streaming import (
+    archiving,
+    classification,
+    console,
+    feeds,
+    monitors,
+    redeliveries,
+    replies,
+    reports,
+    retractions,
+    upserts,
+)
 
 
 @dataclass(frozen=True)
@@ -37,6 +48,9 @@ class LiveOptions:
     def track_terms(self) -> DataFrame:
         return read_table_at(self.spark, self.path("--track-terms"), "track_terms")
 
+    def notice_stream(self) -> DataFrame:
+        return self.spark.readStream.schema(SCHEMAS["post_deletions"]).parquet(self.path("--notices"))
+
     def edit_reader(self) -> Callable[[], DataFrame]:
         path = self.path("--edits")
         return lambda: read_table_at(self.spark, path, "word_list_edits")
@@ -45,7 +59,8 @@ class LiveOptions:
 # Each job's start function, and its arguments after the feed and the run.
 LIVE_JOBS: dict[str, tuple[Callable[..., None], Callable[[LiveOptions], list]]] = {
     "report": (reports.start_report, lambda given: [given.lexicon(), given.terms, given.window(), given.console]),
-    "rankings": (reports.start_rankings, lambda given: [given.lexicon(), given.terms, given.window()]),
+    "rankings": (reports.start_rankings, lambda given: [given.lexicon(), given.terms, given.window(), given.console]),
+    "console": (console.start_console_ticks, lambda given: [given.lexicon(), given.terms, given.window()]),
     "pair-files": (reports.start_pair_files, lambda given: [given.lexicon(), given.terms, given.window()]),
     "topic-report": (reports.start_topic_report, lambda given: [given.lexicon(), given.track_terms(), given.window()]),
     "event-time-report": (reports.start_event_time_report, lambda given: [given.lexicon(), given.window()]),
@@ -54,9 +69,11 @@ LIVE_JOBS: dict[str, tuple[Callable[..., None], Callable[[LiveOptions], list]]]
     "drop-redeliveries": (redeliveries.start_redelivery_filter, lambda given: []),
     "scores-with-edits": (feeds.start_scores_with_edits, lambda given: [given.lexicon(), given.edit_reader()]),
     "json-archive": (archiving.start_json_archive, lambda given: [given.terms]),
+    "raw-archive": (archiving.start_raw_archive, lambda given: [given.terms]),
     "batch-dump": (archiving.start_batch_dump, lambda given: [given.terms]),
     "scored-posts": (upserts.start_scored_post_upserts, lambda given: [given.lexicon()]),
     "hashtag-totals": (upserts.start_hashtag_total_upserts, lambda given: [given.lexicon()]),
+    "retractions": (retractions.start_retractions, lambda given: [given.lexicon(), given.notice_stream()]),
     "mood-alerts": (monitors.start_mood_alerts, lambda given: [given.lexicon()]),
     "hashtag-bursts": (monitors.start_hashtag_bursts, lambda given: [given.lexicon()]),
     "decayed-moods": (monitors.start_decayed_moods, lambda given: [given.lexicon()]),

@@ -33,12 +33,13 @@ OPTIONS = {
     "disorder_seconds": {"type": int, "help": "how far the feed may be out of order (default: %(default)s)"},
     "max_files_per_batch": {"type": int, "help": "limits a batch while a backlog is worked off"},
     "once": {"action": "store_true", "help": "process what has arrived, then stop"},
-    "console": {"action": "store_true", "help": "also print the lines of the job report"},
+    "console": {"action": "store_true", "help": "also print the lines of the jobs report and rankings"},
+    "wait_for_feed": {"action": "store_true", "help": "keep windows open while the feed is silent"},
     "track_terms": {"help": "Parquet table of topics and their terms"},
     "at": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset (default: now)"},
     "edits": {"help": "Parquet table of word-list edits"},
     "model": {"help": "folder that 'train' has written"},
-    "sentence_model": {"help": "Parquet table of (lang, word, valence, negates)"},
+    "sentence_model": {"help": "Parquet table of (lang, word, word_role, valence)"},
     "dump": {"help": "the folder 'dump' in the output of the job batch-dump"},
     "stretch": {"nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END"), "help": "times of arrival"},
     "archive": {"help": "folder of JSON line files, or a table of lines named *.parquet"},
@@ -46,7 +47,7 @@ OPTIONS = {
     "console_lines": {"help": "Parquet table of captured lines"},
     "capture_runs": {"help": "Parquet table of captured runs"},
     "posts": {"help": "Parquet table of posts"},
-    "notices": {"help": "Parquet table of deletion notices"},
+    "notices": {"help": "Parquet table of deletion notices, or the folder in which they arrive"},
     "labels": {"help": "Parquet table of human labels"},
 }
 

@@ -1,22 +1,35 @@
 """The tables that jobs keep up to date, and how to read the current content of each from its folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodring.plans.archive import IngestedArchive, stored_report
 from moodring.plans.corrections import PostStore, PublishedReport
 from moodring.plans.word_lists import ScoreStore, WordListStore
+from moodring.sinks.keyed_table import KeyedTable
 from moodring.streaming.classification import class_count_table
 from moodring.streaming.monitors import decayed_mood_table
+from moodring.streaming.retractions import retracted_total_table
 from moodring.streaming.run import LiveRun
 from moodring.streaming.upserts import hashtag_total_table, scored_post_table
 
+LIVE_TABLES: dict[str, Callable[[LiveRun], KeyedTable]] = {
+    "scored-posts": scored_post_table,
+    "hashtag-totals": hashtag_total_table,
+    "retractions": retracted_total_table,
+    "decayed-moods": decayed_mood_table,
+    "class-counts": class_count_table,
+}
+
+
+def _read_live_table(name: str, spark: SparkSession, path: str) -> DataFrame:
+    return LIVE_TABLES[name](LiveRun(spark, path)).read()
+
+
 STORED_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "scored-posts": lambda spark, path: scored_post_table(LiveRun(spark, path)).read(),
-    "hashtag-totals": lambda spark, path: hashtag_total_table(LiveRun(spark, path)).read(),
-    "decayed-moods": lambda spark, path: decayed_mood_table(LiveRun(spark, path)).read(),
-    "class-counts": lambda spark, path: class_count_table(LiveRun(spark, path)).read(),
+    **{name: partial(_read_live_table, name) for name in LIVE_TABLES},
     "ingested-posts": lambda spark, path: IngestedArchive(spark, path).posts(),
     "quarantine": lambda spark, path: IngestedArchive(spark, path).quarantine(),
     "backfilled-report": lambda spark, path: stored_report(spark, path).read(),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from moodring.functions.text import is_plain_word
 from moodring.operators.posts import SCORED_LANGUAGES
 from moodring.operators.words import WordTable
+from moodring.sinks.versions import Versions
 from moodring.sources.tables import is_table, read_table, read_table_at
 from moodring.sources.word_lists import KINDS, read_word_lists
 
@@ -65,8 +66,27 @@ class Lexicon:
 
 
 def load_lexicon(spark: SparkSession, path: str) -> Lexicon:
-    """Read the word lists from a folder of list files, or from a table named ``*.parquet``."""
-    return Lexicon(read_table_at(spark, path, "word_lists") if is_table(path) else read_word_lists(spark, path))
+    """Read the word lists from a folder of list files, a published lexicon, or a table named ``*.parquet``.
+
+    A location without any entry is an error, since every post would score 0.
+    """
+    if is_table(path):
+        entries = read_table_at(spark, path, "word_lists")
+    elif versions := Versions(spark, path).folders():
+        entries = _published_entries(spark, versions[-1].path)
+    else:
+        entries = read_word_lists(spark, path)
+    if entries.where(F.col("kind").isin(*KINDS)).isEmpty():
+        raise ValueError(f"{path} holds no word list")
+    return Lexicon(entries)
+
+
+def _published_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Undo ``memberships`` for a stored lexicon table."""
+    flags = ", ".join(f"is_{kind} BOOLEAN" for kind in KINDS)
+    kinds = F.array_compact(F.array(*(F.when(F.col(f"is_{kind}"), kind) for kind in KINDS)))
+    table = spark.read.schema(f"lang STRING, word STRING, {flags}").parquet(path)
+    return table.select("lang", F.explode(kinds).alias("kind"), "word")
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:

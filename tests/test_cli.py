@@ -82,9 +82,35 @@ def test_the_report_over_stored_posts_prints_the_live_lines(spark, tmp_path, wor
     assert printed == ["####en; 21-03-28 02:00:30; 1;1", "####en; 21-03-28 02:01:00; 1;1"]
 
 
+def test_jobs_read_the_published_lexicon_and_refuse_a_place_without_lists(spark, tmp_path, word_lists):
+    write_tables(tmp_path, posts=[post(1)])
+    run(f"load-word-lists --word-lists {word_lists} --output {tmp_path}/lexicon")
+    report = f"report --posts {tmp_path}/posts.parquet --word-lists"
+    run(f"{report} {word_lists} --output {tmp_path}/from-files")
+    run(f"{report} {tmp_path}/lexicon --output {tmp_path}/from-table")
+    assert lines_in(tmp_path / "from-table") == lines_in(tmp_path / "from-files") != []
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(ValueError, match="no word list"):
+        run(f"{report} {tmp_path}/nothing --output {tmp_path}/unused")
+
+
+def test_the_raw_archive_keeps_whole_lines_once_across_a_restart(spark, tmp_path):
+    # Messages made up for the test.
+    kept = [f'{{"id":0,"id":{n},"createdAt":0,"text":"\\u0043ovid","unknown":[{{"x":1.50}}]}}' for n in (1, 2)]
+    others = ['{"id":3,"createdAt":0,"text":"flu"}', '{"id":"4","createdAt":0,"text":"covid"}', "covid {", ""]
+    (tmp_path / "feed").mkdir()
+    for number, line in enumerate(kept):
+        (tmp_path / f"feed/{number}.json").write_text("\n".join([line, *others]))
+        run(f"live raw-archive --source {tmp_path}/feed --output {tmp_path}/out --once")
+    assert rows_of(spark.read.text(f"{tmp_path}/out/archive")) == [(line,) for line in kept]
+    run(f"ingest --archive {tmp_path}/out/archive --output {tmp_path}/store")
+    assert rows_of(STORED_TABLES["ingested-posts"](spark, f"{tmp_path}/store"), "post_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_every_live_job_gets_arguments_of_the_types_it_declares(spark, sample_dir, job):
     tables = {"--word-lists": "word_lists", "--edits": "word_list_edits", "--track-terms": "track_terms"}
+    tables["--notices"] = "post_deletions"
     paths = {"--model": "model", **{option: table_path(sample_dir, name) for option, name in tables.items()}}
     start, arguments_from = LIVE_JOBS[job]
     signature = inspect.signature(start)
@@ -109,13 +135,13 @@ def test_a_table_is_empty_until_its_job_has_run(spark, tmp_path, table):
 
 def test_posts_are_scored_with_a_sentence_model_made_elsewhere(spark, tmp_path, word_lists):
     write_tables(tmp_path, posts=[post(1, "hardly good")])
-    model = {"lang": ["en", "en"], "word": ["hardly", "good"], "valence": [0.0, 0.9], "negates": [True, False]}
-    pq.write_table(pa.table(model), tmp_path / "model.parquet")
+    model = {"lang": ["en", "en"], "word": ["hardly", "good"], "word_role": ["negator", "plain"]}
+    pq.write_table(pa.table(model | {"valence": pa.array([0, 90], pa.int32())}), tmp_path / "model.parquet")
     run(
         f"score-sentences --posts {tmp_path}/posts.parquet --word-lists {word_lists} "
         f"--sentence-model {tmp_path}/model.parquet --output {tmp_path}/out"
     )
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "model_label", "list_label") == [("negative", "positive")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "model_score", "list_score", "agree") == [(-90, 1, False)]
 
 
 # Commands to run one after the other, and a file that the last one must leave behind.
@@ -134,20 +160,27 @@ ROUTINES = {
     "texts": (["export-texts --posts {posts} --output {out}"], "version=1/*.txt"),
     "late posts": (
         ["publish-report --posts {posts} {lists} --output {out}", "merge-late --posts {posts} {lists} --output {out}"],
-        "report/commits-1-1/*.parquet",
+        "report/series-*/commit-1/*.parquet",
     ),
     "scores": (
         ["store-scores --posts {posts} {lists} --output {out}", "rescore --posts {posts} {lists} --output {out}"],
-        "commits-1-1/*.parquet",
+        "series-*/commit-1/*.parquet",
     ),
     "classifier": (
         [
             "train --posts {posts} {lists} --labels {post_labels} --output {store}",
             "live class-counts --source {posts}* --model {store} --output {out} --once",
+            "compact-tables --store {out}",
+        ],
+        "class_counts/series-*/commit-0/*.parquet",
+    ),
+    "retractions": (
+        [
+            "live retractions --source {posts}* --notices {post_deletions}* {lists} --output {store} --once",
+            "export retractions --store {store} --output {out}",
         ],
-        "class_counts/commits-0-0/*.parquet",
+        "*.parquet",
     ),
-    "sentences": (["pretrain-sentences --posts {posts} {lists} --labels {post_labels} --output {out}"], "*/*.parquet"),
     "dump": (
         ["live batch-dump --source {posts}* --output {store} --once", "manifest --dump {store}/dump --output {out}"],
         "version=1/*.parquet",
