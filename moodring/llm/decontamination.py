@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodring.llm.arrays import bind, merged_spans
+from moodring.functions.arrays import bind
+from moodring.llm.arrays import merged_spans
 from moodring.llm.corpus import without
 from moodring.llm.positional_index import PositionalIndex
 from moodring.llm.words import plain_words

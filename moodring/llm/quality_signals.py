@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodring.llm.arrays import bind, merged_spans, total_length
+from moodring.functions.arrays import bind
+from moodring.llm.arrays import merged_spans, total_length
 from moodring.llm.corpus import doc_key
 from moodring.llm.words import gram_hashes, or_empty, spaced_words
 from moodring.workspace import materialize

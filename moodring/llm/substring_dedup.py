@@ -18,7 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodring.llm.arrays import bind, merged_spans
+from moodring.functions.arrays import bind
+from moodring.llm.arrays import merged_spans
 from moodring.llm.corpus import doc_key, packed, unpacked
 from moodring.llm.words import or_empty
 
