@@ -3,16 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodring.folders import Folder
 from moodring.functions.arrays import bind
 from moodring.llm.words import plain_words
 from moodring.operators.joins import lookup_join
 from moodring.sources.tables import table_path
 from moodring.workspace import materialize, snapshot
 
+# A usual Parquet row group, which one task has to read alone.
+_BYTES_PER_CORE = 128 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels`` or ``benchmark`` with all the columns that the files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read ``documents``, ``labels`` or ``benchmark`` with all the columns that the files have.
+
+    Work on texts costs far more than moving them, so documents in a few small files are dealt to all cores.
+    """
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    leaves_cores_idle = len(table.inputFiles()) < cores and Folder(spark, path).size() < cores * _BYTES_PER_CORE
+    return table.repartition(cores) if name == "documents" and leaves_cores_idle else table
 
 
 def doc_key() -> Column:
@@ -22,7 +32,7 @@ def doc_key() -> Column:
 
 def doc_address() -> Column:
     """Locate a document by one number, for candidates that are checked against its text afterwards."""
-    return F.zeroifnull("doc_id").cast("long").alias("address")
+    return F.xxhash64("doc_id", "text").alias("address")
 
 
 def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -30,6 +40,11 @@ def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def row_hash() -> Column:
+    """Hash a whole ``packed`` row, of any column types, to break ties in the same way on every attempt."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo ``packed`` and add ``results``, which replace columns of the same name."""
     row = F.col("row")

@@ -30,9 +30,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, gram_length: int = 3) -
     prepared = _prepare(templates, gram_length)
     candidates = _peaks(_diagonals(docs, prepared))
     passages = lookup_join(with_passages(candidates, docs), prepared, ["template"], "inner")
-    own_text = passages.where(F.col("text_hash") == F.col("doc_key.text_hash"))
     found, start = F.array_compact("passage"), F.greatest("start", F.lit(0))
-    measured = own_text.withColumns({"start": start, "end": start + F.size(found), "edits": _word_edits(found)})
+    measured = passages.withColumns({"start": start, "end": start + F.size(found), "edits": _word_edits(found)})
     similarity = (1 - F.col("edits") / F.size("words")).alias("similarity")
     verified = measured.where(F.col("edits") <= F.col("max_edits"))
     return verified.select("doc_key", "template", "label", "start", "end", similarity).distinct()
@@ -67,13 +66,11 @@ def _diagonals(docs: DataFrame, templates: Snapshot) -> DataFrame:
     places = templates.rows.select(shape, F.posexplode(own_grams).alias("offset", "gram"))
     by_gram = snapshot(places.groupBy("gram").agg(F.collect_list(F.struct("shape.*", "offset")).alias("places")))
 
-    document = ["address", "text_hash"]
-    texts = docs.select(doc_address(), F.xxhash64("text").alias("text_hash"), "text")
-    by_length = texts.select(*document, F.explode(F.map_values(_grams(plain_words("text"), lengths))).alias("grams"))
-    grams = by_length.select(*document, F.posexplode("grams").alias("position", "gram"))
-    votes = lookup_join(grams, by_gram, ["gram"], "inner").select(*document, "position", F.inline("places"))
+    by_length = docs.select(doc_address(), F.explode(F.map_values(_grams(plain_words("text"), lengths))).alias("grams"))
+    grams = by_length.select("address", F.posexplode("grams").alias("position", "gram"))
+    votes = lookup_join(grams, by_gram, ["gram"], "inner").select("address", "position", F.inline("places"))
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
-    return votes.groupBy(*document, "template", "length", "gram_length", "max_edits", diagonal).agg(
+    return votes.groupBy("address", "template", "length", "gram_length", "max_edits", diagonal).agg(
         F.count("*").alias("votes"), F.min("position").alias("first"), F.max("position").alias("last")
     )
 
@@ -85,7 +82,7 @@ def _peaks(diagonals: DataFrame) -> DataFrame:
     at most ``gram_length`` grams, so a span with fewer votes than that leaves cannot be a match.
     """
     distance = F.col("diagonal") / (F.col("max_edits") + 0.5)
-    around = Window.partitionBy("address", "text_hash", "template").orderBy(distance).rangeBetween(-1, 1)
+    around = Window.partitionBy("address", "template").orderBy(distance).rangeBetween(-1, 1)
 
     def diagonal_with_most(*order: Column) -> Column:
         return F.max(F.struct(*order, "votes", "diagonal")).over(around).diagonal
@@ -100,7 +97,7 @@ def _peaks(diagonals: DataFrame) -> DataFrame:
     )
     needed = F.col("length") + 1 - F.col("gram_length") * (F.col("max_edits") + 1)
     peaks = merged.where((F.col("diagonal") == F.col("peak")) & (F.col("support") >= needed))
-    return peaks.select("address", "text_hash", "template", "start", "end")
+    return peaks.select("address", "template", "start", "end")
 
 
 def _word_edits(passage: Column) -> Column:
