@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodring.functions.arrays import bind
-from moodring.llm.corpus import packed, unpacked
+from moodring.llm.corpus import packed, row_hash, unpacked
 from moodring.llm.distributions import multivariate_hypergeometric
+from moodring.operators.ordering import number_rows
+from moodring.workspace import materialize
 
 # Blocks and pieces are as many as leave about this many rows for each cell of the matrix.
 _ROWS_PER_CELL = 32
 # After this many halvings of the blocks, the parts of the matrix are spread over more tasks.
 _HALVINGS_PER_STAGE = 4
+# A block with this many times its share of the rows holds a much repeated id.
+_CROWDING = 2
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -26,8 +30,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     Shard sizes differ by at most one row. Every row stays, whatever its text; repeated rows are placed
     independently of each other. With fewer rows than shards, some shards are empty. The result depends
-    on the seed, the ids and the texts only, so a retried task or another cluster gives the same shards.
-    Blocks are formed by id, so equal texts or a large source load no task more than another.
+    on the seed and the rows only, so a retried task or another cluster gives the same shards. Equal texts,
+    a large source or a much repeated id load no task more than another.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -40,11 +44,11 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     def first_position(piece: Column) -> Column:
         return F.call_function("div", F.least(piece, F.lit(n_pieces)).cast("long") * n_rows, F.lit(n_pieces))
 
-    block = F.pmod(F.xxhash64(F.lit("block"), F.lit(seed), "doc_id"), F.lit(2**n_halvings)).alias("block")
+    blocks, block_counts = _in_blocks(docs, 2**n_halvings, seed)
     bounds = F.transform(F.sequence(F.lit(0), F.lit(2**depth)), first_position)
-    matrix = _communication_matrix(docs.groupBy(block).count(), n_halvings, bounds, depth, seed)
+    matrix = _communication_matrix(block_counts, n_halvings, bounds, depth, seed)
 
-    numbered = packed(docs, block).withColumn("number", _position("block", "row.doc_id", F.xxhash64("row.text")))
+    numbered = blocks.withColumn("number", _position("block", "row.doc_id", row_hash()))
     permuted = numbered.withColumn("rank", _position("block", *_random_order(seed, "before")))
     # The rows are already sorted by block, and the matrix grows with them: merge, never broadcast.
     routed = _with_piece(permuted.join(matrix.hint("merge"), "block"), depth)
@@ -64,6 +68,26 @@ def _bits_for(count: int) -> int:
     return (count - 1).bit_length()
 
 
+def _in_blocks(docs: DataFrame, n_blocks: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the packed rows into blocks by id, and count them. Rows of crowded blocks are numbered and dealt again."""
+
+    def block_of(value: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit("block"), F.lit(seed), value), F.lit(n_blocks)).alias("block")
+
+    rows = packed(docs, block_of("doc_id"))
+    counts = materialize(rows.groupBy("block").count())
+    sizes = dict(counts.collect())
+    limit = _CROWDING * sum(sizes.values()) / n_blocks
+    crowded = [block for block, size in sizes.items() if size > limit]
+    if not crowded:
+        return rows, counts
+    # The position only tells identical rows apart, so it has no effect on the result.
+    lined_up = rows.where(F.col("block").isin(crowded)).withColumn("position", F.monotonically_increasing_id())
+    numbered = number_rows(materialize(lined_up), [], [row_hash(), "position"], "number")
+    rows = rows.where(~F.col("block").isin(crowded)).unionByName(numbered.select("row", block_of("number")))
+    return rows, rows.groupBy("block").count()
+
+
 def _position(group: str, *order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1
 

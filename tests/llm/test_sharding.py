@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -54,6 +54,14 @@ def test_odd_rows_pass_unchanged_and_copies_part(spark):
     assert_exact_layout(dicts(sharded), 4)
 
 
+def test_rows_that_share_one_id_are_spread_evenly_and_repeatably(spark):
+    docs = numbered(spark, 6_000).withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    rows = dicts(shuffle_into_shards(docs, 4))
+    assert_exact_layout(rows, 4)
+    assert all(430 < n < 570 for n in Counter(row["shard"] for row in rows if row["doc_id"] is None).values())
+    assert bag(shuffle_into_shards(docs.repartition(3), 4)) == bag(rows)
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(frame(spark, documents([prose(i, 5) for i in range(200)])), 3), f"{tmp_path}/out")
     assert_exact_layout(pq.read_table(tmp_path / "out").to_pylist(), 3)
