@@ -99,18 +99,19 @@ def _fill_to_caps(sources: DataFrame, budget_share: float, max_epochs: float) ->
     Each pass clamps the sources that are full at the present level and shares what is left among the
     others. It sends three numbers to the caller, however many sources there are.
     """
-    stored = snapshot(sources, total=F.sum("source_size"))
-    budget = budget_share * (stored.totals["total"] or 0)
-    cap = max_epochs * F.col("source_size").cast("double")
+    stored, size = materialize(sources), F.col("source_size").cast("double")
+    cap = max_epochs * size
     level, n_clamped = 0.0, None
     while True:
         is_full = level * F.col("weight") >= cap
-        n_full, spent, free_weight = stored.rows.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, F.col("weight")))
+        n_full, unspent, free_weight = stored.agg(
+            F.count_if(is_full),
+            budget_share * F.sum(size) - F.sum(F.when(is_full, cap).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if n_full == n_clamped or not free_weight:
-            return stored.rows.withColumn("target", F.least(level * F.col("weight"), cap))
-        level, n_clamped = max(level, (budget - (spent or 0)) / free_weight), n_full
+            return stored.withColumn("target", F.least(level * F.col("weight"), cap))
+        level, n_clamped = max(level, unspent / free_weight), n_full
 
 
 def _cuts(lots: DataFrame, ranges: DataFrame, rests: DataFrame) -> DataFrame:

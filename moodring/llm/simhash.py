@@ -5,14 +5,15 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodring.llm.corpus import doc_key, packed, unpacked
+from moodring.llm.corpus import doc_key, packed, row_hash, unpacked
 from moodring.llm.gray_index import close_pairs
 from moodring.llm.words import or_empty
 from moodring.operators.graphs import connected_components
 from moodring.operators.joins import lookup_join
+from moodring.operators.ordering import top_rows
 from moodring.workspace import materialize, snapshot
 
 SHINGLE_WORDS = 3
@@ -74,6 +75,5 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the ``near_duplicate_groups``, the leader's, with unchanged columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_key") == F.col("leader")).select("doc_key")
-    occurrence = F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key"))
-    single = packed(docs, doc_key()).withColumn("occurrence", occurrence).where(F.col("occurrence") == 1)
+    single = top_rows(packed(docs, doc_key()), ["doc_key"], [row_hash()], 1)
     return unpacked(single.join(leaders, "doc_key", "left_semi"))

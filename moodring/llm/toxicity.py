@@ -20,7 +20,8 @@ from moodring.functions.arrays import bind
 from moodring.llm.block_max import BlockMaxIndex, SparseVector
 from moodring.llm.corpus import doc_key, without
 from moodring.llm.words import or_empty, unicode_words
-from moodring.workspace import materialize, snapshot
+from moodring.operators.ordering import top_rows
+from moodring.workspace import materialize
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
@@ -40,13 +41,14 @@ _VERDICT_TYPE = pa.struct({"score": pa.float64(), "evidence": pa.list_(_NEIGHBOU
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Store ``(doc_id, text, toxic)`` for a fixed random sample of at most ``max_examples`` labelled ids.
 
-    Labels with a null id or a null ``toxic`` are ignored. Copies of a text are one example, which is
-    toxic if any of their labels is 1.
+    Labels with a null id or a null ``toxic`` are ignored, and an id with several texts gives its first in
+    sorted order. Copies of a text are one example, which is toxic if any of their labels is 1.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna()
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    examples = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    one_per_id = top_rows(texts, ["doc_id"], ["text"], 1)
+    examples = one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     return materialize(examples, columnar=True)
 
 
@@ -60,9 +62,9 @@ def score_toxicity(
     one, has no evidence and scores as such examples do. Without a toxic example, all scores are 0.
     """
     terms = _telling_words(examples, max_terms)
-    corpus = snapshot(docs.select(doc_key(), _word_uses(terms)), columnar=True)
-    by_term = corpus.rows.select(F.explode(F.array_distinct("uses.telling")).alias("term")).groupBy("term").count()
-    weighting = TfIdf(terms, dict(by_term.collect()), corpus.n_rows)
+    corpus = materialize(docs.select(doc_key(), _word_uses(terms)), columnar=True)
+    by_term = corpus.select(F.explode(F.array_distinct("uses.telling")).alias("term")).groupBy("term").count()
+    weighting = TfIdf(terms, dict(by_term.collect()), corpus.count())
     voter = NeighbourVote(weighting, examples.select("doc_id", "toxic", _word_uses(terms)).collect(), n_neighbours)
 
     @F.arrow_udf(_VERDICT)
@@ -71,7 +73,7 @@ def score_toxicity(
 
     # Marked so, the function is not evaluated a second time for a filter on the score.
     verdict = judge.asNondeterministic()("uses")
-    return corpus.rows.withColumn("verdict", verdict).select("doc_key", "verdict.*")
+    return corpus.withColumn("verdict", verdict).select("doc_key", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, examples: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
