@@ -5,16 +5,19 @@ stage's result is written as Parquet to the shared folder and read again by the
 costs a part of one stage. ``sf_dir`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodring.llm.corpus import read_corpus_table
 from moodring.llm.decontamination import drop_contaminated
 from moodring.llm.mixing import cyclic_weights, plan_mix, word_sizes
 from moodring.llm.queries import N_SHARDS, SOURCE_WEIGHTS, is_held_out
-from moodring.llm.sharding import shuffle_into_shards
+from moodring.llm.sharding import shuffle_into_shards, write_shards
 from moodring.llm.simhash import drop_near_duplicates
 from moodring.llm.toxicity import drop_toxic, labelled_examples
-from moodring.workspace import materialize
+from moodring.session import build_session
+from moodring.workspace import materialize, scratch_space
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), columnar=True)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, write one Parquet folder per shard, and remove the stages' results."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as *.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options, spark = parser.parse_args(argv), build_session()
+    with scratch_space(spark):
+        write_shards(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
