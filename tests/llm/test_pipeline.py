@@ -34,3 +34,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
     shards = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert shards.columns[-2:] == ["shard", "slot"] and shards.isEmpty()
+
+
+def test_the_command_writes_a_folder_per_shard(spark, sample_dir, tmp_path):
+    corpus_pipeline.main(["--tables", sample_dir, "--output", f"{tmp_path}/shards"])
+    assert sorted(folder.name for folder in tmp_path.glob("shards/shard=*")) == [f"shard={n}" for n in range(8)]
+    assert_exact_layout(dicts(spark.read.parquet(f"{tmp_path}/shards")), 8)
