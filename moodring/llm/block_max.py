@@ -10,32 +10,32 @@ import numpy as np
 BLOCK_SIZE = 32
 
 # Distinct term numbers in rising order, and their positive weights.
-SparseVector = tuple[np.ndarray, np.ndarray]
+SparseVector = tuple[tuple[int, ...], tuple[float, ...]]
 
 
 class BlockMaxIndex:
-    """Sparse vectors over ``n_terms`` terms. It prunes best if similar vectors are given next to each other."""
+    """An index of sparse vectors. It prunes best if similar vectors are given next to each other."""
 
-    def __init__(self, vectors: list[SparseVector], n_terms: int, block_size: int = BLOCK_SIZE):
+    def __init__(self, vectors: list[SparseVector], block_size: int = BLOCK_SIZE):
         self._block_size = block_size
         self._n_blocks = len(vectors) // block_size + 1
         rows = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
-        terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
-        weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])
+        terms = np.array([term for own_terms, _ in vectors for term in own_terms], np.int64)
+        weights = np.array([weight for _, own_weights in vectors for weight in own_weights], np.float64)
         by_term = np.argsort(terms, kind="stable")
         self._rows, self._weights = rows[by_term], weights[by_term]
 
         # A cell is the part of one term's postings that lies in one block.
         cells, starts = np.unique(terms[by_term] * self._n_blocks + self._rows // block_size, return_index=True)
-        self._cell_postings = np.append(starts, len(rows))
-        self._cell_blocks = cells % self._n_blocks
+        self._cell_starts, self._cell_ends = starts, np.append(starts[1:], len(rows))
+        self._cell_terms, self._cell_blocks = np.divmod(cells, self._n_blocks)
         self._cell_maxima = np.maximum.reduceat(self._weights, starts)
-        self._term_cells = np.searchsorted(cells // self._n_blocks, np.arange(n_terms + 1))
 
     def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the positions and scores of the ``k`` best vectors with a positive score, ties to the first."""
         terms, weights = query
-        cells, cell_weights = _gather(self._term_cells, terms, weights)
+        first_cells, last_cells = (np.searchsorted(self._cell_terms, terms, side) for side in ("left", "right"))
+        cells, cell_weights = _ranges(first_cells, last_cells, np.array(weights))
         blocks = self._cell_blocks[cells]
         bounds = np.bincount(blocks, cell_weights * self._cell_maxima[cells], self._n_blocks)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
@@ -45,7 +45,8 @@ class BlockMaxIndex:
             is_due = np.zeros(self._n_blocks, bool)
             is_due[waiting[:wave]] = True
             due = is_due[blocks]
-            postings, posting_weights = _gather(self._cell_postings, cells[due], cell_weights[due])
+            starts, ends = self._cell_starts[cells[due]], self._cell_ends[cells[due]]
+            postings, posting_weights = _ranges(starts, ends, cell_weights[due])
             new_rows, owners = np.unique(self._rows[postings], return_inverse=True)
             rows = np.append(rows, new_rows)
             scores = np.append(scores, np.bincount(owners, posting_weights * self._weights[postings]))
@@ -56,8 +57,7 @@ class BlockMaxIndex:
         return rows, scores
 
 
-def _gather(starts: np.ndarray, groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """List the members ``starts[g]`` up to ``starts[g + 1]`` of each group, each with its group's value."""
-    sizes = starts[groups + 1] - starts[groups]
-    members = np.arange(sizes.sum()) + np.repeat(starts[groups] - (sizes.cumsum() - sizes), sizes)
-    return members, np.repeat(values, sizes)
+def _ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List the numbers from each start up to its end, each with the value of its range."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(ends - sizes.cumsum(), sizes), np.repeat(values, sizes)

@@ -8,34 +8,31 @@ Spark draws the examples, selects the words and counts them in the whole corpus.
 set of examples travels to the tasks, so scoring shuffles nothing.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from moodring.functions.arrays import bind
-from moodring.llm.block_max import BlockMaxIndex, SparseVector
 from moodring.llm.corpus import doc_key, without
+from moodring.llm.neighbour_vote import NeighbourVote, TfIdf
 from moodring.llm.words import or_empty, unicode_words
 from moodring.operators.ordering import top_rows
 from moodring.workspace import materialize
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
-N_NEIGHBOURS = 15
-N_EVIDENCE = 3
+N_NEIGHBOURS = 10
 REJECT_FROM = 0.3
 
 # A telling word is this many times as common in toxic examples as in others, at p < 0.001 by the G-test.
 MIN_LIFT = 20
 MIN_G = 10.83
 
-_VERDICT = "score DOUBLE, evidence ARRAY<STRUCT<doc_id: BIGINT, similarity: DOUBLE, toxic: BOOLEAN>>"
-_NEIGHBOUR_TYPE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
-_VERDICT_TYPE = pa.struct({"score": pa.float64(), "evidence": pa.list_(_NEIGHBOUR_TYPE)})
+_NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic_share": pa.float64()})
+_VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_NEIGHBOUR)})
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -57,19 +54,22 @@ def score_toxicity(
 ) -> DataFrame:
     """Return for each row its ``doc_key``, the chance ``score`` that it is toxic, and ``evidence``.
 
-    The evidence lists the nearest examples as ``(doc_id, similarity, toxic)``, ties to the smaller id
-    among equal vectors. Equal texts score alike. A text without a telling word, such as a null or empty
-    one, has no evidence and scores as such examples do. Without a toxic example, all scores are 0.
+    The evidence lists the nearest examples as ``(doc_id, similarity, toxic_share)``; those with equal vectors
+    appear once, under their smallest id. Equal texts score alike, and a null or empty one like any other
+    without a telling word. Without a toxic example, all scores are 0.
     """
     terms = _telling_words(examples, max_terms)
     corpus = materialize(docs.select(doc_key(), _word_uses(terms)), columnar=True)
     by_term = corpus.select(F.explode(F.array_distinct("uses.telling")).alias("term")).groupBy("term").count()
     weighting = TfIdf(terms, dict(by_term.collect()), corpus.count())
-    voter = NeighbourVote(weighting, examples.select("doc_id", "toxic", _word_uses(terms)).collect(), n_neighbours)
+    described = examples.select("doc_id", "toxic", _word_uses(terms)).collect()
+    voter = NeighbourVote([(weighting.vector(*row.uses), row.doc_id, row.toxic) for row in described], n_neighbours)
 
-    @F.arrow_udf(_VERDICT)
+    @F.arrow_udf(from_arrow_type(_VERDICT))
     def judge(uses: pa.Array) -> pa.Array:
-        return pa.array([voter.judge(**own) for own in uses.to_pylist()], _VERDICT_TYPE)
+        distinct = {}
+        numbers = [distinct.setdefault(weighting.vector(**own), len(distinct)) for own in uses.to_pylist()]
+        return pa.array(map(voter.judge, distinct), _VERDICT).take(numbers)
 
     # Marked so, the function is not evaluated a second time for a filter on the score.
     verdict = judge.asNondeterministic()("uses")
@@ -108,76 +108,3 @@ def _word_uses(terms: Sequence[str]) -> Column:
         return F.struct(F.filter(words, lambda word: word.isin(terms)).alias("telling"), F.size(words).alias("n_words"))
 
     return bind(unicode_words("text"), reduce).alias("uses")
-
-
-class TfIdf:
-    """Logarithmic term frequency times smoothed inverse document frequency, at unit length."""
-
-    def __init__(self, terms: Sequence[str], document_counts: dict[str, int], n_documents: int):
-        self._numbers = {term: number for number, term in enumerate(terms)}
-        # The last dimension stands for all other words, and so occurs everywhere.
-        counts = np.array([*(document_counts.get(term, 0) for term in terms), n_documents])
-        self._idf = 1 + np.log((1 + n_documents) / (1 + counts))
-        self.n_dimensions = len(counts)
-
-    def vector(self, telling: list[str], n_words: int) -> SparseVector:
-        counts = Counter(self._numbers[word] for word in telling)
-        counts[self.n_dimensions - 1] = n_words - len(telling)
-        dimensions, uses = np.array(sorted((+counts).items())).T
-        weights = (1 + np.log(uses)) * self._idf[dimensions]
-        return dimensions, weights / np.sqrt(np.sum(weights**2))
-
-
-class NeighbourVote:
-    """The examples in a block-max index, with a curve from their weighted vote to a probability.
-
-    The curve is fitted to the vote that each example gets from the others.
-    """
-
-    def __init__(self, weighting: TfIdf, examples: list[Row], n_neighbours: int):
-        self._weighting, self._n_neighbours = weighting, n_neighbours
-        indexed = [(weighting.vector(*row.uses), row.doc_id, row.toxic) for row in examples if row.uses.telling]
-        # Examples with the same words come to lie in the same blocks, which tightens the bounds.
-        indexed.sort(key=lambda entry: (entry[0][0].tolist(), entry[0][1].tolist(), entry[1]))
-        self._index = BlockMaxIndex([vector for vector, _, _ in indexed], weighting.n_dimensions)
-        self._doc_ids = np.array([doc_id for _, doc_id, _ in indexed], np.int64)
-        self._is_toxic = np.array([toxic for _, _, toxic in indexed], bool)
-
-        trials = [(0.0, row.toxic) for row in examples if not row.uses.telling]
-        for own, (vector, _, toxic) in enumerate(indexed):
-            rows, similarities = self._index.nearest(vector, n_neighbours + 1)
-            others = np.flatnonzero(rows != own)[:n_neighbours]
-            trials.append((self._vote(rows[others], similarities[others]), toxic))
-        self._slope, self._intercept = _fit_logistic_curve(sorted(trials))
-
-    def judge(self, telling: list[str], n_words: int) -> tuple[float, list[tuple[int, float, bool]]]:
-        """Return a text's score and its nearest examples."""
-        if not telling:
-            return _logistic(self._intercept), []
-        rows, similarities = self._index.nearest(self._weighting.vector(telling, n_words), self._n_neighbours)
-        evidence = zip(self._doc_ids[rows[:N_EVIDENCE]], similarities, self._is_toxic[rows])
-        return _logistic(self._slope * self._vote(rows, similarities) + self._intercept), list(evidence)
-
-    def _vote(self, rows: np.ndarray, similarities: np.ndarray) -> float:
-        """Weigh labels by squared similarity. One vote against keeps a few far neighbours from deciding."""
-        weights = similarities**2
-        return weights[self._is_toxic[rows]].sum() / (weights.sum() + 1)
-
-
-def _logistic(x):
-    return (1 + np.tanh(x / 2)) / 2
-
-
-def _fit_logistic_curve(trials: list[tuple[float, bool]], n_steps: int = 50) -> tuple[float, float]:
-    """Fit slope and intercept by Newton's method. Platt's softened labels keep them finite on separable votes."""
-    votes, labels = np.array(trials).reshape(-1, 2).T
-    n_toxic = labels.sum()
-    if not n_toxic:
-        return 0.0, -np.inf
-    targets = np.where(labels, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
-    inputs, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
-    for _ in range(n_steps):
-        fitted = _logistic(inputs @ curve)
-        hessian = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None])
-        curve += np.linalg.lstsq(hessian, inputs.T @ (targets - fitted))[0]
-    return curve[0], curve[1]

@@ -30,9 +30,9 @@ def test_block_max_search_equals_brute_force(seed, n_vectors, k, block_size):
     query, *vectors = chance.integers(1, 4, (n_vectors + 1, 12)) * (chance.random((n_vectors + 1, 12)) < 0.3)
 
     def sparse(vector):
-        return np.flatnonzero(vector), vector[vector > 0].astype(float)
+        return tuple(np.flatnonzero(vector)), tuple(vector[vector > 0])
 
-    rows, scores = BlockMaxIndex(list(map(sparse, vectors)), 12, block_size).nearest(sparse(query), k)
+    rows, scores = BlockMaxIndex(list(map(sparse, vectors)), block_size).nearest(sparse(query), k)
     ranked = sorted((-(vector @ query), row) for row, vector in enumerate(vectors) if vector @ query)
     assert list(zip(-scores, rows)) == ranked[:k]
 
@@ -66,7 +66,7 @@ def test_evidence_names_the_nearest_examples_and_whole_texts_count(spark):
     toxic = [document(1, rows[10]["text"].upper()), document(900_008, f"{prose(1, 9_000)} {' '.join(INSULTS * 3)}")]
 
     [verdict] = dicts(score_toxicity(frame(spark, toxic[:1]), examples))
-    assert verdict["evidence"][0] == {"doc_id": 10, "similarity": pytest.approx(1), "toxic": True}
+    assert verdict["evidence"][0] == {"doc_id": 10, "similarity": pytest.approx(1), "toxic_share": 1}
     assert bag(drop_toxic(frame(spark, toxic + odd_documents()), examples)) == bag(odd_documents())
 
 
