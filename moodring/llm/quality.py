@@ -17,6 +17,8 @@ from moodring.workspace import Snapshot, materialize, snapshot
 LEVELS = 1000
 # Each proposal counts a rejected good document as this many overlooked bad ones.
 FALSE_REJECTION_COSTS = (1, 8)
+# A rule is proposed only if it gains this many texts, so that one odd text cannot set a cutoff.
+MIN_GAIN = 3
 _FOLDS = 3
 
 
@@ -78,7 +80,7 @@ def _labelled_texts(signals: DataFrame, labels: DataFrame) -> DataFrame:
 def _propose(trials: DataFrame) -> Snapshot:
     """Give each stratum its ``proposals``: per cost, the cutoff at which each rule gains most.
 
-    A cutoff lies midway between two observed shares. A rule that gains nothing gets none.
+    A cutoff lies midway between two observed shares.
     """
     shares = trials.select("stratum", "good", F.explode("shares").alias("rule", "share"))
     histogram = shares.groupBy("stratum", "rule", F.ceil(F.col("share") * LEVELS).alias("level")).agg(
@@ -95,7 +97,7 @@ def _propose(trials: DataFrame) -> Snapshot:
     gain = F.col("bad") - F.col("cost") * F.col("good")
     priced = options.dropna(subset="cutoff").withColumn("cost", F.explode(F.lit(list(FALSE_REJECTION_COSTS))))
     best_cutoff = F.max(F.struct(gain, "cutoff")).cutoff.alias("cutoff")
-    by_rule = priced.where(gain > 0).groupBy("stratum", "cost", "rule").agg(best_cutoff)
+    by_rule = priced.where(gain >= MIN_GAIN).groupBy("stratum", "cost", "rule").agg(best_cutoff)
     cutoffs = F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule", "cutoff"))))
     by_cost = by_rule.groupBy("stratum", "cost").agg(cutoffs.alias("cutoffs"))
     by_stratum = by_cost.groupBy("stratum").agg(F.collect_list(F.struct("cost", "cutoffs")).alias("proposals"))
