@@ -1,6 +1,6 @@
 """Near-duplicate detection by SimHash: similar texts get fingerprints that differ in few bits."""
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from moodring.workspace import materialize, snapshot
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+_SHINGLES_AT_A_TIME = 2**14
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -37,11 +38,14 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8)
-    bits = np.unpackbits(hashes).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(min(shingle_words, len(words))))))
+    hashes = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
+    votes, n_shingles = np.zeros(64, np.uint32), 0
+    while some_hashes := b"".join(islice(hashes, _SHINGLES_AT_A_TIME)):
+        bits = np.unpackbits(np.frombuffer(some_hashes, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+        n_shingles += len(bits)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2).tobytes(), "big", signed=True)
 
 
 def near_duplicate_groups(

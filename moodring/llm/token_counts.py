@@ -9,6 +9,7 @@ pre-tokens end hold their token counts, and a document's count is a sum of those
 import math
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -62,17 +63,19 @@ class UnigramModel:
     def terminal_counts(self, sorted_words: Iterable[str]) -> Iterator[int]:
         """Insert each word, after a space mark, into the trie and yield the token count at its end.
 
-        In sorted order a finished branch is never entered again, so only the open path is held.
+        In sorted order a finished branch is never entered again, so only the path that the next word
+        shares is held, however long a word is.
         """
         root = (0.0, 0, [("", 0.0, 0)])
-        path, previous = [self._child(root, SPACE_MARK)], ""
-        for word in sorted_words:
-            shared = len(commonprefix((previous, word)))
+        path = [self._child(root, SPACE_MARK)]
+        for word, following in pairwise(chain(sorted_words, [""])):
+            node, shared = path[-1], len(commonprefix((word, following)))
+            for character in word[len(path) - 1 :]:
+                node = self._child(node, character)
+                if len(path) <= shared:
+                    path.append(node)
             del path[shared + 1 :]
-            for character in word[shared:]:
-                path.append(self._child(path[-1], character))
-            yield path[-1][1]
-            previous = word
+            yield node[1]
 
     def _child(self, parent: _Node, character: str) -> _Node:
         """Extend every begun piece by a character. Of equally good spellings, the longer last piece wins."""
