@@ -187,9 +187,10 @@ def store_scores(spark: SparkSession, posts: str, word_lists: str, output: str)
     ScoreStore(spark, output).add_posts(_posts(spark, posts), load_lexicon(spark, word_lists))
 
 
-def rescore(spark: SparkSession, posts: str, word_lists: str, output: str) -> None:
-    """Bring stored scores in line with edited word lists."""
-    changed = ScoreStore(spark, output).rescore(_posts(spark, posts), load_lexicon(spark, word_lists))
+def rescore(spark: SparkSession, posts: str, word_lists: str, output: str, edits: str | None = None) -> None:
+    """Bring stored scores in line with edited word lists. Naming the edits spares the posts without such a word."""
+    edit_log = edits and read_table_at(spark, edits, "word_list_edits")
+    changed = ScoreStore(spark, output).rescore(_posts(spark, posts), load_lexicon(spark, word_lists), edit_log)
     print(f"changed {changed.count()} scores")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moodring.functions.text import is_plain_word
 from moodring.operators.edits import ENTRY_STATES, edited_lists, edited_states, latest_states, listed_states
 from moodring.operators.lexicon import Lexicon, memberships, polarity, read_posts_and_lexicon, word_weight
-from moodring.operators.scoring import scored_firsts, scored_posts
+from moodring.operators.posts import in_scored_languages
+from moodring.operators.scoring import scored_firsts, with_score
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sinks.versions import Versions
 from moodring.sources.tables import read_table, read_tables
@@ -97,11 +98,18 @@ class ScoreStore:
         new = compared.where(F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at")))
         self._table.upsert(new.withColumn("revision", F.zeroifnull(F.col("revision") + 1)))
 
-    def rescore(self, posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-        """Score the stored deliveries under ``lexicon``; write and return only those whose score changed."""
+    def rescore(self, posts: DataFrame, lexicon: Lexicon, edits: DataFrame | None = None) -> DataFrame:
+        """Score the stored deliveries under ``lexicon``; write and return only those whose score changed.
+
+        Given the ``edits`` made since the scores were stored, only posts with an edited word are joined.
+        """
         old_score, new_score, delivery = F.col("old_score"), F.col("score"), ["post_id", "received_at"]
+        candidates = in_scored_languages(posts, lexicon.languages)
+        if edits is not None:
+            edited_words = Lexicon(edits.withColumn("kind", F.lit("pos")), lexicon.languages)
+            candidates = with_score(candidates, edited_words).where(new_score > 0).drop("score")
         stored = self.read().select(*delivery, new_score.alias("old_score"), (F.col("revision") + 1).alias("revision"))
-        rescored = scored_posts(posts, lexicon).select(*delivery, "lang", "score").join(stored, delivery)
+        rescored = with_score(candidates, lexicon).select(*delivery, "lang", "score").distinct().join(stored, delivery)
         changed = materialize(rescored.where(old_score != new_score))
         self._table.upsert(changed)
         sign_changed = (F.signum(old_score) != F.signum(new_score)).alias("sign_changed")
@@ -114,7 +122,7 @@ class ScoreStore:
 def rescore_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose stored score changes once the word lists are edited."""
     posts, lexicon = read_posts_and_lexicon(spark, data_dir)
-    edited = Lexicon(edited_lists(lexicon.entries, read_table(spark, data_dir, "word_list_edits")))
+    edits = read_table(spark, data_dir, "word_list_edits")
     store = ScoreStore(spark, new_folder(spark, "scores"))
     store.add_posts(posts, lexicon)
-    return store.rescore(posts, edited)
+    return store.rescore(posts, Lexicon(edited_lists(lexicon.entries, edits)), edits)
