@@ -11,8 +11,8 @@ from moodring.workspace import snapshot
 
 MATCHES = "ARRAY<STRUCT<topic: STRING, term_id: BIGINT>>"
 
-# A joined term is first found by this many of its characters, and then tested as a whole.
-_ANCHOR_LENGTH = 8
+# A joined term up to this length is found as a whole. A longer one is found by a prefix, and then tested.
+_SHORT_TERM_LENGTH = 8
 
 
 class TermTable:
@@ -67,7 +67,9 @@ def _search(terms: list[Row]) -> Column:
 
 def _join_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """Join the substrings of each text to the terms that start with them, then test the whole terms."""
-    anchored = terms.groupBy(F.substring("term", 1, _ANCHOR_LENGTH).alias("anchor"))
+    # Powers of two keep the lengths few, while prefixes of over half a term keep links and the like apart.
+    anchor_length = F.greatest(F.pow(2, F.floor(F.log2(F.length("term")))).cast("int"), F.lit(_SHORT_TERM_LENGTH))
+    anchored = terms.groupBy(F.left("term", anchor_length).alias("anchor"))
     anchors = snapshot(
         anchored.agg(F.collect_list(F.struct("term", "topic", "term_id")).alias("terms")),
         lengths=F.collect_set(F.length("anchor")),
