@@ -6,14 +6,21 @@ from moodring.folders import Folder
 from moodring.sinks.keyed_table import compacted_commits
 from moodring.sinks.versions import replaced_versions
 
+# Tables that live jobs keep for themselves, the prefix of their numbered folders, and how many stay in use.
+_WORKING_TABLES = {"relay": "series=", "arrivals": "period="}
+_LATEST_IN_USE = 3
+
 
 def superseded_paths(spark: SparkSession, output: str) -> list[str]:
     """List the replaced versions and compacted commits in a job's output and its direct subfolders.
 
-    Also listed is what the first query of a live job has passed on to its second, up to the last two
-    series of batches. Wait until the longest running reader has finished before removing any of it.
+    The older parts of a live job's working tables are listed too. Wait until the longest running reader
+    has finished before removing any of them.
     """
     root = Folder(spark, output)
     folders = [root, *(root / name for name in sorted(root.names("")))]
-    relayed = [f"{root.path}/relay/series={number}" for number in sorted((root / "relay").names("series="))[:-2]]
-    return [path for folder in folders for path in replaced_versions(folder) + compacted_commits(folder)] + relayed
+    paths = [path for folder in folders for path in replaced_versions(folder) + compacted_commits(folder)]
+    for table, prefix in _WORKING_TABLES.items():
+        numbers = sorted((root / table).names(prefix), key=int)
+        paths += [f"{root.path}/{table}/{prefix}{number}" for number in numbers[:-_LATEST_IN_USE]]
+    return paths

@@ -32,15 +32,15 @@ class Recording(NamedTuple):
     arrival: Column
 
 
-def recorded_feed(spark: SparkSession, data_dir: str) -> Recording:
-    """Return a folder's posts, followed by the keep-alive that closes the last windows."""
-    posts, end = read_table(spark, data_dir, "posts"), keep_alive(spark, END_OF_FEED)
+def recorded_feed(posts: DataFrame) -> Recording:
+    """Return the posts, followed by the keep-alive that closes the last windows."""
+    end = keep_alive(posts.sparkSession, END_OF_FEED)
     return Recording(posts.unionByName(end, allowMissingColumns=True), epoch_micros("received_at"))
 
 
 def replay(spark: SparkSession, data_dir: str, job: Callable[..., None], *arguments) -> LiveRun:
     """Run ``job(feed, run, *arguments)`` over a folder's posts in order of arrival; return the run."""
-    return replay_streams([recorded_feed(spark, data_dir)], job, *arguments)
+    return replay_streams([recorded_feed(read_table(spark, data_dir, "posts"))], job, *arguments)
 
 
 def replay_streams(recordings: Sequence[Recording], job: Callable[..., None], *arguments) -> LiveRun:

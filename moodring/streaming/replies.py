@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.functions.clock import MICROS_PER_SECOND, epoch_micros
+from moodring.folders import Folder
+from moodring.functions.clock import MICROS_PER_SECOND, MINUTE, epoch_micros
 from moodring.operators.joins import lookup_join
 from moodring.operators.lexicon import Lexicon, read_lexicon
 from moodring.operators.rows import earliest_rows
@@ -30,16 +31,23 @@ def start_reply_matching(feed: DataFrame, run: LiveRun, lexicon: Lexicon, within
     later of its two posts.
     """
     within_us = within_seconds * MICROS_PER_SECOND
-    arrivals = KeyedTable(run.spark, run.path("arrivals"), ARRIVALS, lambda posts: posts)
+    # A batch's posts are filed under the period in which the last of them arrived; old periods are never opened.
+    arrivals, period_us = Folder(run.spark, run.path("arrivals")), max(within_us, MINUTE * MICROS_PER_SECOND)
+
+    def arrivals_in(period: int) -> KeyedTable:
+        return KeyedTable(run.spark, f"{arrivals.path}/period={period}", ARRIVALS, lambda posts: posts)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = _new_posts(batch, lexicon)
         if new.n_rows == 0:
             return
-        # The table lies in order of arrival, so Parquet's statistics let this filter skip all older files.
-        recent = arrivals.read(before=batch_id).where(F.col("received_us") >= new.totals["earliest_us"] - within_us)
-        run.write_batch("matches", batch_id, _new_matches(new, recent, within_us).write.parquet)
-        arrivals.upsert(new.rows, batch_id)
+        since_us, recent = new.totals["earliest_us"] - within_us, new.rows.limit(0)
+        for period in map(int, arrivals.names("period=")):
+            if period >= since_us // period_us:
+                recent = recent.unionByName(arrivals_in(period).read(before=batch_id))
+        matches = _new_matches(new, recent.where(F.col("received_us") >= since_us), within_us)
+        run.write_batch("matches", batch_id, matches.write.parquet)
+        arrivals_in(new.totals["latest_us"] // period_us).upsert(new.rows, batch_id)
 
     posts = deliveries(feed).select("post_id", "received_at", "reply_to_id", "lang", "text")
     sightings = posts.withColumn("batch", batch_time()).groupBy("post_id").agg(F.min("batch").alias("first_batch"))
@@ -53,7 +61,8 @@ def _new_posts(batch: DataFrame, lexicon: Lexicon) -> Snapshot:
     received_us = epoch_micros("received_at").alias("received_us")
     scored = scored_or_null(batch.where(~is_known), lexicon).select("post_id", received_us, "reply_to_id", "score")
     new = earliest_rows(scored, "post_id", "received_us").join(batch.where(is_known), "post_id", "left_anti")
-    return snapshot(new.where(F.col("score").isNotNull()), columnar=True, earliest_us=F.min("received_us"))
+    span = {"earliest_us": F.min("received_us"), "latest_us": F.max("received_us")}
+    return snapshot(new.where(F.col("score").isNotNull()), columnar=True, **span)
 
 
 def _new_matches(new: Snapshot, recent: DataFrame, within_us: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodring.functions.clock import epoch_micros
 from moodring.functions.hashtags import has_hashtag
-from moodring.operators.lexicon import Lexicon, read_lexicon
+from moodring.operators.lexicon import Lexicon, read_posts_and_lexicon
 from moodring.operators.scoring import scored_or_null, with_main_hashtag
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sources.feed import deliveries
@@ -76,10 +76,10 @@ def _changes(histories: DataFrame) -> DataFrame:
 
 def stream_retract_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag sentiment with deleted posts taken back, after a replay of the stored posts and notices."""
-    lexicon = read_lexicon(spark, data_dir)
+    posts, lexicon = read_posts_and_lexicon(spark, data_dir)
     recorded_notices = Recording(read_table(spark, data_dir, "post_deletions"), epoch_micros("notified_at"))
     run = replay_streams(
-        [recorded_feed(spark, data_dir), recorded_notices],
+        [recorded_feed(posts), recorded_notices],
         lambda feed, notices, run: start_retractions(feed, run, lexicon, notices),
     )
     return retracted_total_table(run).read()

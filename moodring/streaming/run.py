@@ -16,7 +16,7 @@ BATCH_SECONDS = 5
 DISORDER_SECONDS = 5
 
 # Batches are filed in series, since a single folder would reach the entry limit of HDFS within two months.
-BATCHES_PER_SERIES = 10_000
+BATCHES_PER_SERIES = 1_000
 
 BatchHandler = Callable[[DataFrame, int], None]
 

@@ -10,6 +10,7 @@ from moodring.session import session_settings
 from moodring.sinks.keyed_table import KeyedTable
 from moodring.sinks.retention import superseded_paths
 from moodring.sinks.versions import PartitionedTable, Versions
+from moodring.streaming.run import Handover
 from moodring.workspace import materialize, new_folder, scratch_space, shared_folder
 from tests.building import rows_of
 
@@ -65,6 +66,25 @@ def test_keyed_table_ignores_a_replayed_commit_and_folds_only_the_last_series(sp
     assert superseded == {path.name for path in tmp_path.iterdir()} - in_use()
 
 
+def test_only_the_older_parts_of_working_tables_are_superseded(spark, tmp_path):
+    for number in (8, 9, 10, 11):
+        (tmp_path / f"arrivals/period={number}").mkdir(parents=True)
+        (tmp_path / f"matches/series={number}").mkdir(parents=True)
+    assert superseded_paths(spark, str(tmp_path)) == [f"{tmp_path}/arrivals/period=8"]
+
+
+def test_a_handover_survives_a_retry_and_keeps_two_of_its_own_folders(spark, tmp_path):
+    def write(path: str) -> None:
+        Path(path).mkdir()
+
+    Handover(Folder(spark, str(tmp_path))).leave(0, write)
+    restarted = Handover(Folder(spark, str(tmp_path)))
+    for batch_id in (0, 1, 2, 5, 5):
+        restarted.leave(batch_id, write)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch-0", "batch-2", "batch-5"]
+    assert restarted.before(5).path == f"{tmp_path}/batch-2" and restarted.before(0) is None
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     session = Mock(conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_folder(session) == "hdfs:///shared"
