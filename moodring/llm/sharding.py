@@ -4,6 +4,9 @@ The method is Gustedt's ("Efficient sampling of random permutations", 2008). The
 the shards are cut into pieces. A matrix with these sizes as its margins, drawn from the hypergeometric
 law, says how many rows each block sends to each piece. Permuting inside the blocks, exchanging, and
 permuting inside the pieces then makes every order of the rows equally likely.
+
+The first permutation is worked out on ids alone, as each row's lot and the lots at which a block's share for
+each piece begins. The texts then find their piece by a lookup and move once, in the exchange.
 """
 
 import math
@@ -19,9 +22,11 @@ from moodring.workspace import materialize
 
 # Blocks and pieces are as many as leave about this many rows for each cell of the matrix.
 _ROWS_PER_CELL = 32
+# The matrix is broadcast, so there are fewer blocks where it would exceed 2 ** 22 numbers.
+_MAX_CELL_BITS = 22
 # After this many halvings of the blocks, the parts of the matrix are spread over more tasks.
 _HALVINGS_PER_STAGE = 4
-# A block with this many times its share of the rows holds a much repeated id.
+# A group with this many times its share of the rows holds a much repeated id, and is dealt out again.
 _CROWDING = 2
 
 
@@ -31,29 +36,34 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     Shard sizes differ by at most one row. Every row stays, whatever its text; repeated rows are placed
     independently of each other. With fewer rows than shards, some shards are empty. The result depends
     on the seed and the rows only, so a retried task or another cluster gives the same shards. Equal texts,
-    a large source or a much repeated id load no task more than another.
+    a large source or a much repeated id load no task more than another, but null or repeated ids cost one
+    more shuffle.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    n_rows = docs.count()
-    n_halvings = _bits_for(math.isqrt(n_rows // _ROWS_PER_CELL) + 1)
-    pieces_per_shard = math.ceil(2**n_halvings / n_shards)
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct(F.col("doc_id").try_cast("long"))).first()
+    side_bits = _bits_for(math.isqrt(n_rows // _ROWS_PER_CELL) + 1)
+    pieces_per_shard = math.ceil(2**side_bits / n_shards)
     n_pieces = n_shards * pieces_per_shard
     depth = _bits_for(n_pieces)
+    n_halvings = min(side_bits, max(_MAX_CELL_BITS - depth, 0))
 
     def first_position(piece: Column) -> Column:
         return F.call_function("div", F.least(piece, F.lit(n_pieces)).cast("long") * n_rows, F.lit(n_pieces))
 
-    blocks, block_counts = _in_blocks(docs, 2**n_halvings, seed)
-    bounds = F.transform(F.sequence(F.lit(0), F.lit(2**depth)), first_position)
-    matrix = _communication_matrix(block_counts, n_halvings, bounds, depth, seed)
+    def lot(purpose: str) -> Column:
+        # On 64-bit numbers this hash is one-to-one, so lots never tie.
+        return F.xxhash64(F.lit(purpose), F.lit(seed), "label")
 
-    numbered = blocks.withColumn("number", _position("block", "row.doc_id", row_hash()))
-    permuted = numbered.withColumn("rank", _position("block", *_random_order(seed, "before")))
-    # The rows are already sorted by block, and the matrix grows with them: merge, never broadcast.
-    routed = _with_piece(permuted.join(matrix.hint("merge"), "block"), depth)
-    placed = routed.withColumn("rank", _position("piece", *_random_order(seed, "after")))
+    by_id = packed(docs, F.col("doc_id").cast("long").alias("label"))
+    labelled = by_id if n_ids == n_rows else _with_distinct_labels(docs, 2**side_bits)
+    rows = labelled.withColumns({"block": F.pmod(lot("block"), F.lit(2**n_halvings)), "lot": lot("before")})
+    lots = materialize(rows.select("block", "lot"), columnar=True)
+    bounds = F.transform(F.sequence(F.lit(0), F.lit(2**depth)), first_position)
+    matrix = _communication_matrix(lots.groupBy("block").count(), n_halvings, bounds, depth, seed)
 
+    routed = _with_piece(rows.join(F.broadcast(_first_lots(matrix, lots)), "block"), depth)
+    placed = routed.withColumn("rank", _position("piece", lot("after")))
     shard = F.floor(F.col("piece") / pieces_per_shard).cast("int")
     slot = first_position(F.col("piece")) - first_position(shard * pieces_per_shard) + F.col("rank")
     return unpacked(placed, shard=shard, slot=slot)
@@ -68,32 +78,25 @@ def _bits_for(count: int) -> int:
     return (count - 1).bit_length()
 
 
-def _in_blocks(docs: DataFrame, n_blocks: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the packed rows into blocks by id, and count them. Rows of crowded blocks are numbered and dealt again."""
-
-    def block_of(value: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit("block"), F.lit(seed), value), F.lit(n_blocks)).alias("block")
-
-    rows = packed(docs, block_of("doc_id"))
-    counts = materialize(rows.groupBy("block").count())
-    sizes = dict(counts.collect())
-    limit = _CROWDING * sum(sizes.values()) / n_blocks
-    crowded = [block for block, size in sizes.items() if size > limit]
-    if not crowded:
-        return rows, counts
-    # The position only tells identical rows apart, so it has no effect on the result.
-    lined_up = rows.where(F.col("block").isin(crowded)).withColumn("position", F.monotonically_increasing_id())
-    numbered = number_rows(materialize(lined_up), [], [row_hash(), "position"], "number")
-    rows = rows.where(~F.col("block").isin(crowded)).unionByName(numbered.select("row", block_of("number")))
-    return rows, rows.groupBy("block").count()
+def _position(group: str, *order: Column | str) -> Column:
+    return F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long") - 1
 
 
-def _position(group: str, *order: Column | str) -> Column:
-    return F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1
+def _with_distinct_labels(docs: DataFrame, n_groups: int) -> DataFrame:
+    """Pack the rows and give each a ``label`` of its own, by numbering them within groups of ids."""
 
+    def group_of(value: str) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(n_groups)).alias("group")
 
-def _random_order(seed: int, purpose: str) -> list[Column | str]:
-    return [F.xxhash64(F.lit(purpose), F.lit(seed), "block", "number"), "block", "number"]
+    rows = packed(docs, group_of("doc_id"))
+    sizes = dict(rows.groupBy("group").count().collect())
+    limit = _CROWDING * sum(sizes.values()) / n_groups
+    if crowded := [group for group, size in sizes.items() if size > limit]:
+        # The position only tells identical rows apart, so it has no effect on the result.
+        lined_up = rows.where(F.col("group").isin(crowded)).withColumn("position", F.monotonically_increasing_id())
+        numbered = number_rows(materialize(lined_up), [], [row_hash(), "position"], "number")
+        rows = rows.where(~F.col("group").isin(crowded)).unionByName(numbered.select("row", group_of("number")))
+    return rows.select("row", (_position("group", row_hash()) * n_groups + F.col("group")).alias("label"))
 
 
 def _communication_matrix(block_counts: DataFrame, n_halvings: int, bounds: Column, depth: int, seed: int) -> DataFrame:
@@ -127,11 +130,18 @@ def _communication_matrix(block_counts: DataFrame, n_halvings: int, bounds: Colu
     return matrix.select(F.get("blocks", 0).block.alias("block"), "bounds")
 
 
+def _first_lots(matrix: DataFrame, lots: DataFrame) -> DataFrame:
+    """Turn each block's bounds from ranks in its permutation into ``first_lots``; null lies beyond its last row."""
+    cells = matrix.select("block", F.posexplode("bounds").alias("piece", "rank"))
+    found = cells.join(lots.withColumn("rank", _position("block", "lot")), ["block", "rank"], "left")
+    return found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("piece", "lot"))).lot.alias("first_lots"))
+
+
 def _with_piece(rows: DataFrame, depth: int) -> DataFrame:
-    """Replace ``bounds`` by the ``piece`` whose share of the block holds ``rank``, found by bisection."""
+    """Replace ``first_lots`` by the last ``piece`` whose first lot the row has reached, found by bisection."""
     rows = rows.withColumn("piece", F.lit(0))
     for level in reversed(range(depth)):
         further = F.col("piece") + 2**level
-        is_reached = F.col("bounds")[further] <= F.col("rank")
+        is_reached = F.col("first_lots")[further] <= F.col("lot")
         rows = rows.withColumn("piece", F.when(is_reached, further).otherwise(F.col("piece")))
-    return rows.drop("bounds")
+    return rows.drop("first_lots")
