@@ -69,7 +69,7 @@ def with_passages(places: DataFrame, docs: DataFrame) -> DataFrame:
     the text. Only documents that are asked for are split into words, and each of them once.
     """
     by_document = places.groupBy("address").agg(F.collect_list(F.struct("*").dropFields("address")).alias("places"))
-    texts = docs.select(doc_address(), "doc_id", "text")
+    texts = docs.select(doc_address(), doc_key(), "text")
     asked = lookup_join(texts, snapshot(by_document, columnar=True), ["address"], "inner")
 
     def read_places(words: Column) -> Column:
@@ -78,4 +78,4 @@ def with_passages(places: DataFrame, docs: DataFrame) -> DataFrame:
 
         return F.transform("places", lambda place: place.withField("passage", passage(place)))
 
-    return asked.select(doc_key(), F.inline(bind(plain_words("text"), read_places)))
+    return asked.select("doc_key", F.inline(bind(plain_words("text"), read_places)))

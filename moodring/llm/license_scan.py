@@ -66,7 +66,8 @@ def _diagonals(docs: DataFrame, templates: Snapshot) -> DataFrame:
     places = templates.rows.select(shape, F.posexplode(own_grams).alias("offset", "gram"))
     by_gram = snapshot(places.groupBy("gram").agg(F.collect_list(F.struct("shape.*", "offset")).alias("places")))
 
-    by_length = docs.select(doc_address(), F.explode(F.map_values(_grams(plain_words("text"), lengths))).alias("grams"))
+    texts = docs.select(doc_address(), "text")
+    by_length = texts.select("address", F.explode(F.map_values(_grams(plain_words("text"), lengths))).alias("grams"))
     grams = by_length.select("address", F.posexplode("grams").alias("position", "gram"))
     votes = lookup_join(grams, by_gram, ["gram"], "inner").select("address", "position", F.inline("places"))
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")

@@ -28,7 +28,9 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "PositionalIndex":
         """Write the postings of all plain words of ``docs`` to a new folder."""
-        words = docs.select(doc_address(), F.posexplode(plain_words("text")).alias("position", "word"))
+        # Beside the generator, the address would be hashed again for every word.
+        texts = docs.select(doc_address(), "text")
+        words = texts.select("address", F.posexplode(plain_words("text")).alias("position", "word"))
         postings = words.select(F.xxhash64("word").alias("term"), "address", "position").sortWithinPartitions("term")
         postings.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(path)
         return cls(docs.sparkSession, path)

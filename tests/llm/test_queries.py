@@ -1,12 +1,15 @@
 """What holds for all corpus reports."""
 
 import inspect
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from moodring.limits import BROADCAST_BYTES
 from moodring.llm import queries
 from moodring.session import session_settings
+from moodring.workspace import materialize
 from tests.llm.building import bag, write_tables
 
 REPORTS = {
@@ -28,3 +31,18 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, sample_dir, name):
     without_broadcasts = {BROADCAST_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, without_broadcasts | {"spark.sql.shuffle.partitions": "3"}):
         assert bag(REPORTS[name](spark, sample_dir)) == usual
+
+
+def test_no_step_carries_a_text_along_with_each_of_its_words(spark, sample_dir, monkeypatch):
+    """Anything computed from the text after a generator would cost the square of the text's length."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    for report in (queries.benchmark_overlap, queries.license_labels):
+        materialize(report(spark, sample_dir), columnar=True)
+    carried = re.findall(r"Generate .*, \[(.*?)\], (?:true|false), \[", "\n".join(plans))
+    assert carried and not any(re.search(r"\btext#", columns) for columns in carried)
