@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from moodring.folders import Folder
 from moodring.functions.arrays import bind
+from moodring.limits import BROADCAST_BYTES
 from moodring.llm.words import plain_words
 from moodring.operators.joins import lookup_join
 from moodring.sources.tables import table_path
-from moodring.workspace import materialize, snapshot
+from moodring.workspace import snapshot
 
 # A usual Parquet row group, which one task has to read alone.
 _BYTES_PER_CORE = 128 * 2**20
@@ -56,9 +57,10 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Leave out the rows whose ``doc_key`` is in ``rejected``.
 
-    The keys are stored first, so that Spark knows their size and shuffles the texts only if it must.
+    The keys are measured first, and the texts are shuffled only if they are too many to broadcast.
     """
-    keys = materialize(rejected.select("doc_key").distinct(), columnar=True)
+    stored = snapshot(rejected.select("doc_key").distinct(), columnar=True)
+    keys = F.broadcast(stored.rows) if stored.n_bytes <= BROADCAST_BYTES.of(docs.sparkSession) else stored.rows
     return docs.join(keys, doc_key() == keys["doc_key"], "left_anti")
 
 
