@@ -52,8 +52,10 @@ def replay_streams(recordings: Sequence[Recording], job: Callable[..., None], *a
     spark = recordings[0].rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     folder = Folder(spark, new_folder(spark, "replay"))
-    cuts = _cuts(recordings[0], cores * REPLAY_ROWS_PER_CORE.of(spark))
-    players = [_Player(recording, cuts, folder / f"stream-{index}") for index, recording in enumerate(recordings)]
+    n_rows = max(recordings[0].rows.count(), 1)
+    n_slices = math.ceil(n_rows / (cores * REPLAY_ROWS_PER_CORE.of(spark)))
+    cuts, rows_per_file = _cuts(recordings[0], n_slices), math.ceil(n_rows / (n_slices * cores))
+    players = [_Player(one, cuts, rows_per_file, folder / f"stream-{index}") for index, one in enumerate(recordings)]
     run = LiveRun(spark, f"{folder.path}/output", batch_seconds=None)
     # State is not coalesced at run time, and every state partition writes files in every batch.
     settings = {"spark.sql.shuffle.partitions": str(cores), **unless_configured(spark, _THROWAWAY_CHECKPOINTS)}
@@ -64,9 +66,8 @@ def replay_streams(recordings: Sequence[Recording], job: Callable[..., None], *a
     return run
 
 
-def _cuts(recording: Recording, rows_per_slice: int) -> list[float]:
+def _cuts(recording: Recording, n_slices: int) -> list[float]:
     """Find the arrivals that part a recording into slices of about equal size."""
-    n_slices = math.ceil(recording.rows.count() / rows_per_slice)
     shares = [number / n_slices for number in range(1, n_slices)]
     arrivals = recording.rows.select(recording.arrival.alias("arrival"))
     return sorted(set(arrivals.approxQuantile("arrival", shares, 0.05 / n_slices))) if shares else []
@@ -75,10 +76,11 @@ def _cuts(recording: Recording, rows_per_slice: int) -> list[float]:
 class _Player:
     """Holds a recording's slices back, and moves one after the other into the folder that its stream follows."""
 
-    def __init__(self, recording: Recording, cuts: list[float], folder: Folder):
+    def __init__(self, recording: Recording, cuts: list[float], rows_per_file: int, folder: Folder):
         self._waiting, self._arrived, self._schema = folder / "waiting", folder / "arrived", recording.rows.schema
         passed = F.filter(F.lit(cuts).cast("ARRAY<DOUBLE>"), lambda cut: cut <= recording.arrival)
-        recording.rows.withColumn("slice", F.size(passed)).write.partitionBy("slice").parquet(self._waiting.path)
+        writer = recording.rows.withColumn("slice", F.size(passed)).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("slice").parquet(self._waiting.path)
         self._arrived.create()
 
     def stream_through(self, number: int) -> DataFrame:

@@ -170,20 +170,23 @@ def start_volume(
     feed: DataFrame, run: LiveRun, terms: Sequence[str] = TRACKED_TERMS, window: SlidingWindow = SLIDING_MINUTE
 ) -> None:
     """Count all deliveries, tracked ones and reposts per language and window, into the table ``volume``."""
-
-    def mark(posts: DataFrame) -> DataFrame:
-        marks = {"is_tracked": mentions_any("text", terms), "is_repost": F.col("repost_of_id").isNotNull()}
-        return posts.withColumns({"lang": language_or_unknown(), **marks})
-
-    columns = "lang STRING, is_tracked BOOLEAN, is_repost BOOLEAN"
+    figures = {
+        "n_rows": F.count("*"),
+        "n_tracked": F.count_if(mentions_any("text", terms)),
+        "n_reposts": F.count("repost_of_id"),
+    }
+
+    def count_per_tick(posts: DataFrame) -> DataFrame:
+        # One of its deliveries stands for each tick, so that the windows multiply ticks and not rows.
+        first = [F.min(name).alias(name) for name in ("post_id", "received_at")]
+        by_tick = posts.groupBy(language_or_unknown(), window.tick("received_at"))
+        return by_tick.agg(*first, *(figure.alias(name) for name, figure in figures.items()))
+
+    columns = "lang STRING, n_rows BIGINT, n_tracked BIGINT, n_reposts BIGINT"
+    ticks = reduced_on_clock(feed, run, window.slide_seconds, count_per_tick, columns)
     windows = F.window("event_time", f"{window.length_seconds} seconds", f"{window.slide_seconds} seconds")
-    counts = reduced_on_clock(feed, run, window.slide_seconds, mark, columns).groupBy(windows, "lang").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("is_tracked").alias("n_tracked"),
-        F.count_if("is_repost").alias("n_reposts"),
-    )
-    window_end = from_instant("window.end").alias("window_end")
-    run.append_table(counts.select("lang", window_end, "n_rows", "n_tracked", "n_reposts"), "volume")
+    counts = ticks.groupBy(windows, "lang").agg(*(F.sum(name).alias(name) for name in figures))
+    run.append_table(counts.select("lang", from_instant("window.end").alias("window_end"), *figures), "volume")
 
 
 def stream_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:

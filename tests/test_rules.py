@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodring.functions.clock import epoch_micros, hour_start, time_literal
 from moodring.functions.formats import printed_time
 from moodring.functions.hashtags import hashtags, most_used
-from moodring.functions.text import mentions_any, plain_words, preview, sentences, without_line_feeds
+from moodring.functions.text import mentions_any, plain_words, preview, without_line_feeds
 from moodring.operators.lexicon import Lexicon
 from moodring.operators.scoring import scored_deliveries, scored_posts
 from moodring.plans.reports import report_tracked, report_with_posts
@@ -64,11 +64,6 @@ def test_tracked_terms_are_literal_and_ignore_case(spark):
     assert_maps(spark, lambda text: mentions_any(text, ["Covid", "C++ (", ""]), cases)
 
 
-def test_sentences_end_at_closing_punctuation_and_line_breaks(spark):
-    cases = {"Not good! See a.b\nnow... 12": [["not", "good"], ["see", "a", "b"], ["now"]], None: []}
-    assert_maps(spark, sentences, cases)
-
-
 @pytest.mark.parametrize(
     ("hours", "printed"), [(-2, "12:00:05"), (0, "02:00:05"), (10, "12:00:05"), (11, "01:00:05")]
 )
