@@ -21,8 +21,8 @@ def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
-def parse_whole(text: Column) -> Column:
-    """Parse a text that is exactly one JSON value; anything else gives null.
+def parse_whole(text: Column, data_type: str = "VARIANT") -> Column:
+    """Parse a text that is exactly one JSON value of ``data_type``; anything else gives null.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed inside
     an array that ends with its own hash, which comes out second only if the text was a single value.
@@ -31,7 +31,7 @@ def parse_whole(text: Column) -> Column:
     envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def content(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "BIGINT") == seal, F.variant_get(parsed, "$[0]", "VARIANT"))
+        return F.when(F.try_variant_get(parsed, "$[1]", "BIGINT") == seal, F.try_variant_get(parsed, "$[0]", data_type))
 
     return bind(envelope, content)
 
@@ -68,7 +68,7 @@ def fields(text: Column) -> Column:
         deeper = bind(F.transform(F.transform(state.nodes, _with_content), _opened), next_state)
         return F.when(F.size(state.nodes) > 0, deeper).otherwise(state)
 
-    start = F.struct(_members(F.lit(""), _as_object(bind(short_numbers, parse_whole))), F.array())
+    start = F.struct(_members(F.lit(""), _as_object(bind(short_numbers, lambda short: parse_whole(short)))), F.array())
     levels = F.sequence(F.lit(0), F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(MAX_DEPTH)))
     return F.aggregate(
         levels,

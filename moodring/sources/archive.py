@@ -86,7 +86,7 @@ def parse_archive(lines: DataFrame) -> DataFrame:
 
 def _with_post(lines: DataFrame) -> DataFrame:
     """Add the payload as ``_post``, in the declared schema, if it is exactly one JSON object."""
-    return computed_once(lines, _post=parse_whole(F.col("payload")).try_cast(ARCHIVED_POST))
+    return computed_once(lines, _post=parse_whole(F.col("payload"), ARCHIVED_POST))
 
 
 def _integer(path: str) -> Column:
