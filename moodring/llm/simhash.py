@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodring.llm.corpus import doc_key, packed, row_hash, unpacked
+from moodring.llm.corpus import doc_key, packed, row_hash, unpacked, without
 from moodring.llm.gray_index import close_pairs
 from moodring.llm.words import or_empty
 from moodring.operators.graphs import connected_components
@@ -78,6 +78,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``, the leader's, with unchanged columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_key") == F.col("leader")).select("doc_key")
-    single = top_rows(packed(docs, doc_key()), ["doc_key"], [row_hash()], 1)
-    return unpacked(single.join(leaders, "doc_key", "left_semi"))
+    leaders = without(docs, groups.where(F.col("doc_key") != F.col("leader")))
+    if groups.groupBy("doc_key").count().where(F.col("count") > 1).isEmpty():
+        return leaders
+    # Rows equal in id and text can only be told apart by bringing them together.
+    return unpacked(top_rows(packed(leaders, doc_key()), ["doc_key"], [row_hash()], 1))
