@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from moodring.folders import Folder
 from moodring.functions.arrays import bind
-from moodring.limits import BROADCAST_BYTES
+from moodring.llm.joins import join_texts
 from moodring.llm.words import plain_words
-from moodring.operators.joins import lookup_join
 from moodring.sources.tables import table_path
 from moodring.workspace import snapshot
 
@@ -55,13 +54,9 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Leave out the rows whose ``doc_key`` is in ``rejected``.
-
-    The keys are measured first, and the texts are shuffled only if they are too many to broadcast.
-    """
-    stored = snapshot(rejected.select("doc_key").distinct(), columnar=True)
-    keys = F.broadcast(stored.rows) if stored.n_bytes <= BROADCAST_BYTES.of(docs.sparkSession) else stored.rows
-    return docs.join(keys, doc_key() == keys["doc_key"], "left_anti")
+    """Leave out the rows whose ``doc_key`` is in ``rejected``."""
+    keys = snapshot(rejected.select("doc_key").distinct(), columnar=True)
+    return unpacked(join_texts(packed(docs, doc_key()), keys, "doc_key", "left_anti"))
 
 
 def with_passages(places: DataFrame, docs: DataFrame) -> DataFrame:
@@ -72,7 +67,7 @@ def with_passages(places: DataFrame, docs: DataFrame) -> DataFrame:
     """
     by_document = places.groupBy("address").agg(F.collect_list(F.struct("*").dropFields("address")).alias("places"))
     texts = docs.select(doc_address(), doc_key(), "text")
-    asked = lookup_join(texts, snapshot(by_document, columnar=True), ["address"], "inner")
+    asked = join_texts(texts, snapshot(by_document, columnar=True), "address", "inner")
 
     def read_places(words: Column) -> Column:
         def passage(place: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodring.functions.arrays import bind
 from moodring.llm.corpus import doc_address, with_passages
+from moodring.llm.joins import join_computed
 from moodring.llm.words import gram_hashes, plain_words
 from moodring.operators.joins import lookup_join
 from moodring.workspace import Snapshot, snapshot
@@ -29,7 +30,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, gram_length: int = 3) -
     """
     prepared = _prepare(templates, gram_length)
     candidates = _peaks(_diagonals(docs, prepared))
-    passages = lookup_join(with_passages(candidates, docs), prepared, ["template"], "inner")
+    passages = join_computed(with_passages(candidates, docs), prepared, "template")
     found, start = F.array_compact("passage"), F.greatest("start", F.lit(0))
     measured = passages.withColumns({"start": start, "end": start + F.size(found), "edits": _word_edits(found)})
     similarity = (1 - F.col("edits") / F.size("words")).alias("similarity")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodring.llm.corpus import doc_address, with_passages
+from moodring.llm.joins import join_computed
 from moodring.llm.words import plain_words
 from moodring.operators.joins import Lookup, lookup_join
 from moodring.workspace import Snapshot, materialize, snapshot
@@ -52,11 +53,11 @@ class PositionalIndex:
         anchors = self._intersect(plans.select("probe", "terms").distinct(), slop, n_lists)
 
         by_probe = _listed(plans, "probe", "phrase", "anchor_offset", "length")
-        candidates = lookup_join(anchors, by_probe, ["probe"], "inner").select("*", F.inline("entries"))
+        candidates = join_computed(anchors, by_probe, "probe").select("*", F.inline("entries"))
         latest_start = F.col("position") - F.col("anchor_offset")
         starts = candidates.withColumn("start", F.explode(F.sequence(latest_start - slop, latest_start)))
         places = starts.select("address", "phrase", "start", (F.col("start") + F.col("length") + slop).alias("end"))
-        return _confirm(lookup_join(with_passages(places, docs), phrases, ["phrase"], "inner"), slop)
+        return _confirm(join_computed(with_passages(places, docs), phrases, "phrase"), slop)
 
     def _plan(self, phrases: DataFrame, n_lists: int) -> DataFrame:
         """Give each phrase a ``probe``: its rarest ``terms``, with their offsets from the rarest of all.
