@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from moodring.functions.arrays import bind
 from moodring.llm.arrays import merged_spans
 from moodring.llm.corpus import without
+from moodring.llm.joins import join_computed
 from moodring.llm.positional_index import PositionalIndex
 from moodring.llm.words import plain_words
-from moodring.workspace import materialize, new_folder
+from moodring.workspace import materialize, new_folder, snapshot
 
 WINDOW_WORDS = 10
 
@@ -33,11 +34,12 @@ def find_contamination(
     index = index or PositionalIndex.build(docs, new_folder(docs.sparkSession, "postings"))
     windows = materialize(_windows(benchmark, window_words), columnar=True)
     matches = index.search(windows.select("phrase", "words").distinct(), docs, slop)
+    by_phrase = snapshot(windows.groupBy("phrase").agg(F.collect_set("item_id").alias("item_ids")))
+    quotes = join_computed(matches, by_phrase, "phrase").withColumn("item_id", F.explode_outer("item_ids"))
 
     is_exact = F.col("distance") == 0
-    by_document = matches.join(windows.select("phrase", "item_id"), "phrase").groupBy("doc_key")
     items = F.sort_array(F.collect_set(F.when(is_exact, F.col("item_id"))))
-    return by_document.agg(
+    return quotes.groupBy("doc_key").agg(
         merged_spans(F.collect_set(F.when(is_exact, F.struct("start", "end")))).alias("hits"),
         items.alias("items"),
         F.array_except(F.sort_array(F.collect_set("item_id")), items).alias("near_items"),
