@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from moodring.functions.arrays import bind
 from moodring.llm.arrays import merged_spans
 from moodring.llm.corpus import doc_key, packed, unpacked
+from moodring.llm.joins import join_texts
 from moodring.llm.words import or_empty
+from moodring.workspace import snapshot
 
 # One fixed random number per byte value.
 _GEAR = np.array([xxhash.xxh64_intdigest(bytes([value])) for value in range(256)], np.uint64)
@@ -105,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker()) -> D
     repeats = ranked.where(is_settled | (F.col("rank") > 1)).groupBy(F.struct("doc_id", "text_hash").alias("doc_key"))
     spans = repeats.agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
-    joined = packed(docs, doc_key()).join(spans, "doc_key", "left")
+    joined = join_texts(packed(docs, doc_key()), snapshot(spans, columnar=True), "doc_key", "left")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(_cut(F.col("row.text"), F.col("removed")))
     return unpacked(joined, text=text, removed=F.coalesce("removed", F.array()))
 
