@@ -1,103 +1,93 @@
-"""Finding the nearest word vectors through an inverted file, without comparing all pairs.
+"""Finding the nearest word vectors exactly, skipping only the pairs that cannot be among the best.
 
-A bounded random sample of the candidates serves as centres. Each candidate lies in the cell of its
-nearest centre, and an entry is compared only with the candidates in the cells nearest to it.
+A candidate's similarity is a cosine times a factor that rises with its uses, so it never exceeds that factor
+(length pruning, after Teflioudi, Gemulla and Mykytiuk, 2015). The candidates are cut into cells, the most used
+first. The first cell gives each entry a score to beat, and the entry then visits every cell that could reach it.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodring.operators.joins import lookup_join
-from moodring.operators.ordering import top_rows
+from moodring.operators.ordering import number_rows, top_rows
 from moodring.workspace import materialize, snapshot
 
-WORDS_PER_CELL = 500
-MAX_CELLS = 4096
-N_PROBES = 32
-
 # After this many uses, about half of a word's vector is still noise.
 NOISY_USES = 5
 
-# One task compares about this many entries with this many candidates at a time, however full a cell is.
+# One task compares about this many entries with this many candidates at a time.
 WORDS_PER_BLOCK = 3000
 
+# A computed cosine can come out slightly above 1.
+_ROUNDING = 1e-9
+
 _PAIRS = "lang STRING, word STRING, weight INT, n_uses LONG, neighbour STRING, neighbour_uses LONG, similarity DOUBLE"
 
 
 def nearest_words(
-    vectors: DataFrame,
-    per_entry: int,
-    words_per_cell: int = WORDS_PER_CELL,
-    n_probes: int = N_PROBES,
-    words_per_block: int = WORDS_PER_BLOCK,
+    vectors: DataFrame, per_entry: int, words_per_cell: int = WORDS_PER_BLOCK, words_per_block: int = WORDS_PER_BLOCK
 ) -> DataFrame:
-    """Rank for each word with a ``weight`` the unlisted words of its language by ``similarity``.
+    """Rank for each word with a ``weight`` the unlisted words of its language by ``similarity``, then by name.
 
     That is the cosine, shrunk for a neighbour with few uses: among many words seen once, some resemble any
-    entry by chance. The search is exact for a language with up to ``n_probes`` cells, approximate beyond.
+    entry by chance. The search is exact; the sizes of the candidates' cells and the entries' blocks only
+    divide the work.
     """
-    placed = materialize(_in_cells(materialize(vectors), words_per_cell, n_probes))
-    is_entry = F.col("weight").isNotNull()
-    sides = {"entry_block": is_entry, "candidate_block": ~is_entry}
-    n_blocks = [F.ceil(F.count_if(side) / words_per_block).alias(f"n_{name}s") for name, side in sides.items()]
-    cells = placed.groupBy("lang", "cell").agg(*n_blocks).where("n_entry_blocks > 0 AND n_candidate_blocks > 0")
-    sized = lookup_join(placed, snapshot(cells), ["lang", "cell"], "inner")
-
-    def in_blocks(own: str, other: str) -> GroupedData:
-        # Both sides come from one table, and cogroup needs their columns to be distinct.
-        rows = sized.where(sides[own]).toDF(*sized.columns)
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("word"), F.col(f"n_{own}s")))
-        paired = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-        return paired.groupBy("lang", "cell", *sides)
-
-    def best_in_blocks(entries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if entries.empty or candidates.empty:
+    words, is_entry = materialize(vectors), F.col("weight").isNotNull()
+    blocks = words.where(is_entry).groupBy("lang").agg(F.ceil(F.count("*") / words_per_block).alias("n_blocks"))
+    sized = lookup_join(words, snapshot(blocks), ["lang"], "inner")
+    entries, candidates = sized.where(is_entry), _in_cells(sized.where(~is_entry), words_per_cell)
+    keys, order, is_first = ["lang", "word"], [F.desc("similarity"), "neighbour"], F.col("cell") == 0
+
+    starters = entries.withColumn("cell", F.lit(0).cast("long"))
+    first = materialize(_best_in_cells(starters, candidates.where(is_first), per_entry))
+    floor = F.when(F.count("*") == per_entry, F.min("similarity")).otherwise(-1.0)
+    floored = lookup_join(entries, snapshot(first.groupBy(*keys).agg(floor.alias("floor"))), keys, "inner")
+
+    others = candidates.where(~is_first)
+    cells = others.groupBy("lang", "cell").agg(F.max("trust").alias("ceiling"))
+    visitors = floored.join(F.broadcast(cells), "lang").where(F.col("ceiling") + _ROUNDING >= F.col("floor"))
+    return top_rows(first.unionByName(_best_in_cells(visitors, others, per_entry)), keys, order, per_entry)
+
+
+def _in_cells(candidates: DataFrame, words_per_cell: int) -> DataFrame:
+    """Add ``trust``, the factor on a candidate's cosines, and its ``cell``, counted from 0 as trust falls."""
+    numbered = number_rows(candidates, ["lang"], [F.desc("n_uses"), "word"], "number")
+    trust = F.sqrt(F.col("n_uses") / (F.col("n_uses") + NOISY_USES))
+    return numbered.withColumns({"trust": trust, "cell": F.floor((F.col("number") - 1) / words_per_cell)})
+
+
+def _best_in_cells(entries: DataFrame, candidates: DataFrame, per_entry: int) -> DataFrame:
+    """Pair each row of ``entries`` with the ``per_entry`` best candidates of its ``cell``."""
+
+    def best_in_cell(block: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        if block.empty or cell.empty:
             return pd.DataFrame()
-        uses = candidates["n_uses"].to_numpy()
-        cosines = np.stack(entries["vector"]) @ np.stack(candidates["vector"]).T
-        similarities = cosines * np.sqrt(uses / (uses + NOISY_USES))
-        k = min(per_entry, len(candidates))
-        best = np.argpartition(similarities, -k, axis=1)[:, -k:]
-        return entries.loc[entries.index.repeat(k), ["lang", "word", "weight", "n_uses"]].assign(
-            neighbour=candidates["word"].to_numpy()[best.ravel()],
-            neighbour_uses=uses[best.ravel()],
-            similarity=np.take_along_axis(similarities, best, axis=1).ravel(),
-        )
-
-    entries, candidates = in_blocks("entry_block", "candidate_block"), in_blocks("candidate_block", "entry_block")
-    found = entries.cogroup(candidates).applyInPandas(best_in_blocks, _PAIRS)
-    return top_rows(found, ["lang", "word"], [F.desc("similarity"), "neighbour"], per_entry)
-
-
-def _in_cells(vectors: DataFrame, words_per_cell: int, n_probes: int) -> DataFrame:
-    """Scale the vectors to unit length; give a candidate one row with its ``cell``, and an entry one per probe."""
-    centres = _centres(vectors.where(F.col("weight").isNull()), words_per_cell)
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            searchable = batch[batch["lang"].isin(list(centres))]
-            for (lang, is_entry), words in searchable.groupby(["lang", searchable["weight"].notna()]):
-                units = np.stack(words["vector"])
-                units /= np.linalg.norm(units, axis=1, keepdims=True).clip(1e-12)
-                n_cells = min(n_probes, len(centres[lang])) if is_entry else 1
-                nearest = np.argpartition(units @ centres[lang].T, -n_cells, axis=1)[:, -n_cells:]
-                yield words.assign(vector=list(units), cell=list(nearest))
-
-    listed = vectors.mapInPandas(place, f"{vectors.schema.toDDL()}, cell ARRAY<BIGINT>")
-    return listed.withColumn("cell", F.explode("cell"))
-
-
-def _centres(candidates: DataFrame, words_per_cell: int) -> dict[str, np.ndarray]:
-    """Draw each language's distinct centres, at most ``MAX_CELLS``."""
-    sizes = dict(candidates.groupBy("lang").count().collect())
-    sample = top_rows(candidates, ["lang"], [F.xxhash64("word")], MAX_CELLS).toArrow().to_pandas()
-    centres = {}
-    for lang, own in sample.groupby("lang"):
-        drawn = np.stack(own["vector"][own["rank"] <= math.ceil(sizes[lang] / words_per_cell)])
-        centres[lang] = np.unique((drawn / np.linalg.norm(drawn, axis=1, keepdims=True).clip(1e-12)).round(9), axis=0)
-    return centres
+        # Of equal scores argmax takes the first, so this order settles ties.
+        cell = cell.sort_values("word")
+        similarities = _units(block) @ (_units(cell) * cell[["trust"]].to_numpy()).T
+        rows, pairs = np.arange(len(block)), []
+        for _ in range(min(per_entry, len(cell))):
+            best = similarities.argmax(axis=1)
+            pairs.append(
+                block[["lang", "word", "weight", "n_uses"]].assign(
+                    neighbour=cell["word"].to_numpy()[best],
+                    neighbour_uses=cell["n_uses"].to_numpy()[best],
+                    similarity=similarities[rows, best],
+                )
+            )
+            similarities[rows, best] = -np.inf
+        return pd.concat(pairs)
+
+    dealt = entries.withColumn("block", F.pmod(F.xxhash64("word"), F.col("n_blocks")))
+    copied = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    # Both sides come from one table, and cogroup needs their columns to be distinct.
+    blocks, cells = (side.toDF(*side.columns).groupBy("lang", "cell", "block") for side in (dealt, copied))
+    return blocks.cogroup(cells).applyInPandas(best_in_cell, _PAIRS)
+
+
+def _units(words: pd.DataFrame) -> np.ndarray:
+    vectors = np.stack(words["vector"])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodring.learning.classifiers import SETTINGS, validate_model
-from moodring.learning.neighbours import nearest_words
+from moodring.learning.neighbours import NOISY_USES, nearest_words
 from moodring.learning.sentence_model import compare_with_word_lists, sentence_model_sentiment
 from moodring.learning.topics import describe_topics
 from moodring.learning.word_vectors import VECTORS, learn_vectors, suggest_neighbours
@@ -122,7 +122,28 @@ def test_probing_all_cells_equals_a_full_comparison(spark, words_per_block):
     assert rows_of(found, "word", "rank", "neighbour") == expected
 
 
-def test_every_used_entry_gets_neighbours_and_probing_finds_nine_in_ten(spark, larger_sample_dir):
+@pytest.mark.parametrize("n_cells", [1_000, 4_096])
+def test_the_nearest_words_are_found_among_any_number_of_cells(spark, n_cells):
+    chance, n_words = np.random.default_rng(0), 10 + 5 * n_cells
+    vectors, uses = chance.normal(size=(n_words, 32)), chance.zipf(2, n_words)
+    rows = [("en", f"w{n}", 1 if n < 10 else None, int(uses[n]), vectors[n].tolist()) for n in range(n_words)]
+    found = nearest_words(spark.createDataFrame(rows, VECTORS), 5, words_per_cell=5)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    order = np.argsort(-units[:10] @ units[10:].T * np.sqrt(uses / (uses + NOISY_USES))[10:])
+    expected = [(f"w{n}", rank + 1, f"w{order[n, rank] + 10}") for n in range(10) for rank in range(5)]
+    assert rows_of(found, "word", "rank", "neighbour") == expected
+
+
+@pytest.mark.parametrize("words_per_cell", [1, 3, 100])
+def test_rare_words_can_beat_common_ones_and_ties_go_by_name(spark, words_per_cell):
+    rows = [("en", "good", 1, 9, [1.0, 0.0]), ("en", "close", None, 900, [1.0, 0.0])]
+    rows += [("en", f"far{n}", None, 100, [1.0, 3.0]) for n in range(4)]
+    rows += [("en", f"rare{n}", None, 1, [1.0, 0.0]) for n in reversed(range(6))]
+    found = nearest_words(spark.createDataFrame(rows, VECTORS), 3, words_per_cell)
+    assert rows_of(found, "rank", "neighbour") == [(1, "close"), (2, "rare0"), (3, "rare1")]
+
+
+def test_every_used_entry_gets_neighbours_and_probing_finds_them_all(spark, larger_sample_dir):
     vectors = learn_vectors(*read_posts_and_lexicon(spark, larger_sample_dir))
     exact, probed = (
         set(rows_of(nearest_words(vectors, 5, words_per_cell), "lang", "word", "neighbour"))
@@ -130,7 +151,7 @@ def test_every_used_entry_gets_neighbours_and_probing_finds_nine_in_ten(spark, l
     )
     used = sql_rows("SELECT DISTINCT lang, word FROM word_uses WHERE weight <> 0", larger_sample_dir)
     assert Counter(row[:2] for row in probed) == dict.fromkeys(used, 5)
-    assert 0.9 <= len(exact & probed) / len(exact) < 1
+    assert probed == exact
 
 
 def test_word_vectors_find_words_that_are_used_alike(spark, lexicon):
