@@ -23,7 +23,6 @@ from moodring.operators.ordering import top_rows
 from moodring.workspace import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
 N_NEIGHBOURS = 10
 REJECT_FROM = 0.3
 
@@ -49,16 +48,14 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     return materialize(examples, columnar=True)
 
 
-def score_toxicity(
-    docs: DataFrame, examples: DataFrame, n_neighbours: int = N_NEIGHBOURS, max_terms: int = MAX_TERMS
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, examples: DataFrame, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
     """Return for each row its ``doc_key``, the chance ``score`` that it is toxic, and ``evidence``.
 
     The evidence lists the nearest examples as ``(doc_id, similarity, toxic_share)``; those with equal vectors
     appear once, under their smallest id. Equal texts score alike, and a null or empty one like any other
     without a telling word. Without a toxic example, all scores are 0.
     """
-    terms = _telling_words(examples, max_terms)
+    terms = _telling_words(examples)
     corpus = materialize(docs.select(doc_key(), _word_uses(terms)), columnar=True)
     by_term = corpus.select(F.explode(F.array_distinct("uses.telling")).alias("term")).groupBy("term").count()
     weighting = TfIdf(terms, dict(by_term.collect()), corpus.count())
@@ -81,8 +78,8 @@ def drop_toxic(docs: DataFrame, examples: DataFrame, reject_from: float = REJECT
     return without(docs, score_toxicity(docs, examples).where(F.col("score") >= reject_from))
 
 
-def _telling_words(examples: DataFrame, max_terms: int) -> list[str]:
-    """Select the words that go with toxic examples most significantly, at most ``max_terms``."""
+def _telling_words(examples: DataFrame) -> list[str]:
+    """Select every word that goes significantly with toxic examples, the most significant first."""
     labels = [F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")]
     all_toxic, all_clean = examples.agg(*labels).first()
     if not (all_toxic and all_clean):
@@ -98,7 +95,7 @@ def _telling_words(examples: DataFrame, max_terms: int) -> list[str]:
     g = 2 * (surprise(toxic, clean) + surprise(all_toxic - toxic, all_clean - clean))
     is_telling = (toxic * all_clean >= MIN_LIFT * clean * all_toxic) & (g >= MIN_G)
     telling = words.groupBy("word").agg(*labels).where(is_telling)
-    return [row.word for row in telling.orderBy(g.desc(), "word").limit(max_terms).collect()]
+    return [row.word for row in telling.orderBy(g.desc(), "word").collect()]
 
 
 def _word_uses(terms: Sequence[str]) -> Column:

@@ -70,6 +70,17 @@ def test_evidence_names_the_nearest_examples_and_whole_texts_count(spark):
     assert bag(drop_toxic(frame(spark, toxic + odd_documents()), examples)) == bag(odd_documents())
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # Made-up insults: 5,000 that are in 20 examples each, and a few less significant ones that are in 10.
+    common, rarer = " ".join(f"blorg{n}" for n in range(5_000)), " ".join(INSULTS)
+    texts = [f"{insults} {n}" for n, insults in enumerate([common] * 20 + [rarer] * 10)]
+    rows = [document(i, text) for i, text in enumerate(texts + [prose(n, 20) for n in range(100)])]
+    labels = [{"doc_id": i, "toxic": int(i < len(texts))} for i in range(len(rows))]
+    examples = labelled_examples(frame(spark, rows), frame(spark, labels, "labels"))
+    clean = [document(1_000, prose(1_000, 20)), document(1_001, "")]
+    assert bag(drop_toxic(frame(spark, [*clean, document(1_002, rarer)]), examples)) == bag(clean)
+
+
 def test_the_sample_is_bounded_and_without_toxic_examples_nothing_is_toxic(spark):
     rows, labels = labelled_corpus()
     docs = frame(spark, rows)
