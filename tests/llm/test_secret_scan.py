@@ -19,7 +19,7 @@ PATTERNS = [
 
 def generic_findings(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, min_length) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -41,6 +41,21 @@ def test_generic_findings_equal_a_plain_search(spark, tmp_path, sample_dir):
     assert bag(report.drop("spans")) == bag([(row["doc_id"], *generic_findings(row["text"])) for row in rows])
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    cases = {
+        "token=abcdef": (1, 0, 0, "assign:0:12"),
+        "password = abcde": (0, 0, 0, ""),
+        "\U0001f600 secret=abc {'API_Key' : 'abcdef'} passwd:123456": (2, 0, 0, "assign:15:33,assign:36:49"),
+        "token=" + "a" * 24: (1, 0, 1, "assign:0:30,hex:6:30"),
+        "secret: AKIA" + "B" * 16: (1, 1, 0, "assign:0:28,access:8:28"),
+    }
+    report = secret_findings(spark, write_tables(tmp_path, documents=documents(list(cases))))
+    assert bag(report) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_published_formats_are_found(spark, tmp_path):
     key = "Q" * 64 + "\n" + "R" * 10 + "=="
     secrets = {"private_key": key, "github_token": "ghp_" + "Z" * 36, "slack_token": "xoxb-" + "Z" * 12}
@@ -70,3 +85,10 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
 
     found, n_pairs = scan([SecretRule("pin", r"pin (\d+)", min_length=4), code])
     assert (found["c1", "a.txt"], found["c2", "a.txt"], n_pairs) == ([("code", 12, 13)], [("pin", 4, 8)], 9)
+
+
+def test_a_ledger_does_not_answer_with_spans_of_another_extent(spark, tmp_path):
+    ledger, docs = BlobLedger(spark, f"{tmp_path}/ledger"), frame(spark, documents(["my pin 12"]))
+    for whole_match, start in [(False, 7), (True, 3)]:
+        [row] = dicts(scan_secrets(docs, ledger, rules=[SecretRule("pin", r"pin (\d+)", whole_match=whole_match)]))
+        assert bag(row["findings"]) == [("pin", start, 9)]
