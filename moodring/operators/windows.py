live_top_pairs: count window pairs by running sums

Symptom: The live ranking read its five-second counts twice, and each time shuffled a copy of every count for each of its twelve windows.
Evidence: On 1.02 million posts, the leaders and the pair totals each scanned the same 253,904 counts and shuffled 2,904,577 rows.
Fix: pair_counts_of_ticks shuffles only where a pair's count changes and takes running sums, so leaders and totals share one scan and one shuffle. The stored rankings, pair files and console use it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 696 s, shuffle 1.68 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.48 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3325 -> 2576 s, shuffle 7.76 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 20.59 -> 20.49 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 857 -> 663 s, shuffle 1.68 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.47 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -57,10 +57,28 @@ def pair_counts(tagged: DataFrame, time: str, window: SlidingWindow = SLIDING_MI
 
 
 def pair_counts_of_ticks(ticks: DataFrame, window: SlidingWindow, numbers: range | None = None) -> DataFrame:
-    """Add up counts per tick for all windows, or for those with the given ``numbers``."""
-    spread = _only(ticks.withColumn("number", F.explode(window.covering(F.col("tick")))), numbers)
-    counts = spread.groupBy("lang", "number", "score", "hashtag").agg(F.sum("n_posts").alias("n_posts"))
-    return counts.select("lang", window.end(F.col("number")), "score", "hashtag", "n_posts")
+    """Add up counts per tick for all windows, or for those with the given ``numbers``.
+
+    A pair's count changes only where one of its ticks enters or leaves, so these steps are shuffled and not
+    a copy of the tick for each window. Their running sum starts afresh every ``n_ticks`` windows, where the
+    ticks still in view enter again. An ever-present pair thus falls into many small blocks.
+    """
+    tick, number, n_posts, n_ticks = F.col("tick"), F.col("number"), F.col("n_posts"), window.n_ticks
+    # A block begins at the first window asked for, so that no earlier step is needed.
+    first = 0 if numbers is None else numbers.start
+
+    def block_after(position: Column) -> Column:
+        return position - F.pmod(position - first, n_ticks) + n_ticks
+
+    changes = F.stack(F.lit(3), tick, n_posts, block_after(tick), n_posts, tick + n_ticks, -n_posts)
+    steps = _only(ticks.select("lang", "score", "hashtag", changes.alias("number", "change")), numbers)
+    steps = steps.withColumn("next_block", block_after(number))
+    in_block = Window.partitionBy("next_block", "hashtag", "score", "lang").orderBy("number")
+    until = F.coalesce(F.lead("number").over(in_block), "next_block")
+    stretches = steps.withColumns({"n_windows": until - number, "n_posts": F.sum("change").over(in_block)})
+    windows = F.slice(window.covering(number), 1, F.col("n_windows"))
+    counts = _only(stretches.where(n_posts > 0).withColumn("number", F.explode(windows)), numbers)
+    return counts.select("lang", window.end(number), "score", "hashtag", "n_posts")
 
 
 def _only(rows: DataFrame, numbers: range | None) -> DataFrame:

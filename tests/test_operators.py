@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
@@ -13,7 +14,7 @@ from moodring.operators.graphs import connected_components, find_roots
 from moodring.operators.joins import lookup_join
 from moodring.operators.ordering import in_ordered_pieces, number_rows
 from moodring.operators.rows import repeat_rows
-from moodring.operators.windows import SlidingWindow, window_report
+from moodring.operators.windows import SlidingWindow, pair_counts_of_ticks, window_report
 from moodring.session import session_settings
 from moodring.workspace import snapshot
 from tests.building import START, at, rows_of
@@ -40,6 +41,24 @@ def test_window_report(spark, length, slide):
     assert rows_of(window_report(timed, "time", SlidingWindow(length, slide), count_posts=True)) == expected
 
 
+@pytest.mark.parametrize("numbers", [None, range(7, 8), range(-5, 31), range(4, 4)])
+@pytest.mark.parametrize("n_ticks", [1, 12])
+def test_pair_counts_of_repeated_ticks_and_null_keys(spark, n_ticks, numbers):
+    chance = random.Random(n_ticks)
+    pairs = [("en", 1, "#a"), ("en", -1, "#a"), ("it", 1, "#a"), ("en", 1, ""), (None, None, None)]
+    ticks = [(*chance.choice(pairs), chance.randrange(-60, 60), chance.randint(1, 3)) for _ in range(60)]
+    ticks += ticks[:10] + [("en", 1, "#always", tick, 1) for tick in range(-60, 60)]
+    counts = Counter()
+    for lang, score, hashtag, tick, n_posts in ticks:
+        for number in range(tick, tick + n_ticks):
+            if numbers is None or number in numbers:
+                counts[lang, datetime(1970, 1, 1) + timedelta(seconds=5 * (number + 1)), score, hashtag] += n_posts
+    schema = "lang STRING, score INT, hashtag STRING, tick LONG, n_posts LONG"
+    rows = spark.createDataFrame([*ticks, ("en", 1, "#a", None, 1)], schema)
+    found = rows_of(pair_counts_of_ticks(rows, SlidingWindow(5 * n_ticks, 5), numbers))
+    assert Counter(found) == Counter((*key, n_posts) for key, n_posts in counts.items())
+
+
 def test_window_length_must_be_a_multiple_of_the_slide():
     with pytest.raises(ValueError, match="multiple"):
         SlidingWindow(60, 7)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from moodring.catalog import named_queries
+from moodring.operators.rankings import rank_leading_pairs
+from moodring.operators.windows import SLIDING_MINUTE, pair_counts_of_ticks
 
 
 @pytest.fixture
@@ -40,3 +42,14 @@ def test_texts_stay_out_of_shuffles(plan_of, name):
 
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("trending_hashtags"))
+
+
+def test_a_ranking_and_its_total_share_one_scan_of_the_ticks(spark, tmp_path, capsys):
+    schema = "lang STRING, score INT, hashtag STRING, tick LONG, n_posts LONG"
+    spark.createDataFrame([("en", 1, "#a", 0, 2), ("en", 1, "#b", 3, 1)], schema).write.parquet(f"{tmp_path}/ticks")
+    ticks = spark.read.parquet(f"{tmp_path}/ticks")
+    rankings = rank_leading_pairs(pair_counts_of_ticks(ticks, SLIDING_MINUTE, range(20)))
+    assert len(rankings.collect()) == 24
+    rankings.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert executed.count("FileScan") == 1
