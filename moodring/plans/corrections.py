@@ -96,14 +96,17 @@ class PostStore:
 
     def add_posts(self, deliveries: DataFrame) -> None:
         """Store the posts that are not deleted and either new or received earlier than their stored row."""
-        stored = self._posts.read().select("post_id", F.col("received_at").alias("stored_at"))
+        table = self._posts.read()
+        stored = table.select("post_id", F.col("received_at").alias("stored_at"))
         firsts = first_deliveries(deliveries).join(self._notices.read(), "post_id", "left_anti")
         is_news = F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at"))
-        new = snapshot(firsts.join(stored, "post_id", "left").where(is_news), columnar=True)
+        news = firsts.join(stored, "post_id", "left").where(is_news)
+        replaces = F.col("stored_at").isNotNull()
+        new = snapshot(news, columnar=True, n_replaced=F.count_if(replaces))
         if new.n_rows:
             in_ranges = new.rows.repartitionByRange(math.ceil(new.n_rows / self._posts_per_bucket), "post_id")
             bucket = F.concat_ws("_", F.lit(self._posts.versions.next_number()), F.spark_partition_id())
-            kept, hit = self._without(new.rows.where(F.col("stored_at").isNotNull()))
+            kept, hit = self._without(new.rows.where(replaces)) if new.totals["n_replaced"] else (table.limit(0), [])
             self._posts.replace(kept.unionByName(in_ranges.drop("stored_at").withColumn("bucket", bucket)), hit)
 
     def delete(self, notices: DataFrame) -> None:

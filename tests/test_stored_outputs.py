@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -200,3 +201,24 @@ def test_a_correction_rewrites_only_the_bucket_that_it_hits(spark, tmp_path):
     assert [written_by(version) for version in (2, 3, 4)] == [[(3,), (5,)], [(20,)], [(9,), (10,), (11,)]]
     texts = rows_of(store.read(), "post_id", "text")
     assert texts == [(n, "earlier" if n == 10 else "covid good #a") for n in [*range(12), 20] if n != 4]
+
+
+def test_a_load_searches_the_buckets_only_if_it_replaces_a_post(spark, tmp_path):
+    store = PostStore(spark, str(tmp_path))
+    with patch.object(store, "_without", wraps=store._without) as search:
+        store.add_posts(frame(spark, "posts", [post(1, "first", 10), post(2, "first", 10)]))
+        store.add_posts(frame(spark, "posts", [post(1, "later", 11), post(3, "first", 11)]))
+        assert search.call_count == 0
+        store.add_posts(frame(spark, "posts", [post(2, "earlier", 9), post(4, "first", 12)]))
+        assert search.call_count == 1
+    assert rows_of(store.read(), "post_id", "text") == [(1, "first"), (2, "earlier"), (3, "first"), (4, "first")]
+
+
+def test_the_post_store_takes_nulls_copies_and_empty_loads(spark, tmp_path):
+    store = PostStore(spark, str(tmp_path))
+    blank, repost = post(1, None, lang=None), post(2, "", repost_of_id=3)
+    for posts, deleted in [([], []), ([blank, blank, post(1, "later", 1), repost, post(3)], [3, 3, None]), ([], [])]:
+        store.add_posts(frame(spark, "posts", posts))
+        store.delete(frame(spark, "post_deletions", [{"post_id": post_id} for post_id in deleted]))
+    stored = rows_of(store.read(), "post_id", "lang", "text", "original_deleted")
+    assert stored == [(1, None, None, False), (2, "en", "", True)]
