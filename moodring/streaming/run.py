@@ -122,16 +122,19 @@ class LiveRun:
 
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_in_scratch_space), name)
 
-    def each_cached_batch(self, rows: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> None:
+    def each_cached_batch(
+        self, rows: DataFrame, name: str, handle: BatchHandler, mode: str = "append", eager: bool = True
+    ) -> None:
         """Like ``each_batch``, but compute the batch once, in full, and skip it if it is empty.
 
         The result of a stateful operator needs this: its state is saved only when all rows are read.
+        A ``handle`` that always reads them all spares a pass with ``eager=False``, and gets empty batches too.
         """
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                if batch.count():
+                if not eager or batch.count():
                     handle(batch, batch_id)
             finally:
                 batch.unpersist()

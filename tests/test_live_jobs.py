@@ -185,6 +185,28 @@ def test_deliveries_pass_at_once_and_posts_are_forgotten_later(live):
     assert progress["stateOperators"][0]["numRowsTotal"] == 0
 
 
+def test_the_redelivery_filter_runs_no_job_only_to_count_its_batch(spark, live):
+    live.deliver(post(1), post(1), post(2))
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        (query,) = live.run(redeliveries.start_redelivery_filter).queries
+    # The verdicts, a broadcast each for the single and the repeated posts, and the write.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 4
+
+
+def test_the_redelivery_filter_takes_nulls_copies_an_empty_batch_and_a_crash(live, monkeypatch):
+    blank = post(1, None, lang=None)
+    live.deliver(blank, blank, post(2, ""))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+        fail_after(patched, LiveRun, "write_batch")
+        live.run(redeliveries.start_redelivery_filter)
+    live.keep_alive(at(60))
+    live.run(redeliveries.start_redelivery_filter)
+    live.deliver(post(1, "remembered", 3600), post(2, "forgotten", 3601))
+    passed = live.run(redeliveries.start_redelivery_filter).read("passed", redeliveries.PASSED)
+    assert rows_of(passed, "post_id", "lang", "text") == [(1, None, None), (2, "en", ""), (2, "en", "forgotten")]
+    assert len(list(live.output.glob("passed/*/batch=*"))) == 2
+
+
 def test_edits_are_taken_up_by_a_running_stream(spark, live, lexicon):
     edits = []
     run = LiveRun(spark, str(live.output), batch_seconds=1)
